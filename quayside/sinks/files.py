@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
+    def uri(self, name: str = "") -> str:
+        """The full address, which means the same to any process."""
+        return self._files.makeQualified(self._to_path(self / name)).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._to_path(self / name))
 

@@ -12,7 +12,7 @@ import os
 import time
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -50,6 +50,9 @@ class Subscription(Protocol):
 
 Subscribe = Callable[[str, QueueSettings], Subscription]
 
+# Deliveries with the microsecond at which each arrived.
+Block = list[tuple[Delivery, int]]
+
 
 class PikaSubscription:
     """A Subscription through the optional `pika` client, which executors must have installed."""
@@ -95,75 +98,100 @@ class PikaSubscription:
 
 
 @dataclass
-class Consumer:
-    """Lands messages of one queue in `folder`, numbering them with the values of `seqs`."""
+class ShiftReport:
+    """What one consumer did. `is_drained` means that it left its queue empty."""
 
-    settings: QueueSettings
-    subscribe: Subscribe
-    folder: str
-    seqs: range
-    max_retries: int = 8
-    n_messages: int = 0
-    n_blocks: int = 0
+    queue: str
+    n_stored: int = 0
+    n_acknowledged: int = 0
     n_failures: int = 0
+    is_drained: bool = False
+    error: str | None = None
+
 
-    def run(self, seconds: float) -> str | None:
-        """Consume until the queue is idle or the time is up; return an error if it gave up.
+SHIFT_REPORT = """queue string, n_stored bigint, n_acknowledged bigint, n_failures bigint,
+    is_drained boolean, error string"""
+
+
+class Consumer:
+    """Lands messages of one queue in `folder`, numbering them with the values of `seqs`."""
+
+    def __init__(
+        self,
+        settings: QueueSettings,
+        folder: str,
+        seqs: range,
+        subscribe: Subscribe,
+        max_retries: int,
+    ):
+        self._settings, self._folder, self._seqs = settings, folder, seqs
+        self._subscribe, self._max_retries = subscribe, max_retries
+        self._report = ShiftReport(settings.queue)
+        self._failures_in_a_row = 0
+
+    def run(self, seconds: float) -> ShiftReport:
+        """Consume until the queue is idle, the time is up or too many attempts have failed.
 
         Failures in a row alternate between the hosts and double the delay. A block that is stored
         and acknowledged resets both.
         """
-        deadline, hosts, in_a_row = time.monotonic() + seconds, self.settings.hosts, 0
+        settings, deadline = self._settings, time.monotonic() + seconds
         while True:
+            host = settings.hosts[self._failures_in_a_row % len(settings.hosts)]
             try:
-                with closing(self.subscribe(hosts[in_a_row % len(hosts)], self.settings)) as channel:
-                    for _ in self._land_blocks(channel, deadline):
-                        in_a_row = 0
-                return None
+                with closing(self._subscribe(host, settings)) as channel:
+                    self._report.is_drained = self._land_blocks(channel, deadline)
+                return self._report
             except OSError as error:
-                self.n_failures += 1
-                if isinstance(error, PermissionError) or in_a_row >= self.max_retries:
-                    return f"{type(error).__name__}: {error}"
-                delay = self.settings.retry_delay_ms / 1000 * 2**in_a_row
+                self._report.n_failures += 1
+                is_hopeless = isinstance(error, PermissionError)
+                if is_hopeless or self._failures_in_a_row >= self._max_retries:
+                    return replace(self._report, error=f"{type(error).__name__}: {error}")
+                delay = settings.retry_delay_ms / 1000 * 2**self._failures_in_a_row
                 time.sleep(max(0, min(delay, MAX_RETRY_DELAY_SECONDS)))
-                in_a_row += 1
+                self._failures_in_a_row += 1
 
-    def _land_blocks(self, channel: Subscription, deadline: float) -> Iterator[None]:
-        channel_id = self.seqs.start
-        while block := self._take_block(channel, deadline):
-            self._store(block, channel_id)
-            if self.settings.acknowledge:
+    def _land_blocks(self, channel: Subscription, deadline: float) -> bool:
+        """Store and acknowledge one block after another; tell whether the queue ran empty."""
+        channel_id = self._seqs.start
+        while True:
+            block, is_idle = self._take_block(channel, deadline)
+            if block:
+                self._store(block, channel_id)
+            if block and self._settings.acknowledge:
                 channel.acknowledge(block[-1][0].tag)
-            yield
-            if time.monotonic() > deadline:
-                return
-
-    def _take_block(self, channel: Subscription, deadline: float) -> list[tuple[Delivery, int]]:
-        """Deliveries and their times, until the block is full or old, or the queue is idle."""
-        block, room = [], min(self.settings.max_count, len(self.seqs))
-        deadline = min(deadline, time.monotonic() + self.settings.max_age_ms / 1000)
-        while len(block) < room and (delivery := channel.take()):
+                self._report.n_acknowledged += len(block)
+                self._failures_in_a_row = 0
+            if is_idle or not self._seqs or time.monotonic() > deadline:
+                return is_idle
+
+    def _take_block(self, channel: Subscription, deadline: float) -> tuple[Block, bool]:
+        """Take deliveries until the block is full or old, or the queue is idle; tell if it is."""
+        block, room = [], min(self._settings.max_count, len(self._seqs))
+        deadline = min(deadline, time.monotonic() + self._settings.max_age_ms / 1000)
+        while len(block) < room:
+            if (delivery := channel.take()) is None:
+                return block, True
             block.append((delivery, time.time_ns() // 1000))
             if time.monotonic() > deadline:
                 break
-        return block
+        return block, False
 
-    def _store(self, block: list[tuple[Delivery, int]], channel_id: int) -> None:
-        seqs, self.seqs = self.seqs[: len(block)], self.seqs[len(block) :]
+    def _store(self, block: Block, channel_id: int) -> None:
+        seqs, self._seqs = self._seqs[: len(block)], self._seqs[len(block) :]
         deliveries, times = zip(*block)
         tags, redelivered, bodies = zip(*deliveries)
         columns = {
             "seq": pa.array(seqs, pa.int64()),
-            "queue": pa.repeat(self.settings.queue, len(block)),
+            "queue": pa.repeat(self._settings.queue, len(block)),
             "received_at": pa.array(times, pa.timestamp("us", "UTC")),
             "body": pa.array(bodies, pa.binary()),
             "channel_id": pa.repeat(channel_id, len(block)),
             "delivery_tag": pa.array(tags, pa.int64()),
             "redelivered": pa.array(redelivered, pa.bool_()),
         }
-        _publish(pa.table(columns), self.folder, f"block-{seqs.start}.parquet")
-        self.n_messages += len(block)
-        self.n_blocks += 1
+        _publish(pa.table(columns), self._folder, f"block-{seqs.start}.parquet")
+        self._report.n_stored += len(block)
 
 
 def _publish(table: pa.Table, folder: str, name: str) -> None:

@@ -8,15 +8,17 @@ Other jobs then stream the landed log, which can be replayed at will.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
-import pyarrow as pa
+import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.sinks.files import Folder
-from quayside.sources.amqp import Consumer, PikaSubscription, Subscribe
+from quayside.sources.amqp import SHIFT_REPORT, Consumer, PikaSubscription, ShiftReport, Subscribe
 from quayside.sources.logs import DELIVERY_LOG, read_log, stream_log
 from quayside.sources.settings import QueueSettings
 from quayside.streaming.runner import Run
@@ -25,9 +27,7 @@ logger = logging.getLogger(__name__)
 
 # A seq is made of the shift, the consumer, the task attempt and the position, so that no two
 # messages share one and no attempt can overwrite the files of another.
-CONSUMER_BITS, ATTEMPT_BITS, POSITION_BITS = 13, 4, 20
-
-SHIFT_REPORT = "queue string, n_messages bigint, n_blocks bigint, n_failures bigint, error string"
+CONSUMER_BITS, ATTEMPT_BITS, POSITION_BITS = 12, 3, 23
 
 
 class BrokerReceiver:
@@ -44,25 +44,32 @@ class BrokerReceiver:
         path: str,
         n_consumers: int = 2,
         subscribe: Subscribe = PikaSubscription,
-        max_retries: int = Consumer.max_retries,
+        max_retries: int = 8,
     ):
         for queue in queues:
             if problems := queue.receiver_problems():
                 raise ValueError(f"queue {queue.queue}: {', '.join(problems)}")
         if not 1 <= len(queues) * n_consumers <= 1 << CONSUMER_BITS:
             raise ValueError(f"a receiver runs 1 to {1 << CONSUMER_BITS} consumers")
-        self._spark, self._subscribe, self._max_retries = spark, subscribe, max_retries
+        self._spark = spark
+        self._new_consumer = partial(Consumer, subscribe=subscribe, max_retries=max_retries)
         self._slots = [q for q in queues for _ in range(n_consumers if q.acknowledge else 1)]
         self._folder = Folder(spark, path)
         self._folder.make()
 
-    def start(self, run: Run) -> StreamingQuery | None:
-        """Receive until stopped or, with `run.drain`, until every queue is empty."""
-        if run.drain:
-            return self._drain(run.batch_seconds)
+    def start(self, run: Run) -> StreamingQuery:
+        """Run a shift every `run.batch_seconds` until the returned query is stopped."""
         ticks = self._spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         return run.for_each_batch(ticks, lambda *_: self.run_shift(run.batch_seconds))
 
+    def drain(self) -> None:
+        """Run shifts until every queue is empty. Raises if the remaining ones make no progress."""
+        unfinished = None
+        while reports := self.run_shift(math.inf, unfinished):
+            unfinished = {report.queue for report in reports if not report.is_drained}
+            if unfinished and not any(report.n_acknowledged for report in reports):
+                raise ConnectionError(f"could not drain {', '.join(sorted(unfinished))}")
+
     def stream(self) -> DataFrame:
         """The landed messages as an unbounded stream, for any decoder."""
         return stream_log(self._spark, self._folder.path, DELIVERY_LOG)
@@ -71,7 +78,7 @@ class BrokerReceiver:
         """The messages landed so far."""
         return read_log(self._spark, self._folder.path, DELIVERY_LOG)
 
-    def run_shift(self, seconds: float, only: set[str] | None = None) -> list[Row]:
+    def run_shift(self, seconds: float, only: set[str] | None = None) -> list[ShiftReport]:
         """Run each consumer for up to `seconds` and return one report of each.
 
         A consumer that reaches no host reports its error and is tried again in the next shift, so
@@ -82,32 +89,22 @@ class BrokerReceiver:
             return []
         shift = self._folder.count_numbered("_shifts/{}".format)
         self._folder.publish_text(f"_shifts/{shift}", "")
-        folder, subscribe, retries = self._folder / f"shift-{shift}", self._subscribe, self._max_retries
+        folder, new_consumer = self._folder.uri(f"shift-{shift}"), self._new_consumer
 
-        def consume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number in (n for batch in batches for n in batch["id"].to_pylist()):
+        def consume(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for number in (number for batch in batches for number in batch["id"].tolist()):
                 seqs = _seqs(shift, number, TaskContext.get().attemptNumber())
-                consumer = Consumer(slots[number], subscribe, folder, seqs, retries)
-                error = pa.array([consumer.run(seconds)], pa.string())
-                counts = {n: [getattr(consumer, n)] for n in ("n_messages", "n_blocks", "n_failures")}
-                yield pa.record_batch({"queue": [slots[number].queue], **counts, "error": error})
+                yield pd.DataFrame([new_consumer(slots[number], folder, seqs).run(seconds)])
 
         tasks = self._spark.range(0, len(slots), numPartitions=len(slots))
-        reports = tasks.mapInArrow(consume, SHIFT_REPORT).collect()
+        reports = [ShiftReport(*row) for row in tasks.mapInPandas(consume, SHIFT_REPORT).collect()]
         failed = {report.queue: report.error for report in reports if report.error}
         for queue, error in failed.items():
             logger.warning("a consumer of %s gave up for this shift: %s", queue, error)
-        finished = {q.queue for q in slots if not q.acknowledge} - set(failed)
+        finished = {queue.queue for queue in slots if not queue.acknowledge} - set(failed)
         self._slots = [queue for queue in self._slots if queue.queue not in finished]
         return reports
 
-    def _drain(self, seconds: float) -> None:
-        busy = None
-        while reports := self.run_shift(seconds, busy):
-            busy = {report.queue for report in reports if report.n_messages or report.error}
-            if not any(report.n_messages and not report.error for report in reports) and busy:
-                raise ConnectionError(f"could not drain {', '.join(sorted(busy))}")
-
 
 def _seqs(shift: int, consumer: int, attempt: int) -> range:
     if attempt >> ATTEMPT_BITS:
