@@ -1,8 +1,8 @@
 """Column functions that decode bare Avro records.
 
 They stand in for `from_avro`, which needs an extra jar, takes a single writer schema and cannot
-tell how many bytes were left unread. Each returns `struct<record, n_trailing>`; both fields are
-null where the payload is null or malformed.
+tell how many bytes were left unread. Each returns `struct<record, n_trailing>`, which is null
+where the payload is null or malformed.
 """
 
 from __future__ import annotations
@@ -89,9 +89,10 @@ def _decode(
         values = read(cursor)
         if record_type is None:
             values = pa.repeat(True, len(payloads))
-        record = values.take(pa.array(cursor.message, mask=cursor.malformed))
-        n_trailing = pa.array((cursor.end - cursor.at).astype(np.int32), mask=cursor.malformed)
-        return pa.StructArray.from_arrays([record, n_trailing], ["record", "n_trailing"])
+        n_trailing = (cursor.end - cursor.at).astype(np.int32)
+        return pa.StructArray.from_arrays(
+            [values, n_trailing], ["record", "n_trailing"], mask=pa.array(cursor.malformed)
+        )
 
     outcome = T.StructType().add("record", T.BooleanType() if record_type is None else record_type)
     return batch_function(decode_avro, outcome.add("n_trailing", T.IntegerType()))(payload)

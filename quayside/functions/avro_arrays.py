@@ -193,7 +193,7 @@ def defaults(item: AvroField, n_rows: int) -> pa.Array:
 
 
 def byte_ranges(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
-    """Copy out ascending ranges: view the buffer as gaps and ranges in turn, and take the ranges."""
+    """Copy out ascending ranges: view the buffer as gaps and ranges in turn, and take those."""
     bounds = np.append(0, np.column_stack([start, stop]))
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     pieces = pa.Array.from_buffers(pa.large_binary(), 2 * len(start), buffers)
@@ -229,23 +229,27 @@ def _read_into_union(cursor: Cursor, writer: AvroType, union: AvroType) -> pa.Ar
 def _locate_items(cursor: Cursor, writer: AvroType) -> tuple[np.ndarray, np.ndarray]:
     """Pass an array or map at every position; return the row and the start of each item.
 
-    Most hold one short block, and those are passed side by side. The longest few, and any further
-    blocks, are walked one message at a time.
+    Most hold one short block of flat items, and those are passed side by side. The longest few,
+    any further blocks and nested items are walked one message at a time.
     """
     header = cursor.at
     counts = cursor.integers(64)
-    longest = min(np.sort(counts)[:-MIN_SIDE_BY_SIDE].max(initial=0), MAX_SIDE_BY_SIDE_ITEMS)
+    is_nested = any(inner.kind in ("array", "map") for inner in writer.descendants())
+    usual_count = np.sort(counts)[:-MIN_SIDE_BY_SIDE].max(initial=0)
+    longest = 0 if is_nested else min(usual_count, MAX_SIDE_BY_SIDE_ITEMS)
     is_short = (counts > 0) & (counts <= longest)
     cursor.at = np.where(is_short, cursor.at, header)
     rows, starts = [], []
-    for index in range(longest):
-        rows.append(np.flatnonzero(is_short & (counts > index)))
-        items = cursor.select(rows[-1])
+    going = np.flatnonzero(is_short)
+    while going.size:
+        items = cursor.select(going)
+        rows.append(going)
         starts.append(items.at)
         if writer.kind == "map":
             skip(items, AvroType("string"))
         skip(items, writer.parts[0])
-        cursor.at[rows[-1]] = items.at
+        cursor.at[going] = items.at
+        going = going[(counts[going] > len(rows)) & ~cursor.malformed[items.message]]
 
     is_over = cursor.data[cursor.at] == 0
     cursor.advance(is_over)

@@ -15,6 +15,7 @@ from quayside.functions.avro_schema import AvroType
 Step = Callable[[memoryview, int], int]
 
 WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
+LONG_OR_NEGATIVE = 0x81
 
 
 def walk_each(
@@ -57,7 +58,21 @@ def _integer(body: memoryview, at: int, bits: int) -> tuple[int, int]:
     return (value >> 1) ^ -(value & 1), at + 1
 
 
+def _pass_integer(max_bytes: int) -> Step:
+    def step(body: memoryview, at: int) -> int:
+        limit = at + max_bytes
+        while body[at] > 0x7F:
+            at += 1
+        if at >= limit:
+            raise ValueError("integer too long")
+        return at + 1
+
+    return step
+
+
 def _pass_bytes(body: memoryview, at: int) -> int:
+    if not body[at] & LONG_OR_NEGATIVE:
+        return at + 1 + body[at] // 2
     size, at = _integer(body, at, 64)
     if size < 0:
         raise ValueError("negative length")
@@ -71,14 +86,13 @@ def step_over(schema: AvroType, known: dict[AvroType, Step]) -> Step:
     if schema.kind in ("string", "bytes"):
         return _pass_bytes
     if schema.kind in ("int", "long"):
-        bits = 32 if schema.kind == "int" else 64
-        return lambda body, at: _integer(body, at, bits)[1]
+        return _pass_integer(5 if schema.kind == "int" else 10)
     if schema.kind in ("fixed", *WIDTHS):
         width = WIDTHS.get(schema.kind, schema.size)
         return lambda body, at: at + width
     if schema.kind in ("array", "map"):
         pass_items = step_over_items(schema, known)
-        return lambda body, at: pass_items(body, at, [])
+        return lambda body, at: pass_items(body, at, []) if body[at] else at + 1
 
     steps: list[Step] = []
 

@@ -230,7 +230,8 @@ def default_value(schema: AvroType, default: Any) -> Any:
         value = default_value(schema.members[0], default)
         return value if sole_member(schema) else {"member0": value}
     if schema.kind == "record":
-        return {f.name: default_value(f.type, default.get(f.name, f.default)) for f in schema.fields}
+        given = {item.name: item.default for item in schema.fields} | default
+        return {item.name: default_value(item.type, given[item.name]) for item in schema.fields}
     if schema.kind == "array":
         return [default_value(schema.parts[0], item) for item in default]
     if schema.kind == "map":

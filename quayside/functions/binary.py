@@ -15,7 +15,8 @@ def body_size(body: str = "body") -> Column:
 
 def first_byte(body: str = "body") -> Column:
     """The first byte as 0 to 255, null for a null or empty body."""
-    return F.expr(f"if(length({body}) > 0, ascii(decode(substr({body}, 1, 1), 'ISO-8859-1')), null)")
+    code = f"ascii(decode(substr({body}, 1, 1), 'ISO-8859-1'))"
+    return F.expr(f"if(length({body}) > 0, {code}, null)")
 
 
 def body_key(body: str = "body") -> Column:

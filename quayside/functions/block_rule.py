@@ -7,31 +7,82 @@ block ends thus depends on where the one before it ended, which no built-in wind
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
 
-from quayside.functions.batched import batch_function
 
+class Runs:
+    """Sorted rows in which each run of messages is headed by the rules to apply to it.
 
-def block_ends(times: str, max_count: str, max_age_us: str, held: str, anchor: str) -> Column:
-    """For an array of times, the positions (from 1) of the messages that close a block.
-
-    `held` and `anchor` describe the block that is open before the first of them.
+    A head has a struct `rule`, with `max_count`, `max_age_us` and the open block's `block_id`,
+    `held` and `anchor`. A message has `position`, `at` and `n_bytes`.
     """
 
-    def find_block_ends(runs: pa.Array, *rules: pa.Array) -> pa.Array:
-        values, offsets = runs.values.to_numpy(), runs.offsets.to_pylist()
-        ends = [
-            _walk(values[start:stop].tolist(), *rule)
-            for start, stop, *rule in zip(offsets, offsets[1:], *(r.to_pylist() for r in rules))
-        ]
-        return pa.array(ends, pa.list_(pa.int32()))
+    def __init__(self, rows: pa.Table):
+        is_head = rows["position"].is_null().to_numpy()
+        messages, heads = rows.filter(~is_head), rows["rule"].filter(is_head).combine_chunks()
+        self.position, self.at = messages["position"].to_numpy(), messages["at"].to_numpy()
+        self.bytes_before = np.append(0, np.cumsum(messages["n_bytes"].to_numpy(), dtype=np.int64))
+        start = np.cumsum(~is_head)[is_head]
+        stop = np.append(start, len(messages))[np.searchsorted(start, start, side="right")]
+        applies = np.array(heads.field("max_count").is_valid())
+        self.start, self.stop = start[applies], stop[applies]
+        self.rule = {item.name: heads.field(item.name).filter(applies) for item in heads.type}
+        self.rule["anchor"] = pc.coalesce(self.rule["anchor"], self.at[self.start])
 
-    return batch_function(find_block_ends, "array<int>")(times, max_count, max_age_us, held, anchor)
+    @classmethod
+    def among(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Runs]:
+        """Regroup batches so that no run is divided."""
+        pending = []
+        for batch in batches:
+            is_head = np.array(batch["position"].is_null())
+            if cut := (np.flatnonzero(is_head[1:] > is_head[:-1]) + 1).max(initial=0):
+                yield cls(pa.Table.from_batches([*pending, batch[:cut]]))
+                pending = []
+            pending.append(batch[cut:])
+        if pending:
+            yield cls(pa.Table.from_batches(pending))
+
+    def blocks(self) -> dict[str, pa.Array]:
+        """Columns with a row per rule and block in its run. Each run ends in an open block."""
+        ends = [_walk(times.tolist(), *rule) + [len(times)] for times, *rule in self._cases()]
+        listed = pa.array(ends, pa.list_(pa.int64()))
+        owner, bounds = listed.value_parent_indices().to_numpy(), listed.offsets.to_numpy()
+        rule = {name: column.take(owner) for name, column in self.rule.items()}
+        number = np.arange(len(owner)) - bounds[owner]
+        is_first, is_open = number == 0, number == np.diff(bounds)[owner] - 1
+        stop = self.start[owner] + listed.values.to_numpy()
+        start = np.where(is_first, self.start[owner], np.roll(stop, 1))
+        n = stop - start
+        is_full = n + is_first * rule["held"].to_numpy() >= rule["max_count"].to_numpy()
+        offsets = np.append(0, np.cumsum(n))
+        members = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], n)
+        return rule | {
+            "block_id": pc.add(rule["block_id"], number),
+            "anchor": pc.if_else(is_first, rule["anchor"], self.at[start - 1]),
+            "first": pa.array(self.position.take(start, mode="clip"), mask=n == 0),
+            "last": pa.array(self.position[stop - 1], mask=n == 0),
+            "n_messages": pa.array(n),
+            "n_bytes": pa.array(self.bytes_before[stop] - self.bytes_before[start]),
+            "is_full": pa.array(is_full, mask=is_open),
+            "members": pa.ListArray.from_arrays(offsets, self.position[members]),
+        }
+
+    def effects(self) -> dict[str, pa.Array]:
+        """Columns with a row per rule, holding the Effect of its run."""
+        effects = [Effect.of(times, count, age) for times, count, age, _, _ in self._cases()]
+        return self.rule | {
+            name: pa.array([getattr(effect, name) for effect in effects]) for name in Effect._fields
+        }
+
+    def _cases(self) -> Iterator[tuple]:
+        times = (self.at[start:stop] for start, stop in zip(self.start, self.stop))
+        names = ("max_count", "max_age_us", "held", "anchor")
+        return zip(times, *(self.rule[name].to_numpy().tolist() for name in names))
 
 
 def _walk(times: list[int], max_count: int, max_age: int, held: int, anchor: int) -> list[int]:
@@ -43,6 +94,23 @@ def _walk(times: list[int], max_count: int, max_age: int, held: int, anchor: int
     return ends
 
 
+def _next_closers(times: np.ndarray, max_count: int, max_age: int) -> np.ndarray:
+    """For each message, the one that closes the next block if it closes one; may be past the end.
+
+    All messages leap ahead together, by falling powers of two, over times within their deadline.
+    """
+    n = len(times)
+    latest_in = [times]
+    while (width := 1 << len(latest_in) - 1) < min(max_count, n):
+        shorter = latest_in[-1]
+        latest_in.append(np.append(np.maximum(shorter[:-width], shorter[width:]), shorter[-width:]))
+    ahead, full_at, deadline = np.arange(1, n + 1), np.arange(n) + max_count, times + max_age
+    for power, latest in reversed(list(enumerate(latest_in))):
+        is_clear = latest.take(ahead, mode="clip") <= deadline
+        ahead = np.minimum(ahead + is_clear * (1 << power), full_at)
+    return ahead
+
+
 class Effect(NamedTuple):
     """What a run of `n` messages does to the open block, whatever that block is.
 
@@ -59,23 +127,15 @@ class Effect(NamedTuple):
     left_anchor: np.ndarray
 
     @classmethod
-    def of(cls, run: np.ndarray, max_count: int, max_age: int) -> Effect:
-        times, n, max_count = run.tolist(), len(run), max(max_count, 1)
-        n_closed, last_closer = [1] * n, list(range(n))
-        # Going backwards, `rising` lists the later messages that are later in time than all
-        # between, nearest last. The first message past a deadline is always one of them.
-        rising, negated_times = [], []
-        for closer in reversed(range(n)):
-            n_past = bisect_left(negated_times, -times[closer] - max_age)
-            following = min(closer + max_count, rising[n_past - 1] if n_past else n)
-            if following < n:
-                n_closed[closer] = n_closed[following] + 1
-                last_closer[closer] = last_closer[following]
-            n_later = bisect_left(negated_times, -times[closer])
-            rising[n_later:], negated_times[n_later:] = [closer], [-times[closer]]
-        last = np.array(last_closer[:max_count])
-        latest = np.maximum.accumulate(run[:max_count])
-        return cls(n, latest, np.array(n_closed[:max_count]), n - 1 - last, run[last])
+    def of(cls, times: np.ndarray, max_count: int, max_age: int) -> Effect:
+        n, max_count = len(times), max(max_count, 1)
+        following = _next_closers(times, max_count, max_age)
+        n_later = (following < n).astype(np.int64)
+        last = np.where(following < n, following, np.arange(n))
+        while n_later[last[:max_count]].any():
+            n_later, last = n_later + n_later[last], last[last]
+        latest, last = np.maximum.accumulate(times[:max_count]), last[:max_count]
+        return cls(n, latest, n_later[:max_count] + 1, n - 1 - last, times[last])
 
     def apply(self, max_count: int, max_age: int, block_id, held, anchor) -> tuple:
         """The open block after the run, given the one before it (or arrays of such blocks)."""

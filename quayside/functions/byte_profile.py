@@ -53,8 +53,9 @@ def byte_profile(body: str) -> Column:
         classes = class_of[data]
         classes[-1] = len(BYTE_CLASSES)
 
+        per_byte = (length > 0) / length.clip(1)
         features = [
-            np.add.reduceat(classes == number, start, dtype=np.int32) * (length > 0) / length.clip(1)
+            np.add.reduceat(classes == number, start, dtype=np.int32) * per_byte
             for number in range(len(BYTE_CLASSES))
         ]
         features.append(np.log2(length + 1) / 16)

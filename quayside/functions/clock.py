@@ -33,5 +33,10 @@ def micros_between(start: str, end: str) -> Column:
     return F.expr(f"unix_micros({end}) - unix_micros({start})")
 
 
+def limit_in_micros(milliseconds: str) -> Column:
+    """A time limit in microseconds. An absurd one means the same as before, but cannot overflow."""
+    return F.expr(f"greatest(least({milliseconds}, {FOREVER_MS}), -{FOREVER_MS}) * 1000")
+
+
 def start_of(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)

@@ -20,10 +20,6 @@ LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 # The Python types that fit each Spark type. Arrow would coerce others, such as 1.5 to 1.
 FITTING_TYPES = {
     T.BooleanType: (bool,),
-    T.ByteType: (int,),
-    T.ShortType: (int,),
-    T.IntegerType: (int,),
-    T.LongType: (int,),
     T.FloatType: (float, int),
     T.DoubleType: (float, int),
     T.DecimalType: (Decimal, int),
@@ -32,12 +28,13 @@ FITTING_TYPES = {
     T.TimestampType: (datetime,),
     T.TimestampNTZType: (datetime,),
 }
+INTEGER_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 
 
 def apply_decoder(payload: Column, decode: Callable[[Any], Any], record_type: T.DataType) -> Column:
     """`decode(payload)` per row; null where it raises or its result does not fit `record_type`."""
     fit = _fitter(record_type, nullable=False)
-    result_type = record_type.toNullable()
+    result_type = T.ArrayType(record_type).toNullable().elementType
     arrow_type = to_arrow_type(result_type)
 
     def attempt(value: Any) -> Any:
@@ -80,6 +77,15 @@ def _fitter(data_type: T.DataType, nullable: bool) -> Callable[[Any], Any]:
             return {name: fit(value.get(name)) for name, fit in fields}
 
         return fit_struct
+    if type(data_type) in INTEGER_BITS:
+        limit = 1 << INTEGER_BITS[type(data_type)] - 1
+
+        def fit_integer(value: Any) -> int:
+            if type(value) is not int or not -limit <= value < limit:
+                raise ValueError("not an integer of this size")
+            return value
+
+        return fit_integer
     if type(data_type) not in FITTING_TYPES:
         raise TypeError(f"a decoder cannot return {data_type.simpleString()}")
     allowed = FITTING_TYPES[type(data_type)]

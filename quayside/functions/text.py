@@ -13,7 +13,7 @@ _WELL_FORMED = "(?:..(?!D[89A-F])..|..D[89AB]..D[C-F])*+"
 _ILL_FORMED = "(?:..D[89AB]..$|....|..)"
 _REPLACEMENT = "FDFF"
 
-WORD_SEPARATORS = "[ \t\r\n|]+"
+WORD_SEPARATORS = "\t\r\n|"
 
 
 def to_text(payload: Column, charset: Column) -> Column:
@@ -43,4 +43,7 @@ def is_well_formed(payload: Column, charset: Column) -> Column:
 
 def words(text: str) -> Column:
     """The runs of characters between spaces, tabs, line breaks and bars."""
-    return F.array_remove(F.split(text, WORD_SEPARATORS), "")
+    spaced = F.col(text)
+    for separator in WORD_SEPARATORS:
+        spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")

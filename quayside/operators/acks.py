@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.binary import body_key, body_size
-from quayside.functions.clock import FOREVER_MS, micros_between, received_day
-from quayside.operators.blocks import LIMIT_COLUMNS, closing_messages
-from quayside.operators.ordered import slice_by_time, slice_by_width
-from quayside.sources.settings import with_settings
+from quayside.functions.clock import limit_in_micros, micros_between, received_day
+from quayside.operators.blocks import LIMIT_COLUMNS, describe_blocks
+from quayside.operators.decoding import rejected
+from quayside.operators.lookup import look_up, with_settings
+from quayside.operators.ordered import SLICE, slice_by_time, slice_by_width
 
 DELIVERY = ["channel_id", "delivery_tag"]
 LAST_TAG = 2**63 - 1
@@ -39,14 +40,13 @@ def overdue_acks(deliveries: DataFrame, acks: DataFrame, configs: DataFrame) ->
     waits = _least_covering(deliveries, _distinct(acks), F.col("acked_at")).select(
         "queue", received_day(), micros_between("received_at", "least").alias("wait_us")
     )
-    limit_us = f"greatest(least(max_age_ms, {FOREVER_MS}), -{FOREVER_MS}) * 1000"
     return (
         with_settings(waits, configs, "max_age_ms")
         .groupBy("queue", "received_day")
         .agg(
             F.expr("count(*) AS n_messages"),
             F.expr("count_if(wait_us IS NULL) AS n_never_acked"),
-            F.expr(f"count_if(wait_us > {limit_us}) AS n_overdue"),
+            F.count_if(F.col("wait_us") > limit_in_micros("max_age_ms")).alias("n_overdue"),
             F.expr("max(wait_us) AS max_wait_us"),
         )
     )
@@ -70,17 +70,30 @@ def peak_unacked(deliveries: DataFrame, acks: DataFrame, channels: DataFrame) ->
         .groupBy("queue", F.unix_micros("at").alias("instant"))
         .agg(F.expr("sum(sign) AS messages"), F.expr("sum(sign * n_bytes) AS bytes"))
     )
-    levels = slice_by_time(changes, ["queue"], "instant").running(
-        held=(F.sum, "messages"), held_bytes=(F.sum, "bytes")
-    )
+    # Each slice of time finds its own peaks. What was held before it then merely raises them.
+    times = slice_by_time(changes, ["queue"], "instant")
+    so_far = Window.partitionBy(*times.groups).orderBy("instant")
+    through = Window.partitionBy("queue").orderBy(SLICE)
+    amounts = ["messages", "bytes"]
     return (
-        levels.rows.groupBy("queue")
-        .agg(F.expr("max((held, -instant AS before)) AS peak"), F.expr("max(held_bytes) AS most"))
+        times.rows.withColumns({f"held_{name}": F.sum(name).over(so_far) for name in amounts})
+        .groupBy(*times.groups)
+        .agg(
+            F.expr("max((held_messages AS n, -instant AS before)) AS peak"),
+            F.expr("max(held_bytes) AS peak_bytes"),
+            *(F.sum(name).alias(name) for name in amounts),
+        )
+        .withColumns({f"earlier_{n}": F.sum(n).over(through) - F.col(n) for n in amounts})
+        .groupBy("queue")
+        .agg(
+            F.expr("max((earlier_messages + peak.n AS n, peak.before AS before)) AS peak"),
+            F.expr("max(earlier_bytes + peak_bytes) AS peak_bytes"),
+        )
         .selectExpr(
             "queue",
-            "peak.held AS peak_messages",
-            "if(peak.held > 0, timestamp_micros(-peak.before), null) AS peak_at",
-            "most AS peak_bytes",
+            "peak.n AS peak_messages",
+            "if(peak.n > 0, timestamp_micros(-peak.before), null) AS peak_at",
+            "peak_bytes",
         )
     )
 
@@ -92,17 +105,22 @@ def ack_rule_audit(
     and those at which the trace has an `unexpected` one."""
     starts = channels.selectExpr("channel_id", "queue", "unix_micros(opened_at) AS anchor")
     rules = with_settings(starts, configs, *LIMIT_COLUMNS, "acknowledge").where("acknowledge")
-    expected = closing_messages(
-        deliveries, lambda rows: rows.join(rules, "channel_id"), ["channel_id"], "delivery_tag"
+    blocks = describe_blocks(
+        deliveries,
+        lambda rows: rows.join(rules, "channel_id", "left"),
+        keys=["channel_id"],
+        order="delivery_tag",
     )
+    due = blocks.where("closed_by IS NOT NULL").withColumnRenamed("last", "delivery_tag")
     disagreements = (
-        expected.selectExpr(*DELIVERY, "true AS is_due")
+        due.selectExpr(*DELIVERY, "true AS is_due")
         .unionByName(acks.selectExpr(*DELIVERY, "false AS is_due"))
         .groupBy(*DELIVERY)
         .agg(F.expr("bool_or(is_due) AS is_due"), F.expr("bool_or(NOT is_due) AS is_sent"))
         .where("is_due != is_sent")
     )
-    return disagreements.join(channels, "channel_id").selectExpr(
+    queues = channels.select("channel_id", "queue")
+    return look_up(disagreements, queues, "channel_id", how="inner").selectExpr(
         *DELIVERY, "queue", "if(is_due, 'missing', 'unexpected') AS finding"
     )
 
@@ -113,12 +131,14 @@ def unacked_at_close(deliveries: DataFrame, acks: DataFrame, channels: DataFrame
     Copies of a body are not paired up. Its two latest redeliveries on different channels settle
     the question for every channel.
     """
-    closed = channels.where("closed_at IS NOT NULL").join(_last_acks(acks), "channel_id", "left")
-    unacked = (
-        deliveries.select(*DELIVERY, "queue", body_key().alias("body_key"))
-        .join(closed.withColumnRenamed("queue", "channel_queue"), "channel_id")
-        .where("last_ack IS NULL OR delivery_tag > last_ack")
+    closed = (
+        channels.where("closed_at IS NOT NULL")
+        .selectExpr("channel_id", "queue AS channel_queue", "closed_at", "close_reason")
+        .join(_last_acks(acks), "channel_id", "left")
     )
+    keyed = deliveries.select(*DELIVERY, "queue", body_key().alias("body_key"))
+    on_closed = look_up(keyed, closed, "channel_id", how="inner")
+    unacked = on_closed.where("last_ack IS NULL OR delivery_tag > last_ack")
     latest_first = Window.partitionBy("queue", "body_key").orderBy(F.desc("at"), "channel_id")
     returns = (
         deliveries.where("redelivered")
@@ -135,13 +155,31 @@ def unacked_at_close(deliveries: DataFrame, acks: DataFrame, channels: DataFrame
     )
     has_returned = "if(latest_channel = channel_id, second_at, latest_at) >= closed_at"
     return (
-        unacked.join(returns, ["queue", "body_key"], "left")
+        look_up(unacked, returns, "queue", "body_key")
         .groupBy("channel_id", F.col("channel_queue").alias("queue"), "close_reason")
         .agg(F.expr("count(*) AS n_unacked"), F.expr(f"count_if({has_returned}) AS n_returned"))
         .withColumn("n_missing", F.expr("n_unacked - n_returned"))
     )
 
 
+def acknowledged_rejects(decoded: DataFrame, acks: DataFrame) -> DataFrame:
+    """Per queue and error, the rejected deliveries and how many of them an ack covers.
+
+    A block is acknowledged whole, so the broker no longer has those; only a quarantine does.
+    """
+    is_covered = F.expr("delivery_tag <= last_ack")
+    rejects = rejected(decoded).select(*DELIVERY, "queue", "error", body_size().alias("n_bytes"))
+    return (
+        look_up(rejects, _last_acks(acks), "channel_id")
+        .groupBy("queue", "error")
+        .agg(
+            F.count("*").alias("n_rejected"),
+            F.count_if(is_covered).alias("n_acked"),
+            F.sum(F.when(is_covered, F.col("n_bytes")).otherwise(0)).alias("acked_bytes"),
+        )
+    )
+
+
 def delivery_tag_gaps(deliveries: DataFrame, acks: DataFrame) -> DataFrame:
     """The runs of tags that never reached the log, and how many of each were acknowledged."""
     logged = deliveries.select(*DELIVERY).where("delivery_tag >= 1")
@@ -154,17 +192,13 @@ def delivery_tag_gaps(deliveries: DataFrame, acks: DataFrame) -> DataFrame:
     after = last_acks.join(last_logged, "channel_id", "left").selectExpr(
         "channel_id", "coalesce(previous, 0) AS previous", "last_ack AS last_tag"
     )
-    return (
-        between.unionByName(after)
-        .where("last_tag > previous")
-        .join(last_acks, "channel_id", "left")
-        .selectExpr(
-            "channel_id",
-            "previous + 1 AS first_tag",
-            "last_tag",
-            "last_tag - previous AS n_missing",
-            "greatest(least(last_tag, coalesce(last_ack, 0)) - previous, 0) AS n_acked",
-        )
+    gaps = between.unionByName(after).where("last_tag > previous")
+    return look_up(gaps, last_acks, "channel_id").selectExpr(
+        "channel_id",
+        "previous + 1 AS first_tag",
+        "last_tag",
+        "last_tag - previous AS n_missing",
+        "greatest(least(last_tag, coalesce(last_ack, 0)) - previous, 0) AS n_acked",
     )
 
 

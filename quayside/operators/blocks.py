@@ -7,7 +7,7 @@ block. Those effects are folded as a tree, which tells every slice the block tha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import product
 
@@ -15,21 +15,27 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from quayside.functions.batched import batch_function
 from quayside.functions.binary import body_size
-from quayside.functions.block_rule import Effect, block_ends
-from quayside.functions.clock import FOREVER_MS
-from quayside.operators.ordered import SLICE, slice_by_size
-from quayside.session import written
-from quayside.sources.settings import with_settings
-
-# Adds `max_count` and `max_age_ms` to rows that hold the keys; by repeating a row it tries several
-# limits. It may add `block_id`, `held` and `anchor` (microseconds) to continue an open block.
+from quayside.functions.block_rule import Effect, Runs
+from quayside.functions.clock import limit_in_micros
+from quayside.operators.lookup import with_settings
+from quayside.operators.ordered import SLICE, Sequences, slice_by_size
+from quayside.session import checkpointed
+
+# Adds `max_count` and `max_age_ms` to rows of keys. Repeating a row tries several limits, and null
+# limits skip a key. It may add `block_id`, `held` and `anchor` (microseconds) to resume a block.
 Limits = Callable[[DataFrame], DataFrame]
 
 LIMIT_COLUMNS = ["max_count", "max_age_ms"]
 OPEN_BLOCK = ["block_id", "held", "anchor"]
+CLOSED_BY = "CASE is_full WHEN true THEN 'count' WHEN false THEN 'age' END"
+
+EFFECT = f"""max_age_us bigint, {SLICE} bigint, block_id bigint, held bigint, anchor bigint,
+    n bigint, latest array<bigint>, n_closed array<bigint>, left_held array<bigint>,
+    left_anchor array<bigint>"""
 EFFECTS_PER_TASK = 64
 
 
@@ -48,40 +54,36 @@ def assign_blocks(
     messages: DataFrame, limits: Limits, keys: Sequence[str] = ("queue",), order: str = "seq"
 ) -> DataFrame:
     """Each message's `block_id`, from 0 per key, and `closed_by` if it closes its block."""
-    pieces = _block_pieces(messages, limits, keys, order)
-    return pieces.selectExpr(
-        *keys, "block_id", "closed_by", "size(members) AS n", "posexplode(members.position)"
-    ).selectExpr(f"col AS {order}", *keys, "block_id", "if(pos = n - 1, closed_by, null) closed_by")
+    columns = "block_id bigint, n_messages bigint, is_full boolean, members array<bigint>"
+    members = _blocks(messages, limits, keys, order, columns).selectExpr(
+        *keys, "block_id", "n_messages", "is_full", f"posexplode(members) AS (place, {order})"
+    )
+    closed_by = f"if(place = n_messages - 1, {CLOSED_BY}, null) AS closed_by"
+    return members.selectExpr(order, *keys, "block_id", closed_by)
 
 
 def describe_blocks(
     messages: DataFrame, limits: Limits, keys: Sequence[str], order: str
 ) -> DataFrame:
-    """One row per key, limits and block, with its extent, size, anchor and `closed_by`.
+    """One row per key, limits and block: its `first` and `last` order, size and `closed_by`.
 
-    Every key ends in an open block, which has no messages if the last one closed a block.
+    `n_bytes` sums that column of the messages, if they have it. Every key ends in an open block,
+    which is empty if its last message closed a block.
     """
-    sized = messages.withColumn("n_bytes", body_size())
-    return (
-        _block_pieces(sized, limits, keys, order, "n_bytes")
-        .withColumn("n_bytes", F.expr("aggregate(members.n_bytes, 0L, (total, n) -> total + n)"))
-        .groupBy(*keys, *LIMIT_COLUMNS, "block_id", "anchor")
-        .agg(
-            F.expr(f"min(try_element_at(members, 1).position) AS first_{order}"),
-            F.expr(f"max(try_element_at(members, -1).position) AS last_{order}"),
-            F.expr("sum(size(members)) AS n_messages"),
-            F.expr("sum(n_bytes) AS n_bytes"),
-            F.expr("decode(max(closed_by = 'count'), true, 'count', false, 'age') AS closed_by"),
+    columns = """block_id bigint, anchor bigint, first bigint, last bigint, n_messages bigint,
+        n_bytes bigint, is_full boolean"""
+
+    def join_pieces(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy(*keys, *LIMIT_COLUMNS, "block_id", "anchor").agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("n_messages").alias("n_messages"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.max("is_full").alias("is_full"),
         )
-    )
 
-
-def closing_messages(
-    messages: DataFrame, limits: Limits, keys: Sequence[str], order: str
-) -> DataFrame:
-    """The keys and `order` of each message that closes a block."""
-    closed = _block_pieces(messages, limits, keys, order).where("closed_by IS NOT NULL")
-    return closed.selectExpr(*keys, f"try_element_at(members, -1).position AS {order}")
+    blocks = _blocks(messages, limits, keys, order, columns, join_pieces)
+    return blocks.withColumn("closed_by", F.expr(CLOSED_BY)).drop("is_full")
 
 
 def compare_limits(
@@ -89,11 +91,12 @@ def compare_limits(
 ) -> DataFrame:
     """Per queue and pair of limits: how its channels' blocks would close, and the largest one.
 
-    The log is read and shuffled once, however many pairs are tried.
+    Trying more pairs neither reads nor shuffles more messages.
     """
+    sized = deliveries.withColumn("n_bytes", body_size())
     limits = fixed_limits(max_counts, max_ages_ms)
     return (
-        describe_blocks(deliveries, limits, ["queue", "channel_id"], "delivery_tag")
+        describe_blocks(sized, limits, ["queue", "channel_id"], "delivery_tag")
         .groupBy("queue", *LIMIT_COLUMNS)
         .agg(
             F.expr("count_if(closed_by = 'count') AS n_by_count"),
@@ -104,77 +107,88 @@ def compare_limits(
     )
 
 
-def _block_pieces(
-    messages: DataFrame, limits: Limits, keys: Sequence[str], order: str, *carried: str
+def _blocks(
+    messages: DataFrame,
+    limits: Limits,
+    keys: Sequence[str],
+    order: str,
+    columns: str,
+    join_pieces: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
 ) -> DataFrame:
-    """One row per slice and block in it, holding the slice's `members` of that block."""
-    timed = messages.selectExpr(*keys, order, "unix_micros(received_at) AS at", *carried)
-    sequences = slice_by_size(timed, keys, order)
-    member = F.struct(F.col(order).alias("position"), "at", *carried)
-    runs = limits(
-        sequences.rows.groupBy(*sequences.groups).agg(
-            F.sort_array(F.collect_list(member)).alias("run")
-        )
+    """The chosen `columns` of `Runs.blocks`. A block that spans slices comes in pieces."""
+    timed = messages.selectExpr(
+        *keys,
+        f"bigint({order}) AS position",
+        "unix_micros(received_at) AS at",
+        "n_bytes" if "n_bytes" in messages.columns else "0 AS n_bytes",
     )
-    fresh = {"block_id": "0L", "held": "0L", "anchor": "run[0].at"}
-    runs = runs.selectExpr(
-        *sequences.groups,
+    log = slice_by_size(timed, keys, "position")
+    if not log.is_split:
+        return _map_runs(log, _rules(log, limits), Runs.blocks, columns)
+
+    whole = log.map(lambda rows: rows.where(F.isnull(SLICE)))
+    sliced = log.map(lambda rows: rows.where(F.isnotnull(SLICE)))
+    effects = _map_runs(sliced, _rules(sliced, limits), Runs.effects, EFFECT)
+    rule_keys = [*keys, *LIMIT_COLUMNS, "max_age_us"]
+    resumed = _open_blocks(effects.withColumnRenamed(SLICE, "position"), rule_keys)
+    pieces = _map_runs(sliced, resumed.withColumnRenamed("position", SLICE), Runs.blocks, columns)
+    others = _map_runs(whole, _rules(whole, limits), Runs.blocks, columns)
+    return others.unionByName(join_pieces(pieces))
+
+
+def _rules(log: Sequences, limits: Limits) -> DataFrame:
+    """For each group, its key's limits and the block that is open before the key's messages."""
+    rules = limits(log.rows.select(*log.groups).distinct())
+    block_id, held, anchor = (n if n in rules.columns else "bigint(null)" for n in OPEN_BLOCK)
+    return rules.withColumn("max_age_us", limit_in_micros("max_age_ms")).selectExpr(
+        *log.groups,
         *LIMIT_COLUMNS,
-        "run",
-        f"greatest(least(max_age_ms, {FOREVER_MS}), -{FOREVER_MS}) * 1000 AS max_age_us",
-        *(
-            f"coalesce({name if name in runs.columns else 'null'}, {start}) AS {name}"
-            for name, start in fresh.items()
-        ),
+        "max_age_us",
+        f"coalesce({block_id}, 0L) AS block_id",
+        f"coalesce({held}, 0L) AS held",
+        f"{anchor} AS anchor",
     )
-    if sequences.is_split:
-        runs = _continue_across_slices(written(runs, "runs"), [*keys, *LIMIT_COLUMNS])
-
-    ends = block_ends("run.at", "max_count", "max_age_us", "held", "anchor")
-    pieces = """transform(array_prepend(ends, 0), (done, i) -> named_struct(
-        'block_id', block_id + i,
-        'anchor', if(i = 0, anchor, get(run, done - 1).at),
-        'members', slice(run, done + 1, coalesce(get(ends, i), size(run)) - done),
-        'closed_by', CASE WHEN get(ends, i) - done + if(i = 0, held, 0) >= max_count THEN 'count'
-                          WHEN i < size(ends) THEN 'age' END))"""
-    return runs.withColumn("ends", ends).selectExpr(*keys, *LIMIT_COLUMNS, f"inline({pieces})")
-
-
-def _continue_across_slices(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the open block of every slice by the one that the slices before it leave."""
-
-    def effects_of_runs(times: pa.Array, max_count: pa.Array, max_age_us: pa.Array) -> pa.Array:
-        rules = zip(times, max_count.to_pylist(), max_age_us.to_pylist())
-        return pa.array([Effect.of(t.values.to_numpy(), *rule)._asdict() for t, *rule in rules])
-
-    effect_type = "n bigint, " + ", ".join(f"{name} array<bigint>" for name in Effect._fields[1:])
-    effect = batch_function(effects_of_runs, effect_type)("run.at", "max_count", "max_age_us")
-    slices = runs.where(F.isnotnull(SLICE))
-    effects = slices.withColumn("effect", effect).selectExpr(
-        *keys, f"{SLICE} AS position", "max_age_us", *OPEN_BLOCK, "effect.*"
+
+
+def _map_runs(
+    log: Sequences, rules: DataFrame, compute: Callable[[Runs], dict], columns: str
+) -> DataFrame:
+    """Sort each group's messages behind its rules, and pass many groups at a time to `compute`.
+
+    Rules are not joined to the messages, so a hot key meets no join, and small groups do not each
+    pay for a call into Python.
+    """
+    identity = rules.select(*log.keys, *LIMIT_COLUMNS).schema.toNullable()
+    schema = StructType([*identity, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply_block_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in Runs.among(batches):
+            yield pa.RecordBatch.from_pydict(compute(runs), arrow_schema)
+
+    return (
+        rules.select(*log.groups, F.struct("*").alias("rule"))
+        .unionByName(log.rows, allowMissingColumns=True)
+        .repartition(*log.groups)
+        .sortWithinPartitions(*log.groups, "position")
+        .drop(*log.groups)
+        .mapInArrow(apply_block_rule, schema)
     )
-    entering = _open_blocks(effects, keys).withColumnRenamed("position", SLICE)
-    continued = slices.drop(*OPEN_BLOCK).join(entering, [*keys, SLICE])
-    return runs.where(F.isnull(SLICE)).unionByName(continued)
 
 
 def _open_blocks(effects: DataFrame, keys: list[str]) -> DataFrame:
     """The open block before each effect of a key, starting from that given with its first."""
-    effects = written(effects, "effects")
+    effects = checkpointed(effects)
     columns, result = effects.columns, [*keys, "position", *OPEN_BLOCK]
 
-    def unpack(group: pd.DataFrame) -> tuple[pd.DataFrame, list[Effect], tuple[int, int]]:
-        group = group.sort_values("position")
-        steps = [Effect(*row) for row in group[list(Effect._fields)].itertuples(index=False)]
-        return group, steps, (int(group["max_count"].iloc[0]), int(group["max_age_us"].iloc[0]))
-
     def join_effects(group: pd.DataFrame) -> pd.DataFrame:
-        group, steps, rule = unpack(group)
+        group, steps, rule = _unpack(group)
         joined = reduce(lambda earlier, later: earlier.then(later, *rule), steps)
-        return group[columns].head(1).assign(**{k: [v] for k, v in joined._asdict().items()})
+        cells = {name: [value] for name, value in joined._asdict().items()}
+        return group.head(1).assign(position=group[SLICE].iloc[0], **cells)[columns]
 
     def follow_effects(group: pd.DataFrame) -> pd.DataFrame:
-        group, steps, rule = unpack(group)
+        group, steps, rule = _unpack(group)
         blocks = [tuple(group[OPEN_BLOCK].iloc[0])]
         for step in steps[:-1]:
             blocks.append(tuple(int(value) for value in step.apply(*rule, *blocks[-1])))
@@ -184,11 +198,14 @@ def _open_blocks(effects: DataFrame, keys: list[str]) -> DataFrame:
     rows = bundles.rows
     if bundles.is_split:
         cut = rows.where(F.isnotnull(SLICE))
-        joined = cut.groupBy(*bundles.groups).applyInPandas(
-            lambda group: join_effects(group).assign(position=group[SLICE].iloc[0]), effects.schema
-        )
+        joined = cut.groupBy(*bundles.groups).applyInPandas(join_effects, effects.schema)
         entering = _open_blocks(joined, keys).withColumnRenamed("position", SLICE)
-        continued = cut.drop(*OPEN_BLOCK).join(entering, bundles.groups)
-        rows = rows.where(F.isnull(SLICE)).unionByName(continued)
-    followed = rows.groupBy(*bundles.groups).applyInPandas(follow_effects, rows[result].schema)
-    return written(followed, "open-blocks")
+        resumed = cut.drop(*OPEN_BLOCK).join(entering, bundles.groups)
+        rows = rows.where(F.isnull(SLICE)).unionByName(resumed)
+    return rows.groupBy(*bundles.groups).applyInPandas(follow_effects, effects[result].schema)
+
+
+def _unpack(group: pd.DataFrame) -> tuple[pd.DataFrame, list[Effect], tuple[int, int]]:
+    group = group.sort_values("position")
+    steps = [Effect(*row) for row in group[list(Effect._fields)].itertuples(index=False)]
+    return group, steps, (int(group["max_count"].iloc[0]), int(group["max_age_us"].iloc[0]))

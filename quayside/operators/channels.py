@@ -8,25 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.clock import micros_between
+from quayside.operators.lookup import look_up
 from quayside.operators.ordered import slice_by_time
-from quayside.session import checkpointed
+from quayside.session import new_folder
+from quayside.sinks.table import Table
 
 FAILURES = ("store_failed", "connection_lost")
 NEVER_US = 2**63 - 1
 
 
 def failover_report(channels: DataFrame, configs: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per queue and role of host: channels, lost connections, messages and the slowest reconnect."""
+    """Per queue and role of host: channels, lost connections, messages and slowest reconnect."""
     role = (
         F.when(_same_host("host", "hostname"), "primary")
         .when(_same_host("host", "alternative_host"), "alternative")
         .otherwise("unknown")
     )
     replaced = channels.selectExpr("channel_id AS prev_channel_id", "closed_at AS prev_closed_at")
+    counted = channels.join(deliveries.groupBy("channel_id").count(), "channel_id", "left")
+    with_hosts = look_up(counted, configs.select("queue", "hostname", "alternative_host"), "queue")
     return (
-        channels.join(deliveries.groupBy("channel_id").count(), "channel_id", "left")
-        .join(configs.select("queue", "hostname", "alternative_host"), "queue", "left")
-        .join(replaced, "prev_channel_id", "left")
+        look_up(with_hosts, replaced, "prev_channel_id")
         .groupBy("queue", role.alias("host_role"))
         .agg(
             F.expr("count(*) AS n_channels"),
@@ -64,16 +66,16 @@ def restart_lineage(channels: DataFrame) -> DataFrame:
     """Each channel's first ancestor, with the restarts and failures on the way there.
 
     A link counts if the predecessor exists and opened earlier, which rules out cycles. Every step
-    lets each channel jump to its ancestor's ancestor, so a chain of n takes log2(n) steps. Channels
-    that have reached their root stop looking, so a root with many descendants is no hot key.
+    lets each channel jump to its ancestor's ancestor, so a chain of n takes log2(n) steps. A step
+    rewrites only the channels that have not reached their root yet.
     """
     predecessors = channels.select(
         F.col("channel_id").alias("prev_channel_id"),
         F.col("opened_at").alias("prev_opened_at"),
         F.col("close_reason").isin(*FAILURES).alias("prev_failed"),
     )
-    paths = checkpointed(
-        channels.join(predecessors, "prev_channel_id", "left")
+    links = (
+        look_up(channels, predecessors, "prev_channel_id")
         .withColumn("is_linked", F.expr("(prev_opened_at < opened_at) IS TRUE"))
         .selectExpr(
             "channel_id",
@@ -83,21 +85,20 @@ def restart_lineage(channels: DataFrame) -> DataFrame:
             "NOT is_linked AS is_done",
         )
     )
-    while not paths.where("NOT is_done").isEmpty():
-        onward = paths.selectExpr("channel_id AS ancestor", "struct(*) AS onward")
-        jumped = (
-            paths.where("NOT is_done")
-            .join(onward, "ancestor")
-            .selectExpr(
-                "channel_id",
-                "onward.ancestor",
-                "n_restarts + onward.n_restarts AS n_restarts",
-                "n_failures + onward.n_failures AS n_failures",
-                "onward.is_done",
-            )
+    # A checkpoint would keep the size estimate of its plan, which every step squares.
+    paths = Table(channels.sparkSession, new_folder(channels.sparkSession, "lineage"))
+    paths.commit(paths.stage(links, partition_by="is_done"))
+    while under_way := [part for part in paths.parts if part.partition == "false"]:
+        onward = paths.read().selectExpr("channel_id AS ancestor", "struct(*) AS onward")
+        jumped = look_up(paths.read_parts(under_way), onward, "ancestor").selectExpr(
+            "channel_id",
+            "onward.ancestor",
+            "n_restarts + onward.n_restarts AS n_restarts",
+            "n_failures + onward.n_failures AS n_failures",
+            "onward.is_done",
         )
-        paths = checkpointed(paths.where("is_done").unionByName(jumped))
-    return paths.selectExpr("channel_id", "ancestor AS root_channel_id", "n_restarts", "n_failures")
+        paths.commit(paths.stage(jumped, partition_by="is_done"), under_way)
+    return paths.read().drop("is_done").withColumnRenamed("ancestor", "root_channel_id")
 
 
 def _same_host(one: str, other: str) -> Column:

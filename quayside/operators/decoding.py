@@ -41,7 +41,7 @@ def decode_text(messages: DataFrame, charset: str | Column = UTF_8) -> DataFrame
 
 
 def unframe(messages: DataFrame, magic: int | Column = 0) -> DataFrame:
-    """The record is all bytes after the first, which must equal `magic`. Adds the column `magic`."""
+    """The record is all bytes after the first, which must equal `magic`. Adds that column."""
     checked = _check_first_byte(messages, F.col("magic") == magic)
     return checked.withColumn("record", F.expr("substr(record, 2)"))
 

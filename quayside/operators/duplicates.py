@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.binary import body_key, body_size
 from quayside.functions.clock import received_day, utc_hour
+from quayside.operators.lookup import look_up
 
 
 def keep_first_copies(decoded: DataFrame, key: str) -> DataFrame:
@@ -88,8 +89,7 @@ def hourly_backlog(publishes: DataFrame, messages: DataFrame) -> DataFrame:
     moves = "stack(2, published_at, 1, if(at < published_at, published_at, at), 0)"
     hours = Window.partitionBy("queue").orderBy("hour_start")
     return (
-        _sent(publishes)
-        .join(arrivals, ["queue", "body_md5"], "left")
+        look_up(_sent(publishes), arrivals, "queue", "body_md5")
         .selectExpr("queue", f"{moves} AS (moved_at, published)")
         .where("moved_at IS NOT NULL")
         .groupBy("queue", utc_hour("moved_at").alias("hour_start"))

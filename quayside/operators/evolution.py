@@ -49,18 +49,19 @@ def _generations(records: Table) -> Iterator[DataFrame]:
 
 
 def _conform(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    old_type, new_type = (rows.schema["record"].dataType.simpleString() for rows in (stored, latest))
-    definitions = reader_schema_of(stored), reader_schema_of(latest)
-    if old_type == new_type and definitions[0] == definitions[1]:
+    old_type, new_type = dict(stored.dtypes)["record"], dict(latest.dtypes)["record"]
+    old_schema, new_schema = reader_schema_of(stored), reader_schema_of(latest)
+    if (old_type, old_schema) == (new_type, new_schema):
         return stored
-    if None in definitions:
+    if None in (old_schema, new_schema):
         raise SchemaError(f"the table holds records of {old_type}, not of {new_type}")
-    old, new = map(parse_schema, definitions)
+    old, new = parse_schema(old_schema), parse_schema(new_schema)
     require_readable(old, new, "the stored records")
-    if old.is_recursive or new.is_recursive:
-        raise SchemaError("recursive records cannot be upgraded in place; backfill a new table")
-    record = _convert(F.col("record"), old, new).alias("record", metadata={READER_SCHEMA: definitions[1]})
-    return stored.select(*(record if name == "record" else name for name in stored.columns))
+    for schema, column_type in [(old, old_type), (new, new_type)]:
+        if schema.is_recursive or spark_type(schema).simpleString() != column_type:
+            raise SchemaError("recursive or partial records cannot be upgraded; backfill instead")
+    record = _convert(F.col("record"), old, new)
+    return stored.withColumn("record", record).withMetadata("record", {READER_SCHEMA: new_schema})
 
 
 def _convert(value: Column, old: AvroType, new: AvroType) -> Column:
@@ -70,24 +71,22 @@ def _convert(value: Column, old: AvroType, new: AvroType) -> Column:
     if old.kind == "union":
         if member := sole_member(old):
             return _convert(value, member, new)
-        return F.coalesce(*(_convert(value[f"member{i}"], m, new) for i, m in enumerate(old.members)))
+        members = zip(spark_type(old).names, old.members)
+        return F.coalesce(*(_convert(value[name], member, new) for name, member in members))
     if new.kind == "union":
         if member := sole_member(new):
             return _convert(value, old, member)
-        chosen = branch_for(old, new)
-        members = [
-            _convert(value, old if member is chosen else AvroType("null"), member).alias(f"member{i}")
-            for i, member in enumerate(new.members)
-        ]
-        return F.when(value.isNotNull(), F.struct(*members))
+        chosen, absent = branch_for(old, new), AvroType("null")
+        fields = [_convert(value, old if m is chosen else absent, m) for m in new.members]
+        return F.when(value.isNotNull(), F.struct(*fields).cast(spark_type(new)))
     if new.kind == "record":
         fields = [
-            _convert(value[source.name], source.type, item.type).alias(item.name)
+            _convert(value[source.name], source.type, item.type)
             if (source := old.source_of(item))
-            else _literal(default_value(item.type, item.default), spark_type(item.type)).alias(item.name)
+            else _literal(default_value(item.type, item.default), spark_type(item.type))
             for item in new.fields
         ]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        return F.when(value.isNotNull(), F.struct(*fields).cast(spark_type(new)))
     if new.kind == "array":
         return F.transform(value, lambda item: _convert(item, old.parts[0], new.parts[0]))
     if new.kind == "map":
@@ -96,7 +95,7 @@ def _convert(value: Column, old: AvroType, new: AvroType) -> Column:
         return value.cast(spark_type(new))
     if new.logical in TIME_TYPES:
         return _time(value * TIME_TYPES[new.logical][2], spark_type(new))
-    raise SchemaError("stored values cannot change their logical type; backfill a new table")
+    raise SchemaError("stored values cannot change their logical type; backfill instead")
 
 
 def _literal(value: Any, data_type: T.DataType) -> Column:

@@ -1,4 +1,4 @@
-"""What producers really send: schema versions, JSON fields and text encodings."""
+"""What producers really send: schema versions, magic bytes, JSON fields and text encodings."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.avro_schema import can_read, parse_schema, problem_fields
+from quayside.functions.binary import first_byte
 from quayside.functions.clock import received_day
 from quayside.functions.documents import read_field_types
 from quayside.functions.text import CHARSETS, UTF_8, is_well_formed, to_text
-from quayside.operators.decoding import decode_with
+from quayside.operators.decoding import Decoder, accepted, decode_with, unframe
+from quayside.operators.lookup import look_up
 from quayside.session import checkpointed, small_table
 from quayside.sources.registry import RegisteredSchema
 
@@ -29,7 +31,7 @@ def version_adoption(decoded: DataFrame, versions: Sequence[RegisteredSchema]) -
         decoded.where("magic IS NOT NULL")
         .groupBy(received_day(), "queue", "magic")
         .agg(F.expr("count(*) AS n_messages"), F.expr("count_if(error IS NULL) AS n_accepted"))
-        .join(names, "magic", "left")
+        .join(F.broadcast(names), "magic", "left")
         .select("received_day", "queue", "magic", "schema_name", "n_messages", "n_accepted")
         .withColumn("share", F.col("n_messages") / day_total)
     )
@@ -65,16 +67,39 @@ def rollout_impact(
             F.max("received_at").alias("last_at"),
         )
     )
-    return verdicts.join(traffic, "magic", "left").drop("magic").fillna(0, ["n_records", "n_queues"])
+    impact = verdicts.join(traffic, "magic", "left").drop("magic")
+    return impact.fillna(0, ["n_records", "n_queues"])
+
+
+def magic_byte_audit(messages: DataFrame, payload_decoder: Decoder) -> DataFrame:
+    """Per queue, the first byte behind which most payloads decode, beside its `magic_byte`.
+
+    The configured byte wins ties, then the lowest. This finds the number 2 set for the character.
+    """
+    filled = messages.where("length(body) > 0")
+    stripped = unframe(filled, magic=first_byte())
+    best = "max_by(magic, (n, magic = magic_byte, -magic)) FILTER (WHERE n > 0)"
+    return (
+        payload_decoder(stripped)
+        .groupBy("queue", "magic_byte", "magic")
+        .agg(F.expr("count_if(error IS NULL) AS n"))
+        .groupBy("queue", "magic_byte")
+        .agg(
+            F.expr("sum(if(magic = magic_byte, n, 0)) AS n_accepted"),
+            F.expr(f"{best} AS best_magic_byte"),
+            F.expr("max(n) AS n_accepted_with_best"),
+        )
+    )
 
 
 def json_field_drift(messages: DataFrame) -> DataFrame:
     """Per queue, top-level key and JSON type: the documents that have it, and their share."""
-    documents = decode_with(messages, read_field_types, "map<string, string>").where("error IS NULL")
+    documents = accepted(decode_with(messages, read_field_types, "map<string, string>"))
     # One extra entry without a key stands for the document, so a single pass counts both.
     entries = "array_append(map_entries(record), (string(null) AS key, string(null) AS value))"
+    fields = f"inline({entries}) AS (field_name, json_type)"
     counts = checkpointed(
-        documents.selectExpr("queue", "received_at", f"inline({entries}) AS (field_name, json_type)")
+        documents.selectExpr("queue", "received_at", fields)
         .groupBy("queue", "field_name", "json_type")
         .agg(
             F.count("*").alias("n_documents"),
@@ -83,7 +108,7 @@ def json_field_drift(messages: DataFrame) -> DataFrame:
         )
     )
     totals = counts.where("field_name IS NULL").selectExpr("queue", "n_documents AS n_all")
-    shares = counts.where("field_name IS NOT NULL").join(totals, "queue")
+    shares = look_up(counts.where("field_name IS NOT NULL"), totals, "queue")
     return shares.selectExpr(*counts.columns, "n_documents / n_all AS share")
 
 

@@ -79,9 +79,10 @@ def compact_log(log: Table, file_bytes: int = TARGET_FILE_BYTES) -> None:
     messages = log.read_parts(old).drop("received_day").select("*", received_day())
     n_bytes = sum(part.n_bytes for part in old)
     busy_cores = min(log.spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
+    n_files = max(math.ceil(n_bytes / file_bytes), busy_cores, 1)
     layout = ["received_day", "queue", "seq"]
-    ordered = messages.repartitionByRange(max(math.ceil(n_bytes / file_bytes), busy_cores, 1), *layout)
-    new = log.stage(ordered.sortWithinPartitions(*layout), partition_by="received_day")
+    ordered = messages.repartitionByRange(n_files, *layout).sortWithinPartitions(*layout)
+    new = log.stage(ordered, partition_by="received_day")
 
     if not _same_rows_per_day(messages, log.read_parts(new)):
         raise VerificationError("the compacted files differ from the log, which stays as it was")

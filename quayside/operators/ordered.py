@@ -11,15 +11,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.clock import MINUTE_US
-from quayside.session import checkpointed, written
+from quayside.session import checkpointed
 
 SLICE = "slice"
 MAX_ROWS_PER_SLICE = "spark.quayside.maxRowsPerSlice"
 SLICE_US = 5 * MINUTE_US
+MAX_BROADCAST_GROUPS = 100_000
 
 Aggregate = tuple[Callable[[str], Column], Column | str]
 
@@ -82,25 +83,6 @@ class Sequences:
         rows = rows.withColumns({name: total.over(window) for name, total in totals.items()})
         return replace(self, rows=rows.where(F.isnotnull(self.order)))
 
-    def moving_sum(self, name: str, value: str, n_rows: int) -> Sequences:
-        """Add the column `name`: the sum of `value` over the last `n_rows`, this one included."""
-        rows = self.rows.withColumn("is_own", F.lit(True))
-        if self.is_split:
-            # Every slice has a row, so the rows that one lacks lie in the n_rows slices before it.
-            earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(-n_rows, -1)
-            latest_first = F.sort_array(F.flatten(F.collect_list("tail").over(earlier)), asc=False)
-            heads = (
-                last_rows(self.rows, self.groups, self.order, n_rows)
-                .groupBy(*self.groups)
-                .agg(F.collect_list(F.struct(self.order, value)).alias("tail"))
-                .withColumn("head", F.slice(latest_first, 1, n_rows))
-                .select(*self.groups, F.inline("head"))
-            )
-            rows = rows.unionByName(heads, allowMissingColumns=True)
-        recent = Window.partitionBy(*self.groups).orderBy(self.order).rowsBetween(1 - n_rows, 0)
-        summed = rows.withColumn(name, F.sum(value).over(recent))
-        return replace(self, rows=summed.where("is_own").drop("is_own"))
-
 
 def slice_by_width(
     rows: DataFrame, keys: Sequence[str], order: str, width: int | None = None
@@ -125,6 +107,8 @@ def slice_by_size(
     again for any piece that is still too large. Each step counts rows, reading just these columns.
     SLICE is null for the keys that stay whole.
     """
+    if rows.isStreaming:
+        raise ValueError("this needs a table or one batch; see quayside.streaming.stateful")
     max_rows = max_rows or slice_rows(rows.sparkSession)
     sequences = Sequences(rows, tuple(keys), order, is_split=False)
     while True:
@@ -135,13 +119,16 @@ def slice_by_size(
             .selectExpr(
                 *sequences.groups,
                 "low",
-                f"(CAST(high AS DECIMAL(20)) - low) div ceil(2 * n / {max_rows}) + 1 AS width",
+                f"(CAST(high AS DECIMAL(20)) - low) div ceil(4 * n / {max_rows}) + 1 AS width",
             )
         )
-        found = Observation()
-        large = written(large.observe(found, F.count("*").alias("n")), "large-groups")
-        if not found.get.get("n"):
+        found = large.limit(MAX_BROADCAST_GROUPS + 1).toArrow()
+        if not found.num_rows:
             return sequences
+        if found.num_rows <= MAX_BROADCAST_GROUPS:
+            large = F.broadcast(rows.sparkSession.createDataFrame(found))
+        else:
+            large = checkpointed(large)
         # A slice is labelled with the lowest `order` that it can hold.
         label = F.expr(f"greatest(low, try_subtract({order}, pmod({order}, width)))")
         sliced = sequences.rows.join(large, sequences.groups, "left").withColumn(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.feature import IndexToString, SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ def train_format_model(messages: DataFrame, label: str) -> PipelineModel:
     """A decision tree from the look of `body` to the column `label`, every label weighing alike."""
     counts = sorted(collect_small(messages.groupBy(label).count(), MAX_FORMATS, "formats"))
     if not counts:
-        raise ValueError("there are no messages to learn from")
+        unknown = SQLTransformer(statement="SELECT *, string(null) AS format FROM __THIS__")
+        return PipelineModel([unknown])
     most = max(count for _, count in counts)
     classes = small_table(
         messages.sparkSession,
@@ -36,8 +37,8 @@ def train_format_model(messages: DataFrame, label: str) -> PipelineModel:
     tree = DecisionTreeClassifier(labelCol="class", weightCol="weight", maxDepth=TREE_DEPTH, seed=0)
     with cached(examples.select("features", "class", "weight")) as training:
         fitted = tree.fit(training).setRawPredictionCol("").setProbabilityCol("")
-    names = [name for name, _ in counts]
-    return PipelineModel([fitted, IndexToString(inputCol="prediction", outputCol="format", labels=names)])
+    naming = IndexToString(inputCol="prediction", outputCol="format", labels=[n for n, _ in counts])
+    return PipelineModel([fitted, naming])
 
 
 def predict_format(messages: DataFrame, model: PipelineModel) -> DataFrame:
@@ -60,17 +61,8 @@ def cluster_faults(rejects: DataFrame, n_clusters: int = 12, n_examples: int = 3
         )
         .withColumn("look", F.slice(byte_profile("body"), 1, N_FAULT_FEATURES))
     )
-    centres = [[0.0] * N_FAULT_FEATURES]
-    if not bodies.isEmpty():
-        points = bodies.select(array_to_vector(F.col("look")).alias("features"))
-        model = KMeans(k=n_clusters, maxIter=10, seed=0).fit(points)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-
-    literal = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    distance = "aggregate(zip_with(look, centre, (a, b) -> a - b), 0D, (total, d) -> total + d * d)"
-    nearest = f"array_min(transform(array({literal}), (centre, i) -> ({distance} AS gap, i AS id)))"
     group = ["cluster_id", "log_name", "error"]
-    placed = bodies.withColumn("nearest", F.expr(nearest)).withColumn("cluster_id", F.col("nearest.id"))
+    placed = _with_clusters(bodies, n_clusters)
     sizes = placed.groupBy(*group).agg(
         F.sum("n").alias("n_messages"),
         F.count("*").alias("n_bodies"),
@@ -79,15 +71,32 @@ def cluster_faults(rejects: DataFrame, n_clusters: int = 12, n_examples: int = 3
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
     )
-    most_typical = Window.partitionBy(*group).orderBy("nearest.gap", "body")
+    most_typical = Window.partitionBy(*group).orderBy("distance", "body")
+    listed = "array_compact(sort_array(collect_list((place, hex(body) AS hex))).hex)"
     examples = (
         placed.withColumn("place", F.row_number().over(most_typical))
         .where(f"place <= {n_examples}")
         .groupBy(*group)
-        .agg(F.expr("array_compact(sort_array(collect_list((place, hex(body) AS hex))).hex) examples_hex"))
+        .agg(F.expr(listed).alias("examples_hex"))
     )
     return sizes.join(examples, group)
 
 
+def _with_clusters(bodies: DataFrame, n_clusters: int) -> DataFrame:
+    """Add the `cluster_id` of each `look`, and its squared `distance` from the centre."""
+    if bodies.isEmpty():
+        return bodies.selectExpr("*", "0 AS cluster_id", "0D AS distance")
+    points = bodies.withColumn("features", array_to_vector(F.col("look")))
+    model = KMeans(k=n_clusters, maxIter=10, seed=0, predictionCol="cluster_id").fit(points)
+    centres = small_table(
+        bodies.sparkSession,
+        enumerate(centre.tolist() for centre in model.clusterCenters()),
+        "cluster_id int, centre array<double>",
+    )
+    squares = " + ".join(f"pow(look[{i}] - centre[{i}], 2)" for i in range(N_FAULT_FEATURES))
+    placed = model.transform(points).join(F.broadcast(centres), "cluster_id")
+    return placed.withColumn("distance", F.expr(squares))
+
+
 def _with_features(messages: DataFrame) -> DataFrame:
     return messages.withColumn("features", array_to_vector(byte_profile("body")))

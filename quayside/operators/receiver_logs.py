@@ -35,7 +35,7 @@ REPORTED_KINDS = {
 
 
 def classify_lines(logs: DataFrame) -> DataFrame:
-    """Every line once. Entries have `logged_at`, `level`, `message` and `kind`; others have nulls."""
+    """Every line once. Only entries have `logged_at`, `level`, `message` and `kind`."""
     time = F.expr(f"try_cast(left(line, {TIME_LENGTH}) || 'Z' AS timestamp)")
     rest = f"if(logged_at IS NULL, null, substr(line, {TIME_LENGTH + 2}))"
     kind = F.when(F.isnull("message"), None)
@@ -75,7 +75,8 @@ def health_report(lines: DataFrame) -> DataFrame:
     """
     per_receiver = (
         _entries_with_queue(lines)
-        .groupBy(F.expr("coalesce(queue, '') queue"), utc_date("logged_at").alias("log_day"), "log_id")
+        .fillna({"queue": ""})
+        .groupBy("queue", utc_date("logged_at").alias("log_day"), "log_id")
         .agg(*(F.expr(f"count_if(kind = '{kind}') AS {n}") for n, kind in REPORTED_KINDS.items()))
     )
     return per_receiver.groupBy("queue", "log_day").agg(
@@ -85,7 +86,8 @@ def health_report(lines: DataFrame) -> DataFrame:
 
 def _entries_with_queue(lines: DataFrame) -> DataFrame:
     """An entry's queue is that of the latest start entry in its log."""
-    start = F.expr(f"if(kind = 'start', (line_no, substr(message, {len(START) + 1}) AS queue), null)")
+    named = f"substr(message, {len(START) + 1})"
+    start = F.expr(f"if(kind = 'start', (line_no, {named} AS queue), null)")
     entries = slice_by_width(lines.where("logged_at IS NOT NULL"), ["log_id"], "line_no")
     return entries.running(start=(F.max, start)).rows.select(
         *LINE, "logged_at", "level", "message", "kind", "start.queue"

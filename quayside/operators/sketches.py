@@ -75,8 +75,9 @@ def reduce_counters(counts: DataFrame, n_counters: int) -> DataFrame:
         .limit(n_counters + 2)
         .agg(F.expr("sort_array(collect_list((is_total, n, key)), false) AS counters"))
     )
+    first_dropped = f"coalesce(get(counters, {n_counters + 1}).n, 0)"
     return (
-        largest.selectExpr(f"coalesce(get(counters, {n_counters + 1}).n, 0) cut", "inline(counters)")
+        largest.selectExpr(f"{first_dropped} AS cut", "inline(counters)")
         .selectExpr("is_total", "key", "if(is_total, n, n - cut) AS n")
         .where("n > 0")
     )

@@ -65,8 +65,10 @@ def forecast_hourly_traffic(messages: DataFrame, day: date, history_days: int =
     `n_actual` and `n_previous_day` are there to judge it by.
     """
     start = int(start_of(day).timestamp())
-    # Hours count from the start of `day`. All before the history share one, just to list the queue.
-    hour = f"int(greatest(floor((unix_seconds(received_at) - {start}) / 3600), {-24 * history_days - 1}))"
+    # Hours count from the start of `day`. All before the history share one, just to list the
+    # queue, so a queue's series has a fixed greatest length.
+    earliest = -24 * history_days
+    hour = f"int(greatest(floor((unix_seconds(received_at) - {start}) / 3600), {earliest - 1}))"
     series = (
         messages.where(F.col("received_at") < start_of(day + timedelta(days=1)))
         .groupBy("queue", F.expr(hour).alias("hour"))
@@ -75,13 +77,13 @@ def forecast_hourly_traffic(messages: DataFrame, day: date, history_days: int =
         .agg(
             F.expr("map_from_entries(collect_list((hour, count))) AS counts"),
             F.expr("min(hour) AS first_hour"),
-            F.expr(f"min(hour) FILTER (WHERE hour >= {-24 * history_days}) AS first_recent_hour"),
+            F.expr(f"min(hour) FILTER (WHERE hour >= {earliest}) AS first_recent_hour"),
         )
         .where("first_hour < 0")
         .selectExpr("queue", "counts", "int(greatest(ceil(-first_recent_hour / 24), 1)) AS n_days")
     )
     samples = """transform(sequence(0, 23), hour -> array_sort(
-                     transform(sequence(1, n_days), back -> coalesce(counts[hour - 24 * back], 0))))"""
+        transform(sequence(1, n_days), back -> coalesce(counts[hour - 24 * back], 0))))"""
     medians = f"transform({samples}, n -> (n[int((n_days - 1) / 2)] + n[int(n_days / 2)]) / 2)"
     return (
         series.selectExpr("queue", "counts", f"{medians} AS usual")

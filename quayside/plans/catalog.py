@@ -17,12 +17,13 @@ from quayside.operators.decoding import (
     decode_versioned,
     decode_with,
 )
+from quayside.operators.lookup import with_settings
 from quayside.session import new_folder
 from quayside.sinks.files import Folder
 from quayside.sinks.table import Table
 from quayside.sources.logs import DELIVERY_LOG, MESSAGE_LOG, stream_log
 from quayside.sources.registry import AVRO_SCHEMAS, SchemaRegistry
-from quayside.sources.settings import QUEUE_CONFIGS, with_settings
+from quayside.sources.settings import QUEUE_CONFIGS
 from quayside.streaming.runner import Run
 
 AVRO_LOGS = ("activity_messages", "order_messages", "sensor_messages", "trace_messages")
@@ -89,12 +90,14 @@ class Catalog:
         """A log's own decoder. Logs that hold no Avro ignore the options."""
         match log:
             case "activity_messages":
-                own = {"writers": self.registry.writers("activity"), "reader": self.schema("activity_v3")}
+                writers, reader = self.registry.writers("activity"), self.schema("activity_v3")
+                own = {"writers": writers, "reader": reader}
                 return partial(decode_versioned, **own | avro_options)
             case "order_messages":
                 return partial(decode_avro, schema=self.schema("order_v1"), **avro_options)
             case "trace_messages":
-                return partial(decode_avro, schema=self.schema("span_v1"), as_tree=True, **avro_options)
+                own = {"schema": self.schema("span_v1"), "as_tree": True}
+                return partial(decode_avro, **own | avro_options)
             case "sensor_messages":
                 own = {"schema": self.schema("reading_v1"), "magic": F.col("magic_byte")}
                 return self._using("magic_byte", partial(decode_avro, **own | avro_options))

@@ -39,7 +39,9 @@ def decode_pinned_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return pinned.select("seq", "magic", "error", "record.*")
 
 
-def decode_narrow_reader(spark: SparkSession, data_dir: str, reader: str = "draft_slim") -> DataFrame:
+def decode_narrow_reader(
+    spark: SparkSession, data_dir: str, reader: str = "draft_slim"
+) -> DataFrame:
     """Read a few renamed fields from all versions of activity, through a narrower reader schema."""
     tables = Catalog(spark, data_dir)
     return records(tables.decoded("activity_messages", reader=tables.schema(reader)), "seq")

@@ -67,6 +67,13 @@ def delivery_tag_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return acks.delivery_tag_gaps(tables["activity_messages"], tables["acks"])
 
 
+def acknowledged_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the undecodable messages that were acknowledged, and so survive only in quarantine."""
+    tables = Catalog(spark, data_dir)
+    decoded = tables.decoded("activity_messages", fields=())
+    return acks.acknowledged_rejects(decoded, tables["acks"])
+
+
 def learn_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how the time to store and acknowledge a block depends on its messages and bytes."""
     tables = Catalog(spark, data_dir)

@@ -14,8 +14,7 @@ from quayside.plans.catalog import LOGS, Catalog, Workspace, decode_tickets
 from quayside.sinks.table import Table
 from quayside.sources.file_queue import Receipts
 from quayside.sources.logs import DELIVERY_LOG, stream_log
-from quayside.sources.settings import load_settings
-from quayside.streaming.configured import ConfiguredIngest
+from quayside.streaming.configured import ingest_queues
 from quayside.streaming.ingest import Destination, consume, ingest, land, land_in_blocks
 from quayside.streaming.replay import Replay, even_cuts
 
@@ -86,17 +85,16 @@ def ingest_custom_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_configured_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the queue settings, ingest each valid queue with its decoder, and count the rows."""
-    work = Workspace(spark, "configured-ingest")
-    tables = Catalog(spark, data_dir)
-    job = ConfiguredIngest(
+    work, tables = Workspace(spark, "configured-ingest"), Catalog(spark, data_dir)
+    job = ingest_queues(
         spark,
         logs={log: tables.path(log) for log in LOGS},
-        settings=load_settings(tables["queue_configs"]),
-        registry=tables.registry,
+        settings_path=tables.path("queue_configs"),
+        schemas_path=tables.path("avro_schemas"),
         output=work / "tables",
+        run=work.drain(),
         custom_decoder=decode_tickets,
     )
-    job.start(work.drain())
     return job.report()
 
 
@@ -159,7 +157,8 @@ def ingest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = destination.read().selectExpr(
         "seq", "queue", "'stored' AS outcome", "record.order_id", "record.revision"
     )
-    refused = destination.quarantine.read().selectExpr("seq", "queue", "'rejected' outcome", "error")
+    quarantine = destination.quarantine.read()
+    refused = quarantine.selectExpr("seq", "queue", "'rejected' AS outcome", "error")
     return stored.unionByName(refused, allowMissingColumns=True)
 
 
@@ -174,7 +173,8 @@ def upgrade_reader_schema(
         writers={schema.magic: schema.definition for schema in known_before},
         reader=tables.schema("activity_v2"),
     )
-    replay = Replay([tables["activity_messages"]], F.col("received_at"), [upgrade_at], work / "input")
+    messages = tables["activity_messages"]
+    replay = Replay([messages], F.col("received_at"), [upgrade_at], work / "input")
     destination = Destination.at(spark, work.path)
     for instalment, decoder in zip(replay, [old_decoder, tables.decoder("activity_messages")]):
         stream = replay.streams[0].withColumn("run_no", F.lit(instalment + 1))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import formats, payload_models, rejects
-from quayside.operators.decoding import rejected
+from quayside.operators.decoding import decode_avro, rejected
 from quayside.plans.catalog import AVRO_LOGS, LOGS, Catalog, across
 from quayside.session import new_folder, written
 
@@ -72,6 +73,14 @@ def schema_rollout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return formats.rollout_impact(_activity_outcomes(tables), writers, drafts)
 
 
+def magic_byte_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sensor queues whose configured magic byte is not the one that their producers send."""
+    tables = Catalog(spark, data_dir)
+    messages = tables.with_settings(tables["sensor_messages"], "magic_byte")
+    decoder = partial(decode_avro, schema=tables.schema("reading_v1"), fields=())
+    return formats.magic_byte_audit(messages, decoder)
+
+
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys and types in tickets, to see where their decoder has fallen behind."""
     return formats.json_field_drift(Catalog(spark, data_dir)["ticket_messages"])
@@ -88,11 +97,12 @@ def learn_payload_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A quarter of the bodies is held out, chosen by digest so that equal bodies stay together.
     """
-    tables, path = Catalog(spark, data_dir), new_folder(spark, "format-model")
+    tables = Catalog(spark, data_dir)
     messages = across(LOGS, lambda log: tables[log].where("length(body) > 0").select("seq", "body"))
     messages = messages.withColumn("held_out", F.md5("body") < "4")
-    payload_models.train_format_model(messages.where("NOT held_out"), "log_name").save(path)
-    predicted = payload_models.predict_format(messages, PipelineModel.load(path))
+    model = payload_models.train_format_model(messages.where("NOT held_out"), "log_name")
+    model.save(new_folder(spark, "format-model"))
+    predicted = payload_models.predict_format(messages, model)
     return predicted.selectExpr("log_name", "seq", "held_out", "format AS predicted_log")
 
 

@@ -81,9 +81,9 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and clear an alert as a queue's recent messages become undecodable and recover."""
     work, tables = Workspace(spark, "reject-alerts"), Catalog(spark, data_dir)
     replay, alerts = _in_order(tables, work, F.col("seq"), ACTIVITY), work.table("alerts")
-    decoded = tables.decoder(ACTIVITY, fields=())(replay.streams[0])
+    decoder = tables.decoder(ACTIVITY, fields=())
     for _ in replay:
-        stateful.keep_reject_alerts(decoded, alerts, work.drain())
+        stateful.keep_reject_alerts(replay.streams[0], decoder, alerts, work.drain())
     return alerts.read()
 
 

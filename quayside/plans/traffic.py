@@ -32,7 +32,9 @@ def event_disorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.disorder_report(tables["activity_messages"], decoder, "ts")
 
 
-def forecast_queue_traffic(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY) -> DataFrame:
+def forecast_queue_traffic(
+    spark: SparkSession, data_dir: str, day: date = FORECAST_DAY
+) -> DataFrame:
     """Forecast each queue's hourly traffic on a day from the days before it."""
     return traffic.forecast_hourly_traffic(Catalog(spark, data_dir)["activity_messages"], day)
 

@@ -44,7 +44,8 @@ def replay_quarantine(spark: SparkSession, data_dir: str, added: str = "draft_ca
     ingest(tables.stream(log), tables.decoder(log), stored, work.drain())
     before = stored.quarantine.read().selectExpr("seq", "queue", "error AS old_error")
 
-    writers = tables.registry.writers("activity") | {tables.registry[added].magic: tables.schema(added)}
+    newcomer = tables.registry[added]
+    writers = tables.registry.writers("activity") | {newcomer.magic: newcomer.definition}
     decoder = tables.decoder(log, writers=writers)
     maintenance.replay_quarantine(stored.records, stored.quarantine, decoder)
 

@@ -14,16 +14,22 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# No result depends on these settings; they only make jobs faster or quieter.
+# No result depends on these settings; they only make jobs faster, tidier or quieter.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Unlike Spark's default, these timestamps carry statistics, so a filter on time can skip files.
+# With several files open at once, rows need no sorting to be written by partition.
+WRITE_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one, with the recommended settings and then `settings`."""
@@ -49,6 +55,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, rows_per_file: int = 0
+) -> None:
+    """Write rows to a path that must not exist yet."""
+    with overriding(rows.sparkSession, WRITE_SETTINGS):
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(path, partitionBy=partition_by)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -62,7 +93,7 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -84,7 +115,7 @@ def collect_small(rows: DataFrame, max_rows: int, what: str) -> list:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """Rows held by this process as a local relation, which costs no job to read."""
+    """Rows held by this process as a local relation. It is fit to broadcast, like them."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -3,20 +3,23 @@
 Plain Parquet cannot replace rows without a moment in which they are missing, and a retried append
 stores them twice. Here Spark writes each change into a new folder, and a small version file then
 names the folders that make up the table. Until that file appears, readers see the previous
-version. A table has one writer at a time.
+version. One process writes to a table at a time.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.session import write_parquet
 from quayside.sinks.files import Folder
 
 READER_GRACE_SECONDS = 3600
@@ -37,6 +40,13 @@ class Part:
         return self.folder.partition("/")[2].partition("=")[2] or None
 
 
+class BatchId(NamedTuple):
+    """One micro-batch: the id of its streaming query, which restarts keep, and its number."""
+
+    query: str
+    number: int
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:012d}.json"
 
@@ -44,17 +54,20 @@ def _version_file(version: int) -> str:
 class Table:
     """A table at `path`. `columns` lets it be read, as empty, before anything is written.
 
-    A change may carry a label, such as that of a micro-batch. Repeating the latest labelled
-    change does nothing, which turns the retries of `foreachBatch` into exactly-once output.
+    A change may name the micro-batch that it comes from. Repeating that batch then does nothing,
+    which turns the retries of `foreachBatch` into exactly-once output. Several streams of one
+    process may append to the same object.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType | str | None = None):
         self.spark = spark
+        self.path = path
         self.columns = columns
         self._folder = Folder(spark, path)
         self._n_versions = 0
         self._parts: list[Part] = []
-        self._label: str | None = None
+        self._last_batches: dict[str, int] = {}
+        self._lock = threading.RLock()
         self._written: set[Part] = set()
         self._superseded: list[tuple[float, Part]] = []
 
@@ -64,44 +77,45 @@ class Table:
         self._refresh()
         return list(self._parts)
 
-    def has_applied(self, label: str | None) -> bool:
+    def has_applied(self, batch_id: BatchId | None) -> bool:
         self._refresh()
-        return label is not None and label == self._label
+        return bool(batch_id) and batch_id.number <= self._last_batches.get(batch_id.query, -1)
 
     def read(self) -> DataFrame:
         """The latest version. The DataFrame stays on that version while the table moves on."""
         return self.read_parts(self.parts)
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """Some parts, with the columns of the last of them."""
+        """Some parts, with the columns of the last. A partition column shows if all have it."""
         if not parts:
             if self.columns is None:
-                raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+                raise FileNotFoundError(f"nothing has been written to {self.path}")
             return self.spark.read.schema(self.columns).parquet()
-        schema = StructType.fromJson(json.loads(parts[-1].schema))
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         by_partition = [part for part in parts if part.partition]
         if 0 < len(by_partition) < len(parts):
             others = self.read_parts([part for part in parts if not part.partition])
-            return others.unionByName(self.read_parts(by_partition), allowMissingColumns=True)
+            return others.unionByName(self.read_parts(by_partition).select(*others.columns))
+        schema = StructType.fromJson(json.loads(parts[-1].schema))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(self._folder / part.folder for part in parts)).drop("change")
 
-    def append(self, rows: DataFrame, label: str | None = None, rows_per_file: int = 0) -> None:
-        if not self.has_applied(label):
-            self.commit(self.stage(rows, rows_per_file=rows_per_file), label=label)
+    def append(
+        self, rows: DataFrame, batch_id: BatchId | None = None, rows_per_file: int = 0
+    ) -> None:
+        if not self.has_applied(batch_id):
+            self.commit(self.stage(rows, rows_per_file=rows_per_file), batch_id=batch_id)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        if not self.has_applied(label):
+    def replace(self, rows: DataFrame, batch_id: BatchId | None = None) -> None:
+        if not self.has_applied(batch_id):
             old = self.parts
-            self.commit(self.stage(rows), old, label)
+            self.commit(self.stage(rows), old, batch_id)
 
     def stage(
         self, rows: DataFrame, partition_by: str | None = None, rows_per_file: int = 0
     ) -> list[Part]:
         """Write rows into the table's folder without showing them to readers yet."""
         change = f"change=c{uuid.uuid4().hex}"
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self._folder / change, partitionBy=partition_by)
+        write_parquet(rows, self._folder / change, partition_by, rows_per_file)
         folders = [change]
         if partition_by:
             folders = [f"{change}/{name}" for name in self._folder.names(change) if "=" in name]
@@ -111,27 +125,32 @@ class Table:
         return parts
 
     def commit(
-        self, added: Sequence[Part], removed: Sequence[Part] = (), label: str | None = None
+        self, added: Sequence[Part], removed: Sequence[Part] = (), batch_id: BatchId | None = None
     ) -> None:
         """Switch readers over to a version with the staged parts and without the removed ones."""
-        gone = set(removed)
-        parts = [part for part in self.parts if part not in gone] + list(added)
-        schemas = list(dict.fromkeys(part.schema for part in parts))
-        version = {
-            "label": label or self._label,
-            "schemas": schemas,
-            "parts": [(part.folder, part.n_bytes, schemas.index(part.schema)) for part in parts],
-        }
-        self._folder.publish_text(_version_file(self._n_versions), json.dumps(version))
-        self._n_versions, self._parts, self._label = self._n_versions + 1, parts, version["label"]
-        self._retire(gone & self._written)
+        with self._lock:
+            gone = set(removed)
+            parts = [part for part in self.parts if part not in gone] + list(added)
+            schemas = list(dict.fromkeys(part.schema for part in parts))
+            version = {
+                "batches": self._last_batches | dict([batch_id] if batch_id else []),
+                "schemas": schemas,
+                "parts": [(p.folder, p.n_bytes, schemas.index(p.schema)) for p in parts],
+            }
+            self._folder.publish_text(_version_file(self._n_versions), json.dumps(version))
+            self._adopt(version, self._n_versions + 1)
+            self._retire(gone & self._written)
 
     def _refresh(self) -> None:
-        n_versions = self._folder.count_numbered(_version_file, self._n_versions)
-        if n_versions > self._n_versions:
-            version = json.loads(self._folder.read_text(_version_file(n_versions - 1)))
-            self._parts = [Part(name, n, version["schemas"][i]) for name, n, i in version["parts"]]
-            self._n_versions, self._label = n_versions, version["label"]
+        with self._lock:
+            n_versions = self._folder.count_numbered(_version_file, self._n_versions)
+            if n_versions > self._n_versions:
+                latest = self._folder.read_text(_version_file(n_versions - 1))
+                self._adopt(json.loads(latest), n_versions)
+
+    def _adopt(self, version: dict, n_versions: int) -> None:
+        self._parts = [Part(name, n, version["schemas"][i]) for name, n, i in version["parts"]]
+        self._n_versions, self._last_batches = n_versions, version["batches"]
 
     def _retire(self, own_parts: set[Part]) -> None:
         """Remove superseded parts that this object wrote, once their readers have had time."""
@@ -160,15 +179,15 @@ class KeyedTable(Table):
         columns: StructType | str | None = None,
     ):
         super().__init__(spark, path, columns)
-        self._combine = combine
+        self.combine = combine
 
     def read(self) -> DataFrame:
         parts = self.parts
         rows = self.read_parts(parts)
-        return self._combine(rows) if len(parts) > 1 else rows
+        return self.combine(rows) if len(parts) > 1 else rows
 
-    def merge(self, increment: DataFrame, label: str | None = None) -> None:
-        if self.has_applied(label):
+    def merge(self, increment: DataFrame, batch_id: BatchId | None = None) -> None:
+        if self.has_applied(batch_id):
             return
         recent: list[Part] = []
         for part in reversed(self.parts):
@@ -176,4 +195,4 @@ class KeyedTable(Table):
                 break
             recent.append(part)
         rows = increment.unionByName(self.read_parts(recent)) if recent else increment
-        self.commit(self.stage(self._combine(rows)), recent, label)
+        self.commit(self.stage(self.combine(rows)), recent, batch_id)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import time
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager, suppress
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
@@ -63,15 +63,18 @@ class PikaSubscription:
         self._errors = pika.exceptions
         options = {"host": host, "port": settings.port}
         if settings.username is not None:
-            options["credentials"] = pika.PlainCredentials(settings.username, settings.password or "")
+            password = settings.password or ""
+            options["credentials"] = pika.PlainCredentials(settings.username, password)
         # A broker stops delivering at the prefetch limit, so it must cover all that stays unacked.
         bounded = settings.acknowledge and settings.max_count <= MAX_PREFETCH
         patience = min(IDLE_SECONDS, settings.max_age_ms / 1000)
-        with self._translated():
+        with self._translated(), ExitStack() as on_failure:
             self._connection = pika.BlockingConnection(pika.ConnectionParameters(**options))
+            on_failure.callback(self.close)
             self._channel = self._connection.channel()
             self._channel.basic_qos(prefetch_count=settings.max_count if bounded else 0)
             self._deliveries = self._channel.consume(settings.queue, inactivity_timeout=patience)
+            on_failure.pop_all()
 
     def take(self) -> Delivery | None:
         with self._translated():

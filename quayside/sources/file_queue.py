@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sinks.table import Table
+from quayside.sinks.table import BatchId, Table
 
 RECEIPT_COLUMNS = ["source_file", "queue"]
 
@@ -29,6 +29,6 @@ class Receipts:
         unseen = messages.join(self._table.read(), RECEIPT_COLUMNS, "left_anti")
         return unseen.select(*messages.columns)
 
-    def acknowledge(self, stored: DataFrame, label: str) -> None:
+    def acknowledge(self, stored: DataFrame, batch_id: BatchId) -> None:
         """Take messages that came from `waiting`, and are now stored, off their queues."""
-        self._table.append(stored.select(*RECEIPT_COLUMNS).distinct(), label)
+        self._table.append(stored.select(*RECEIPT_COLUMNS).distinct(), batch_id)

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.functions.avro_schema import SchemaError, can_read, parse_schema
 from quayside.functions.text import UTF_8
@@ -107,15 +106,3 @@ def load_settings(
         )
         for row in sorted(collect_small(table, MAX_QUEUES, "queues"), key=lambda row: row.queue)
     ]
-
-
-def with_settings(rows: DataFrame, configs: DataFrame, *names: str) -> DataFrame:
-    """Add the named settings of each row's queue as columns, with their defaults applied.
-
-    The join carries no hint: Spark broadcasts the configs if their files are small enough.
-    """
-    chosen = configs.selectExpr("queue", *(f"{CONFIG_COLUMNS[name]} AS {name}" for name in names))
-    return rows.join(chosen, "queue", "left").select(
-        *rows.columns,
-        *(F.coalesce(name, F.lit(getattr(QueueSettings, name))).alias(name) for name in names),
-    )

@@ -1,36 +1,32 @@
-"""Ingest every configured queue with its own decoder, in one streaming job."""
+"""Ingest every configured queue with its own decoder."""
 
 from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators import decoding
 from quayside.operators.decoding import Decoder
-from quayside.session import cached, small_table
-from quayside.sinks.table import Table
+from quayside.session import small_table
+from quayside.sinks.table import BatchId, Table
 from quayside.sources.file_queue import Receipts
 from quayside.sources.logs import MESSAGE_LOG, read_log, stream_log
-from quayside.sources.registry import SchemaRegistry
-from quayside.sources.settings import AVRO_DECODERS, QueueSettings
-from quayside.streaming.ingest import without_accepted_bodies
+from quayside.sources.registry import AVRO_SCHEMAS, SchemaRegistry
+from quayside.sources.settings import AVRO_DECODERS, QUEUE_CONFIGS, QueueSettings, load_settings
+from quayside.streaming.ingest import Destination
 from quayside.streaming.runner import Run
 
 logger = logging.getLogger(__name__)
 
-ENVELOPE = ["log_name", "seq", "queue", "received_at"]
-CONCURRENT_WRITES = 8
+DECODED = ["log_name", "seq", "queue", "received_at", "body", "record", "error"]
 
 
 class ConfiguredIngest:
@@ -53,39 +49,39 @@ class ConfiguredIngest:
         self._spark, self._logs, self._registry = spark, logs, registry
         self._custom_decoder = custom_decoder
         self.problems = {queue.queue: self._problems_of(queue) for queue in settings}
-        self._valid = [queue for queue in settings if not self.problems[queue.queue]]
-        self.records = {
-            name: Table(spark, f"{output}/records/{quote(name, safe='')}")
-            for name in sorted({record_type(queue) for queue in self._valid})
-        }
+        self._routes: dict[tuple[str, str], list[QueueSettings]] = {}
+        for queue in settings:
+            if not self.problems[queue.queue]:
+                self._routes.setdefault((record_type(queue), queue.decoder), []).append(queue)
+        self.records = {name: Table(spark, f"{output}/records/{name}") for name, _ in self._routes}
         self.quarantine = Table(
             spark, f"{output}/quarantine", f"log_name string, {MESSAGE_LOG}, error string"
         )
         self._receipts = Receipts(spark, f"{output}/receipts")
 
-    def start(self, run: Run) -> StreamingQuery:
+    def start(self, run: Run) -> list[StreamingQuery]:
+        """Start one query per decoder and record type, so that none holds up another.
+
+        Each filters on its queues at the scan, which skips the row groups of the others.
+        """
         for queue, problems in self.problems.items():
             if problems:
                 logger.warning("queue %s is not ingested: %s", queue, ", ".join(problems))
-        waiting = [
-            self._receipts.waiting(stream_log(self._spark, path)).withColumn("log_name", F.lit(name))
-            for name, path in self._logs.items()
+        streams = [
+            self._receipts.waiting(stream_log(self._spark, path)).withColumn("log_name", F.lit(log))
+            for log, path in self._logs.items()
         ]
-        routes = small_table(
-            self._spark,
-            [
-                (q.queue, record_type(q), q.decoder, q.magic_byte, q.charset, q.acknowledge)
-                for q in self._valid
-            ],
-            """queue string, record_type string, decoder string, magic_byte int, charset string,
-               acknowledge boolean""",
-        )
-        # A checkpoint passes over files for good. When other queues become valid they need a new
-        # one, and the receipts keep it from delivering what is stored already.
-        sources = repr((list(self._logs), sorted(queue.queue for queue in self._valid)))
-        progress = f"{run.checkpoint}/{hashlib.sha256(sources.encode()).hexdigest()[:16]}"
-        routed = reduce(DataFrame.unionByName, waiting).join(routes, "queue")
-        return replace(run, checkpoint=progress).for_each_batch(routed, self._store)
+        waiting, queries = reduce(DataFrame.unionByName, streams), []
+        for route, queues in self._routes.items():
+            names = sorted(queue.queue for queue in queues)
+            # A checkpoint passes over files for good, so other queues need a new one. The receipts
+            # keep that from delivering what is stored already.
+            inputs = hashlib.sha256(repr((list(self._logs), route, names)).encode()).hexdigest()
+            own_run = replace(run, checkpoint=f"{run.checkpoint}/{route[0]}-{inputs[:16]}")
+            messages = waiting.where(F.col("queue").isin(names))
+            queries.append(own_run.launch_batches(messages, partial(self._store, queues)))
+        run.finish(*queries)
+        return queries
 
     def report(self) -> DataFrame:
         """Per log and queue in it: its `status`, its messages, and the rows stored of them."""
@@ -109,7 +105,7 @@ class ConfiguredIngest:
             reduce(DataFrame.unionByName, rows)
             .groupBy(*origin)
             .agg(*(F.expr(f"count_if(place = '{name}') AS {name}") for name in places))
-            .join(statuses, "queue", "left")
+            .join(F.broadcast(statuses), "queue", "left")
             .selectExpr(
                 *origin,
                 "coalesce(status, 'unconfigured') AS status",
@@ -123,59 +119,54 @@ class ConfiguredIngest:
         unserved = queue.decoder == "custom" and self._custom_decoder is None
         return queue.problems(self._registry) + (["no custom decoder given"] if unserved else [])
 
-    def _store(self, batch: DataFrame, label: str) -> None:
-        if not self.records:
-            return
-        with ExitStack() as stack:
-            stack.enter_context(cached(batch))
-            decoded = {
-                name: stack.enter_context(cached(self._decode(batch, name))) for name in self.records
-            }
-            _side_by_side(
-                batch.sparkSession,
-                [
-                    partial(self.records[name].append, decoding.accepted(rows), label)
-                    for name, rows in decoded.items()
-                ],
-            )
-            rejects = reduce(DataFrame.unionByName, map(decoding.rejected, decoded.values()))
-            self.quarantine.append(rejects, label)
-            self._receipts.acknowledge(batch.where("acknowledge"), label)
-
-    def _decode(self, batch: DataFrame, name: str) -> DataFrame:
-        """The messages of one record type, which several decoders may lead to."""
-        ways = {queue.decoder: queue for queue in self._valid if record_type(queue) == name}
-        own = batch.where(F.col("record_type") == name)
-        decoded = [
-            self._decoder_of(queue)(own.where(F.col("decoder") == decoder)).select(
-                *ENVELOPE, "body", "record", "error"
-            )
-            for decoder, queue in ways.items()
-        ]
-        return without_accepted_bodies(reduce(DataFrame.unionByName, decoded))
-
-    def _decoder_of(self, queue: QueueSettings) -> Decoder:
-        if queue.decoder not in AVRO_DECODERS:
-            text = partial(decoding.decode_text, charset=F.col("charset"))
-            plain = {"raw": decoding.decode_raw, "text": text, "custom": self._custom_decoder}
-            return plain[queue.decoder]
-        schema = self._registry[queue.schema_name]
-        if queue.decoder == "versioned":
+    def _store(self, queues: list[QueueSettings], batch: DataFrame, batch_id: BatchId) -> None:
+        destination = Destination(self.records[record_type(queues[0])], self.quarantine)
+        destination.store(self._decode(queues, batch).select(*DECODED), batch_id)
+        if acknowledged := [queue.queue for queue in queues if queue.acknowledge]:
+            self._receipts.acknowledge(batch.where(F.col("queue").isin(acknowledged)), batch_id)
+
+    def _decode(self, queues: list[QueueSettings], messages: DataFrame) -> DataFrame:
+        decoder = queues[0].decoder
+        if decoder == "raw":
+            return decoding.decode_raw(messages)
+        if decoder == "text":
+            return decoding.decode_text(messages, _per_queue(queues, "charset"))
+        if decoder == "custom":
+            return self._custom_decoder(messages)
+        schema = self._registry[queues[0].schema_name]
+        if decoder == "versioned":
             writers = self._registry.writers(schema.subject)
-            return partial(
-                decoding.decode_versioned, writers=writers, reader=schema.definition, as_tree=True
-            )
-        magic = F.col("magic_byte") if queue.decoder == "framed" else None
-        return partial(decoding.decode_avro, schema=schema.definition, magic=magic, as_tree=True)
+            return decoding.decode_versioned(messages, writers, schema.definition, as_tree=True)
+        magic = _per_queue(queues, "magic_byte") if decoder == "framed" else None
+        return decoding.decode_avro(messages, schema.definition, magic=magic, as_tree=True)
+
+
+def ingest_queues(
+    spark: SparkSession,
+    logs: Mapping[str, str],
+    settings_path: str,
+    schemas_path: str,
+    output: str,
+    run: Run,
+    custom_decoder: Decoder | None = None,
+) -> ConfiguredIngest:
+    """Load and validate the tables of settings and schemas, and start a ConfiguredIngest."""
+    settings = load_settings(spark.read.schema(QUEUE_CONFIGS).parquet(settings_path))
+    registry = SchemaRegistry.from_table(spark.read.schema(AVRO_SCHEMAS).parquet(schemas_path))
+    job = ConfiguredIngest(spark, logs, settings, registry, output, custom_decoder)
+    job.start(run)
+    return job
 
 
 def record_type(queue: QueueSettings) -> str:
     """The name of the table for a queue's records."""
-    return f"avro.{queue.schema_name}" if queue.decoder in AVRO_DECODERS else queue.decoder
+    is_avro = queue.decoder in AVRO_DECODERS
+    return f"avro.{quote(queue.schema_name, safe='')}" if is_avro else queue.decoder
 
 
-def _side_by_side(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
-    """Run independent Spark jobs at once, so that a small table does not idle the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        for job in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
-            job.result()
+def _per_queue(queues: list[QueueSettings], setting: str) -> Column:
+    """The value of a setting for each row's queue."""
+    having: dict[int | str, list[str]] = {}
+    for queue in queues:
+        having.setdefault(getattr(queue, setting), []).append(queue.queue)
+    return F.coalesce(*(F.when(F.col("queue").isin(qs), value) for value, qs in having.items()))

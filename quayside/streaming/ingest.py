@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.operators.decoding import Decoder, accepted, rejected
 from quayside.operators.evolution import read_records, require_upgradable
 from quayside.session import cached
-from quayside.sinks.table import Table
+from quayside.sinks.table import BatchId, Table
 from quayside.sources.file_queue import Receipts
 from quayside.sources.logs import require_columns
 from quayside.sources.settings import QueueSettings
@@ -31,6 +31,15 @@ class Destination:
     def at(cls, spark: SparkSession, path: str) -> Destination:
         return cls(Table(spark, f"{path}/records"), Table(spark, f"{path}/quarantine"))
 
+    def store(self, decoded: DataFrame, batch_id: BatchId | None = None) -> None:
+        """Add decoded messages to both tables, decoding them only once.
+
+        The quarantine is first: if a retry comes with a decoder that accepts more, nothing is lost.
+        """
+        with cached(decoded.withColumn("body", F.expr("if(error IS NULL, null, body)"))) as rows:
+            self.quarantine.append(rejected(rows), batch_id)
+            self.records.append(accepted(rows), batch_id)
+
     def read(self) -> DataFrame:
         """All stored records, as the latest reader schema sees them."""
         return read_records(self.records)
@@ -50,23 +59,11 @@ def ingest(
     A job may resume with a newer reader schema, provided that it can read the stored records.
     """
     require_columns(messages.schema)
-    decoded = without_accepted_bodies(decoder(messages))
+    decoded = decoder(messages)
     require_upgradable(destination.records, decoded)
     destination.records.columns = accepted(decoded).schema
     destination.quarantine.columns = rejected(decoded).schema
-
-    def store(batch: DataFrame, label: str) -> None:
-        # Quarantine first: if a retry comes with a decoder that accepts more, nothing is lost.
-        with cached(batch):
-            destination.quarantine.append(rejected(batch), label)
-            destination.records.append(accepted(batch), label)
-
-    return run.for_each_batch(decoded, store)
-
-
-def without_accepted_bodies(decoded: DataFrame) -> DataFrame:
-    """Only the quarantine keeps bytes, so a cached batch need not hold the others."""
-    return decoded.withColumn("body", F.expr("if(error IS NULL, null, body)"))
+    return run.for_each_batch(decoded, destination.store)
 
 
 def land_in_blocks(
@@ -88,9 +85,9 @@ def land_in_blocks(
     block_no = f"monotonically_increasing_id() % {1 << ROW_NUMBER_BITS} div {max_count}"
     log.columns = messages.withColumn("block_id", F.lit("")).schema
 
-    def store(batch: DataFrame, label: str) -> None:
-        block_id = F.expr(f"concat_ws('/', '{label}', spark_partition_id(), {block_no})")
-        log.append(batch.withColumn("block_id", block_id), label, rows_per_file=max_count)
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
+        block_id = F.concat_ws("/", *map(F.lit, batch_id), F.spark_partition_id(), F.expr(block_no))
+        log.append(batch.withColumn("block_id", block_id), batch_id, rows_per_file=max_count)
 
     hurried = replace(run, batch_seconds=min(run.batch_seconds, max_wait_seconds))
     return hurried.for_each_batch(messages, store)
@@ -105,9 +102,9 @@ def consume(
     """
     delivered.columns = log.schema
 
-    def store(batch: DataFrame, label: str) -> None:
-        delivered.append(batch.select(*log.columns), label)
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
+        delivered.append(batch.select(*log.columns), batch_id)
         if acknowledge:
-            receipts.acknowledge(batch, label)
+            receipts.acknowledge(batch, batch_id)
 
     return run.for_each_batch(receipts.waiting(log), store)

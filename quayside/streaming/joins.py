@@ -47,7 +47,8 @@ def join_within(
     span_us = max(2 * gap_us, 1)
 
     def n_shares(splits: Mapping[Any, int] | None) -> Column:
-        return F.coalesce(*(F.when(F.col("key") == k, n) for k, n in (splits or {}).items()), F.lit(1))
+        listed = [F.when(F.col("key") == value, n) for value, n in (splits or {}).items()]
+        return F.coalesce(*listed, F.lit(1))
 
     def side(rows: DataFrame, name: str, own: Column, other: Column, spans: str) -> DataFrame:
         clock = f"unix_micros(received_at) + {CLOCK_SHIFT_US} AS clock"

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quayside.sinks.table import BatchId
+
+Store = Callable[[DataFrame, BatchId], None]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -20,30 +25,39 @@ class Run:
     drain: bool = False
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return self._finish(self._launch(writer))
+        """Run a query that writes to one of Spark's own sinks."""
+        self.finish(query := self._launch(writer))
+        return query
 
-    def for_each_batch(
-        self, stream: DataFrame, store: Callable[[DataFrame, str], None]
-    ) -> StreamingQuery:
-        """Call `store(batch, label)` for every batch. Progress is recorded after it returns.
+    def for_each_batch(self, stream: DataFrame, store: Store) -> StreamingQuery:
+        """Call `store` for every batch. Progress is recorded only after it returns.
 
-        A retried batch has the same label, by which tables know it. The label includes the
-        query's id, so batch 0 of a new checkpoint is not mistaken for a retry.
+        A retried batch has the same id, by which tables know it.
         """
+        self.finish(query := self.launch_batches(stream, store))
+        return query
+
+    def launch_batches(self, stream: DataFrame, store: Store) -> StreamingQuery:
+        """The first half of `for_each_batch`, for queries that are to run side by side."""
         query_id: Future[str] = Future()
-        writer = stream.writeStream.foreachBatch(
-            lambda batch, number: store(batch, f"{query_id.result()}/{number}")
-        )
-        query = self._launch(writer)
+
+        def store_batch(batch: DataFrame, number: int) -> None:
+            # A batch is cached for moments, so compressing it is wasted. This session is the
+            # query's own copy.
+            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
+            store(batch, BatchId(query_id.result(), number))
+
+        query = self._launch(stream.writeStream.foreachBatch(store_batch))
         query_id.set_result(query.id)
-        return self._finish(query)
+        return query
+
+    def finish(self, *queries: StreamingQuery) -> None:
+        """When draining, wait for all of the queries, even if some fail."""
+        with ExitStack() as waits:
+            for query in queries if self.drain else ():
+                waits.callback(query.awaitTermination)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         interval = {"processingTime": f"{round(self.batch_seconds * 1000)} milliseconds"}
         trigger = {"availableNow": True} if self.drain else interval
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
-    def _finish(self, query: StreamingQuery) -> StreamingQuery:
-        if self.drain:
-            query.awaitTermination()
-        return query

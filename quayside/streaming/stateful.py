@@ -8,23 +8,29 @@ a batch that fails in between is computed again from the same state, and its out
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.binary import body_size
 from quayside.functions.clock import HOUR_US
+from quayside.operators.alerts import (
+    ALERT_MEMORY,
+    ALERTS,
+    AlertRule,
+    alert_changes,
+    telling_messages,
+)
 from quayside.operators.blocks import Limits, describe_blocks
-from quayside.operators.ordered import best_per_key, last_rows, slice_by_size
+from quayside.operators.decoding import Decoder
+from quayside.operators.ordered import best_per_key
 from quayside.session import cached
-from quayside.sinks.table import KeyedTable, Table
-from quayside.streaming.runner import Run
+from quayside.sinks.table import BatchId, KeyedTable, Table
+from quayside.streaming.runner import Run, Store
 
 RECEIVER = ["queue", "channel_id"]
 MANIFEST = """queue string, channel_id bigint, block_id bigint, first_seq bigint, last_seq bigint,
     n_messages bigint, n_bytes bigint, closed_by string"""
-ALERTS = "seq bigint, queue string, received_at timestamp, alert string, n_recent_rejects int"
 
 
 def keep_block_manifest(
@@ -34,7 +40,7 @@ def keep_block_manifest(
     closed_blocks.columns = MANIFEST
     state = _open_blocks(closed_blocks, run)
 
-    def store(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
         before = state.read()
         resumed = before.selectExpr(*RECEIVER, "block_id", "anchor", "n_messages AS held")
         earlier = before.selectExpr(*RECEIVER, "block_id", "struct(*) AS earlier")
@@ -46,8 +52,8 @@ def keep_block_manifest(
             .selectExpr(
                 *RECEIVER,
                 "block_id",
-                "least(earlier.first_seq, first_seq) AS first_seq",
-                "last_seq",
+                "least(earlier.first_seq, first) AS first_seq",
+                "last AS last_seq",
                 "n_messages + coalesce(earlier.n_messages, 0) AS n_messages",
                 "n_bytes + coalesce(earlier.n_bytes, 0) AS n_bytes",
                 "closed_by",
@@ -55,10 +61,11 @@ def keep_block_manifest(
             )
         )
         with cached(blocks):
-            closed_blocks.append(blocks.where("closed_by IS NOT NULL").drop("anchor"), label)
-            state.merge(blocks.where("closed_by IS NULL"), label)
+            closed_blocks.append(blocks.where("closed_by IS NOT NULL").drop("anchor"), batch_id)
+            state.merge(blocks.where("closed_by IS NULL"), batch_id)
 
-    return run.for_each_batch(deliveries, _unless_applied(state, store))
+    sized = deliveries.select(*RECEIVER, "seq", "received_at", body_size().alias("n_bytes"))
+    return run.for_each_batch(sized, _unless_applied(state, store))
 
 
 def read_block_manifest(closed_blocks: Table, run: Run) -> DataFrame:
@@ -68,53 +75,22 @@ def read_block_manifest(closed_blocks: Table, run: Run) -> DataFrame:
 
 
 def keep_reject_alerts(
-    decoded: DataFrame,
-    alerts: Table,
-    run: Run,
-    n_recent: int = 20,
-    raise_at: int = 5,
-    clear_at: int = 1,
+    messages: DataFrame, decoder: Decoder, alerts: Table, run: Run, rule: AlertRule = AlertRule()
 ) -> StreamingQuery:
     """Append a row whenever a queue's alert is raised or cleared, from a stream in seq order.
 
-    It is raised once `raise_at` of the queue's last `n_recent` messages are rejected, and cleared
-    once at most `clear_at` are. The state is those last messages of each queue.
+    The state is the last few messages of each queue, and whether it is alerted.
     """
-    if not 0 <= clear_at < raise_at <= n_recent:
-        raise ValueError("thresholds must satisfy 0 <= clear_at < raise_at <= n_recent")
     alerts.columns = ALERTS
-    remembered = "seq bigint, queue string, is_rejected int, was_alerted boolean"
-    state = Table(alerts.spark, f"{run.checkpoint}/recent", remembered)
-
-    def store(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            rows = batch.unionByName(state.read(), allowMissingColumns=True)
-            counted = slice_by_size(rows, ["queue"], "seq").moving_sum("n", "is_rejected", n_recent)
-            # Between the thresholds a message says nothing, and the last one that did decides.
-            signal = f"CASE WHEN n >= {raise_at} THEN true WHEN n <= {clear_at} THEN false END"
-            judged = (
-                counted.map(lambda rows: rows.selectExpr("*", f"nvl(was_alerted, {signal}) signal"))
-                .running(
-                    inclusive=False,
-                    last_high=(F.max, F.expr("if(signal, seq, null)")),
-                    last_signal=(F.max, F.expr("if(signal IS NULL, null, seq)")),
-                )
-                .rows.selectExpr(*rows.columns, "n", "signal", "(last_high = last_signal) IS TRUE up")
-            )
-            with cached(judged):
-                changes = judged.where("was_alerted IS NULL AND signal != up").selectExpr(
-                    "seq",
-                    "queue",
-                    "received_at",
-                    "if(signal, 'raised', 'cleared') AS alert",
-                    "int(n) AS n_recent_rejects",
-                )
-                alerts.append(changes, label)
-                latest = judged.selectExpr("seq", "queue", "is_rejected", "nvl(signal, up) was_alerted")
-                state.replace(last_rows(latest, ["queue"], "seq", n_recent), label)
-
-    outcomes = decoded.selectExpr("seq", "queue", "received_at", "int(error IS NOT NULL) is_rejected")
-    return run.for_each_batch(outcomes, _unless_applied(state, store))
+    state = Table(alerts.spark, f"{run.checkpoint}/recent", ALERT_MEMORY)
+
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
+        with cached(telling_messages(batch, decoder, rule)) as telling:
+            changes, memory = alert_changes(telling, state.read(), rule)
+            alerts.append(changes, batch_id)
+            state.replace(memory, batch_id)
+
+    return run.for_each_batch(messages, _unless_applied(state, store))
 
 
 def suppress_repeats(
@@ -130,7 +106,7 @@ def suppress_repeats(
     timed = events.selectExpr(key, "unix_micros(received_at) AS last_at", "struct(*) AS event")
     state = Table(passed.spark, f"{run.checkpoint}/recent", timed.drop("event").schema)
 
-    def store(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
         # Of a key's events in one period of `memory_us`, only the first can pass. Reducing to
         # periods first leaves a flood of copies as a few rows. Remembered rows have no event.
         periods = (
@@ -145,10 +121,10 @@ def suppress_repeats(
         )
         with cached(periods):
             is_new = f"event IS NOT NULL AND (first_at - seen_at > {memory_us}) IS NOT FALSE"
-            passed.append(periods.where(is_new).select("event.*"), label)
+            passed.append(periods.where(is_new).select("event.*"), batch_id)
             now = periods.agg(F.max("last_at")).scalar()
             recent = periods.where(F.col("last_at") >= now - memory_us)
-            state.replace(recent.select(key, "last_at"), label)
+            state.replace(recent.select(key, "last_at"), batch_id)
 
     return run.for_each_batch(timed, _unless_applied(state, store))
 
@@ -162,8 +138,6 @@ def _open_blocks(closed_blocks: Table, run: Run) -> KeyedTable:
     )
 
 
-def _unless_applied(
-    state: Table, store: Callable[[DataFrame, str], None]
-) -> Callable[[DataFrame, str], None]:
+def _unless_applied(state: Table, store: Store) -> Store:
     """State is written last, so a batch that it already reflects has nothing left to do."""
-    return lambda batch, label: None if state.has_applied(label) else store(batch, label)
+    return lambda batch, batch_id: None if state.has_applied(batch_id) else store(batch, batch_id)

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from quayside.functions.text import words
 from quayside.operators.ordered import best_per_key, earliest_seq
 from quayside.operators.sketches import reduce_counters
 from quayside.session import cached
-from quayside.sinks.table import KeyedTable, Table
+from quayside.sinks.table import BatchId, KeyedTable, Table
 from quayside.streaming.runner import Run
 
 logger = logging.getLogger(__name__)
@@ -74,12 +74,11 @@ def keep_ingest_metrics(
     )
     metrics.columns = outcomes.schema
 
-    def store(batch: DataFrame, label: str) -> None:
-        if not metrics.has_applied(label):
-            counts = Observation()
-            sums = [F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_accepted", "n_rejected")]
-            metrics.merge(batch.observe(counts, *sums), label)
-            on_batch(counts.get)
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
+        with cached(metrics.combine(batch)) as sums:
+            metrics.merge(sums, batch_id)
+            counts = [f"coalesce(sum({n}), 0) AS {n}" for n in ("n_accepted", "n_rejected")]
+            on_batch(sums.selectExpr(*counts).first().asDict())
 
     return run.for_each_batch(outcomes, store)
 
@@ -112,10 +111,10 @@ def keep_event_windows(
             .select("window_start", "event_type", "n_events", "total_value")
         )
 
-    def store(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch):
-            untimely.append(batch.where(~is_timely), label)
-            totals.merge(windows_of(batch), label)
+            untimely.append(batch.where(~is_timely), batch_id)
+            totals.merge(windows_of(batch), batch_id)
 
     totals.columns, untimely.columns = windows_of(events).schema, events.schema
     return run.for_each_batch(events, store)
@@ -127,8 +126,8 @@ def word_occurrences(texts: DataFrame) -> DataFrame:
     return (
         texts.select("queue", words("record").alias("words"))
         .selectExpr("*", "array_distinct(words) AS once")
-        .selectExpr("queue", "size(once) AS n_once", "once || words AS listed")
-        .selectExpr("queue", "n_once", "posexplode(listed) AS (place, word)")
+        .selectExpr("*", "size(once) AS n_once")
+        .selectExpr("queue", "n_once", "posexplode(once || words) AS (place, word)")
         .selectExpr(
             "queue",
             "word",

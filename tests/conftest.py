@@ -4,11 +4,12 @@ from pathlib import Path
 import pytest
 
 from quayside import Run, get_session
+from quayside.operators.lookup import MAX_BROADCAST_BYTES
 from quayside.operators.ordered import MAX_ROWS_PER_SLICE
+from quayside.session import overriding
 from quayside.sources.logs import MAX_BYTES_PER_BATCH
 from tests.support.brute_force import Truth
 from tests.support.made_up import write_made_up_tables
-from tests.support.rows import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -48,9 +49,10 @@ def truth(request, spark):
     awkward = {
         MAX_ROWS_PER_SLICE: 40,
         MAX_BYTES_PER_BATCH: 16_000,
+        MAX_BROADCAST_BYTES: -1,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    with session_settings(spark, awkward if request.param == "made_up" else {}):
+    with overriding(spark, awkward if request.param == "made_up" else {}):
         yield request.getfixturevalue(request.param)

@@ -23,7 +23,8 @@ def spans_of(root):
         span, parent_no, depth = waiting.pop()
         waiting += [(child, len(rows), depth + 1) for child in reversed(span["children"])]
         place = {"node_no": len(rows), "parent_no": parent_no, "depth": depth}
-        rows.append(place | pick(span, "span_id name micros") | {"n_children": len(span["children"])})
+        place["n_children"] = len(span["children"])
+        rows.append(place | pick(span, "span_id name micros"))
     return rows
 
 
@@ -86,7 +87,8 @@ def test_depth_limit(spark, truth):
         spans = spans_of(message["record"]) if message["record"] else []
         n_levels = max((span["depth"] for span in spans), default=0)
         error = "malformed" if n_levels > 5 else message["error"]
-        values = [None] * 4 if error else [spans[0]["span_id"], spans[0]["name"], len(spans), n_levels]
+        root = message["record"]
+        values = [None] * 4 if error else [root["span_id"], root["name"], len(spans), n_levels]
         summary = dict(zip(["root_span_id", "root_name", "n_spans", "n_levels"], values))
         expected.append({"seq": message["seq"], "error": error} | summary)
     assert_same_rows(decode.decode_with_depth_limit(spark, truth.folder), expected)
@@ -108,8 +110,9 @@ def test_delimited_text(spark, truth):
 
 def test_sensor_rollup(spark, truth):
     distinct = {reading["body"]: reading for reading in truth.records(SENSORS)}.values()
+    days = grouped(distinct, lambda reading: (reading["device_id"], reading["taken_at"] // DAY))
     expected = []
-    for (device, day), readings in grouped(distinct, lambda r: (r["device_id"], r["taken_at"] // DAY)):
+    for (device, day), readings in days:
         samples = [sample for reading in readings for sample in reading["samples"]]
         usable = finite(samples)
         expected.append(

@@ -61,7 +61,8 @@ def test_ack_rule_audit(spark, truth):
 def test_ack_latency(spark, truth):
     messages, points = by_channel(truth[ACTIVITY]), []
     for channel, acks in by_channel(truth["acks"]).items():
-        times = {tag: min(a["acked_at"] for a in same) for tag, same in grouped(acks, "delivery_tag")}
+        by_tag = grouped(acks, "delivery_tag")
+        times = {tag: min(ack["acked_at"] for ack in repeats) for tag, repeats in by_tag}
         ends = [tag for tag in times if all(times[t] > times[tag] for t in times if t > tag)]
         for after, end in zip([-np.inf, *ends], ends):
             block = [m for m in messages.get(channel, []) if after < m["delivery_tag"] <= end]
@@ -74,3 +75,17 @@ def test_ack_latency(spark, truth):
     expected = dict(zip(["base_ms", "ms_per_message", "ms_per_kb"], fit.tolist()))
     expected |= {"n_blocks": len(points), "rmse_ms": rmse}
     assert_same_rows(delivery.learn_ack_latency(spark, truth.folder), [expected], tolerance=1e-7)
+
+
+def test_acknowledged_rejects(spark, truth):
+    acks, expected = by_channel(truth["acks"]), []
+    for (queue, error), messages in grouped(truth.decoded(ACTIVITY), "queue error"):
+        covered = [
+            m
+            for m in messages
+            if any(a["delivery_tag"] >= m["delivery_tag"] for a in acks.get(m["channel_id"], []))
+        ]
+        row = {"queue": queue, "error": error, "n_rejected": len(messages)}
+        if error:
+            expected.append(row | {"n_acked": len(covered), "acked_bytes": n_bytes(covered)})
+    assert_same_rows(delivery.acknowledged_rejects(spark, truth.folder), expected)

@@ -8,6 +8,7 @@ from quayside.plans import quality
 from tests.support.brute_force import (
     ACTIVITY,
     DAY,
+    SENSORS,
     TEXTS,
     TICKETS,
     document_of,
@@ -183,11 +184,12 @@ def test_text_encoding_audit(spark, truth):
     expected = []
     for queue, messages in grouped(truth.decoded(TEXTS), "queue"):
         filled = [m for m in messages if m["body"] is not None]
-        valid = [m["record"] for m in filled if m["record"].encode(truth.charset(queue)) == m["body"]]
+        charset = truth.charset(queue)
+        valid = [m["record"] for m in filled if m["record"].encode(charset) == m["body"]]
         expected.append(
             {
                 "queue": queue,
-                "charset": truth.charset(queue),
+                "charset": charset,
                 "n_messages": len(messages),
                 "n_null": len(messages) - len(filled),
                 "n_ill_formed": len(filled) - len(valid),
@@ -209,3 +211,22 @@ def test_payload_format_is_recognised_on_held_out_bodies(spark, truth):
     held_out = grouped([row for row in rows if row["held_out"]], "log_name")
     accuracy = mean(mean(row["predicted_log"] == log for row in own) for log, own in held_out)
     assert accuracy >= (0.9 if len(rows) >= 10_000 else 0.7)
+
+
+def test_magic_byte_audit(spark, truth):
+    expected = []
+    for queue, messages in grouped([m for m in truth[SENSORS] if m["body"]], "queue"):
+        decoded = [truth.decode(m, "framed", "reading_v1", magic=m["body"][0]) for m in messages]
+        counts = Counter(m["magic"] for m in decoded if not m["error"])
+        configured = truth.setting(queue, "magic_byte", 0)
+        best = max([configured, *sorted(counts)], key=lambda magic: counts[magic])
+        expected.append(
+            {
+                "queue": queue,
+                "magic_byte": configured,
+                "n_accepted": counts[configured],
+                "best_magic_byte": best if counts else None,
+                "n_accepted_with_best": counts[best],
+            }
+        )
+    assert_same_rows(quality.magic_byte_audit(spark, truth.folder), expected)

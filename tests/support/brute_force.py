@@ -80,7 +80,8 @@ def document_of(body):
 
 
 def ticket_of(body):
-    ticket = {n: (document_of(body) or {}).get(n) for n in "ticket_id user_id subject urgent tags".split()}
+    document = document_of(body) or {}
+    ticket = {name: document.get(name) for name in "ticket_id user_id subject urgent tags".split()}
     ids, tags = [ticket["ticket_id"], ticket["user_id"] or 0], ticket["tags"]
     types = zip(ticket.values(), [int, int, str, bool, list])
     if not (
@@ -89,8 +90,8 @@ def ticket_of(body):
         and all(isinstance(tag, str) for tag in tags or [])
     ):
         raise Rejected("malformed")
-    subject = ticket["subject"]
-    return ticket | {"subject": subject and repaired(subject), "tags": tags and [*map(repaired, tags)]}
+    subject = ticket["subject"] and repaired(ticket["subject"])
+    return ticket | {"subject": subject, "tags": tags and [repaired(tag) for tag in tags]}
 
 
 class Truth:
@@ -125,10 +126,10 @@ class Truth:
 
     def decode(self, message, decoder, schema_name=None, **options):
         """The message with its `magic`, `error`, `record` and `n_trailing`."""
-        body = message["body"]
+        queue, body = message["queue"], message["body"]
         outcome = {"magic": body[0] if body else None, "record": None, "n_trailing": None}
         try:
-            record, n_trailing = self._decode(message["queue"], body, decoder, schema_name, **options)
+            record, n_trailing = self._decode(queue, body, decoder, schema_name, **options)
             return message | outcome | {"record": record, "n_trailing": n_trailing, "error": None}
         except (Rejected, slow_avro.Malformed) as error:
             return message | outcome | {"error": str(error) or "malformed"}
@@ -160,8 +161,8 @@ class Truth:
         if decoder == "framed":
             known = {self.setting(queue, "magic_byte", 0) if magic is None else magic: reader}
         else:
-            versions = [self.schemas()[name] for name in writers or self.of_subject(reader["subject"])]
-            known = {version["magic"]: version for version in versions}
+            names = writers or self.of_subject(reader["subject"])
+            known = {self.schemas()[name]["magic"]: self.schemas()[name] for name in names}
         if body[0] not in known:
             raise Rejected("bad_magic")
         sent, n_trailing = slow_avro.read(known[body[0]], body[1:], ranges)

@@ -1,6 +1,6 @@
 """A small set of all tables, full of odd rows. Every name, host and message here is made up.
 
-One queue, channel, body, user, order and log file each hold about a third of their table. Clocks
+One queue, channel, user, order and log file each hold about a third of their table. Clocks
 tick coarsely so that ties and exact limits occur, and rows are spread over files in no order.
 """
 
@@ -31,7 +31,15 @@ V3_FIELDS = {
     "order_id": (["null", "long"], {"default": None}),
     "props": OPTIONAL_TEXT,
 }
-V1 = record("Activity", event_id="long", ts=TIME, user_id="int", kind="string", value="float", debug="boolean")
+V1 = record(
+    "Activity",
+    event_id="long",
+    ts=TIME,
+    user_id="int",
+    kind="string",
+    value="float",
+    debug="boolean",
+)
 V2_NAMES = ("event_id", "ts", "user_id", "event_type", "value", "props")
 V2 = record("Activity", **{name: V3_FIELDS[name] for name in V2_NAMES})
 V3 = record("Activity", **V3_FIELDS)
@@ -114,10 +122,10 @@ TEXTS = [
     b"ERROR|db|1234567890|ten digits",
     b"DEBUG|db|-1|negative",
     "INFO|db|٣|other digits".encode(),
-    "﻿INFO|db|1|mark".encode(),
-    "INFO|d\nb|2|café café \U0001f600 �\0".encode(),
+    "\ufeffINFO|db|1|mark".encode(),
+    "INFO|d\nb|2|café cafe\u0301 \U0001f600\u00a0\ufffd\0".encode(),
     "ERROR|ui|3|café".encode("latin-1"),
-    "INFO|ui|4|﻿\U0001f600 wide".encode("utf-16-le"),
+    "INFO|ui|4|\ufeff\U0001f600 wide".encode("utf-16-le"),
     b"a\0\0\xd8b\0\0\xdc\0\xd8c",
     b"cut \xe2\x82 \xed\xa0\x80 \xf0\x9f\x98",
     b"long " * 3_000 + b"end",
@@ -211,16 +219,19 @@ def _tables(dice):
         for at in sorted(instant() for _ in range(n)):
             seq += dice.choice([1, 1, 2, 1_000]) + (10**15 if dice.random() < 0.01 else 0)
             at -= dice.choice([0] * 8 + [1, 5 * HOUR])
-            is_copy = rows and dice.random() < 0.35
-            body = skewed(rows)["body"] if is_copy else damaged(body_at(at)) if rows else body_at(at)
+            if not rows:
+                body = body_at(at)
+            else:
+                body = skewed(rows)["body"] if dice.random() < 0.35 else damaged(body_at(at))
             rows.append({"seq": seq, "queue": skewed(queues), "received_at": at, "body": body})
         return rows
 
     def activity(at, **fixed):
         event_type = dice.choice(["purchase", "purchase", "Purchase", "view ", "", b"caf\xe9"])
+        clocks = [at, at - 1, at - 30 * MINUTE, at + MINUTE, at - 2 * DAY, 0, at * 1000]
         fields = {
             "event_id": dice.randrange(150),
-            "ts": dice.choice([at, at - 1, at - 30 * MINUTE, at + MINUTE, at - 2 * DAY, 0, at * 1000]),
+            "ts": dice.choice(clocks),
             "user_id": skewed([-7, *range(400)]),
             "value": dice.choice([0.1, -2.5, 40.0, 7.25, math.nan, -math.inf]),
             "order_id": maybe(skewed(range(12))),
@@ -268,31 +279,39 @@ def _tables(dice):
     def span(depth):
         leaves = [span(1) for _ in range(dice.randrange(3))] if depth > 1 else []
         children = leaves[:1] + [span(depth - 1)] + leaves[1:] if depth > 1 else []
-        return {"span_id": dice.randrange(5), "name": f"n{depth}", "micros": -1, "children": children}
+        return dict(span_id=dice.randrange(5), name=f"n{depth}", micros=-1, children=children)
+
+    def trace(_):
+        return write(SPAN, span(dice.choice([1, 2, 5, 6, 120])), dice.choice([None, 1]))
 
     def ticket(_):
         packed = gzip.compress(body := skewed(TICKETS[:4] * 4 + TICKETS), mtime=0)
         return dice.choice([body, body, body, packed, packed[:-5] + b"wrong"])
 
     activity_queues = ["a.hot", "a.slow", "A.peek", "a.zero", "a.draft", "a.unknown", ""]
-    queue_of = {number: activity_queues[0] if number == 0 else skewed(activity_queues) for number in range(40)}
+    queue_of = activity_queues[:1] + [skewed(activity_queues) for _ in range(39)]
     deliveries, tags = log(900, activity_queues, activity), Counter()
     orders = log(200, ["o.hot", "O.hot", "o.lost", "t.utf8"], order)
     # A purchase and its order whose receivers' clocks were never set.
-    deliveries[5] |= {"received_at": -1, "body": activity(-1, event_type="purchase", order_id=(1, 3), ts=-5)}
-    orders[5] |= {"received_at": 0, "body": order(0, order_id=3, op="CREATE", total=1, due_on=(0, None))}
+    purchase = activity(-1, event_type="purchase", order_id=(1, 3), ts=-5)
+    creation = order(0, order_id=3, op="CREATE", total=1, due_on=(0, None))
+    deliveries[5] |= {"received_at": -1, "body": purchase}
+    orders[5] |= {"received_at": 0, "body": creation}
     for row in deliveries:
         channel = skewed(range(25))
         tags[channel] += dice.choice([1] * 9 + [4])
-        row |= {"channel_id": channel, "delivery_tag": tags[channel], "redelivered": dice.random() < 0.4}
+        row |= {"channel_id": channel, "delivery_tag": tags[channel]}
+        row["redelivered"] = dice.random() < 0.4
         row["queue"] = row["queue"] if dice.random() < 0.05 else queue_of[channel]
 
+    waits = [-1, 0, 900, HOUR, DAY]
     acks = [
-        (row["channel_id"], row["delivery_tag"], row["received_at"] + dice.choice([-1, 0, 900, HOUR, DAY]))
+        (row["channel_id"], row["delivery_tag"], row["received_at"] + dice.choice(waits))
         for row in dice.sample(deliveries, 200)
         if row["channel_id"] % 7 != 3
     ]
-    acks += acks[:30] + [(1, 0, MARCH_7), (2, -5, MARCH_7), (4, 10**12, MARCH_7), (99, 3, 0), (98, 0, 0)]
+    acks += acks[:30] + [(1, 0, MARCH_7), (2, -5, MARCH_7), (4, 10**12, MARCH_7)]
+    acks += [(99, 3, 0), (98, 0, 0)]
 
     channels = []
     for number in set(range(40)) - {5}:
@@ -330,7 +349,7 @@ def _tables(dice):
         "activity_messages": deliveries,
         "order_messages": orders,
         "sensor_messages": log(150, ["s.two", "s.zero", "s.wide", "s.unknown"], reading),
-        "trace_messages": log(40, ["tr.all", "tr.port"], lambda _: write(SPAN, span(dice.choice([1, 2, 5, 6, 120])), dice.choice([None, 1]))),
+        "trace_messages": log(40, ["tr.all", "tr.port"], trace),
         "text_messages": log(150, ["t.utf8", "t.latin", "t.wide"], lambda _: dice.choice(TEXTS)),
         "ticket_messages": log(300, ["k.json", "k.caps"], ticket),
         "queue_configs": [{"queue": queue} | host | config for queue, config in CONFIGS.items()],

@@ -1,7 +1,6 @@
 """Rows as plain dicts, in which timestamps are microseconds and dates are days from 1970."""
 
 import math
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -67,17 +66,5 @@ def write_file(path, rows, columns=MESSAGE_LOG):
     draft.rename(path)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

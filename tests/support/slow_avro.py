@@ -16,10 +16,8 @@ class Malformed(Exception):
 
 def record(name, /, **fields):
     """A record schema. A field is a type, or a type and further attributes."""
-    described = [
-        {"name": key, "type": spec[0], **spec[1]} if isinstance(spec, tuple) else {"name": key, "type": spec}
-        for key, spec in fields.items()
-    ]
+    specs = {key: spec if isinstance(spec, tuple) else (spec, {}) for key, spec in fields.items()}
+    described = [{"name": key, "type": spec[0], **spec[1]} for key, spec in specs.items()]
     return {"type": "record", "name": name, "fields": described}
 
 
@@ -48,7 +46,7 @@ def _described(schema, named):
 
 
 def write(schema, value, block_size=None, named=None):
-    """With `block_size`, arrays and maps come in blocks of that many items, with negative counts."""
+    """With `block_size`, arrays and maps come in blocks of that size, with negative counts."""
     named = {} if named is None else named
 
     def inner(inner_schema, inner_value):
