@@ -1,8 +1,8 @@
 """Alerts on the number of rejected messages among a queue's most recent ones.
 
-Only a message at which that number crosses a threshold can change an alert. One pass over each
-slice of a queue finds those, and keeps the messages at the slice's two ends as well, since the
-first ones can be judged only beside the last ones of the slice before.
+One pass over each slice of a queue settles nearly all of its messages. What it cannot know is the
+count at the slice's first few messages, and whether the alert was already raised at its first
+crossing of a threshold. Those messages, and the last few of each slice, are then settled together.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.operators.decoding import Decoder
-from quayside.operators.ordered import SLICE, Sequences, last_rows, slice_by_size
+from quayside.operators.ordered import slice_by_size
 
 ALERTS = "seq bigint, queue string, received_at timestamp, alert string, n_recent_rejects int"
 
-# Each queue's last messages, all with the state of its alert after the very last.
-ALERT_MEMORY = "queue string, seq bigint, is_rejected int, is_alerted boolean"
+# Each queue's last messages, with the state of its alert after each.
+ALERT_MEMORY = "queue string, seq bigint, is_rejected int, was_alerted boolean"
 
 
 @dataclass(frozen=True)
@@ -35,40 +35,37 @@ class AlertRule:
 
 
 def telling_messages(messages: DataFrame, decoder: Decoder, rule: AlertRule) -> DataFrame:
-    """The few messages that `alert_changes` needs: crossings, and those near a slice's ends."""
+    """The few messages that `alert_changes` needs: possible changes, and the ends of slices."""
     log = slice_by_size(messages, ["queue"], "seq")
     in_slice = Window.partitionBy(*log.groups).orderBy("seq")
-    outcomes = decoder(log.rows).selectExpr(
-        "queue",
-        SLICE if log.is_split else f"bigint(null) AS {SLICE}",
-        "seq",
-        "received_at",
-        "int(error IS NOT NULL) AS is_rejected",
+    return (
+        decoder(log.rows)
+        .selectExpr(*log.groups, "seq", "received_at", "int(error IS NOT NULL) AS is_rejected")
+        .withColumn("is_head", F.lag("seq", rule.n_recent).over(in_slice).isNull())
+        .withColumn("is_tail", F.lead("seq", rule.n_recent).over(in_slice).isNull())
+        .withColumn("signal", F.when(~F.col("is_head"), _signal(in_slice, rule)))
+        .withColumn("was_alerted", _last_known(F.col("signal"), in_slice))
+        .where("is_head OR is_tail OR (signal IS NOT NULL AND NOT signal <=> was_alerted)")
     )
-    ends = {
-        "is_head": F.lag("seq", rule.n_recent).over(in_slice).isNull(),
-        "is_tail": F.lead("seq", rule.n_recent).over(in_slice).isNull(),
-    }
-    judged = _with_signals(outcomes.withColumns(ends), in_slice, rule)
-    return judged.where("is_head OR is_tail OR signal IS NOT NULL")
 
 
 def alert_changes(
     telling: DataFrame, memory: DataFrame, rule: AlertRule
 ) -> tuple[DataFrame, DataFrame]:
     """The ALERTS among `telling` messages that follow `memory`, and the memory after them."""
-    ends = telling.where("is_head OR is_tail").unionByName(memory, allowMissingColumns=True)
-    heads = _with_signals(ends, Window.partitionBy("queue").orderBy("seq"), rule).where("is_head")
-    signals = (
-        telling.where("NOT is_head")
-        .unionByName(heads.drop("is_alerted"))
-        .unionByName(memory.withColumnRenamed("is_alerted", "signal"), allowMissingColumns=True)
-        .where("signal IS NOT NULL")
+    is_settled = F.expr("NOT (is_head OR is_tail OR was_alerted IS NULL)")
+    in_queue = Window.partitionBy("queue").orderBy("seq")
+    is_alerted = F.coalesce("signal", "was_alerted")
+    edges = (
+        telling.where(~is_settled)
+        .unionByName(memory, allowMissingColumns=True)
+        .withColumn("signal", F.nvl("signal", F.when(F.col("is_head"), _signal(in_queue, rule))))
+        .withColumn("was_alerted", F.nvl("was_alerted", _last_known(is_alerted, in_queue)))
     )
     changes = (
-        Sequences(signals, ("queue",), "seq", is_split=True)
-        .running(inclusive=False, previous=(F.max, F.struct("seq", "signal")))
-        .rows.where("received_at IS NOT NULL AND signal != (previous.signal IS TRUE)")
+        telling.where(is_settled)
+        .unionByName(edges)
+        .where("signal != (was_alerted IS TRUE)")
         .selectExpr(
             "seq",
             "queue",
@@ -77,16 +74,22 @@ def alert_changes(
             f"if(signal, {rule.raise_at}, {rule.clear_at}) AS n_recent_rejects",
         )
     )
-    states = signals.groupBy("queue").agg(F.max_by("signal", "seq").alias("is_alerted"))
-    latest = last_rows(ends.select("queue", "seq", "is_rejected"), ["queue"], "seq", rule.n_recent)
-    return changes, latest.join(states, "queue", "left")
+    latest = (
+        edges.withColumn("much_later", F.lead("seq", rule.n_recent).over(in_queue))
+        .where("much_later IS NULL")
+        .select("queue", "seq", "is_rejected", is_alerted.alias("was_alerted"))
+    )
+    return changes, latest
 
 
-def _with_signals(rows: DataFrame, in_order: WindowSpec, rule: AlertRule) -> DataFrame:
-    """Add `signal`: true on a rise to `raise_at`, false on a fall to `clear_at`."""
+def _signal(in_order: WindowSpec, rule: AlertRule) -> Column:
+    """True where the number rises to `raise_at`, false where it falls to `clear_at`, else null."""
     n = F.sum("is_rejected").over(in_order.rowsBetween(1 - rule.n_recent, 0))
     step = F.col("is_rejected") - F.lag("is_rejected", rule.n_recent, 0).over(in_order)
-    signal = f"""CASE WHEN step > 0 AND n = {rule.raise_at} THEN true
-                      WHEN step < 0 AND n = {rule.clear_at} THEN false END"""
-    counted = rows.withColumns({"n": n, "step": step})
-    return counted.withColumn("signal", F.expr(signal)).drop("n", "step")
+    rises, falls = (step > 0) & (n == rule.raise_at), (step < 0) & (n == rule.clear_at)
+    return F.when(rises, True).when(falls, False)
+
+
+def _last_known(value: Column, in_order: WindowSpec) -> Column:
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(earlier)

@@ -15,6 +15,7 @@ from quayside.sinks.table import Table
 
 FAILURES = ("store_failed", "connection_lost")
 NEVER_US = 2**63 - 1
+JUMPS_PER_STEP = 3
 
 
 def failover_report(channels: DataFrame, configs: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -65,9 +66,9 @@ def consumer_outages(channels: DataFrame) -> DataFrame:
 def restart_lineage(channels: DataFrame) -> DataFrame:
     """Each channel's first ancestor, with the restarts and failures on the way there.
 
-    A link counts if the predecessor exists and opened earlier, which rules out cycles. Every step
-    lets each channel jump to its ancestor's ancestor, so a chain of n takes log2(n) steps. A step
-    rewrites only the channels that have not reached their root yet.
+    A link counts if the predecessor exists and opened earlier, which rules out cycles. In every
+    step a channel jumps along the paths that its ancestors have found, so a chain of n takes
+    log(n) steps. A step rewrites only the channels that have not reached their root yet.
     """
     predecessors = channels.select(
         F.col("channel_id").alias("prev_channel_id"),
@@ -90,13 +91,15 @@ def restart_lineage(channels: DataFrame) -> DataFrame:
     paths.commit(paths.stage(links, partition_by="is_done"))
     while under_way := [part for part in paths.parts if part.partition == "false"]:
         onward = paths.read().selectExpr("channel_id AS ancestor", "struct(*) AS onward")
-        jumped = look_up(paths.read_parts(under_way), onward, "ancestor").selectExpr(
-            "channel_id",
-            "onward.ancestor",
-            "n_restarts + onward.n_restarts AS n_restarts",
-            "n_failures + onward.n_failures AS n_failures",
-            "onward.is_done",
-        )
+        jumped = paths.read_parts(under_way)
+        for _ in range(JUMPS_PER_STEP):
+            jumped = look_up(jumped, onward, "ancestor").selectExpr(
+                "channel_id",
+                "onward.ancestor",
+                "n_restarts + onward.n_restarts AS n_restarts",
+                "n_failures + onward.n_failures AS n_failures",
+                "onward.is_done",
+            )
         paths.commit(paths.stage(jumped, partition_by="is_done"), under_way)
     return paths.read().drop("is_done").withColumnRenamed("ancestor", "root_channel_id")
 

@@ -42,7 +42,7 @@ def decode_text(messages: DataFrame, charset: str | Column = UTF_8) -> DataFrame
 
 def unframe(messages: DataFrame, magic: int | Column = 0) -> DataFrame:
     """The record is all bytes after the first, which must equal `magic`. Adds that column."""
-    checked = _check_first_byte(messages, F.col("magic") == magic)
+    checked = _check_first_byte(messages, [magic])
     return checked.withColumn("record", F.expr("substr(record, 2)"))
 
 
@@ -90,7 +90,7 @@ def decode_versioned(
     Every version is resolved to `reader`: fields match by name or alias, numbers widen, absent
     fields take their defaults and surplus ones are dropped.
     """
-    messages = _check_first_byte(messages, F.col("magic").isin(*writers))
+    messages = _check_first_byte(messages, list(writers))
     versions = {magic: _load(schema, max_depth) for magic, schema in writers.items()}
     shape = avro.shape_of(_load(reader, max_depth), fields, as_tree)
     outcome = avro.read_versions(F.col("record"), versions, shape)
@@ -151,14 +151,15 @@ def _decoded(messages: DataFrame, record: Column) -> DataFrame:
     return messages.withColumns({"record": record, "error": F.expr(_error_so_far(messages))})
 
 
-def _check_first_byte(messages: DataFrame, is_expected: Column) -> DataFrame:
+def _check_first_byte(messages: DataFrame, expected: Sequence[int | Column]) -> DataFrame:
     payload = _payload(messages)
+    is_expected = F.substring(payload, 1, 1).isin([F.unhex(F.hex(F.lit(n))) for n in expected])
     error = F.coalesce(
         F.expr(_error_so_far(messages)),
-        F.when(F.isnull("magic"), EMPTY_BODY).when(~is_expected, BAD_MAGIC),
+        F.when(F.length(payload) == 0, EMPTY_BODY).when(~is_expected, BAD_MAGIC),
     )
-    framed = messages.withColumn("magic", first_byte(payload))
-    return framed.withColumns({"record": F.when(is_expected, F.col(payload)), "error": error})
+    record = F.when(is_expected, F.col(payload))
+    return messages.withColumns({"magic": first_byte(payload), "record": record, "error": error})
 
 
 def _load(definition: str, max_depth: int | None) -> AvroType:

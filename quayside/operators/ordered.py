@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key to one task, and one queue or channel may hold a third of a
 log. Here each key's rows are cut into slices of consecutive rows, and the window runs per slice.
-What a slice must know of the earlier ones is aggregated separately and placed at its head as extra
-rows. Only those few rows per slice ever meet in one task.
+What a slice must know of the earlier ones is aggregated separately and placed at its head as an
+extra row. Only those rows, one per slice, ever meet in one task.
 """
 
 from __future__ import annotations
@@ -137,12 +137,6 @@ def slice_by_size(
         sequences = replace(sequences, rows=sliced.drop("low", "width"), is_split=True)
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: str, n_rows: int) -> DataFrame:
-    """Each key's last `n_rows`. Spark trims every input partition to those before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
-    return rows.withColumn("place", place).where(f"place <= {n_rows}").drop("place")
-
-
 def best_per_key(rows: DataFrame, keys: Sequence[str], *rank: Column | str) -> DataFrame:
     """Each key's row with the greatest `rank`, reduced in every partition before the shuffle."""
     others = [name for name in rows.columns if name not in keys]

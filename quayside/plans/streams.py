@@ -10,6 +10,7 @@ from quayside.operators.decoding import records
 from quayside.operators.ordered import slice_rows
 from quayside.operators.sketches import frequent_keys
 from quayside.plans.catalog import Catalog, Workspace
+from quayside.session import overriding
 from quayside.streaming import joins, stateful, totals
 from quayside.streaming.replay import Replay, even_cuts
 
@@ -132,8 +133,10 @@ def stream_join_queues(spark: SparkSession, data_dir: str) -> DataFrame:
         "right.order_id",
         "right.total",
     )
-    for _ in replay:
-        work.drain().start(pairs.writeStream.format("parquet").option("path", work / "pairs"))
+    # An inner join emits nothing in a batch without data, and the next instalment evicts anyway.
+    with overriding(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        for _ in replay:
+            work.drain().start(pairs.writeStream.format("parquet").option("path", work / "pairs"))
     return spark.read.schema(pairs.schema).parquet(work / "pairs")
 
 

@@ -30,6 +30,9 @@ WRITE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# A row group is read by one task, however well it compresses.
+ROWS_PER_GROUP = 250_000
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one, with the recommended settings and then `settings`."""
@@ -77,6 +80,7 @@ def write_parquet(
     """Write rows to a path that must not exist yet."""
     with overriding(rows.sparkSession, WRITE_SETTINGS):
         writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
         writer.parquet(path, partitionBy=partition_by)
 
 
@@ -114,8 +118,10 @@ def collect_small(rows: DataFrame, max_rows: int, what: str) -> list:
     return collected
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """Rows held by this process as a local relation. It is fit to broadcast, like them."""
-    schema = StructType.fromDDL(columns)
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
+) -> DataFrame:
+    """Rows held by this process as a DataFrame, which is thus small enough to broadcast."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

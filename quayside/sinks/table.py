@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.session import write_parquet
+from quayside.session import small_table, write_parquet
 from quayside.sinks.files import Folder
 
 READER_GRACE_SECONDS = 3600
@@ -77,6 +77,11 @@ class Table:
         self._refresh()
         return list(self._parts)
 
+    @property
+    def n_versions(self) -> int:
+        self._refresh()
+        return self._n_versions
+
     def has_applied(self, batch_id: BatchId | None) -> bool:
         self._refresh()
         return bool(batch_id) and batch_id.number <= self._last_batches.get(batch_id.query, -1)
@@ -90,7 +95,7 @@ class Table:
         if not parts:
             if self.columns is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return self.spark.read.schema(self.columns).parquet()
+            return small_table(self.spark, [], self.columns)
         by_partition = [part for part in parts if part.partition]
         if 0 < len(by_partition) < len(parts):
             others = self.read_parts([part for part in parts if not part.partition])

@@ -86,7 +86,7 @@ def land_in_blocks(
     log.columns = messages.withColumn("block_id", F.lit("")).schema
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
-        block_id = F.concat_ws("/", *map(F.lit, batch_id), F.spark_partition_id(), F.expr(block_no))
+        block_id = F.concat_ws("/", F.lit(log.n_versions), F.spark_partition_id(), F.expr(block_no))
         log.append(batch.withColumn("block_id", block_id), batch_id, rows_per_file=max_count)
 
     hurried = replace(run, batch_seconds=min(run.batch_seconds, max_wait_seconds))

@@ -18,7 +18,6 @@ from quayside.sinks.files import Folder
 from quayside.sources.logs import batch_bytes
 
 MIN_INSTALMENTS = 2
-ROWS_PER_FILE = 250_000
 
 
 def even_cuts(log: DataFrame, order: Column, n_bytes: int, at_least: int = MIN_INSTALMENTS) -> list:
@@ -41,7 +40,7 @@ class Replay:
         self.streams: list[DataFrame] = []
         for number, log in enumerate(logs):
             numbered = log.withColumn("instalment", _range_number(order, cuts, 0))
-            write_parquet(numbered, self._folder / f"waiting/{number}", "instalment", ROWS_PER_FILE)
+            write_parquet(numbered, self._folder / f"waiting/{number}", "instalment")
             self._folder.make(f"released/{number}")
             reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
             self.streams.append(reader.parquet(self._folder / f"released/{number}"))
