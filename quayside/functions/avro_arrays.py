@@ -25,10 +25,12 @@ from quayside.functions.avro_schema import (
     sole_member,
     spark_type,
 )
+from quayside.functions.clock import DAY_US
 
 # The years 1 to 9999 as days from 1970, the end excluded.
 FIRST_DAY, END_DAY = -719_162, 2_932_897
-MICROS_PER_DAY = 86_400_000_000
+
+# Zeros after the last body, so that reading a number there cannot leave the buffer.
 PADDING = 16
 
 # Below this many messages, a numpy operation costs more than a Python loop over them.
@@ -59,7 +61,7 @@ class Cursor:
         at = self.at[rows] if at is None else at
         return Cursor(self.data, at, self.end[rows], self.message[rows], self.malformed)
 
-    def reject(self, rows: np.ndarray | slice) -> None:
+    def reject(self, rows: np.ndarray | int) -> None:
         self.malformed[self.message[rows]] = True
 
     def advance(self, sizes: np.ndarray | int) -> np.ndarray:
@@ -70,9 +72,11 @@ class Cursor:
         return start
 
     def peek(self, start: np.ndarray, dtype: str) -> np.ndarray:
+        """The fixed-width numbers at these offsets, which need not be aligned."""
         return np.ndarray(len(self.data) - PADDING + 1, dtype, self.data, strides=1)[start]
 
     def integers(self, bits: int) -> np.ndarray:
+        """Read a zigzag varint at every position. Bits beyond `bits` are ignored."""
         byte = self.data[self.at]
         value, sizes = (byte & 0x7F).astype(f"uint{bits}"), np.ones(len(byte), np.int64)
         longer = np.flatnonzero(byte > 0x7F)
@@ -88,6 +92,7 @@ class Cursor:
         return ((value >> 1) ^ -(value & 1)).view(f"int{bits}")
 
     def within(self, values: np.ndarray, low: int, end: int) -> np.ndarray:
+        """Reject the messages whose value is out of range, and give them a harmless 0."""
         wrong = (values < low) | (values >= end)
         self.reject(wrong)
         return np.where(wrong, 0, values)
@@ -113,9 +118,8 @@ def list_offsets(rows: np.ndarray, n_rows: int) -> np.ndarray:
 
 def read(cursor: Cursor, writer: AvroType, reader: AvroType) -> pa.Array:
     """Read one `writer` value at every position, as a value of `reader`."""
-    if writer.kind == "too_deep":
-        cursor.reject(slice(None))
-    if writer.kind in ("null", "too_deep"):
+    if writer.kind == "null" or writer.is_cut_off:
+        skip(cursor, writer)
         return pa.nulls(len(cursor.at), arrow_type(reader))
     if writer.kind == "union":
         branches = dict(enumerate(writer.parts))
@@ -272,6 +276,7 @@ def _read_items(cursor: Cursor, writer: AvroType, reader: AvroType) -> pa.Array:
         return pa.ListArray.from_arrays(offsets, values, arrow_type(reader))
     keys = read(items, AvroType("string"), AvroType("string"))
     values = read(items, writer.parts[0], reader.parts[0])
+    # Of a key that a map repeats, the last entry counts.
     entries = rows * len(rows) + keys.dictionary_encode().indices.to_numpy()
     last = np.sort(len(rows) - 1 - np.unique(entries[::-1], return_index=True)[1])
     offsets = list_offsets(rows[last], len(cursor.at))
@@ -289,12 +294,13 @@ def _read_numbers(cursor: Cursor, writer: AvroType, reader: AvroType) -> pa.Arra
         values = cursor.within(values, FIRST_DAY, END_DAY)
     elif reader.logical:
         micros = TIME_TYPES[reader.logical][2]
-        day = MICROS_PER_DAY // micros
+        day = DAY_US // micros
         values = cursor.within(values.astype(np.int64), FIRST_DAY * day, END_DAY * day) * micros
     return pa.array(values).cast(arrow_type(reader), safe=False)
 
 
 def _decimals(cursor: Cursor, start: np.ndarray, reader: AvroType) -> pa.Array:
+    """Big-endian integers of any length; only those over eight bytes are read one by one."""
     sizes, limit = cursor.at - start, 10**reader.precision
     cursor.reject(sizes == 0)
     short = cursor.peek(start, ">i8") >> (64 - 8 * sizes.clip(1, 8))

@@ -141,12 +141,12 @@ def ingest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     work, tables = Workspace(spark, "recovery-drill"), Catalog(spark, data_dir)
     orders, decoder = tables["order_messages"], tables.decoder("order_messages")
     cuts = even_cuts(orders, F.col("seq"), tables.n_bytes("order_messages"))
-    replay = Replay([orders], F.col("seq"), cuts, work / "input")
+    replay = Replay([orders], F.col("seq"), cuts)
     (stream,), destination = replay.streams, Destination.at(spark, work.path)
     broken = Destination(_OfflineTable(spark, work / "records"), destination.quarantine)
 
     for instalment in replay:
-        if instalment == len(cuts):
+        if instalment == replay.n_instalments - 1:
             try:
                 ingest(stream, decoder, broken, work.drain())
             except StreamingQueryException as crash:
@@ -174,11 +174,12 @@ def upgrade_reader_schema(
         reader=tables.schema("activity_v2"),
     )
     messages = tables["activity_messages"]
-    replay = Replay([messages], F.col("received_at"), [upgrade_at], work / "input")
+    replay = Replay([messages], F.col("received_at"), [upgrade_at])
     destination = Destination.at(spark, work.path)
-    for instalment, decoder in zip(replay, [old_decoder, tables.decoder("activity_messages")]):
+    decoders = [old_decoder, tables.decoder("activity_messages")]
+    for instalment in replay:
         stream = replay.streams[0].withColumn("run_no", F.lit(instalment + 1))
-        ingest(stream, decoder, destination, work.drain())
+        ingest(stream, decoders[instalment], destination, work.drain())
     fields = ["event_id", "event_type", "value", "props", "origin", "order_id"]
     return destination.read().select("seq", "run_no", *(f"record.{name}" for name in fields))
 

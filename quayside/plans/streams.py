@@ -71,7 +71,7 @@ def approx_hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_block_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each receiver's stream into blocks as it arrives, and keep a manifest of them."""
     work, tables = Workspace(spark, "block-manifest"), Catalog(spark, data_dir)
-    replay, manifest = _in_order(tables, work, F.col("seq"), ACTIVITY), work.table("manifest")
+    replay, manifest = _in_order(tables, F.col("seq"), ACTIVITY), work.table("manifest")
     limits = configured_limits(tables["queue_configs"])
     for _ in replay:
         stateful.keep_block_manifest(replay.streams[0], limits, manifest, work.drain())
@@ -81,7 +81,7 @@ def stream_block_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and clear an alert as a queue's recent messages become undecodable and recover."""
     work, tables = Workspace(spark, "reject-alerts"), Catalog(spark, data_dir)
-    replay, alerts = _in_order(tables, work, F.col("seq"), ACTIVITY), work.table("alerts")
+    replay, alerts = _in_order(tables, F.col("seq"), ACTIVITY), work.table("alerts")
     decoder = tables.decoder(ACTIVITY, fields=())
     for _ in replay:
         stateful.keep_reject_alerts(replay.streams[0], decoder, alerts, work.drain())
@@ -91,7 +91,7 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress redelivered events in a running stream, remembering only the last hour."""
     work, tables = Workspace(spark, "unique-event-stream"), Catalog(spark, data_dir)
-    replay = _in_order(tables, work, F.unix_micros("received_at"), ACTIVITY)
+    replay = _in_order(tables, F.unix_micros("received_at"), ACTIVITY)
     decoder = tables.decoder(ACTIVITY, fields=["event_id", "event_type", "value"])
     events = records(decoder(replay.streams[0]), "seq", "queue", "received_at")
     passed = work.table("events")
@@ -117,7 +117,7 @@ def stream_join_queues(spark: SparkSession, data_dir: str) -> DataFrame:
         joins.hot_key_splits(side(log), "order_id") if log.count() > slice_rows(spark) else {}
         for side, log in [(purchases, tables[ACTIVITY]), (creations, tables[ORDERS])]
     )
-    replay = _in_order(tables, work, F.unix_micros("received_at"), ACTIVITY, ORDERS)
+    replay = _in_order(tables, F.unix_micros("received_at"), ACTIVITY, ORDERS)
     pairs = joins.join_within(
         purchases(replay.streams[0]),
         creations(replay.streams[1]),
@@ -140,6 +140,6 @@ def stream_join_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(pairs.schema).parquet(work / "pairs")
 
 
-def _in_order(tables: Catalog, work: Workspace, order: Column, *logs: str) -> Replay:
+def _in_order(tables: Catalog, order: Column, *logs: str) -> Replay:
     cuts = even_cuts(tables[logs[0]], order, sum(map(tables.n_bytes, logs)))
-    return Replay([tables[log] for log in logs], order, cuts, work / "input")
+    return Replay([tables[log] for log in logs], order, cuts)

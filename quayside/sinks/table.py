@@ -2,7 +2,7 @@
 
 Plain Parquet cannot replace rows without a moment in which they are missing, and a retried append
 stores them twice. Here Spark writes each change into a new folder, and a small version file then
-names the folders that make up the table. Until that file appears, readers see the previous
+names the folders that it adds and removes. Until that file appears, readers see the previous
 version. One process writes to a table at a time.
 """
 
@@ -25,6 +25,9 @@ from quayside.sinks.files import Folder
 READER_GRACE_SECONDS = 3600
 SMALL_PART_BYTES = 256 << 20
 
+# Every so many versions list the whole table, so that a reader need not go back further.
+FULL_LISTING_EVERY = 50
+
 
 @dataclass(frozen=True)
 class Part:
@@ -134,28 +137,35 @@ class Table:
     ) -> None:
         """Switch readers over to a version with the staged parts and without the removed ones."""
         with self._lock:
-            gone = set(removed)
-            parts = [part for part in self.parts if part not in gone] + list(added)
-            schemas = list(dict.fromkeys(part.schema for part in parts))
+            gone, batches = set(removed), dict([batch_id] if batch_id else [])
+            if self.n_versions % FULL_LISTING_EVERY == 0:
+                added = [*(part for part in self._parts if part not in gone), *added]
+                batches = self._last_batches | batches
+            schemas = list(dict.fromkeys(part.schema for part in added))
             version = {
-                "batches": self._last_batches | dict([batch_id] if batch_id else []),
+                "batches": batches,
                 "schemas": schemas,
-                "parts": [(p.folder, p.n_bytes, schemas.index(p.schema)) for p in parts],
+                "added": [(p.folder, p.n_bytes, schemas.index(p.schema)) for p in added],
+                "removed": [part.folder for part in removed],
             }
             self._folder.publish_text(_version_file(self._n_versions), json.dumps(version))
-            self._adopt(version, self._n_versions + 1)
+            self._advance(version)
             self._retire(gone & self._written)
 
     def _refresh(self) -> None:
         with self._lock:
-            n_versions = self._folder.count_numbered(_version_file, self._n_versions)
-            if n_versions > self._n_versions:
-                latest = self._folder.read_text(_version_file(n_versions - 1))
-                self._adopt(json.loads(latest), n_versions)
-
-    def _adopt(self, version: dict, n_versions: int) -> None:
-        self._parts = [Part(name, n, version["schemas"][i]) for name, n, i in version["parts"]]
-        self._n_versions, self._last_batches = n_versions, version["batches"]
+            latest = self._folder.count_numbered(_version_file, self._n_versions) - 1
+            self._n_versions = max(self._n_versions, latest - latest % FULL_LISTING_EVERY)
+            while self._n_versions <= latest:
+                self._advance(json.loads(self._folder.read_text(_version_file(self._n_versions))))
+
+    def _advance(self, version: dict) -> None:
+        earlier = self._parts if self._n_versions % FULL_LISTING_EVERY else []
+        removed = set(version["removed"])
+        self._parts = [part for part in earlier if part.folder not in removed]
+        self._parts += [Part(name, n, version["schemas"][i]) for name, n, i in version["added"]]
+        self._last_batches |= version["batches"]
+        self._n_versions += 1
 
     def _retire(self, own_parts: set[Part]) -> None:
         """Remove superseded parts that this object wrote, once their readers have had time."""

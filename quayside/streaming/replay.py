@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import write_parquet
+from quayside.session import new_folder, write_parquet
 from quayside.sinks.files import Folder
 from quayside.sources.logs import batch_bytes
 
@@ -28,32 +28,31 @@ def even_cuts(log: DataFrame, order: Column, n_bytes: int, at_least: int = MIN_I
 
 
 class Replay:
-    """Copies `logs` into `folder`, with a new instalment starting at each of the `cuts`.
+    """Copies `logs` to the shared folder, with a new instalment starting at each of the `cuts`.
 
-    Iterating releases one instalment of all logs at a time. Drain `streams` after each.
+    Iterating, which can be done once, releases one instalment of all logs at a time. Drain
+    `streams` after each. The copy is removed when the last has been dealt with.
     """
 
-    def __init__(self, logs: Sequence[DataFrame], order: Column, cuts: Sequence, folder: str):
+    def __init__(self, logs: Sequence[DataFrame], order: Column, cuts: Sequence):
         spark = logs[0].sparkSession
-        self._folder = Folder(spark, folder)
-        self._waiting = iter(range(len(cuts) + 1))
+        self.n_instalments = len(cuts) + 1
         self.streams: list[DataFrame] = []
+        self._copy = Folder(spark, new_folder(spark, "replay"))
         for number, log in enumerate(logs):
             numbered = log.withColumn("instalment", _range_number(order, cuts, 0))
-            write_parquet(numbered, self._folder / f"waiting/{number}", "instalment")
-            self._folder.make(f"released/{number}")
+            write_parquet(numbered, self._copy / f"waiting/{number}", "instalment")
+            self._copy.make(f"released/{number}")
             reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
-            self.streams.append(reader.parquet(self._folder / f"released/{number}"))
+            self.streams.append(reader.parquet(self._copy / f"released/{number}"))
 
     def __iter__(self) -> Iterator[int]:
-        return self
-
-    def __next__(self) -> int:
-        instalment = next(self._waiting)
-        for number in range(len(self.streams)):
-            if self._folder.exists(files := f"waiting/{number}/instalment={instalment}"):
-                self._folder.move(files, f"released/{number}/{instalment}")
-        return instalment
+        for instalment in range(self.n_instalments):
+            for number in range(len(self.streams)):
+                if self._copy.exists(files := f"waiting/{number}/instalment={instalment}"):
+                    self._copy.move(files, f"released/{number}/{instalment}")
+            yield instalment
+        self._copy.remove("released")
 
 
 def _range_number(order: Column, cuts: Sequence, first: int) -> Column:

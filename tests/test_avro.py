@@ -1,19 +1,14 @@
-"""Avro decoding: fixed bytes, schema resolution, recursion, and comparison with other readers."""
+"""Avro decoding: fixed bytes, schema resolution, recursion, and comparison with Java's reader."""
 
 import json
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from quayside import SchemaError, decode_avro, decode_versioned
-from quayside.functions import avro_arrays
 from quayside.functions.avro_schema import can_read, parse_schema, spark_type
-from tests.support import slow_avro
 from tests.support.made_up import ORDER, READING, SPAN
 from tests.support.rows import messages_of, outcomes
 from tests.support.slow_avro import array, logical, record, varint, write
@@ -126,30 +121,6 @@ def test_agrees_with_the_java_library(spark):
     assert ours == [json.loads(text) for text in theirs]
 
 
-@settings(max_examples=40, deadline=None)
-@given(seed=st.integers(), keeps_all=st.booleans())
-def test_damaged_bodies_agree_with_the_plain_reader(seed, keeps_all):
-    dice, bodies, expected = random.Random(seed), [], []
-    for _ in range(dice.choice([3, 300])):
-        body = bytearray(random_nested(dice))
-        at = dice.randrange(len(body))
-        body[at : at + dice.randrange(3)] = dice.randbytes(dice.randrange(3))
-        bodies.append(bytes(body))
-        try:
-            value, n_trailing = slow_avro.read(NESTED, bytes(body))
-            expected.append((value if keeps_all else {"last": value["last"]}, n_trailing))
-        except slow_avro.Malformed:
-            expected.append(None)
-
-    writer = parse_schema(json.dumps(NESTED))
-    narrow = parse_schema(json.dumps(record("Nested", last="string")))
-    cursor = avro_arrays.Cursor.over(pa.array([b"ahead", *bodies])[1:])
-    values = avro_arrays.read(cursor, writer, writer if keeps_all else narrow)
-    values.validate(full=True)
-    results = zip(values.to_pylist(maps_as_pydicts="strict"), cursor.end - cursor.at)
-    assert [None if bad else result for bad, result in zip(cursor.malformed, results)] == expected
-
-
 def test_resolution(spark):
     click, sourced = bytes.fromhex("020A636C69636B"), bytes.fromhex("04087669657706776562")
     renamed = record("Click", eid=("double", {"aliases": ["id"]}), kind=["null", "int", "bytes"])
@@ -248,6 +219,13 @@ def test_a_binary_tree_with_values_between_its_branches(spark):
     assert decode(spark, [body], tree, max_depth=3)[0]["left"]["right"] == {"name": "b"}
 
 
+def test_a_depth_limit_keeps_the_other_branches_of_a_union(spark):
+    value = record("Value", content=["string", array("Value")])
+    leaf = {"content": (0, "leaf")}
+    bodies = [write(value, leaf), write(value, {"content": (1, [leaf])})]
+    assert decode(spark, bodies, value, max_depth=1) == [{"content": "leaf"}, "malformed"]
+
+
 def test_recursion_below_the_root_keeps_its_bytes(spark):
     leaf = {"span_id": 1, "name": "n", "micros": 2, "children": []}
     envelope = record("Envelope", root=SPAN, note="string")

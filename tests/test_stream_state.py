@@ -19,9 +19,8 @@ from tests.support.rows import message_rows, messages_of, write_file
 EVENTS = "seq bigint, received_at timestamp, id bigint"
 
 
-@pytest.fixture
-def replay(tmp_path):
-    return lambda logs, cuts: Replay(logs, F.col("seq"), cuts, str(tmp_path / "input"))
+def replay(logs, cuts):
+    return Replay(logs, F.col("seq"), cuts)
 
 
 @pytest.fixture
@@ -43,7 +42,7 @@ def with_crash(monkeypatch, drain):
     return run
 
 
-def test_blocks_continue_across_batches(spark, tmp_path, drain, replay, with_crash):
+def test_blocks_continue_across_batches(spark, tmp_path, drain, with_crash):
     rows = [(seq, "q", 0, b"ab", 1, seq + 1, False) for seq in range(8)]
     feed = replay([small_table(spark, rows, DELIVERY_LOG)], [2, 6])
     closed, limits = Table(spark, str(tmp_path / "blocks")), fixed_limits([3], [1])
@@ -57,7 +56,7 @@ def test_blocks_continue_across_batches(spark, tmp_path, drain, replay, with_cra
     ]
 
 
-def test_alerts_alternate_across_batches(spark, tmp_path, drain, replay, with_crash):
+def test_alerts_alternate_across_batches(spark, tmp_path, drain, with_crash):
     bodies = [None if mark == "x" else b"" for mark in "x.x..xx....xx"]
     feed = replay([messages_of(spark, bodies)], [2, 5, 8])
     alerts, rule = Table(spark, str(tmp_path / "alerts")), AlertRule(3, raise_at=2, clear_at=0)
@@ -70,7 +69,7 @@ def test_alerts_alternate_across_batches(spark, tmp_path, drain, replay, with_cr
     assert Table(spark, f"{drain.checkpoint}/recent").read().count() == 3
 
 
-def test_suppressed_events_suppress_and_old_ids_go(spark, tmp_path, drain, replay, with_crash):
+def test_suppressed_events_suppress_and_old_ids_go(spark, tmp_path, drain, with_crash):
     arrivals = [(0, 1), (0, 2), (HOUR, 1), (2 * HOUR, 1), (2 * HOUR, 2), (3 * HOUR + 1, 1)]
     events = small_table(spark, [(seq, *row) for seq, row in enumerate(arrivals)], EVENTS)
     feed, passed = replay([events], [2, 3]), Table(spark, str(tmp_path / "passed"))
@@ -80,7 +79,7 @@ def test_suppressed_events_suppress_and_old_ids_go(spark, tmp_path, drain, repla
     assert [row.id for row in Table(spark, f"{drain.checkpoint}/recent").read().collect()] == [1]
 
 
-def test_a_join_split_on_both_sides_pairs_once_and_forgets(spark, tmp_path, drain, replay):
+def test_a_join_split_on_both_sides_pairs_once_and_forgets(spark, tmp_path, drain):
     rows = [(seq, seq * 20 * MINUTE, 7 if seq % 4 else seq % 8) for seq in range(120)]
     feed = replay([small_table(spark, rows, EVENTS)] * 2, [60])
     pairs = joins.join_within(*feed.streams, "id", 3600, left_splits={7: 3}, right_splits={7: 2})
@@ -92,7 +91,7 @@ def test_a_join_split_on_both_sides_pairs_once_and_forgets(spark, tmp_path, drai
     assert query.lastProgress.stateOperators[0].numRowsTotal <= 32
 
 
-def test_counters_stay_few_and_within_their_bound(spark, tmp_path, drain, replay):
+def test_counters_stay_few_and_within_their_bound(spark, tmp_path, drain):
     dice = random.Random(5)
     ids = [1] * 300 + [dice.choice([2, *dice.sample(range(3, 900), 3)]) for _ in range(1_700)]
     events = small_table(spark, [(seq, 0, key) for seq, key in enumerate(ids)], EVENTS)

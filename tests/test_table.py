@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside import Table
 from quayside.sinks import table as table_module
 from quayside.sinks.files import Folder
-from quayside.sinks.table import BatchId
+from quayside.sinks.table import BatchId, Part
 from quayside.streaming.totals import latest_table, summed_table
 
 
@@ -23,6 +23,19 @@ def test_a_retried_batch_is_stored_once_even_by_a_new_process(spark, tmp_path):
     assert ids(Table(spark, str(tmp_path)).read()) == [0, 0, 1, 1]
 
 
+def test_readers_catch_up_from_any_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "FULL_LISTING_EVERY", 4)
+    writer, occasional = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    for number in range(14):
+        added = [Part(f"change=c{number}", number, f"schema {number // 5}")]
+        writer.commit(added, writer.parts[: number % 2], BatchId(f"query {number}", 0))
+        fresh = Table(spark, str(tmp_path))
+        assert fresh.parts == writer.parts and fresh.has_applied(BatchId("query 0", 0))
+        if number % 6 == 0:
+            assert occasional.parts == writer.parts
+    assert [part.n_bytes for part in writer.parts] == list(range(7, 14))
+
+
 def test_an_unwritten_table_is_empty_only_if_its_columns_are_known(spark, tmp_path):
     assert Table(spark, str(tmp_path), "id bigint").read().collect() == []
     with pytest.raises(FileNotFoundError):
