@@ -30,8 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:26} {job.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:26} {job.__doc__.splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _run(arguments: argparse.Namespace) -> None:

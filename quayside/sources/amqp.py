@@ -8,11 +8,13 @@ lost.
 
 from __future__ import annotations
 
+import math
 import os
 import time
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, replace
+from itertools import cycle
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -102,9 +104,10 @@ class PikaSubscription:
 
 @dataclass
 class ShiftReport:
-    """What one consumer did. `is_drained` means that it left its queue empty."""
+    """What one consumer did, and the last `host` that it reached."""
 
     queue: str
+    host: str | None = None
     n_stored: int = 0
     n_acknowledged: int = 0
     n_failures: int = 0
@@ -112,8 +115,8 @@ class ShiftReport:
     error: str | None = None
 
 
-SHIFT_REPORT = """queue string, n_stored bigint, n_acknowledged bigint, n_failures bigint,
-    is_drained boolean, error string"""
+SHIFT_REPORT = """queue string, host string, n_stored bigint, n_acknowledged bigint,
+    n_failures bigint, is_drained boolean, error string"""
 
 
 class Consumer:
@@ -132,27 +135,32 @@ class Consumer:
         self._report = ShiftReport(settings.queue)
         self._failures_in_a_row = 0
 
-    def run(self, seconds: float) -> ShiftReport:
-        """Consume until the queue is idle, the time is up or too many attempts have failed.
+    def run(self, seconds: float, first_host: str | None = None) -> ShiftReport:
+        """Consume for `seconds` from the first connection, or until the queue is idle.
 
         Failures in a row alternate between the hosts and double the delay. A block that is stored
-        and acknowledged resets both.
+        and acknowledged resets the delay. Once every host has had its turn, the consumer gives up
+        rather than wait for longer than its shift lasts.
         """
-        settings, deadline = self._settings, time.monotonic() + seconds
+        hosts = sorted(self._settings.hosts, key=lambda host: host != first_host)
+        turns, deadline = cycle(hosts), math.inf
         while True:
-            host = settings.hosts[self._failures_in_a_row % len(settings.hosts)]
             try:
-                with closing(self._subscribe(host, settings)) as channel:
+                with closing(self._subscribe(host := next(turns), self._settings)) as channel:
+                    self._report.host, deadline = host, min(deadline, time.monotonic() + seconds)
                     self._report.is_drained = self._land_blocks(channel, deadline)
                 return self._report
             except OSError as error:
+                delay = self._settings.retry_delay_ms / 1000 * 2**self._failures_in_a_row
                 self._report.n_failures += 1
-                is_hopeless = isinstance(error, PermissionError)
-                if is_hopeless or self._failures_in_a_row >= self._max_retries:
+                self._failures_in_a_row += 1
+                if (
+                    isinstance(error, PermissionError)
+                    or self._failures_in_a_row > self._max_retries
+                    or (self._failures_in_a_row >= len(hosts) and delay > seconds)
+                ):
                     return replace(self._report, error=f"{type(error).__name__}: {error}")
-                delay = settings.retry_delay_ms / 1000 * 2**self._failures_in_a_row
                 time.sleep(max(0, min(delay, MAX_RETRY_DELAY_SECONDS)))
-                self._failures_in_a_row += 1
 
     def _land_blocks(self, channel: Subscription, deadline: float) -> bool:
         """Store and acknowledge one block after another; tell whether the queue ran empty."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import pandas as pd
@@ -31,10 +31,12 @@ CONSUMER_BITS, ATTEMPT_BITS, POSITION_BITS = 12, 3, 23
 
 
 class BrokerReceiver:
-    """Lands the messages of `queues` at `path`, at least once each, with `n_consumers` per queue.
+    """Lands the messages of `queues` at `path`, at least once each.
 
-    A queue that is not to be acknowledged would deliver the same messages to every shift, so it
-    gets one consumer, in the first shift only. `subscribe` replaces the AMQP client.
+    `n_consumers` is one number for all queues, or one for each, so that a busy queue can have
+    more. A consumer occupies a core. A queue that is not to be acknowledged would deliver the same
+    messages to every shift, so it gets one consumer, in the first shift only. `subscribe` replaces
+    the AMQP client.
     """
 
     def __init__(
@@ -42,18 +44,21 @@ class BrokerReceiver:
         spark: SparkSession,
         queues: Sequence[QueueSettings],
         path: str,
-        n_consumers: int = 2,
+        n_consumers: int | Mapping[str, int] = 2,
         subscribe: Subscribe = PikaSubscription,
         max_retries: int = 8,
     ):
+        self._slots: list[QueueSettings] = []
         for queue in queues:
             if problems := queue.receiver_problems():
                 raise ValueError(f"queue {queue.queue}: {', '.join(problems)}")
-        if not 1 <= len(queues) * n_consumers <= 1 << CONSUMER_BITS:
+            n = n_consumers if isinstance(n_consumers, int) else n_consumers[queue.queue]
+            self._slots += [queue] * (n if queue.acknowledge else 1)
+        if not 1 <= len(self._slots) <= 1 << CONSUMER_BITS:
             raise ValueError(f"a receiver runs 1 to {1 << CONSUMER_BITS} consumers")
+        self._last_hosts: dict[str, str | None] = {}
         self._spark = spark
         self._new_consumer = partial(Consumer, subscribe=subscribe, max_retries=max_retries)
-        self._slots = [q for q in queues for _ in range(n_consumers if q.acknowledge else 1)]
         self._folder = Folder(spark, path)
         self._folder.make()
 
@@ -82,7 +87,8 @@ class BrokerReceiver:
         """Run each consumer for up to `seconds` and return one report of each.
 
         A consumer that reaches no host reports its error and is tried again in the next shift, so
-        one broker's outage does not stop the other queues.
+        one broker's outage does not stop the other queues. A shift starts at the host that last
+        answered.
         """
         slots = [queue for queue in self._slots if only is None or queue.queue in only]
         if not slots:
@@ -90,14 +96,17 @@ class BrokerReceiver:
         shift = self._folder.count_numbered("_shifts/{}".format)
         self._folder.publish_text(f"_shifts/{shift}", "")
         folder, new_consumer = self._folder.uri(f"shift-{shift}"), self._new_consumer
+        hosts = [self._last_hosts.get(queue.queue) for queue in slots]
 
         def consume(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for number in (number for batch in batches for number in batch["id"].tolist()):
                 seqs = _seqs(shift, number, TaskContext.get().attemptNumber())
-                yield pd.DataFrame([new_consumer(slots[number], folder, seqs).run(seconds)])
+                consumer = new_consumer(slots[number], folder, seqs)
+                yield pd.DataFrame([consumer.run(seconds, hosts[number])])
 
         tasks = self._spark.range(0, len(slots), numPartitions=len(slots))
         reports = [ShiftReport(*row) for row in tasks.mapInPandas(consume, SHIFT_REPORT).collect()]
+        self._last_hosts |= {report.queue: report.host for report in reports}
         failed = {report.queue: report.error for report in reports if report.error}
         for queue, error in failed.items():
             logger.warning("a consumer of %s gave up for this shift: %s", queue, error)
