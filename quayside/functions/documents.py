@@ -6,6 +6,7 @@ Spark's JSON functions cannot unpack gzip, and they accept text after the object
 from __future__ import annotations
 
 import gzip
+import io
 import json
 from decimal import Decimal
 from typing import NoReturn
@@ -15,6 +16,10 @@ from quayside.functions.custom import storable_text
 GZIP_MARK = b"\x1f\x8b"
 MAX_INTEGER_DIGITS = 4_000
 
+# A small body can unpack to more than a Spark value holds. That must reject it, not kill the task.
+MAX_UNPACKED_BYTES = 2**31 - 1
+CHUNK_BYTES = 1 << 16
+
 JSON_TYPES = {
     type(None): "null",
     bool: "boolean",
@@ -36,9 +41,19 @@ def _integer(digits: str) -> int | Decimal:
     return int(digits) if len(digits) <= MAX_INTEGER_DIGITS else Decimal(digits)
 
 
+def _unpack(body: bytes) -> bytearray:
+    content = bytearray()
+    with gzip.open(io.BytesIO(body)) as packed:
+        while chunk := packed.read(CHUNK_BYTES):
+            content += chunk
+            if len(content) > MAX_UNPACKED_BYTES:
+                raise ValueError("too large when unpacked")
+    return content
+
+
 def read_document(body: bytes) -> dict:
     """The one RFC 8259 object in a body, unpacked first if it is gzip. Raises on anything else."""
-    text = (gzip.decompress(body) if body.startswith(GZIP_MARK) else body).decode()
+    text = (_unpack(body) if body.startswith(GZIP_MARK) else body).decode()
     # The hooks halve the parser's speed, so only text that might need them gets them.
     if len(text) > MAX_INTEGER_DIGITS or "NaN" in text or "Infinity" in text:
         document = json.loads(text, parse_constant=_refuse_constant, parse_int=_integer)

@@ -137,8 +137,14 @@ def unacked_at_close(deliveries: DataFrame, acks: DataFrame, channels: DataFrame
         .join(_last_acks(acks), "channel_id", "left")
     )
     keyed = deliveries.select(*DELIVERY, "queue", body_key().alias("body_key"))
-    on_closed = look_up(keyed, closed, "channel_id", how="inner")
-    unacked = on_closed.where("last_ack IS NULL OR delivery_tag > last_ack")
+    tags = slice_by_width(keyed, ["channel_id"], "delivery_tag")
+    closed_slices = tags.rows.select(*tags.groups).distinct().join(closed, "channel_id")
+    unacked = (
+        tags.rows.join(closed_slices, tags.groups)
+        .where("last_ack IS NULL OR delivery_tag > last_ack")
+        .groupBy(*closed.columns, "queue", "body_key")
+        .count()
+    )
     latest_first = Window.partitionBy("queue", "body_key").orderBy(F.desc("at"), "channel_id")
     returns = (
         deliveries.where("redelivered")
@@ -157,7 +163,10 @@ def unacked_at_close(deliveries: DataFrame, acks: DataFrame, channels: DataFrame
     return (
         look_up(unacked, returns, "queue", "body_key")
         .groupBy("channel_id", F.col("channel_queue").alias("queue"), "close_reason")
-        .agg(F.expr("count(*) AS n_unacked"), F.expr(f"count_if({has_returned}) AS n_returned"))
+        .agg(
+            F.expr("sum(count) AS n_unacked"),
+            F.expr(f"sum(if({has_returned}, count, 0)) AS n_returned"),
+        )
         .withColumn("n_missing", F.expr("n_unacked - n_returned"))
     )
 

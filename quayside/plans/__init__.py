@@ -35,6 +35,6 @@ def all_jobs() -> dict[str, Job]:
 
 
 def plain_sql() -> dict[str, str]:
-    """For jobs that need no decoder, DuckDB SQL that states the same result in the plainest way."""
+    """By job name, DuckDB SQL that states the job's result in the plainest way, where SQL can."""
     files = sorted((resources.files(__name__) / "sql").iterdir(), key=lambda file: file.name)
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}

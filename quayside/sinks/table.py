@@ -107,6 +107,16 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(self._folder / part.folder for part in parts)).drop("change")
 
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and failed writes left behind, for a retention job to remove.
+
+        A change that is still being written shows here too.
+        """
+        used = {part.folder for part in self.parts}
+        changes = [name for name in self._folder.names() if "=" in name and name not in used]
+        folders = [name for change in changes for name in self._partitions(change) or [change]]
+        return [self._folder / name for name in folders if name not in used]
+
     def append(
         self, rows: DataFrame, batch_id: BatchId | None = None, rows_per_file: int = 0
     ) -> None:
@@ -124,9 +134,7 @@ class Table:
         """Write rows into the table's folder without showing them to readers yet."""
         change = f"change=c{uuid.uuid4().hex}"
         write_parquet(rows, self._folder / change, partition_by, rows_per_file)
-        folders = [change]
-        if partition_by:
-            folders = [f"{change}/{name}" for name in self._folder.names(change) if "=" in name]
+        folders = self._partitions(change) if partition_by else [change]
         self.columns = rows.schema
         parts = [Part(name, self._folder.n_bytes(name), rows.schema.json()) for name in folders]
         self._written.update(parts)
@@ -152,6 +160,9 @@ class Table:
             self._advance(version)
             self._retire(gone & self._written)
 
+    def _partitions(self, change: str) -> list[str]:
+        return [f"{change}/{name}" for name in self._folder.names(change) if "=" in name]
+
     def _refresh(self) -> None:
         with self._lock:
             latest = self._folder.count_numbered(_version_file, self._n_versions) - 1

@@ -2,6 +2,7 @@ import pytest
 
 from quayside.plans import all_jobs
 from quayside.plans.catalog import COLUMNS
+from quayside.session import overriding
 from tests.support.rows import write_file
 
 
@@ -17,4 +18,5 @@ def only_schemas(made_up, tmp_path_factory):
 @pytest.mark.parametrize("name", all_jobs())
 def test_job_runs_without_any_messages(spark, only_schemas, name):
     rows_regardless = {"learn_ack_latency": 1, "schema_rollout_impact": 9}
-    assert all_jobs()[name](spark, only_schemas).count() == rows_regardless.get(name, 0)
+    with overriding(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert all_jobs()[name](spark, only_schemas).count() == rows_regardless.get(name, 0)

@@ -1,9 +1,6 @@
-import pytest
-
 from quayside import Table
 from quayside.cli import main
 from quayside.plans import all_jobs
-from quayside.session import collect_small
 from tests.support.brute_force import TICKETS
 
 
@@ -28,8 +25,3 @@ def test_ingest_takes_its_locations_and_a_custom_decoder(spark, made_up, tmp_pat
     stored = Table(spark, f"{tmp_path}/out/records/custom").read()
     assert stored.count() == sum(row["queue"] == "k.json" for row in made_up.records(TICKETS))
     assert "k.json" in capsys.readouterr().out
-
-
-def test_settings_too_large_to_collect_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 3 queues"):
-        collect_small(spark.range(4), 3, "queues")

@@ -103,3 +103,11 @@ def test_documents_may_be_huge_numbers_or_several_gzip_members():
     for damaged in (b'{"a": -Infinity}', gzip.compress(b"{}") + b"junk", b"\x1f\x8b", b"7"):
         with pytest.raises((ValueError, OSError, EOFError)):
             read_document(damaged)
+
+
+def test_a_document_too_large_to_hold_is_rejected(monkeypatch):
+    body = gzip.compress(b"{" + b" " * 200_000 + b"}")
+    assert read_document(body) == {}
+    monkeypatch.setattr("quayside.functions.documents.MAX_UNPACKED_BYTES", 100_000)
+    with pytest.raises(ValueError, match="too large"):
+        read_document(body)

@@ -33,6 +33,7 @@ def test_a_rebuild_replaces_only_its_own_days(spark, three_days, tmp_path):
     maintenance.backfill(three_days, decode_text, table, [date(1969, 12, 31)])
     assert_same_rows(table.read(), rows)
     assert [day for day in before if by_day(table)[day] != before[day]] == ["1969-12-31"]
+    assert table.unused_folders() == [str(tmp_path / before["1969-12-31"])]
 
     maintenance.backfill(three_days.limit(0), decode_text, table, [date(1970, 1, 2)])
     assert maintenance.stored_days(table) == [date(1969, 12, 31), date(1970, 1, 1)]

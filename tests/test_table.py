@@ -66,6 +66,7 @@ def test_only_its_own_superseded_parts_are_removed(spark, tmp_path, monkeypatch)
         folders.append(table.parts[0].folder)
         table.replace(spark.range(n))
     assert [(tmp_path / folder).exists() for folder in folders] == [True, False]
+    assert table.unused_folders() == [str(tmp_path / folders[0])]
     assert ids(table.read()) == [0, 1, 2]
 
 
