@@ -133,8 +133,7 @@ def stream_join_queues(spark: SparkSession, data_dir: str) -> DataFrame:
         "right.order_id",
         "right.total",
     )
-    # An inner join emits nothing in a batch without data, and the next instalment evicts anyway.
-    with overriding(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    with overriding(spark, joins.join_settings(spark)):
         for _ in replay:
             work.drain().start(pairs.writeStream.format("parquet").option("path", work / "pairs"))
     return spark.read.schema(pairs.schema).parquet(work / "pairs")

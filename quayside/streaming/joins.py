@@ -6,20 +6,39 @@ import math
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.clock import DAY_US, SECOND_US
 from quayside.operators.ordered import slice_rows
+from quayside.sources.logs import BATCH_BYTES_PER_CORE, batch_bytes
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_HOT_KEYS = 32
 
 # A watermark starts at 1970 and drops all before it, so both clocks are set forward alike.
 CLOCK_SHIFT_US = 2_000 * 366 * DAY_US
 
 
+def join_settings(spark: SparkSession) -> dict[str, str | int]:
+    """The session settings under which to start a query with `join_within`.
+
+    Spark never merges the partitions of a stateful step, and each costs several files per batch,
+    so there should be no more than a batch can keep busy. An inner join emits nothing in a batch
+    without data, and the next batch with data evicts just as well.
+    """
+    busy = max(spark.sparkContext.defaultParallelism, batch_bytes(spark) // BATCH_BYTES_PER_CORE)
+    return {
+        SHUFFLE_PARTITIONS: min(int(spark.conf.get(SHUFFLE_PARTITIONS)), busy),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
 def hot_key_splits(rows: DataFrame, key: str) -> dict[Any, int]:
-    """From a table of past traffic, the keys too busy for one task and how many they need."""
+    """From a table of past traffic, the keys too busy for one task and how many they need.
+
+    Keys beyond the MAX_HOT_KEYS busiest hold small shares, and are simply joined unsplit.
+    """
     per_task = slice_rows(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > per_task)

@@ -14,6 +14,13 @@ from quayside.sinks.table import BatchId
 
 Store = Callable[[DataFrame, BatchId], None]
 
+# Set on a query's own copy of the session. A batch is cached for moments, so compressing it is
+# wasted, and a small one should not be cached in as many partitions as a large one.
+BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -42,9 +49,8 @@ class Run:
         query_id: Future[str] = Future()
 
         def store_batch(batch: DataFrame, number: int) -> None:
-            # A batch is cached for moments, so compressing it is wasted. This session is the
-            # query's own copy.
-            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
+            for name, value in BATCH_SETTINGS.items():
+                batch.sparkSession.conf.set(name, value)
             store(batch, BatchId(query_id.result(), number))
 
         query = self._launch(stream.writeStream.foreachBatch(store_batch))

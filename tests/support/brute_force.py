@@ -66,6 +66,19 @@ def cut_into_blocks(messages, max_count, max_age_ms, anchor=None):
     return [*blocks, (held, None)]
 
 
+def alerts_of(decoded, n_recent=20, raise_at=5, clear_at=1):
+    changes = []
+    for _, messages in grouped(decoded, "queue"):
+        is_alerted = False
+        for position, message in enumerate(messages, start=1):
+            n = sum(bool(m["error"]) for m in messages[max(position - n_recent, 0) : position])
+            if n <= clear_at if is_alerted else n >= raise_at:
+                is_alerted = not is_alerted
+                change = {"alert": "raised" if is_alerted else "cleared", "n_recent_rejects": n}
+                changes.append(pick(message, "seq queue received_at") | change)
+    return changes
+
+
 def repaired(text):
     return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from quayside import Table, decode_raw, fixed_limits, stream_log
 from quayside.operators.alerts import AlertRule
-from quayside.session import small_table
+from quayside.operators.ordered import MAX_ROWS_PER_SLICE
+from quayside.session import overriding, small_table
 from quayside.sources.logs import DELIVERY_LOG
 from quayside.streaming import joins, stateful, totals
 from quayside.streaming.replay import Replay
-from tests.support.brute_force import HOUR, MINUTE
-from tests.support.rows import message_rows, messages_of, write_file
+from tests.support.brute_force import HOUR, MINUTE, alerts_of
+from tests.support.rows import assert_same_rows, message_rows, messages_of, plain_rows, write_file
 
 EVENTS = "seq bigint, received_at timestamp, id bigint"
 
@@ -69,6 +70,18 @@ def test_alerts_alternate_across_batches(spark, tmp_path, drain, with_crash):
     assert Table(spark, f"{drain.checkpoint}/recent").read().count() == 3
 
 
+@pytest.mark.parametrize("thresholds", [(4, 3, 1), (2, 2, 0), (1, 1, 0)])
+def test_alerts_of_a_hot_queue_do_not_depend_on_its_slices(spark, tmp_path, drain, thresholds):
+    dice = random.Random(6)
+    messages = messages_of(spark, dice.choices([None, b""], weights=[2, 3], k=3_000))
+    feed, alerts = replay([messages], [1_400]), Table(spark, str(tmp_path / "alerts"))
+    rule = AlertRule(*thresholds)
+    with overriding(spark, {MAX_ROWS_PER_SLICE: 80}):
+        for _ in feed:
+            stateful.keep_reject_alerts(feed.streams[0], decode_raw, alerts, drain, rule)
+    assert_same_rows(alerts.read(), alerts_of(plain_rows(decode_raw(messages)), *thresholds))
+
+
 def test_suppressed_events_suppress_and_old_ids_go(spark, tmp_path, drain, with_crash):
     arrivals = [(0, 1), (0, 2), (HOUR, 1), (2 * HOUR, 1), (2 * HOUR, 2), (3 * HOUR + 1, 1)]
     events = small_table(spark, [(seq, *row) for seq, row in enumerate(arrivals)], EVENTS)
