@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +106,7 @@ def _locate_nodes(cursor: Cursor, schema: AvroType) -> tuple[np.ndarray, np.ndar
         nodes.clear()
         ancestors[:] = [[-1]]
         at = pass_node(body, at)
-        located.extend(nodes)
+        located.extend(chain.from_iterable(nodes))
         return at
 
     steps = [
@@ -113,4 +114,5 @@ def _locate_nodes(cursor: Cursor, schema: AvroType) -> tuple[np.ndarray, np.ndar
         for item in schema.fields
     ]
     rows, located = cursor.locate(pass_tree)
-    return rows, np.array(located, np.int64).reshape(len(rows), N_LINKS + len(steps) + 1)
+    width = N_LINKS + len(steps) + 1
+    return rows[::width], np.fromiter(located, np.int64, len(located)).reshape(-1, width)

@@ -75,6 +75,9 @@ def compact_log(log: Table, file_bytes: int = TARGET_FILE_BYTES) -> None:
         new_days = log.read_parts(old).select(received_day()).distinct()
         touched = {str(day) for (day,) in collect_small(new_days, MAX_DAYS, "days")}
         old += [part for part in parts if part.partition in touched]
+    one_of_each = {part.schema: part for part in old}.values()
+    if len({str(log.read_parts([part]).drop("received_day").dtypes) for part in one_of_each}) > 1:
+        raise ValueError("these files differ in their columns, and compacting them would lose some")
 
     messages = log.read_parts(old).drop("received_day").select("*", received_day())
     n_bytes = sum(part.n_bytes for part in old)

@@ -59,6 +59,7 @@ def cluster_faults(rejects: DataFrame, n_clusters: int = 12, n_examples: int = 3
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
         )
+        .sortWithinPartitions("log_name", "error", "body")
         .withColumn("look", F.slice(byte_profile("body"), 1, N_FAULT_FEATURES))
     )
     group = ["cluster_id", "log_name", "error"]

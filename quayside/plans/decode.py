@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.clock import utc_date
 from quayside.functions.numbers import finite_sum, is_finite
-from quayside.operators.decoding import decode_avro, parse_with, records, unframe
+from quayside.operators.decoding import decode_avro, decode_raw, parse_with, records, unframe
 from quayside.plans.catalog import Catalog
 from quayside.session import cached, written
 
@@ -26,6 +26,12 @@ def event_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decode_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand on ticket bodies unchanged, still compressed, to a consumer that parses them itself."""
+    decoded = decode_raw(Catalog(spark, data_dir)["ticket_messages"])
+    return decoded.selectExpr("seq", "queue", "hex(record) AS payload_hex", "error")
+
+
 def unframe_payloads(spark: SparkSession, data_dir: str, magic: int = 0) -> DataFrame:
     """Check and strip the first byte of every sensor message, without looking at the rest."""
     unframed = unframe(Catalog(spark, data_dir)["sensor_messages"], magic)

@@ -24,6 +24,8 @@ from quayside import (
     ingest,
     land,
     land_in_blocks,
+    outcome_report,
+    read_log,
     stream_log,
 )
 from quayside.sources.registry import RegisteredSchema, SchemaRegistry
@@ -66,6 +68,13 @@ def test_a_landed_log_can_be_streamed_on(spark, inbox, tmp_path, drain):
     assert (seqs(stored.read()), seqs(stored.quarantine.read())) == ([0, 2], [1])
 
 
+def test_a_report_on_a_stream_equals_that_on_the_table(spark, inbox, drain):
+    running = outcome_report(decode_text(stream_log(spark, str(inbox))))
+    drain.start(running.writeStream.format("memory").queryName("outcomes").outputMode("complete"))
+    finished = outcome_report(decode_text(read_log(spark, str(inbox))))
+    assert sorted(spark.table("outcomes").collect()) == sorted(finished.collect())
+
+
 def test_input_without_the_log_columns_is_refused(spark, inbox, tmp_path, drain):
     write_file(tmp_path / "other" / "0.parquet", [(1, "text")], "seq bigint, body string")
     with pytest.raises(ValueError, match="queue:string, received_at:timestamp, body:binary"):

@@ -74,6 +74,14 @@ def test_compaction_orders_rows_and_leaves_quiet_days_alone(spark, three_days, t
     assert_same_rows(log.read().drop("received_day"), three_days.unionByName(late))
 
 
+def test_files_with_different_columns_are_not_compacted(spark, three_days, tmp_path):
+    log = Table(spark, str(tmp_path))
+    log.append(three_days.withColumn("channel_id", F.lit(1)))
+    log.append(three_days)
+    with pytest.raises(ValueError, match="differ in their columns"):
+        maintenance.compact_log(log)
+
+
 @pytest.mark.parametrize("damage", ["nullif(body, X'')", "if(seq = -2, X'00', body)"])
 def test_readers_are_not_switched_to_damaged_files(spark, three_days, tmp_path, damage):
     class Corrupting(Table):
