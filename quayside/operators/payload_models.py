@@ -19,6 +19,7 @@ TREE_DEPTH = 8
 
 # Faults are told apart by their mix of bytes and their length, not by the ids at their start.
 N_FAULT_FEATURES = FEATURES.index("log_length") + 1
+NO_BYTES_CLUSTER = -1
 
 
 def train_format_model(messages: DataFrame, label: str) -> PipelineModel:
@@ -63,7 +64,9 @@ def cluster_faults(rejects: DataFrame, n_clusters: int = 12, n_examples: int = 3
         .withColumn("look", F.slice(byte_profile("body"), 1, N_FAULT_FEATURES))
     )
     group = ["cluster_id", "log_name", "error"]
-    placed = _with_clusters(bodies, n_clusters)
+    placed = _with_clusters(bodies, n_clusters).withColumn(
+        "cluster_id", F.when(body_size() > 0, F.col("cluster_id")).otherwise(NO_BYTES_CLUSTER)
+    )
     sizes = placed.groupBy(*group).agg(
         F.sum("n").alias("n_messages"),
         F.count("*").alias("n_bodies"),
