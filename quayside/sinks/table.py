@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 from quayside.session import small_table, write_parquet
 from quayside.sinks.files import Folder
 
+# The folder of a change is named like a partition, so that real partitions can lie below it.
+CHANGE = "quayside_change"
+
 READER_GRACE_SECONDS = 3600
 SMALL_PART_BYTES = 256 << 20
 
@@ -105,7 +108,7 @@ class Table:
             return others.unionByName(self.read_parts(by_partition).select(*others.columns))
         schema = StructType.fromJson(json.loads(parts[-1].schema))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(self._folder / part.folder for part in parts)).drop("change")
+        return reader.parquet(*(self._folder / part.folder for part in parts)).drop(CHANGE)
 
     def unused_folders(self) -> list[str]:
         """What earlier versions and failed writes left behind, for a retention job to remove.
@@ -132,7 +135,7 @@ class Table:
         self, rows: DataFrame, partition_by: str | None = None, rows_per_file: int = 0
     ) -> list[Part]:
         """Write rows into the table's folder without showing them to readers yet."""
-        change = f"change=c{uuid.uuid4().hex}"
+        change = f"{CHANGE}=c{uuid.uuid4().hex}"
         write_parquet(rows, self._folder / change, partition_by, rows_per_file)
         folders = self._partitions(change) if partition_by else [change]
         self.columns = rows.schema
@@ -146,7 +149,9 @@ class Table:
         """Switch readers over to a version with the staged parts and without the removed ones."""
         with self._lock:
             gone, batches = set(removed), dict([batch_id] if batch_id else [])
-            if self.n_versions % FULL_LISTING_EVERY == 0:
+            if not gone <= set(self.parts):
+                raise RuntimeError(f"another writer has replaced these rows of {self.path}")
+            if self._n_versions % FULL_LISTING_EVERY == 0:
                 added = [*(part for part in self._parts if part not in gone), *added]
                 batches = self._last_batches | batches
             schemas = list(dict.fromkeys(part.schema for part in added))
@@ -215,10 +220,15 @@ class KeyedTable(Table):
     def merge(self, increment: DataFrame, batch_id: BatchId | None = None) -> None:
         if self.has_applied(batch_id):
             return
-        recent: list[Part] = []
-        for part in reversed(self.parts):
-            if part.n_bytes > max(SMALL_PART_BYTES, 2 * sum(p.n_bytes for p in recent)):
-                break
-            recent.append(part)
+        recent = self._worth_rewriting()
         rows = increment.unionByName(self.read_parts(recent)) if recent else increment
         self.commit(self.stage(self.combine(rows)), recent, batch_id)
+
+    def _worth_rewriting(self) -> list[Part]:
+        older, recent = self.parts[:-1], self.parts[-1:]
+        while older:
+            if older[-1].n_bytes > max(SMALL_PART_BYTES, 2 * sum(p.n_bytes for p in recent)):
+                break
+            recent.append(older.pop())
+        is_one_large_part = len(recent) == 1 and recent[0].n_bytes > SMALL_PART_BYTES
+        return [] if is_one_large_part else recent

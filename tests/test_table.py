@@ -27,7 +27,7 @@ def test_readers_catch_up_from_any_version(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "FULL_LISTING_EVERY", 4)
     writer, occasional = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     for number in range(14):
-        added = [Part(f"change=c{number}", number, f"schema {number // 5}")]
+        added = [Part(f"folder-{number}", number, f"schema {number // 5}")]
         writer.commit(added, writer.parts[: number % 2], BatchId(f"query {number}", 0))
         fresh = Table(spark, str(tmp_path))
         assert fresh.parts == writer.parts and fresh.has_applied(BatchId("query 0", 0))
@@ -81,6 +81,25 @@ def test_small_increments_do_not_rewrite_a_large_table(spark, tmp_path, monkeypa
     assert dict(table.read().groupBy("n").count().collect()) == {4: 2, 1: 49_998}
 
 
+def test_large_increments_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "SMALL_PART_BYTES", 0)
+    table = summed_table(spark, str(tmp_path), ["id"])
+    for start in range(0, 120_000, 10_000):
+        table.merge(spark.range(start, start + 10_001).withColumn("n", F.lit(1)))
+        assert len(table.parts) <= 4
+    assert dict(table.read().groupBy("n").count().collect()) == {2: 11, 1: 119_990}
+
+
+def test_rows_that_another_writer_replaced_cannot_be_replaced_again(spark, tmp_path):
+    slow, quick = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    slow.append(spark.range(1))
+    seen = slow.parts
+    quick.replace(spark.range(2).toDF("change"))
+    with pytest.raises(RuntimeError, match="another writer"):
+        slow.commit(slow.stage(spark.range(3)), seen)
+    assert sorted(row.change for row in slow.read().collect()) == [0, 1]
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_latest_wins_in_any_order_and_with_repeats(spark, tmp_path, seed):
     increments = [
