@@ -10,6 +10,16 @@ from quayside.sources.settings import CONFIG_COLUMNS, QueueSettings
 MAX_BROADCAST_BYTES = "spark.quayside.maxBroadcastBytes"
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's statistics put a table within MAX_BROADCAST_BYTES."""
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(4 << 20)))
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if is_small(table) else table
+
+
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Add the other columns of `table`, which has one row per value of `keys` and no null key.
 
@@ -18,8 +28,7 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     and no later step relies on the join's partitioning; joining on a struct of the keys sees to
     both, even where `table` is itself an aggregate by these keys.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(4 << 20)))
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    if is_small(table):
         joined = rows.join(F.broadcast(table), list(keys), how)
     else:
         keyed = table.withColumn("lookup_key", F.struct(*keys)).drop(*keys)
