@@ -67,6 +67,26 @@ def edited(
     return packed.select(F.inline(F.array(F.when(F.isnull("edit"), old).otherwise(new))))
 
 
+def merged_runs(runs: Column, *end_fields: str) -> Column:
+    """Runs of words (first_word, end_word), with those that overlap or touch made into one.
+
+    Runs must sort by their start. A merged run takes `end_fields` from the one that ends last.
+    """
+
+    def add(merged: Column, run: Column) -> Column:
+        last = longer = F.try_element_at(merged, F.lit(-1))
+        for name in ("end_word", *end_fields):
+            longer = longer.withField(name, run[name])
+        earlier = F.slice(merged, 1, F.size(merged) - 1)
+        return (
+            F.when(run["end_word"] <= last["end_word"], merged)
+            .when(run["first_word"] <= last["end_word"], F.array_append(earlier, longer))
+            .otherwise(F.array_append(merged, run))
+        )
+
+    return F.aggregate(F.sort_array(runs), F.slice(runs, 1, 0), add)
+
+
 def cut_spans(text: Column, spans: Column) -> Column:
     """A text without its spans, which are ordered, disjoint (start, end) code point offsets."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])

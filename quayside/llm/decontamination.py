@@ -12,10 +12,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import remove_spans, stored, without
+from quayside.llm.corpus import merged_runs, remove_spans, stored, without
 from quayside.llm.words import Words, covered, lists, map_texts, offsets, ranges, window_starts
 
 # Words are runs of ASCII letters, digits and all that is not ASCII.
@@ -149,24 +149,10 @@ def _shares(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
 
 def _merged(passes: list[DataFrame]) -> DataFrame:
     """The rows of the first pass, with the findings of all passes."""
-
-    def add(spans: Column, span: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        longer = span.withField("start", last["start"]).withField("first_word", last["first_word"])
-        return (
-            F.when(span["end_word"] <= last["end_word"], spans)
-            .when(
-                span["first_word"] <= last["end_word"],
-                F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer),
-            )
-            .otherwise(F.array_append(spans, span))
-        )
-
-    nothing = F.array().cast(SPANS)
     hits = reduce(DataFrame.unionByName, passes).where("size(spans) > 0")
     found = hits.groupBy("doc_id").agg(
         F.flatten(F.collect_list("item_ids")).alias("all_ids"),
-        F.aggregate(F.sort_array(F.flatten(F.collect_list("spans"))), nothing, add).alias("all"),
+        merged_runs(F.flatten(F.collect_list("spans")), "end").alias("all"),
     )
     return (
         passes[0]

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import find_contamination
+from quayside.llm.extraction import extract_text
+from quayside.llm.language_model import train_language_model
 from quayside.llm.lines import dedup_lines
 from quayside.llm.mixing import Mix, cycled_weights, document_sizes, mix_sources
+from quayside.llm.passages import dedup_passages
+from quayside.llm.pii import find_pii, train_tagger
+from quayside.llm.pii_labels import invented_labels
+from quayside.llm.pii_patterns import KINDS
 from quayside.llm.quality import assess_quality
 from quayside.llm.simhash import near_duplicates
 from quayside.sinks.files import Folder
@@ -41,12 +49,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_mix(read_table(spark, data_dir, "documents")).per_document()
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of fifty words or more that an earlier one has."""
+    return _shortened(read_table(spark, data_dir, "documents"), dedup_passages)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that came earlier, exactly or but for one edit."""
-    docs = read_table(spark, data_dir, "documents")
-    kept = dedup_lines(docs.select("doc_id", "text", F.length("text").alias("before")))
-    removed = F.coalesce(F.col("before") - F.length("text"), F.lit(0)).cast("long")
-    return kept.select("doc_id", "text", removed.alias("n_removed_chars"))
+    return _shortened(read_table(spark, data_dir, "documents"), dedup_lines)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +76,38 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document, under a model from which a fifth of them is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.expr("crc32(binary(string(doc_id))) % 5 <=> 1")
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        *(F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a checksum of the pattern matches."""
+    docs = read_table(spark, data_dir, "documents")
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    return find_pii(docs, train_tagger(invented_labels(docs))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(pattern_spans, s -> s.kind = '{k}'))) AS n_{k}" for k in KINDS),
+        f"sha2({listed('pattern_spans')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def _shortened(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    kept = operator(docs.select("doc_id", "text", F.length("text").alias("before")))
+    removed = "bigint(coalesce(before - length(text), 0)) AS n_removed_chars"
+    return kept.selectExpr("doc_id", "text", removed)
