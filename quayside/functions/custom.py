@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date, datetime
 from decimal import Decimal
 from typing import Any
@@ -31,20 +31,30 @@ FITTING_TYPES = {
 INTEGER_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 
 
-def apply_decoder(payload: Column, decode: Callable[[Any], Any], record_type: T.DataType) -> Column:
-    """`decode(payload)` per row; null where it raises or its result does not fit `record_type`."""
+def apply_decoder(
+    payload: Column, build: Callable[[], Callable[[Any], Any]], record_type: T.DataType
+) -> Column:
+    """Per row, the result of the decoder that `build` makes once in each task.
+
+    It is null where the decoder raises or its result does not fit `record_type`. Running out of
+    memory or stack says nothing about the message, and fails the task, as does a failing `build`.
+    """
     fit = _fitter(record_type, nullable=False)
     result_type = T.ArrayType(record_type).toNullable().elementType
     arrow_type = to_arrow_type(result_type)
 
-    def attempt(value: Any) -> Any:
+    def attempt(decode: Callable[[Any], Any], value: Any) -> Any:
         try:
             return None if value is None else fit(decode(value))
+        except (MemoryError, RecursionError):
+            raise
         except Exception:
             return None
 
-    def decode_custom(payloads: pa.Array) -> pa.Array:
-        return _to_arrow([attempt(value) for value in payloads.to_pylist()], arrow_type)
+    def decode_custom(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = build()
+        for payloads in batches:
+            yield _to_arrow([attempt(decode, value) for value in payloads.to_pylist()], arrow_type)
 
     return batch_function(decode_custom, result_type)(payload)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import re
 from decimal import Decimal
 from typing import NoReturn
 
@@ -16,10 +17,11 @@ from quayside.functions.custom import storable_text
 GZIP_MARK = b"\x1f\x8b"
 MAX_INTEGER_DIGITS = 4_000
 
-# A small body can unpack to more than a Spark value holds. That must reject it, not kill the task.
-MAX_UNPACKED_BYTES = 2**31 - 1
+MAX_UNPACKED_BYTES = 256 << 20
 CHUNK_BYTES = 1 << 16
 
+STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.?)*+"?|[][{}])', re.DOTALL)
+
 JSON_TYPES = {
     type(None): "null",
     bool: "boolean",
@@ -41,24 +43,55 @@ def _integer(digits: str) -> int | Decimal:
     return int(digits) if len(digits) <= MAX_INTEGER_DIGITS else Decimal(digits)
 
 
-def _unpack(body: bytes) -> bytearray:
+def _unpack(body: bytes, max_bytes: int) -> bytearray:
     content = bytearray()
     with gzip.open(io.BytesIO(body)) as packed:
         while chunk := packed.read(CHUNK_BYTES):
             content += chunk
-            if len(content) > MAX_UNPACKED_BYTES:
-                raise ValueError("too large when unpacked")
+            if len(content) > max_bytes:
+                raise MemoryError(f"a document unpacks to more than max_bytes={max_bytes}")
     return content
 
 
-def read_document(body: bytes) -> dict:
-    """The one RFC 8259 object in a body, unpacked first if it is gzip. Raises on anything else."""
-    text = (_unpack(body) if body.startswith(GZIP_MARK) else body).decode()
-    # The hooks halve the parser's speed, so only text that might need them gets them.
+def _parse(text: str, **hooks) -> object:
+    # These hooks halve the parser's speed, so only text that might need them gets them.
     if len(text) > MAX_INTEGER_DIGITS or "NaN" in text or "Infinity" in text:
-        document = json.loads(text, parse_constant=_refuse_constant, parse_int=_integer)
-    else:
-        document = json.loads(text)
+        hooks |= {"parse_constant": _refuse_constant, "parse_int": _integer}
+    return json.loads(text, **hooks)
+
+
+def _parse_inside_out(text: str) -> object:
+    """Parse at any depth: each container on its own, with [] standing in for those inside it."""
+    unclosed = [(["["], [])]
+    for piece in [*STRING_OR_BRACKET.split(text), "]"]:
+        if not unclosed:
+            raise ValueError("a bracket too many")
+        if piece in ("[", "{"):
+            unclosed[-1][0].append("[]")
+            unclosed.append(([], []))
+        unclosed[-1][0].append(piece)
+        if piece in ("]", "}"):
+            pieces, inner = unclosed.pop()
+            flat, inner = _parse("".join(pieces), object_pairs_hook=tuple), iter(inner)
+            pairs = flat if piece == "}" else enumerate(flat)
+            values = {key: next(inner) if value == [] else value for key, value in pairs}
+            if unclosed:
+                unclosed[-1][1].append(values if piece == "}" else list(values.values()))
+    if unclosed or len(values) != 1:
+        raise ValueError("not exactly one JSON value")
+    return values[0]
+
+
+def read_document(body: bytes, max_bytes: int = MAX_UNPACKED_BYTES) -> dict:
+    """The one RFC 8259 object in a body, unpacked first if it is gzip. Raises on anything else.
+
+    A body that unpacks to more than `max_bytes` raises MemoryError, since it may well be valid.
+    """
+    text = (_unpack(body, max_bytes) if body.startswith(GZIP_MARK) else body).decode()
+    try:
+        document = _parse(text)
+    except RecursionError:
+        document = _parse_inside_out(text)
     if not isinstance(document, dict):
         raise ValueError("not a JSON object")
     return document

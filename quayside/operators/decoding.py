@@ -8,6 +8,7 @@ of them shuffles.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -105,9 +106,23 @@ def decode_with(
     A message is malformed if the function raises, or if its result is not of `record_type`, where
     a struct is a dict or a tuple. Nothing is coerced. Prefer `parse_with` if built-ins can do it.
     """
+    return decode_with_factory(messages, lambda: decode, record_type)
+
+
+def decode_with_factory(
+    messages: DataFrame,
+    factory: Callable[..., Callable[[Any], Any]],
+    record_type: DataType | str,
+    **settings: Any,
+) -> DataFrame:
+    """Like `decode_with`, for a function that is costly to set up or cannot be shipped.
+
+    `factory(**settings)` builds it once in each task. If that fails, so does the job.
+    """
     if isinstance(record_type, str):
         record_type = DataType.fromDDL(record_type)
-    return parse_with(messages, lambda payload: apply_decoder(payload, decode, record_type))
+    build = partial(factory, **settings)
+    return parse_with(messages, lambda payload: apply_decoder(payload, build, record_type))
 
 
 def parse_with(messages: DataFrame, parser: Callable[[Column], Column]) -> DataFrame:
