@@ -15,7 +15,8 @@ from quayside.functions.clock import limit_in_micros, micros_between, received_d
 from quayside.operators.blocks import LIMIT_COLUMNS, describe_blocks
 from quayside.operators.decoding import rejected
 from quayside.operators.lookup import look_up, with_settings
-from quayside.operators.ordered import SLICE, slice_by_time, slice_by_width
+from quayside.operators.ordered import slice_by_time, slice_by_width
+from quayside.session import written
 
 DELIVERY = ["channel_id", "delivery_tag"]
 LAST_TAG = 2**63 - 1
@@ -73,7 +74,7 @@ def peak_unacked(deliveries: DataFrame, acks: DataFrame, channels: DataFrame) ->
     # Each slice of time finds its own peaks. What was held before it then merely raises them.
     times = slice_by_time(changes, ["queue"], "instant")
     so_far = Window.partitionBy(*times.groups).orderBy("instant")
-    through = Window.partitionBy("queue").orderBy(SLICE)
+    through = Window.partitionBy("queue").orderBy(*times.groups)
     amounts = ["messages", "bytes"]
     return (
         times.rows.withColumns({f"held_{name}": F.sum(name).over(so_far) for name in amounts})
@@ -222,6 +223,7 @@ def acknowledged_blocks(deliveries: DataFrame, acks: DataFrame) -> DataFrame:
         .running(descending=True, inclusive=False, overtaken_at=(F.min, "acked_at"))
         .rows.where("overtaken_at IS NULL OR overtaken_at > acked_at")
     )
+    effective = written(effective.select(*DELIVERY, "acked_at"), "effective-acks")
     sized = deliveries.select(*DELIVERY, "received_at", body_size().alias("n_bytes"))
     latency_ms = micros_between("received_at", "least.acked_at") / 1000
     return (

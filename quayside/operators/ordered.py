@@ -14,12 +14,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.clock import MINUTE_US
-from quayside.session import checkpointed
+from quayside.session import checkpointed, written
 
 SLICE = "slice"
 MAX_ROWS_PER_SLICE = "spark.quayside.maxRowsPerSlice"
-SLICE_US = 5 * MINUTE_US
 MAX_BROADCAST_GROUPS = 100_000
 
 Aggregate = tuple[Callable[[str], Column], Column | str]
@@ -94,8 +92,11 @@ def slice_by_width(
 
 
 def slice_by_time(rows: DataFrame, keys: Sequence[str], micros: str) -> Sequences:
-    """Cut rows, already reduced to one per key and instant, at fixed steps of time."""
-    return slice_by_width(rows, keys, micros, SLICE_US)
+    """Cut rows, already reduced to one per key and instant, however they crowd in time.
+
+    The rows are stored first, since they are read again for counting and for running totals.
+    """
+    return slice_by_size(written(rows, "instants"), keys, micros)
 
 
 def slice_by_size(

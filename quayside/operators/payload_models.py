@@ -22,19 +22,27 @@ N_FAULT_FEATURES = FEATURES.index("log_length") + 1
 NO_BYTES_CLUSTER = -1
 
 
-def train_format_model(messages: DataFrame, label: str) -> PipelineModel:
-    """A decision tree from the look of `body` to the column `label`, every label weighing alike."""
+def train_format_model(
+    messages: DataFrame, label: str, rows_per_label: int = 10_000
+) -> PipelineModel:
+    """A decision tree from the look of `body` to the column `label`, every label weighing alike.
+
+    It is fitted on about `rows_per_label` messages of each label, drawn by a hash of each row.
+    """
     counts = sorted(collect_small(messages.groupBy(label).count(), MAX_FORMATS, "formats"))
     if not counts:
         unknown = SQLTransformer(statement="SELECT *, string(null) AS format FROM __THIS__")
         return PipelineModel([unknown])
-    most = max(count for _, count in counts)
     classes = small_table(
         messages.sparkSession,
-        [(name, float(number), most / count) for number, (name, count) in enumerate(counts)],
-        f"{label} string, class double, weight double",
+        [
+            (name, float(number), max(rows_per_label / count, 1.0), count)
+            for number, (name, count) in enumerate(counts)
+        ],
+        f"{label} string, class double, weight double, n_labelled bigint",
     ).withMetadata("class", {"ml_attr": {"type": "nominal", "num_vals": max(len(counts), 2)}})
-    examples = _with_features(messages.join(F.broadcast(classes), label))
+    is_drawn = F.pmod(F.xxhash64(*messages.columns), "n_labelled") < rows_per_label
+    examples = _with_features(messages.join(F.broadcast(classes), label).where(is_drawn))
     tree = DecisionTreeClassifier(labelCol="class", weightCol="weight", maxDepth=TREE_DEPTH, seed=0)
     with cached(examples.select("features", "class", "weight")) as training:
         fitted = tree.fit(training).setRawPredictionCol("").setProbabilityCol("")
@@ -64,9 +72,9 @@ def cluster_faults(rejects: DataFrame, n_clusters: int = 12, n_examples: int = 3
         .withColumn("look", F.slice(byte_profile("body"), 1, N_FAULT_FEATURES))
     )
     group = ["cluster_id", "log_name", "error"]
-    placed = _with_clusters(bodies, n_clusters).withColumn(
-        "cluster_id", F.when(body_size() > 0, F.col("cluster_id")).otherwise(NO_BYTES_CLUSTER)
-    )
+    blank = bodies.where(body_size() == 0).withColumn("cluster_id", F.lit(NO_BYTES_CLUSTER))
+    placed = _with_clusters(bodies.where(body_size() > 0), n_clusters)
+    placed = placed.unionByName(blank, allowMissingColumns=True)
     sizes = placed.groupBy(*group).agg(
         F.sum("n").alias("n_messages"),
         F.count("*").alias("n_bodies"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.clock import DAY_US, MINUTE_US, SECOND_US, micros_between, start_of
 from quayside.operators.decoding import Decoder
 from quayside.operators.ordered import slice_by_size, slice_by_time
+from quayside.session import written
 
 LATENESS_STEPS = {"10s": 10 * SECOND_US, "30m": 30 * MINUTE_US, "1d": DAY_US}
 
@@ -57,42 +58,47 @@ def disorder_report(messages: DataFrame, decoder: Decoder, event_time: str) -> D
     )
 
 
-def forecast_hourly_traffic(messages: DataFrame, day: date, history_days: int = 28) -> DataFrame:
-    """Forecast each queue's messages per hour of `day` from the days before it.
+def forecast_hourly_traffic(messages: DataFrame, day: date) -> DataFrame:
+    """Forecast each queue's messages per hour of `day` from all the days before it.
 
-    An hour's forecast is the median of that hour over the days since the queue's first message in
-    the last `history_days`, which one-off floods cannot move, blended 1:2:1 with its neighbours.
+    An hour's forecast is its median, which one-off floods cannot move, blended 1:2:1 with its
+    neighbours. The median covers every day since the queue's first message, empty hours included,
+    but for days on which the whole log is silent: those come from outages and wrong clocks.
     `n_actual` and `n_previous_day` are there to judge it by.
     """
     start = int(start_of(day).timestamp())
-    # Hours count from the start of `day`. All before the history share one, just to list the
-    # queue, so a queue's series has a fixed greatest length.
-    earliest = -24 * history_days
-    hour = f"int(greatest(floor((unix_seconds(received_at) - {start}) / 3600), {earliest - 1}))"
-    series = (
+    hours = f"floor((unix_seconds(received_at) - {start}) / 3600)"
+    counts = written(
         messages.where(F.col("received_at") < start_of(day + timedelta(days=1)))
-        .groupBy("queue", F.expr(hour).alias("hour"))
-        .count()
-        .groupBy("queue")
+        .selectExpr("queue", f"floor({hours} / 24) AS day", f"int(pmod({hours}, 24)) AS hour")
+        .groupBy("queue", "day", "hour")
+        .count(),
+        "hourly-traffic",
+    )
+    past = counts.where("day < 0")
+    days = past.select("day").distinct()
+    days = days.withColumn("n_days", F.row_number().over(Window.orderBy(F.desc("day"))))
+    grid = past.groupBy("queue").agg(F.min("day").alias("day")).join(days, "day")
+    grid = grid.selectExpr("queue", "n_days", "explode(sequence(0, 23)) AS hour")
+
+    # In falling order the empty hours come last, so a rank that has no row counts 0.
+    busiest_first = Window.partitionBy("queue", "hour", F.expr("day < 0")).orderBy(F.desc("count"))
+    lower, upper = (f"max(if(day < 0 AND rank = (n_days + {n}) div 2, count, 0))" for n in (1, 2))
+    hourly = (
+        grid.join(counts, ["queue", "hour"], "left")
+        .withColumn("rank", F.row_number().over(busiest_first))
+        .groupBy("queue", "hour")
         .agg(
-            F.expr("map_from_entries(collect_list((hour, count))) AS counts"),
-            F.expr("min(hour) AS first_hour"),
-            F.expr(f"min(hour) FILTER (WHERE hour >= {earliest}) AS first_recent_hour"),
+            F.expr("max(if(day = 0, count, 0)) AS n_actual"),
+            F.expr("max(if(day = -1, count, 0)) AS n_previous_day"),
+            F.expr(f"({lower} + {upper}) / 2 AS median"),
         )
-        .where("first_hour < 0")
-        .selectExpr("queue", "counts", "int(greatest(ceil(-first_recent_hour / 24), 1)) AS n_days")
     )
-    samples = """transform(sequence(0, 23), hour -> array_sort(
-        transform(sequence(1, n_days), back -> coalesce(counts[hour - 24 * back], 0))))"""
-    medians = f"transform({samples}, n -> (n[int((n_days - 1) / 2)] + n[int(n_days / 2)]) / 2)"
-    return (
-        series.selectExpr("queue", "counts", f"{medians} AS usual")
-        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
-        .selectExpr(
-            "queue",
-            f"timestamp_seconds({start}L + hour * 3600) AS hour_start",
-            "coalesce(counts[hour], 0) AS n_actual",
-            "coalesce(counts[hour - 24], 0) AS n_previous_day",
-            "(usual[(hour + 23) % 24] + 2 * usual[hour] + usual[(hour + 1) % 24]) / 4 n_forecast",
-        )
+    usual = F.expr("map_from_entries(collect_list((hour, median)) OVER (PARTITION BY queue))")
+    return hourly.withColumn("usual", usual).selectExpr(
+        "queue",
+        f"timestamp_seconds({start}L + hour * 3600) AS hour_start",
+        "n_actual",
+        "n_previous_day",
+        "(usual[(hour + 23) % 24] + 2 * median + usual[(hour + 1) % 24]) / 4 AS n_forecast",
     )

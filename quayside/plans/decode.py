@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.binary import body_key
 from quayside.functions.clock import utc_date
 from quayside.functions.numbers import finite_sum, is_finite
 from quayside.operators.decoding import decode_avro, decode_raw, parse_with, records, unframe
@@ -107,28 +108,29 @@ def decode_custom_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_sample_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the samples of distinct sensor readings per device and day."""
-    tables = Catalog(spark, data_dir)
-    messages = tables.with_settings(tables["sensor_messages"], "magic_byte")
-    # Only the frame check depends on the queue, so copies can go before anything is decoded.
-    bodies = unframe(messages, F.col("magic_byte")).where("error IS NULL").select("body").distinct()
-    decoded = decode_avro(
-        bodies.selectExpr("substr(body, 2) AS body"),
-        tables.schema("reading_v1"),
-        fields=["device_id", "taken_at", "samples"],
-    )
-    total = "sum(aggregate(finite, 0D, (total, sample) -> total + sample))"
-    return (
-        records(decoded)
-        .withColumn("finite", F.filter("samples", is_finite))
-        .groupBy("device_id", utc_date("taken_at").alias("taken_day"))
-        .agg(
-            F.expr("count(*) AS n_readings"),
-            F.expr("sum(size(finite)) AS n_samples"),
-            F.expr("sum(size(samples) - size(finite)) AS n_non_finite"),
-            F.expr("double(min(array_min(finite))) AS min_sample"),
-            F.expr("double(max(array_max(finite))) AS max_sample"),
-            F.expr(f"try_divide({total}, sum(size(finite))) AS mean_sample"),
+    fields = ["device_id", "taken_at", "samples"]
+    decoded = Catalog(spark, data_dir).decoded("sensor_messages", fields=fields)
+    # A reading is reduced to a few numbers before its copies meet.
+    readings = (
+        records(decoded.withColumn("body_key", body_key()), "body_key")
+        .withColumns({"finite": F.filter("samples", is_finite), "taken_day": utc_date("taken_at")})
+        .selectExpr(
+            *("body_key", "device_id", "taken_day"),
+            "size(finite) AS n_finite",
+            "size(samples) AS n_all",
+            "array_min(finite) AS low",
+            "array_max(finite) AS high",
+            "aggregate(finite, 0D, (total, sample) -> total + sample) AS total",
         )
+        .distinct()
+    )
+    return readings.groupBy("device_id", "taken_day").agg(
+        F.expr("count(*) AS n_readings"),
+        F.expr("sum(n_finite) AS n_samples"),
+        F.expr("sum(n_all - n_finite) AS n_non_finite"),
+        F.expr("double(min(low)) AS min_sample"),
+        F.expr("double(max(high)) AS max_sample"),
+        F.expr("try_divide(sum(total), sum(n_finite)) AS mean_sample"),
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside import accepted, decode_raw, unframe
 from quayside.operators.lookup import MAX_BROADCAST_BYTES, look_up
+from quayside.operators.ordered import MAX_ROWS_PER_SLICE
 from quayside.plans import all_jobs
 from quayside.plans.catalog import LOGS, Catalog
 from quayside.session import overriding
@@ -50,7 +51,8 @@ def test_jobs_on_envelopes_read_no_bodies_and_pair_no_rows(spark, sample, name):
 
 @pytest.mark.parametrize("name", ["queue_idle_gaps", "sample_rejects", "unacked_at_close"])
 def test_top_rows_are_trimmed_before_the_shuffle(spark, sample, name):
-    lines = physical_plan(all_jobs()[name](spark, sample.folder)).splitlines()
+    with overriding(spark, {MAX_ROWS_PER_SLICE: 1_000}):
+        lines = physical_plan(all_jobs()[name](spark, sample.folder)).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
 
 
@@ -68,3 +70,14 @@ def test_a_hot_key_is_split_when_looked_up_in_a_large_aggregate(spark):
         totals = look_up(rows, table, "key").groupBy("key").agg(F.sum("last"), F.max("id"))
         assert min(totals.collect()) == (0, 30_000, 89_997)
     assert "skew=true" in physical_plan(totals)
+
+
+def test_readings_are_reduced_before_their_copies_are_shuffled(spark, sample):
+    lines = physical_plan(all_jobs()["sensor_sample_rollup"](spark, sample.folder)).splitlines()
+    assert not any("Exchange" in line and ("body#" in line or "samples#" in line) for line in lines)
+
+
+@pytest.mark.parametrize(("name", "most"), [("peak_unacked", 2), ("learn_ack_latency", 4)])
+def test_stacked_running_totals_do_not_repeat_their_input(spark, sample, name, most):
+    plan = physical_plan(all_jobs()[name](spark, sample.folder))
+    assert plan.count("Exchange hashpartitioning") <= most

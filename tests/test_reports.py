@@ -70,3 +70,17 @@ def test_unlike_faults_fall_into_different_clusters(spark):
     clusters = payload_models.cluster_faults(broken, n_clusters=3).collect()
     assert sorted(row.n_messages for row in clusters) == [10, 10, 510]
     assert all(len({example[:8] for example in row.examples_hex}) == 1 for row in clusters)
+
+
+def test_traffic_of_long_ago_moves_the_forecast(spark):
+    rows = [(0, "q", day * DAY, b"") for day in range(100) for _ in range(8 if day < 60 else 2)]
+    messages = small_table(spark, rows, COLUMNS["text_messages"])
+    forecast = traffic.forecast_hourly_traffic(messages, date(1970, 4, 11))
+    assert [row.n_forecast for row in forecast.orderBy("hour_start").take(3)] == [4, 2, 0]
+
+
+def test_the_format_model_learns_from_a_bounded_sample(spark):
+    messages = messages_of(spark, [b"{}", b"\0\1"] * 2_000).selectExpr("*", "hex(body) AS kind")
+    model = payload_models.train_format_model(messages, "kind", rows_per_label=100)
+    assert 100 < model.stages[0]._java_obj.rootNode().impurityStats().rawCount() < 300
+    assert payload_models.predict_format(messages, model).where("format = kind").count() == 4_000
