@@ -13,11 +13,13 @@ from quayside.operators.decoding import (
     decode_text,
     decode_versioned,
     decode_with,
+    decode_with_factory,
     parse_with,
     records,
     rejected,
     unframe,
 )
+from quayside.operators.maintenance import compact_log, erase, expire_log
 from quayside.operators.rejects import outcome_report
 from quayside.session import get_session
 from quayside.sinks.table import Table
@@ -44,6 +46,7 @@ __all__ = [
     "Table",
     "accepted",
     "assign_blocks",
+    "compact_log",
     "configured_limits",
     "consume",
     "decode_avro",
@@ -51,6 +54,9 @@ __all__ = [
     "decode_text",
     "decode_versioned",
     "decode_with",
+    "decode_with_factory",
+    "erase",
+    "expire_log",
     "fixed_limits",
     "get_session",
     "ingest",

@@ -9,8 +9,11 @@ import pkgutil
 from collections.abc import Sequence
 from pathlib import Path
 
+from quayside.operators.maintenance import compact_log
 from quayside.plans import all_jobs
-from quayside.session import get_session, write_parquet
+from quayside.session import cached, get_session, write_parquet
+from quayside.sinks.table import Table
+from quayside.sources.amqp import broker_problems
 from quayside.sources.settings import QUEUE_CONFIGS, load_settings
 from quayside.streaming.broker import BrokerReceiver
 from quayside.streaming.configured import ingest_queues
@@ -45,6 +48,8 @@ def _run(arguments: argparse.Namespace) -> None:
 def _ingest(arguments: argparse.Namespace) -> None:
     """Decode every configured queue of some landed logs into tables."""
     spark = get_session()
+    custom = {"custom": arguments.custom_decoder} if arguments.custom_decoder else {}
+    named = custom | dict(arguments.decoder)
     job = ingest_queues(
         spark,
         logs=dict(arguments.log),
@@ -52,10 +57,13 @@ def _ingest(arguments: argparse.Namespace) -> None:
         schemas_path=arguments.schemas,
         output=arguments.output,
         run=Run(arguments.progress, arguments.batch_seconds, arguments.drain),
-        custom_decoder=arguments.custom_decoder,
+        decoders={name: pkgutil.resolve_name(function) for name, function in named.items()},
     )
-    if arguments.drain:
-        job.report().orderBy("log_name", "queue").show(SHOWN_ROWS, truncate=False)
+    if arguments.drain and arguments.report:
+        write_parquet(job.report(), arguments.report)
+    elif arguments.drain:
+        with cached(job.report().orderBy("log_name", "queue")) as report:
+            report.show(report.count(), truncate=False)
     elif job.records:
         spark.streams.awaitAnyTermination()
 
@@ -67,7 +75,7 @@ def _receive(arguments: argparse.Namespace) -> None:
     configs = spark.read.schema(QUEUE_CONFIGS).parquet(arguments.settings)
     queues = []
     for queue in load_settings(configs, passwords):
-        if problems := queue.receiver_problems():
+        if problems := broker_problems(queue):
             logger.warning("queue %s is not received: %s", queue.queue, ", ".join(problems))
         else:
             queues.append(queue)
@@ -78,6 +86,13 @@ def _receive(arguments: argparse.Namespace) -> None:
         receiver.start(Run(arguments.progress, arguments.batch_seconds)).awaitTermination()
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Compact a landed log or a record table, and list the folders that it no longer uses."""
+    table = Table(get_session(), arguments.table)
+    compact_log(table)
+    print("\n".join(table.unused_folders()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -88,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     add("list", _list)
+    add("compact", _compact).add_argument("table", help="folder of a table that nobody is writing")
 
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
@@ -103,7 +119,11 @@ def _parser() -> argparse.ArgumentParser:
         streaming.add_argument("--drain", action="store_true", help="stop when nothing is waiting")
     ingest.add_argument("--log", required=True, nargs=2, action="append", metavar=("NAME", "PATH"))
     ingest.add_argument("--schemas", required=True, help="table of Avro schemas")
-    ingest.add_argument("--custom-decoder", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
+    ingest.add_argument("--custom-decoder", metavar="MODULE:FUNCTION", help="the decoder 'custom'")
+    ingest.add_argument(
+        "--decoder", nargs=2, action="append", default=[], metavar=("NAME", "MODULE:FUNCTION")
+    )
+    ingest.add_argument("--report", help="after draining, write the report to this new folder")
     receive.add_argument("--consumers", type=int, default=2, help="parallel consumers per queue")
     receive.add_argument("--passwords", type=Path, help="JSON file of passwords by user name")
     return parser

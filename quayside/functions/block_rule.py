@@ -63,6 +63,7 @@ class Runs:
         members = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], n)
         return rule | {
             "block_id": pc.add(rule["block_id"], number),
+            "held": pc.if_else(is_first, rule["held"], 0),
             "anchor": pc.if_else(is_first, rule["anchor"], self.at[start - 1]),
             "first": pa.array(self.position.take(start, mode="clip"), mask=n == 0),
             "last": pa.array(self.position[stop - 1], mask=n == 0),

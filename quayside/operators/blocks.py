@@ -54,12 +54,24 @@ def assign_blocks(
     messages: DataFrame, limits: Limits, keys: Sequence[str] = ("queue",), order: str = "seq"
 ) -> DataFrame:
     """Each message's `block_id`, from 0 per key, and `closed_by` if it closes its block."""
-    columns = "block_id bigint, n_messages bigint, is_full boolean, members array<bigint>"
-    members = _blocks(messages, limits, keys, order, columns).selectExpr(
-        *keys, "block_id", "n_messages", "is_full", f"posexplode(members) AS (place, {order})"
+    labels = block_labels(block_pieces(messages, limits, keys, order), order)
+    return labels.select(order, *keys, "block_id", "closed_by")
+
+
+def block_pieces(messages: DataFrame, limits: Limits, keys: Sequence[str], order: str) -> DataFrame:
+    """Each block's `members` within one slice, and how many messages it `held` before those."""
+    columns = """block_id bigint, anchor bigint, held bigint, n_messages bigint, is_full boolean,
+        members array<bigint>"""
+    return _blocks(messages, limits, keys, order, columns)
+
+
+def block_labels(pieces: DataFrame, order: str) -> DataFrame:
+    """A row for each member of `block_pieces`, with its `block_pos`, from 1, and `closed_by`."""
+    return pieces.selectExpr("*", f"posexplode(members) AS (place, {order})").selectExpr(
+        "* EXCEPT (members)",
+        "held + place + 1 AS block_pos",
+        f"if(place = n_messages - 1, {CLOSED_BY}, null) AS closed_by",
     )
-    closed_by = f"if(place = n_messages - 1, {CLOSED_BY}, null) AS closed_by"
-    return members.selectExpr(order, *keys, "block_id", closed_by)
 
 
 def describe_blocks(

@@ -45,7 +45,7 @@ def read_records(records: Table) -> DataFrame:
 
 def _generations(records: Table) -> Iterator[DataFrame]:
     for _, parts in groupby(records.parts, key=lambda part: part.schema):
-        yield records.read_parts(list(parts))
+        yield records.read_parts(list(parts)).drop("received_day")
 
 
 def _conform(stored: DataFrame, latest: DataFrame) -> DataFrame:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.clock import received_day, start_of
 from quayside.operators.decoding import Decoder, accepted, rejected
-from quayside.session import cached, collect_small
-from quayside.sinks.table import Table
+from quayside.operators.lookup import broadcast_if_small
+from quayside.session import cached, collect_small, written
+from quayside.sinks.table import CHANGE, Part, Table
 
 TARGET_FILE_BYTES = 256 << 20
 MIN_TASK_BYTES = 1 << 20
@@ -25,6 +27,15 @@ class VerificationError(RuntimeError):
     """Rewritten files do not hold the same rows as the files that they were to replace."""
 
 
+@dataclass(frozen=True)
+class Erasure:
+    """What an erasure could not settle: messages that do not decode and so name no one, and unused
+    folders that another process wrote, which may still hold erased messages."""
+
+    n_unchecked: int
+    foreign_folders: list[str]
+
+
 def backfill(
     messages: DataFrame, decoder: Decoder, table: Table, days: Sequence[date] | None = None
 ) -> None:
@@ -64,9 +75,12 @@ def replay_quarantine(records: Table, quarantine: Table, decoder: Decoder) -> No
 def compact_log(log: Table, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite newly landed files into large ones, by day and in order of queue and seq.
 
+    It serves logs, record tables and quarantines alike, and streams of them are not disturbed.
     Days without new messages are left alone. Range partitioning spreads a busy day or queue over
     as many files as it needs. Readers switch over only if every day's count and checksum agree.
     """
+    if not log.exists() and log.columns is None:
+        raise FileNotFoundError(f"{log.path} is not a table; copy plain files into one with `land`")
     parts = log.parts
     old = [part for part in parts if not part.partition]
     if not old:
@@ -79,7 +93,7 @@ def compact_log(log: Table, file_bytes: int = TARGET_FILE_BYTES) -> None:
     if len({str(log.read_parts([part]).drop("received_day").dtypes) for part in one_of_each}) > 1:
         raise ValueError("these files differ in their columns, and compacting them would lose some")
 
-    messages = log.read_parts(old).drop("received_day").select("*", received_day())
+    messages = log.read_parts(old, True).drop("received_day").select("*", received_day())
     n_bytes = sum(part.n_bytes for part in old)
     busy_cores = min(log.spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
     n_files = max(math.ceil(n_bytes / file_bytes), busy_cores, 1)
@@ -87,13 +101,64 @@ def compact_log(log: Table, file_bytes: int = TARGET_FILE_BYTES) -> None:
     ordered = messages.repartitionByRange(n_files, *layout).sortWithinPartitions(*layout)
     new = log.stage(ordered, partition_by="received_day")
 
-    if not _same_rows_per_day(messages, log.read_parts(new)):
+    if not _same_rows_per_day(messages, log.read_parts(new, True)):
         raise VerificationError("the compacted files differ from the log, which stays as it was")
     log.commit(new, old)
 
 
+def expire_log(log: Table, records: Table, cutoff: datetime) -> None:
+    """Delete the messages received before `cutoff` whose seq is in `records`.
+
+    Later days of a compacted log are not even read. `log.clean_up()` then frees the space.
+    """
+    last_day = str(cutoff.astimezone(UTC).date())
+    early = [part for part in log.parts if not part.partition or part.partition <= last_day]
+    is_old = F.col("received_at") < cutoff
+    stored = written(records.read().where(is_old).select("seq"), "expired")
+    _delete(log, early, stored, lambda rows: rows["seq"])
+
+
+def erase(
+    log: Table, records: Table, decoder: Decoder, people: DataFrame, field: str = "user_id"
+) -> Erasure:
+    """Delete from a log and its records, and from their old files, all that is about some people.
+
+    `people` has the column `field`, as do the records of `decoder`. Each table is searched by
+    itself, so an interrupted erasure is finished by running it again.
+    """
+    ids = written(people.select(field).where(F.isnotnull(field)).distinct(), "people")
+    named = decoder(log.read()).select("seq", "error", f"record.{field}")
+    wanted = broadcast_if_small(ids.withColumn("is_wanted", F.lit(True)))
+    matches = named.join(wanted, field, "left")
+    found = written(matches.where("is_wanted OR error IS NOT NULL")["seq", "error"], "erased")
+    _delete(log, log.parts, found.where("error IS NULL").select("seq"), lambda rows: rows["seq"])
+    _delete(records, records.parts, ids, lambda rows: rows["record"][field])
+    return Erasure(found.where("error IS NOT NULL").count(), log.clean_up() + records.clean_up())
+
+
+def _delete(
+    table: Table, parts: Sequence[Part], unwanted: DataFrame, key: Callable[[DataFrame], Column]
+) -> None:
+    """In one switch, rewrite those of the parts that hold a key of the one-column `unwanted`."""
+    unwanted, old, new = broadcast_if_small(unwanted), [], []
+    for schema in {part.schema for part in parts}:
+        alike = [part for part in parts if part.schema == schema]
+        rows = table.read_parts(alike).withColumn("file", F.input_file_name())
+        hits = rows.join(unwanted, key(rows) == unwanted[0], "semi")
+        folders = hits.select(F.regexp_extract("file", f"({CHANGE}=.*)/", 1)).distinct().collect()
+        if touched := [part for part in alike if (part.folder,) in folders]:
+            rows = table.read_parts(touched, with_origin=True)
+            kept = rows.join(unwanted, key(rows) == unwanted[0], "anti")
+            new += table.stage(kept, partition_by="received_day" if touched[0].partition else None)
+            old += touched
+    if old:
+        table.commit(new, old)
+
+
 def _same_rows_per_day(one: DataFrame, other: DataFrame) -> bool:
-    checksum = F.xxhash64(*one.columns, F.isnull("body")).cast("decimal(20)")
+    # Spark hashes no maps, and hashes a null like an absent value.
+    values = [F.to_json(name) if "<" in kind else F.col(name) for name, kind in one.dtypes]
+    checksum = F.xxhash64(*values, *map(F.isnull, one.columns)).cast("decimal(20)")
     signed = one.withColumn("sign", F.lit(1)).unionByName(other.withColumn("sign", F.lit(-1)))
     balance = signed.groupBy("received_day").agg(
         F.sum("sign").alias("n_rows"), F.sum(checksum * F.col("sign")).alias("checksum")

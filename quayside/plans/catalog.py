@@ -18,17 +18,27 @@ from quayside.operators.decoding import (
     decode_with,
 )
 from quayside.operators.lookup import with_settings
-from quayside.session import new_folder
+from quayside.session import collect_small, new_folder
 from quayside.sinks.files import Folder
 from quayside.sinks.table import Table
 from quayside.sources.logs import DELIVERY_LOG, MESSAGE_LOG, stream_log
 from quayside.sources.registry import AVRO_SCHEMAS, SchemaRegistry
-from quayside.sources.settings import QUEUE_CONFIGS
+from quayside.sources.settings import MAX_QUEUES, QUEUE_CONFIGS
 from quayside.streaming.runner import Run
 
 AVRO_LOGS = ("activity_messages", "order_messages", "sensor_messages", "trace_messages")
 LOGS = (*AVRO_LOGS, "text_messages", "ticket_messages")
 
+# The settings under which each log's messages were meant to be decoded.
+OWN_SETTINGS = {
+    "activity_messages": {"decoder": "versioned", "schema_name": "activity_v3"},
+    "order_messages": {"decoder": "avro", "schema_name": "order_v1"},
+    "sensor_messages": {"decoder": "framed", "schema_name": "reading_v1"},
+    "trace_messages": {"decoder": "avro", "schema_name": "span_v1"},
+    "text_messages": {"decoder": "text", "schema_name": None},
+    "ticket_messages": {"decoder": "custom", "schema_name": None},
+}
+
 COLUMNS = {
     **dict.fromkeys(LOGS, MESSAGE_LOG),
     "activity_messages": DELIVERY_LOG,
@@ -76,6 +86,11 @@ class Catalog:
     def stream(self, log: str) -> DataFrame:
         return stream_log(self.spark, self.path(log), COLUMNS[log])
 
+    def first_logs(self, logs: Sequence[str]) -> dict[str, str]:
+        """For every queue in these logs, the first of them by name that holds it."""
+        queues = across(logs, lambda log: self[log].select("queue")).groupBy("queue")
+        return dict(collect_small(queues.agg(F.min("log_name")), MAX_QUEUES, "queues"))
+
     @cached_property
     def registry(self) -> SchemaRegistry:
         return SchemaRegistry.from_table(self["avro_schemas"])

@@ -2,30 +2,54 @@
 
 from __future__ import annotations
 
+import hmac
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.binary import body_size
-from quayside.plans.catalog import LOGS, Catalog, Workspace, decode_tickets
+from quayside.functions.documents import read_document
+from quayside.operators.decoding import accepted, decode_with_factory, parse_with
+from quayside.plans.catalog import (
+    LOGS,
+    OWN_SETTINGS,
+    TICKET,
+    Catalog,
+    Workspace,
+    across,
+    decode_tickets,
+)
+from quayside.session import small_table
 from quayside.sinks.table import Table
 from quayside.sources.file_queue import Receipts
-from quayside.sources.logs import DELIVERY_LOG, stream_log
-from quayside.streaming.configured import ingest_queues
+from quayside.sources.logs import DELIVERY_LOG, MESSAGE_LOG, read_log, stream_log
+from quayside.sources.registry import SchemaRegistry
+from quayside.sources.settings import QueueSettings, load_settings
+from quayside.streaming.archive import archive_records, read_archive
+from quayside.streaming.configured import ConfiguredIngest, ingest_queues
 from quayside.streaming.ingest import Destination, consume, ingest, land, land_in_blocks
 from quayside.streaming.replay import Replay, even_cuts
 
-UPGRADE_AT = datetime(2024, 3, 8, tzinfo=UTC)
+UPGRADE_AT = FIXED_AT = datetime(2024, 3, 8, tzinfo=UTC)
+
+# An example key, for the sample tables only.
+TOKEN_KEY = b"plaivo-skunrt"
+PSEUDONYMOUS_TICKET = T.StructType([item for item in TICKET if item.name != "user_id"]).add(
+    "user_token", T.StringType()
+)
 
 
 def ingest_raw_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land activity messages byte for byte, so that any decoder can be replayed over them."""
     work = Workspace(spark, "raw-ingest")
     land(Catalog(spark, data_dir).stream("activity_messages"), work / "log", work.drain())
-    landed = spark.read.schema(DELIVERY_LOG).parquet(work / "log")
+    landed = read_log(spark, work / "log", DELIVERY_LOG)
     return landed.withColumn("body_hex", F.hex("body")).drop("body")
 
 
@@ -93,11 +117,122 @@ def ingest_configured_queues(spark: SparkSession, data_dir: str) -> DataFrame:
         schemas_path=tables.path("avro_schemas"),
         output=work / "tables",
         run=work.drain(),
-        custom_decoder=decode_tickets,
+        decoders={"custom": decode_tickets},
     )
     return job.report()
 
 
+def ingest_after_settings_fix(
+    spark: SparkSession, data_dir: str, fixed_at: datetime = FIXED_AT
+) -> DataFrame:
+    """Ingest the valid queues, put the settings of the others right, and pick up their backlog."""
+    work, tables = Workspace(spark, "settings-fix"), Catalog(spark, data_dir)
+    replay = Replay([tables[log] for log in LOGS], F.col("received_at"), [fixed_at])
+    configured = partial(
+        ConfiguredIngest,
+        spark,
+        dict(zip(LOGS, replay.paths)),
+        registry=tables.registry,
+        output=work / "tables",
+        decoders={"custom": decode_tickets},
+    )
+    settings = {queue.queue: queue for queue in load_settings(tables["queue_configs"])}
+    before = configured(list(settings.values()))
+    usual = {n: getattr(QueueSettings, n) for n in ("hostname", "port", "max_count", "max_age_ms")}
+    for name, log in tables.first_logs(LOGS).items():
+        if name not in settings or before.problems[name]:
+            faulty = settings.get(name, QueueSettings(name))
+            settings[name] = replace(faulty, **usual, **OWN_SETTINGS[log])
+
+    jobs, stored = [before, configured(list(settings.values()))], []
+    for instalment in replay:
+        jobs[instalment].start(work.drain())
+        stored.append(jobs[instalment].outcomes())
+    early = stored[0].selectExpr("log_name", "seq", "1 AS run_no")
+    both = stored[1].join(early, ["log_name", "seq"], "left")
+    return both.selectExpr("log_name", "seq", "queue", "coalesce(run_no, 2) AS run_no", "error")
+
+
+def ingest_named_decoders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest tickets, notes and log entries in one job, each queue with a decoder of its own."""
+    work, tables = Workspace(spark, "named-decoders"), Catalog(spark, data_dir)
+    logs, as_text = ["text_messages", "ticket_messages"], tables.decoder("text_messages")
+    decoders = {
+        "ticket": decode_tickets,
+        "note": lambda messages: parse_with(as_text(messages), _parse_note),
+        "entry": lambda messages: parse_with(as_text(messages), _parse_entry),
+    }
+    settings = [QueueSettings(name, decoder=_decoder_of(name)) for name in tables.first_logs(logs)]
+    paths = {log: tables.path(log) for log in logs}
+    job = ConfiguredIngest(spark, paths, settings, SchemaRegistry([]), work / "tables", decoders)
+    job.start(work.drain())
+
+    chosen = [(queue.queue, queue.decoder) for queue in settings]
+    choices = small_table(spark, chosen, "queue string, decoder string")
+    rejects = job.quarantine.read().selectExpr(
+        *("log_name", "seq", "queue", "error", "bigint(null) AS ticket_id"),
+        *(f"string(null) AS {name}" for name in ("subject", "level", "message")),
+        "CAST(null AS array<string>) AS lines",
+    )
+    stored = [table.read() for table in job.records.values() if table.parts]
+    fields = [rows.select("log_name", "seq", "queue", "record.*") for rows in stored]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), fields, rejects)
+    return rows.join(F.broadcast(choices), "queue").selectExpr(
+        *("log_name", "seq", "queue", "decoder", "error"),
+        *("ticket_id", "subject", "level", "message", "array_size(lines) AS n_lines"),
+    )
+
+
+def ingest_with_decoder_factory(
+    spark: SparkSession, data_dir: str, key: bytes = TOKEN_KEY
+) -> DataFrame:
+    """Ingest tickets through a decoder, built in each task, that turns user ids into tokens."""
+    work = Workspace(spark, "decoder-factory")
+    stored = Destination.at(spark, work.path)
+    decoder = partial(
+        decode_with_factory, factory=_pseudonymiser, record_type=PSEUDONYMOUS_TICKET, key=key
+    )
+    ingest(Catalog(spark, data_dir).stream("ticket_messages"), decoder, stored, work.drain())
+    return stored.read_all()["seq", "queue", "error", "record.ticket_id", "record.user_token"]
+
+
+def ingest_from_stored_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store activity in bounded blocks, which a second job decodes as a stream meanwhile."""
+    work, tables = Workspace(spark, "stored-blocks"), Catalog(spark, data_dir)
+    messages, blocks = tables["activity_messages"], work.table("blocks")
+    cuts = even_cuts(messages, F.col("seq"), tables.n_bytes("activity_messages"))
+    replay = Replay([messages], F.col("seq"), cuts[len(cuts) // 2 :][:1])
+    stored = Destination.at(spark, work.path)
+    for _ in replay:
+        land_in_blocks(stream_log(spark, replay.paths[0]), blocks, work.drain("intake"))
+        stream = stream_log(spark, blocks.path, f"{MESSAGE_LOG}, block_id string")
+        decoder = tables.decoder("activity_messages")
+        ingest(stream, decoder, stored, work.drain("decoding"), batch_column="batch_no")
+    fields = ["record.event_id", "record.event_type", "record.value"]
+    return stored.read_all().select("seq", "queue", "error", *fields, "block_id", "batch_no")
+
+
+def archive_avro_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive events, orders and readings as Avro files by day, and list them from those files."""
+    work, tables = Workspace(spark, "avro-archive"), Catalog(spark, data_dir)
+    # Of each record: its id, its time, its number of items, its event type and its total.
+    shown = {
+        "activity_messages": ["event_id", "ts", "null", "event_type", "null"],
+        "order_messages": ["order_id", "changed_at", "size(lines)", "null", "total"],
+        "sensor_messages": ["device_id", "taken_at", "size(samples)", "null", "null"],
+    }
+
+    def archived(log: str) -> DataFrame:
+        decoded, path = tables.decoded_stream(log), work / f"archive/{log}"
+        archive_records(decoded, path, work.table(f"quarantine/{log}"), work.drain(log))
+        rows = read_archive(spark, path, accepted(decoded).schema).select("*", "record.*")
+        names = ["record_id", "record_at", "n_items", "event_type", "total"]
+        values = (f"{value} AS {name}" for value, name in zip(shown[log], names))
+        return rows.selectExpr("seq", "queue", "received_day", *values)
+
+    return across(list(shown), archived)
+
+
 def bounded_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off a backlog in blocks of limited size, and show the block of each message."""
     work = Workspace(spark, "bounded-intake")
@@ -152,6 +287,9 @@ def ingest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             except StreamingQueryException as crash:
                 if _OfflineTable.MESSAGE not in str(crash):
                     raise
+            else:
+                if not orders.isEmpty():
+                    raise RuntimeError("the drill's crash did not happen")
         ingest(stream, decoder, destination, work.drain())
 
     stored = destination.read().selectExpr(
@@ -191,6 +329,38 @@ def _ingest_log(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
     return destination.read()
 
 
+def _decoder_of(queue: str) -> str:
+    if queue.startswith("ticket."):
+        return "ticket"
+    return "note" if queue in ("text.desk", "text.print") else "entry"
+
+
+def _parse_note(text: Column) -> Column:
+    return F.struct(F.split(text, "\n").alias("lines"))
+
+
+def _parse_entry(text: Column) -> Column:
+    names, pieces = ["level", "component", "millis", "message"], F.split(text, r"\|", 4)
+    fields = F.struct(*(pieces[n].alias(name) for n, name in enumerate(names)))
+    return F.when(F.size(pieces) == len(names), fields)
+
+
+def _pseudonymiser(key: bytes) -> Callable[[bytes], dict]:
+    keyed = hmac.new(key, digestmod="sha256")
+
+    def decode(body: bytes) -> dict:
+        ticket = read_document(body) | {"user_token": None}
+        if (user_id := ticket.get("user_id")) is not None:
+            if type(user_id) is not int or not -(2**63) <= user_id < 2**63:
+                raise ValueError("not a user id")
+            token = keyed.copy()
+            token.update(b"%d" % user_id)
+            ticket["user_token"] = token.hexdigest()
+        return ticket
+
+    return decode
+
+
 class _OfflineTable(Table):
     MESSAGE = "the record table is offline for the recovery drill"
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.binary import body_size
 from quayside.operators.blocks import configured_limits
 from quayside.operators.decoding import records
-from quayside.operators.ordered import slice_rows
 from quayside.operators.sketches import frequent_keys
 from quayside.plans.catalog import Catalog, Workspace
-from quayside.session import overriding
+from quayside.session import overriding, written
 from quayside.streaming import joins, stateful, totals
 from quayside.streaming.replay import Replay, even_cuts
+from quayside.streaming.sessions import Sessions
 
 ACTIVITY, ORDERS = "activity_messages", "order_messages"
 
@@ -71,61 +74,72 @@ def approx_hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_block_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each receiver's stream into blocks as it arrives, and keep a manifest of them."""
     work, tables = Workspace(spark, "block-manifest"), Catalog(spark, data_dir)
-    replay, manifest = _in_order(tables, F.col("seq"), ACTIVITY), work.table("manifest")
+    size = body_size().alias("n_bytes")
+    sizes = tables[ACTIVITY].select("seq", "queue", "channel_id", "received_at", size)
+    replay, manifest = _in_order(tables, F.col("seq"), sizes), work.table("manifest")
     limits = configured_limits(tables["queue_configs"])
-    for _ in replay:
-        stateful.keep_block_manifest(replay.streams[0], limits, manifest, work.drain())
+    job = partial(stateful.keep_block_manifest, replay.streams[0], limits, manifest)
+    replay.feed(job, work / "progress")
     return stateful.read_block_manifest(manifest, work.drain())
 
 
+def stream_block_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every message of a running stream with its receiver's block, and its place in that."""
+    work, tables = Workspace(spark, "block-labels"), Catalog(spark, data_dir)
+    replay, labelled = _in_order(tables, F.col("seq"), tables[ACTIVITY]), work.table("labelled")
+    limits = configured_limits(tables["queue_configs"])
+    job = partial(stateful.label_blocks, replay.streams[0], limits, tables["channels"], labelled)
+    replay.feed(job, work / "progress")
+    return labelled.read()["seq", "queue", "channel_id", "block_id", "block_pos", "closed_by"]
+
+
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and clear an alert as a queue's recent messages become undecodable and recover."""
     work, tables = Workspace(spark, "reject-alerts"), Catalog(spark, data_dir)
-    replay, alerts = _in_order(tables, F.col("seq"), ACTIVITY), work.table("alerts")
-    decoder = tables.decoder(ACTIVITY, fields=())
-    for _ in replay:
-        stateful.keep_reject_alerts(replay.streams[0], decoder, alerts, work.drain())
+    outcomes = tables.decoded(ACTIVITY, fields=()).select("seq", "queue", "received_at", "error")
+    replay, alerts = _in_order(tables, F.col("seq"), outcomes), work.table("alerts")
+    job = partial(stateful.keep_reject_alerts, replay.streams[0], lambda decoded: decoded, alerts)
+    replay.feed(job, work / "progress")
     return alerts.read()
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppress redelivered events in a running stream, remembering only the last hour."""
     work, tables = Workspace(spark, "unique-event-stream"), Catalog(spark, data_dir)
-    replay = _in_order(tables, F.unix_micros("received_at"), ACTIVITY)
-    decoder = tables.decoder(ACTIVITY, fields=["event_id", "event_type", "value"])
-    events = records(decoder(replay.streams[0]), "seq", "queue", "received_at")
-    passed = work.table("events")
-    for _ in replay:
-        stateful.suppress_repeats(events, "event_id", passed, work.drain())
+    decoded = tables.decoded(ACTIVITY, fields=["event_id", "event_type", "value"])
+    events, passed = records(decoded, "seq", "queue", "received_at"), work.table("events")
+    replay = _in_order(tables, F.unix_micros("received_at"), events)
+    job = partial(stateful.suppress_repeats, replay.streams[0], "event_id", passed)
+    replay.feed(job, work / "progress")
     return passed.read()
 
 
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each user's sessions, which half an hour without an event ends, in any arrival order."""
+    work = Workspace(spark, "user-sessions")
+    fields = ["user_id", "event_id", "ts", "event_type"]
+    events = records(Catalog(spark, data_dir).decoded_stream(ACTIVITY, fields=fields))
+    counted = {"n_events": F.lit(True), "n_purchases": F.expr("event_type <=> 'purchase'")}
+    sessions = Sessions(spark, work.path, counted)
+    sessions.keep(events, work.drain())
+    return sessions.read()
+
+
 def stream_join_queues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join purchases with the creation of their order, where the two land within an hour."""
     work, tables = Workspace(spark, "purchase-join"), Catalog(spark, data_dir)
 
-    def purchases(messages: DataFrame) -> DataFrame:
-        decoder = tables.decoder(ACTIVITY, fields=["event_id", "event_type", "value", "order_id"])
-        return records(decoder(messages), "seq", "received_at").where("event_type = 'purchase'")
-
-    def creations(messages: DataFrame) -> DataFrame:
-        decoder = tables.decoder(ORDERS, fields=["order_id", "op", "total"])
-        return records(decoder(messages), "seq", "received_at").where("op = 'CREATE'")
-
-    # A log that fits into one task has no key worth splitting, and need not be decoded to see so.
-    left_splits, right_splits = (
-        joins.hot_key_splits(side(log), "order_id") if log.count() > slice_rows(spark) else {}
-        for side, log in [(purchases, tables[ACTIVITY]), (creations, tables[ORDERS])]
-    )
-    replay = _in_order(tables, F.unix_micros("received_at"), ACTIVITY, ORDERS)
-    pairs = joins.join_within(
-        purchases(replay.streams[0]),
-        creations(replay.streams[1]),
-        "order_id",
-        max_gap_seconds=3600,
-        left_splits=left_splits,
-        right_splits=right_splits,
-    ).selectExpr(
+    def side(log: str, fields: list[str], condition: str) -> DataFrame:
+        rows = records(tables.decoded(log, fields=fields), "seq", "received_at")
+        return written(rows.where(f"{condition} AND order_id IS NOT NULL"), log)
+
+    sides = [
+        side(ACTIVITY, ["event_id", "event_type", "value", "order_id"], "event_type = 'purchase'"),
+        side(ORDERS, ["order_id", "op", "total"], "op = 'CREATE'"),
+    ]
+    splits = joins.hot_key_splits(*sides, "order_id", 3600)
+    replay = _in_order(tables, F.unix_micros("received_at"), *sides)
+    pairs = joins.join_within(*replay.streams, "order_id", 3600, "1 minute", splits).selectExpr(
         "left.seq AS activity_seq",
         "right.seq AS order_seq",
         "left.event_id",
@@ -133,12 +147,12 @@ def stream_join_queues(spark: SparkSession, data_dir: str) -> DataFrame:
         "right.order_id",
         "right.total",
     )
+    writer = pairs.writeStream.format("parquet").option("path", work / "pairs")
     with overriding(spark, joins.join_settings(spark)):
-        for _ in replay:
-            work.drain().start(pairs.writeStream.format("parquet").option("path", work / "pairs"))
+        replay.feed(lambda run: run.start(writer), work / "progress")
     return spark.read.schema(pairs.schema).parquet(work / "pairs")
 
 
-def _in_order(tables: Catalog, order: Column, *logs: str) -> Replay:
-    cuts = even_cuts(tables[logs[0]], order, sum(map(tables.n_bytes, logs)))
-    return Replay([tables[log] for log in logs], order, cuts)
+def _in_order(tables: Catalog, order: Column, *logs: DataFrame) -> Replay:
+    """The logs in instalments, each of which covers about one batch of the activity log."""
+    return Replay(logs, order, even_cuts(tables[ACTIVITY], order, tables.n_bytes(ACTIVITY)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +13,21 @@ from quayside.functions.clock import received_day
 from quayside.operators import maintenance
 from quayside.operators.decoding import records
 from quayside.operators.duplicates import keep_first_copies
-from quayside.plans.catalog import Catalog, Workspace
+from quayside.operators.lookup import broadcast_if_small
+from quayside.plans.catalog import COLUMNS, Catalog, Workspace, across
 from quayside.session import written
+from quayside.sinks.table import Table
+from quayside.sources.logs import stream_log
 from quayside.sources.settings import QueueSettings
-from quayside.streaming.ingest import Destination, ingest
+from quayside.streaming.ingest import Destination, ingest, land
+from quayside.streaming.replay import Replay
 from quayside.streaming.totals import latest_table
 
+logger = logging.getLogger(__name__)
+
 MIN_LANDED_FILES = 64
+LANDINGS_AT = (datetime(2024, 3, 6, 12, tzinfo=UTC), datetime(2024, 3, 8, 12, tzinfo=UTC))
+EXPIRE_BEFORE = datetime(2024, 3, 7, 12, tzinfo=UTC)
 
 
 def backfill_versioned_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +90,8 @@ def upsert_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_landed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land activity as small files, compact them by day, and sum up the compacted log."""
-    messages = Catalog(spark, data_dir)["activity_messages"]
-    log = Workspace(spark, "compaction").table("log")
-    block = min(messages.count() // MIN_LANDED_FILES + 1, QueueSettings.max_count)
-    log.append(messages, rows_per_file=block)
+    tables, work = Catalog(spark, data_dir), Workspace(spark, "compaction")
+    log = _landed(tables, work, "activity_messages", _small_file_rows(tables["activity_messages"]))
     maintenance.compact_log(log)
     return (
         log.read()
@@ -96,3 +105,91 @@ def compact_landed_log(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("coalesce(sum(crc32(body)), 0) AS crc_sum"),
         )
     )
+
+
+def replay_across_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a log while a consumer is stopped; it then resumes, and a new one replays it all."""
+    tables, work = Catalog(spark, data_dir), Workspace(spark, "compacted-replay")
+    orders, log = tables["order_messages"], work.table("log")
+    consumers = {name: Destination.at(spark, work / name) for name in ("follower", "replay")}
+
+    def consume(name: str, run_no: int) -> None:
+        stream = stream_log(spark, log.path).withColumn("run_no", F.lit(run_no))
+        decoder = tables.decoder("order_messages")
+        ingest(stream, decoder, consumers[name], work.drain(f"{name}/progress"))
+
+    replay = Replay([orders], F.col("received_at"), LANDINGS_AT)
+    rows_per_file = _small_file_rows(orders)
+    for instalment in replay:
+        land(stream_log(spark, replay.paths[0]), log.path, work.drain(), rows_per_file)
+        if instalment == 0:
+            consume("follower", run_no=1)
+        elif instalment == 1:
+            for table in (log, consumers["follower"].records):
+                maintenance.compact_log(table)
+                table.clean_up()
+    consume("follower", run_no=2)
+    consume("replay", run_no=1)
+
+    columns = ["seq", "queue", "run_no", "error", "record.order_id", "record.revision"]
+    stored = across(list(consumers), lambda name: consumers[name].read_all().select(*columns))
+    return stored.withColumnRenamed("log_name", "consumer")
+
+
+def expire_landed_log(
+    spark: SparkSession, data_dir: str, cutoff: datetime = EXPIRE_BEFORE
+) -> DataFrame:
+    """Delete old messages whose records are stored, and count what goes and what stays."""
+    tables, work = Catalog(spark, data_dir), Workspace(spark, "expiry")
+    name, configured = "activity_messages", broadcast_if_small(tables["queue_configs"])
+    log, stored = _landed(tables, work, name), Destination.at(spark, work.path)
+    stored.store(tables.decoder(name)(log.read().join(configured, "queue", "semi")))
+    maintenance.compact_log(log)
+    maintenance.expire_log(log, stored.records, cutoff)
+    log.clean_up()
+    _landed(tables, work, name)
+    return _tally([received_day(), "queue"], tables[name], log.read()).selectExpr(
+        "received_day", "queue", "n_before - n_kept AS n_deleted", "n_kept", "kept_bytes", "crc_sum"
+    )
+
+
+def erase_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users of the abuse queue's tickets from three landed logs and their records."""
+    tables, work = Catalog(spark, data_dir), Workspace(spark, "erasure")
+    reports = tables["ticket_messages"].where("queue = 'ticket.abuse'")
+    users = records(tables.decoder("ticket_messages")(reports)).select("user_id")
+
+    def erased(name: str) -> DataFrame:
+        log, stored = _landed(tables, work, name), Destination.at(spark, work / name)
+        stored.store(tables.decoder(name)(log.read()))
+        decoder = tables.decoder(name, fields=["user_id"])
+        erasure = maintenance.erase(log, stored.records, decoder, users)
+        logger.info("%s keeps %d messages that could not be checked", name, erasure.n_unchecked)
+        left = stored.read().groupBy("queue").agg(F.count("*").alias("n_records"))
+        return _tally(["queue"], tables[name], log.read()).join(left, "queue", "left")
+
+    return across(["activity_messages", "order_messages", "ticket_messages"], erased).selectExpr(
+        *("log_name", "queue", "n_before - n_kept AS n_erased"),
+        *("coalesce(n_records, 0) AS n_records", "n_kept", "crc_sum"),
+    )
+
+
+def _landed(tables: Catalog, work: Workspace, name: str, rows_per_file: int = 0) -> Table:
+    """Land whatever of a log has not been landed in this workspace yet."""
+    land(tables.stream(name), work / f"{name}/log", work.drain(f"{name}/progress"), rows_per_file)
+    return Table(work.spark, work / f"{name}/log", COLUMNS[name])
+
+
+def _small_file_rows(messages: DataFrame) -> int:
+    return min(messages.count() // MIN_LANDED_FILES + 1, QueueSettings.max_count)
+
+
+def _tally(keys: list, before: DataFrame, kept: DataFrame) -> DataFrame:
+    sizes = kept.select(*keys, body_size().alias("size"), F.crc32("body").alias("crc"))
+    both = before.select(*keys).unionByName(sizes, allowMissingColumns=True)
+    return both.groupBy(*both.columns[: len(keys)]).agg(
+        F.expr("count_if(size IS NULL) AS n_before"),
+        F.expr("count(size) AS n_kept"),
+        F.expr("coalesce(sum(size), 0) AS kept_bytes"),
+        F.expr("coalesce(sum(crc), 0) AS crc_sum"),
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -64,12 +66,40 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def count_numbered(self, name_of: Callable[[int], str], at_least: int = 0) -> int:
-        """How many of the files numbered 0, 1, 2, ... exist, found without listing them all."""
-        count, step = at_least, 1
-        while step:
-            if self.exists(name_of(count + step - 1)):
-                count, step = count + step, step * 2
-            else:
-                step //= 2
-        return count
+
+class TaskFolder:
+    """A folder as a Python task reaches it, by the address from `Folder.uri`."""
+
+    def __init__(self, address: str):
+        self.files, self.path = pyarrow.fs.FileSystem.from_uri(address.replace("s3a:", "s3:", 1))
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self.files.get_file_info(self / name).type != pyarrow.fs.FileType.NotFound
+
+    def open(self, name: str) -> pa.NativeFile:
+        return self.files.open_input_file(self / name)
+
+    def read_text(self, name: str) -> str:
+        with self.open(name) as file:
+            return file.read().decode()
+
+    def parquet_files(self, name: str) -> list[str]:
+        entries = self.files.get_file_info(pyarrow.fs.FileSelector(self / name))
+        shown = (e.base_name for e in entries if e.base_name[0] not in "._")
+        return sorted(f"{name}/{file}" for file in shown if file.endswith(".parquet"))
+
+
+def count_numbered(
+    folder: Folder | TaskFolder, name_of: Callable[[int], str], at_least: int = 0
+) -> int:
+    """How many of the files numbered 0, 1, 2, ... exist, found without listing them all."""
+    count, step = at_least, 1
+    while step:
+        if folder.exists(name_of(count + step - 1)):
+            count, step = count + step, step * 2
+        else:
+            step //= 2
+    return count

@@ -1,44 +1,51 @@
 """Parquet tables whose changes are atomic and safe to retry.
 
 Plain Parquet cannot replace rows without a moment in which they are missing, and a retried append
-stores them twice. Here Spark writes each change into a new folder, and a small version file then
-names the folders that it adds and removes. Until that file appears, readers see the previous
-version. One process writes to a table at a time.
+stores them twice. Here Spark writes each change into a new folder, and a small numbered file then
+switches readers over. That of an append names the new folders; that of a rewrite names them all.
+Nothing is ever removed but by `clean_up`. One process writes to a table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.session import small_table, write_parquet
-from quayside.sinks.files import Folder
+from quayside.sinks.files import Folder, TaskFolder, count_numbered
+
+VERSIONS = "_versions"
 
 # The folder of a change is named like a partition, so that real partitions can lie below it.
 CHANGE = "quayside_change"
 
-READER_GRACE_SECONDS = 3600
-SMALL_PART_BYTES = 256 << 20
+# A rewritten row remembers the change that first added it, so that streams can still find it.
+ORIGIN = "quayside_origin"
+
+MAX_INCREMENTS = 32
 
-# Every so many versions list the whole table, so that a reader need not go back further.
-FULL_LISTING_EVERY = 50
+# The folders that this process has made, which alone it may remove.
+_made_here: set[str] = set()
 
 
-@dataclass(frozen=True)
-class Part:
-    """A folder of Parquet files that never changes. `schema` is its Spark schema as JSON."""
+class Part(NamedTuple):
+    """A folder of Parquet files that never changes. `schema` is its Spark schema as JSON.
+
+    Its rows were first added by versions from `oldest` to `newest`.
+    """
 
     folder: str
     n_bytes: int
     schema: str
+    oldest: int = 0
+    newest: int = 0
 
     @property
     def partition(self) -> str | None:
@@ -53,8 +60,23 @@ class BatchId(NamedTuple):
     number: int
 
 
-def _version_file(version: int) -> str:
-    return f"_versions/{version:012d}.json"
+class Listing(NamedTuple):
+    """A table after `n_versions` changes: its parts, and the last batch of each query."""
+
+    n_versions: int = 0
+    parts: tuple[Part, ...] = ()
+    batches: dict[str, int] = {}
+
+    def caught_up(self, folder: Folder | TaskFolder) -> Listing:
+        n_versions = count_numbered(folder, _version_file, self.n_versions)
+        versions, parts = [], self.parts
+        for number in reversed(range(self.n_versions, n_versions)):
+            versions.append(json.loads(folder.read_text(_version_file(number))))
+            if not versions[-1]["is_append"]:
+                parts = ()
+                break
+        parts += tuple(Part(*part) for version in reversed(versions) for part in version["parts"])
+        return Listing(n_versions, parts, versions[0]["batches"]) if versions else self
 
 
 class Table:
@@ -69,56 +91,53 @@ class Table:
         self.spark = spark
         self.path = path
         self.columns = columns
-        self._folder = Folder(spark, path)
-        self._n_versions = 0
-        self._parts: list[Part] = []
-        self._last_batches: dict[str, int] = {}
+        self.folder = Folder(spark, path)
+        self._listing = Listing()
         self._lock = threading.RLock()
-        self._written: set[Part] = set()
-        self._superseded: list[tuple[float, Part]] = []
 
     @property
     def parts(self) -> list[Part]:
         """The parts of the latest version, oldest first."""
-        self._refresh()
-        return list(self._parts)
+        return list(self._latest().parts)
 
     @property
     def n_versions(self) -> int:
-        self._refresh()
-        return self._n_versions
+        return self._latest().n_versions
+
+    def exists(self) -> bool:
+        return self.folder.exists(VERSIONS)
+
+    def create(self) -> None:
+        """Mark the folder as a table, so that it can be followed before its first change."""
+        self.folder.make(VERSIONS)
 
     def has_applied(self, batch_id: BatchId | None) -> bool:
-        self._refresh()
-        return bool(batch_id) and batch_id.number <= self._last_batches.get(batch_id.query, -1)
+        return bool(batch_id) and batch_id.number <= self._latest().batches.get(batch_id.query, -1)
 
     def read(self) -> DataFrame:
-        """The latest version. The DataFrame stays on that version while the table moves on."""
+        """The latest version. The DataFrame stays on that version until the next `clean_up`."""
         return self.read_parts(self.parts)
 
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """Some parts, with the columns of the last. A partition column shows if all have it."""
+    def read_parts(self, parts: Sequence[Part], with_origin: bool = False) -> DataFrame:
+        """Some parts, with the columns of the last. A partition column shows if all have it.
+
+        Rows that are to be rewritten need their ORIGIN, or streams of the table will lose them.
+        """
         if not parts:
             if self.columns is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return small_table(self.spark, [], self.columns)
+            rows = small_table(self.spark, [], self.columns)
+            return rows.withColumn(ORIGIN, F.lit("")) if with_origin else rows
         by_partition = [part for part in parts if part.partition]
         if 0 < len(by_partition) < len(parts):
-            others = self.read_parts([part for part in parts if not part.partition])
-            return others.unionByName(self.read_parts(by_partition).select(*others.columns))
-        schema = StructType.fromJson(json.loads(parts[-1].schema))
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(self._folder / part.folder for part in parts)).drop(CHANGE)
-
-    def unused_folders(self) -> list[str]:
-        """What earlier versions and failed writes left behind, for a retention job to remove.
-
-        A change that is still being written shows here too.
-        """
-        used = {part.folder for part in self.parts}
-        changes = [name for name in self._folder.names() if "=" in name and name not in used]
-        folders = [name for change in changes for name in self._partitions(change) or [change]]
-        return [self._folder / name for name in folders if name not in used]
+            others = self.read_parts([part for part in parts if not part.partition], with_origin)
+            return others.union(self.read_parts(by_partition, with_origin).select(*others.columns))
+        schema = StructType.fromJson(json.loads(parts[-1].schema)).add(ORIGIN, "string")
+        reader = self.spark.read.schema(schema.add(CHANGE, "string")).option("basePath", self.path)
+        rows = reader.parquet(*(self.folder / part.folder for part in parts))
+        if with_origin:
+            return rows.withColumn(ORIGIN, F.coalesce(ORIGIN, CHANGE)).drop(CHANGE)
+        return rows.drop(ORIGIN, CHANGE)
 
     def append(
         self, rows: DataFrame, batch_id: BatchId | None = None, rows_per_file: int = 0
@@ -136,70 +155,72 @@ class Table:
     ) -> list[Part]:
         """Write rows into the table's folder without showing them to readers yet."""
         change = f"{CHANGE}=c{uuid.uuid4().hex}"
-        write_parquet(rows, self._folder / change, partition_by, rows_per_file)
+        _made_here.add(change)
+        write_parquet(rows, self.folder / change, partition_by, rows_per_file)
         folders = self._partitions(change) if partition_by else [change]
-        self.columns = rows.schema
-        parts = [Part(name, self._folder.n_bytes(name), rows.schema.json()) for name in folders]
-        self._written.update(parts)
-        return parts
+        self.columns = schema = StructType([item for item in rows.schema if item.name != ORIGIN])
+        return [Part(name, self.folder.n_bytes(name), schema.json()) for name in folders]
 
     def commit(
         self, added: Sequence[Part], removed: Sequence[Part] = (), batch_id: BatchId | None = None
     ) -> None:
         """Switch readers over to a version with the staged parts and without the removed ones."""
         with self._lock:
-            gone, batches = set(removed), dict([batch_id] if batch_id else [])
-            if not gone <= set(self.parts):
+            (number, current, batches), gone = self._latest(), set(removed)
+            if not gone <= set(current):
                 raise RuntimeError(f"another writer has replaced these rows of {self.path}")
-            if self._n_versions % FULL_LISTING_EVERY == 0:
-                added = [*(part for part in self._parts if part not in gone), *added]
-                batches = self._last_batches | batches
-            schemas = list(dict.fromkeys(part.schema for part in added))
+            oldest = min((part.oldest for part in gone), default=number)
+            newest = max((part.newest for part in gone), default=number)
+            parts = [part._replace(oldest=oldest, newest=newest) for part in added]
+            if gone:
+                parts += [part for part in current if part not in gone]
             version = {
-                "batches": batches,
-                "schemas": schemas,
-                "added": [(p.folder, p.n_bytes, schemas.index(p.schema)) for p in added],
-                "removed": [part.folder for part in removed],
+                "number": number,
+                "is_append": not gone,
+                "changes": sorted({_change_of(part.folder).partition("=")[2] for part in added}),
+                "parts": sorted(parts, key=lambda part: part.newest),
+                "batches": batches | dict([batch_id] if batch_id else []),
             }
-            self._folder.publish_text(_version_file(self._n_versions), json.dumps(version))
-            self._advance(version)
-            self._retire(gone & self._written)
+            self.folder.publish_text(_version_file(number), json.dumps(version))
+
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and failed writes left behind, and what is being written now."""
+        return [self.folder / name for name in self._unused()]
+
+    def clean_up(self) -> list[str]:
+        """Remove the unused folders that this process wrote, and return those that it did not.
+
+        Call it when no change is under way and nobody reads an earlier version any more.
+        """
+        for name in self._unused():
+            if _change_of(name) in _made_here:
+                self.folder.remove(name)
+                if name != _change_of(name) and not self._partitions(_change_of(name)):
+                    self.folder.remove(_change_of(name))
+        return self.unused_folders()
+
+    def _unused(self) -> list[str]:
+        used = {part.folder for part in self.parts}
+        names = self.folder.names() if self.folder.exists() else []
+        changes = [name for name in names if name.startswith(CHANGE) and name not in used]
+        folders = [name for change in changes for name in self._partitions(change) or [change]]
+        return [name for name in folders if name not in used]
 
     def _partitions(self, change: str) -> list[str]:
-        return [f"{change}/{name}" for name in self._folder.names(change) if "=" in name]
+        return [f"{change}/{name}" for name in self.folder.names(change) if "=" in name]
 
-    def _refresh(self) -> None:
+    def _latest(self) -> Listing:
         with self._lock:
-            latest = self._folder.count_numbered(_version_file, self._n_versions) - 1
-            self._n_versions = max(self._n_versions, latest - latest % FULL_LISTING_EVERY)
-            while self._n_versions <= latest:
-                self._advance(json.loads(self._folder.read_text(_version_file(self._n_versions))))
-
-    def _advance(self, version: dict) -> None:
-        earlier = self._parts if self._n_versions % FULL_LISTING_EVERY else []
-        removed = set(version["removed"])
-        self._parts = [part for part in earlier if part.folder not in removed]
-        self._parts += [Part(name, n, version["schemas"][i]) for name, n, i in version["added"]]
-        self._last_batches |= version["batches"]
-        self._n_versions += 1
-
-    def _retire(self, own_parts: set[Part]) -> None:
-        """Remove superseded parts that this object wrote, once their readers have had time."""
-        now = time.monotonic()
-        self._superseded += [(now + READER_GRACE_SECONDS, part) for part in own_parts]
-        while self._superseded and self._superseded[0][0] <= now:
-            _, part = self._superseded.pop(0)
-            self._written.remove(part)
-            self._folder.remove(part.folder)
+            self._listing = self._listing.caught_up(self.folder)
+            return self._listing
 
 
 class KeyedTable(Table):
     """A table of one row per key, kept current by merging in increments.
 
     `combine` reduces rows to one per key, and must not care about their order or grouping, as
-    with sums or a latest-wins rule. A small table is rewritten by every merge. In a large one an
-    increment is merged with the recent parts only, and an older part is rewritten once those have
-    grown to half its size, so the cost of a merge follows the increment and not the table.
+    with sums or a latest-wins rule. Increments are appended and combined on reading; the table is
+    rewritten only when there are MAX_INCREMENTS of them.
     """
 
     def __init__(
@@ -218,17 +239,39 @@ class KeyedTable(Table):
         return self.combine(rows) if len(parts) > 1 else rows
 
     def merge(self, increment: DataFrame, batch_id: BatchId | None = None) -> None:
-        if self.has_applied(batch_id):
-            return
-        recent = self._worth_rewriting()
-        rows = increment.unionByName(self.read_parts(recent)) if recent else increment
-        self.commit(self.stage(self.combine(rows)), recent, batch_id)
-
-    def _worth_rewriting(self) -> list[Part]:
-        older, recent = self.parts[:-1], self.parts[-1:]
-        while older:
-            if older[-1].n_bytes > max(SMALL_PART_BYTES, 2 * sum(p.n_bytes for p in recent)):
-                break
-            recent.append(older.pop())
-        is_one_large_part = len(recent) == 1 and recent[0].n_bytes > SMALL_PART_BYTES
-        return [] if is_one_large_part else recent
+        if len(parts := self.parts) < MAX_INCREMENTS:
+            self.append(self.combine(increment), batch_id)
+        else:
+            self.replace(self.combine(increment.unionByName(self.read_parts(parts))), batch_id)
+
+
+class JointAppend:
+    """Appends one batch to several tables, so that a crash between two of them can be made good.
+
+    The staged parts are noted in `folder` before any table gets its own.
+    """
+
+    def __init__(self, folder: Folder, table_named: Callable[[str], Table]):
+        self._folder, self._table_named = folder, table_named
+
+    def commit(self, staged: dict[str, list[Part]], batch_id: BatchId) -> None:
+        """Commit the parts to the tables of these names, in this order."""
+        number = count_numbered(self._folder, str)
+        self._folder.publish_text(str(number), json.dumps([staged, batch_id]))
+        self.complete()
+
+    def complete(self) -> None:
+        """Finish the last commit, if it was interrupted."""
+        if n_commits := count_numbered(self._folder, str):
+            staged, batch = json.loads(self._folder.read_text(str(n_commits - 1)))
+            for name, parts in staged.items():
+                if not (table := self._table_named(name)).has_applied(BatchId(*batch)):
+                    table.commit([Part(*part) for part in parts], batch_id=BatchId(*batch))
+
+
+def _version_file(version: int) -> str:
+    return f"{VERSIONS}/{version:012d}.json"
+
+
+def _change_of(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -21,12 +21,16 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
 
+from quayside.sinks.files import TaskFolder
 from quayside.sources.settings import QueueSettings
 
 IDLE_SECONDS = 1.0
 MAX_RETRY_DELAY_SECONDS = 600
 MAX_PREFETCH = 65_535
 
+# Once a folder holds this file, readers may have passed it, so no later block counts as stored.
+SEAL = "_sealed"
+
 
 class Delivery(NamedTuple):
     tag: int
@@ -64,17 +68,20 @@ class PikaSubscription:
 
         self._errors = pika.exceptions
         options = {"host": host, "port": settings.port}
-        if settings.username is not None:
-            password = settings.password or ""
-            options["credentials"] = pika.PlainCredentials(settings.username, password)
+        if settings.username is not None or settings.password is not None:
+            usual = pika.ConnectionParameters
+            options["credentials"] = pika.PlainCredentials(
+                usual.DEFAULT_USERNAME if settings.username is None else settings.username,
+                usual.DEFAULT_PASSWORD if settings.password is None else settings.password,
+            )
         # A broker stops delivering at the prefetch limit, so it must cover all that stays unacked.
-        bounded = settings.acknowledge and settings.max_count <= MAX_PREFETCH
+        prefetch = settings.max_count if settings.acknowledge else 0
         patience = min(IDLE_SECONDS, settings.max_age_ms / 1000)
         with self._translated(), ExitStack() as on_failure:
             self._connection = pika.BlockingConnection(pika.ConnectionParameters(**options))
             on_failure.callback(self.close)
             self._channel = self._connection.channel()
-            self._channel.basic_qos(prefetch_count=settings.max_count if bounded else 0)
+            self._channel.basic_qos(prefetch_count=prefetch)
             self._deliveries = self._channel.consume(settings.queue, inactivity_timeout=patience)
             on_failure.pop_all()
 
@@ -104,19 +111,34 @@ class PikaSubscription:
 
 @dataclass
 class ShiftReport:
-    """What one consumer did, and the last `host` that it reached."""
+    """What one consumer did, and the `host` and `failures_in_a_row` for the next to start from."""
 
     queue: str
     host: str | None = None
     n_stored: int = 0
     n_acknowledged: int = 0
     n_failures: int = 0
+    failures_in_a_row: int = 0
     is_drained: bool = False
+    is_refused: bool = False
     error: str | None = None
 
 
 SHIFT_REPORT = """queue string, host string, n_stored bigint, n_acknowledged bigint,
-    n_failures bigint, is_drained boolean, error string"""
+    n_failures bigint, failures_in_a_row bigint, is_drained boolean, is_refused boolean,
+    error string"""
+
+
+def broker_problems(settings: QueueSettings) -> list[str]:
+    """Why a live queue cannot be consumed with these settings; empty if it can."""
+    is_too_large = settings.acknowledge and settings.max_count > MAX_PREFETCH
+    return settings.receiver_problems() + [f"count limit above {MAX_PREFETCH}"] * is_too_large
+
+
+def retry_delay(settings: QueueSettings, failures_in_a_row: int) -> float:
+    """The seconds to wait after so many failures."""
+    doubled = settings.retry_delay_ms / 1000 * 2 ** min(failures_in_a_row - 1, 64)
+    return max(0, min(doubled, MAX_RETRY_DELAY_SECONDS))
 
 
 class Consumer:
@@ -133,34 +155,39 @@ class Consumer:
         self._settings, self._folder, self._seqs = settings, folder, seqs
         self._subscribe, self._max_retries = subscribe, max_retries
         self._report = ShiftReport(settings.queue)
-        self._failures_in_a_row = 0
 
-    def run(self, seconds: float, first_host: str | None = None) -> ShiftReport:
+    def run(
+        self, seconds: float, first_host: str | None = None, earlier_failures: int = 0
+    ) -> ShiftReport:
         """Consume for `seconds` from the first connection, or until the queue is idle.
 
-        Failures in a row alternate between the hosts and double the delay. A block that is stored
-        and acknowledged resets the delay. Once every host has had its turn, the consumer gives up
-        rather than wait for longer than its shift lasts.
+        A queue that is not acknowledged would start over on a new channel, so it is always read
+        until it is idle. Failures in a row alternate between the hosts and double the delay; an
+        acknowledged block or an idle queue resets it. Once every host has had its turn, the
+        consumer gives up rather than wait for longer than its shift lasts.
         """
-        hosts = sorted(self._settings.hosts, key=lambda host: host != first_host)
-        turns, deadline = cycle(hosts), math.inf
+        report, settings = self._report, self._settings
+        report.failures_in_a_row = earlier_failures
+        turns, deadline = cycle(sorted(settings.hosts, key=lambda h: h != first_host)), math.inf
+        report.host = next(turns)
         while True:
             try:
-                with closing(self._subscribe(host := next(turns), self._settings)) as channel:
-                    self._report.host, deadline = host, min(deadline, time.monotonic() + seconds)
-                    self._report.is_drained = self._land_blocks(channel, deadline)
-                return self._report
+                with closing(self._subscribe(report.host, settings)) as channel:
+                    if settings.acknowledge:
+                        deadline = min(deadline, time.monotonic() + seconds)
+                    return replace(
+                        report, is_drained=self._land_blocks(channel, deadline), failures_in_a_row=0
+                    )
             except OSError as error:
-                delay = self._settings.retry_delay_ms / 1000 * 2**self._failures_in_a_row
-                self._report.n_failures += 1
-                self._failures_in_a_row += 1
-                if (
-                    isinstance(error, PermissionError)
-                    or self._failures_in_a_row > self._max_retries
-                    or (self._failures_in_a_row >= len(hosts) and delay > seconds)
-                ):
-                    return replace(self._report, error=f"{type(error).__name__}: {error}")
-                time.sleep(max(0, min(delay, MAX_RETRY_DELAY_SECONDS)))
+                report.n_failures += 1
+                report.failures_in_a_row += 1
+                report.host, report.is_refused = next(turns), isinstance(error, PermissionError)
+                n_tries = min(report.n_failures, report.failures_in_a_row)
+                delay = retry_delay(settings, report.failures_in_a_row)
+                is_overdue = delay > seconds and report.failures_in_a_row >= len(settings.hosts)
+                if report.is_refused or n_tries > self._max_retries or is_overdue:
+                    return replace(report, error=f"{type(error).__name__}: {error}")
+                time.sleep(delay)
 
     def _land_blocks(self, channel: Subscription, deadline: float) -> bool:
         """Store and acknowledge one block after another; tell whether the queue ran empty."""
@@ -172,7 +199,7 @@ class Consumer:
             if block and self._settings.acknowledge:
                 channel.acknowledge(block[-1][0].tag)
                 self._report.n_acknowledged += len(block)
-                self._failures_in_a_row = 0
+                self._report.failures_in_a_row = 0
             if is_idle or not self._seqs or time.monotonic() > deadline:
                 return is_idle
 
@@ -205,12 +232,14 @@ class Consumer:
         self._report.n_stored += len(block)
 
 
-def _publish(table: pa.Table, folder: str, name: str) -> None:
+def _publish(table: pa.Table, address: str, name: str) -> None:
     """Write under a name that Spark ignores and then rename, so no reader sees half a file."""
-    files, path = pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    files.create_dir(path)
-    pyarrow.parquet.write_table(table, f"{path}/_{name}", filesystem=files)
-    if isinstance(files, pyarrow.fs.LocalFileSystem):
-        with open(f"{path}/_{name}", "rb") as mounted:
+    folder = TaskFolder(address)
+    folder.files.create_dir(folder.path)
+    pyarrow.parquet.write_table(table, folder / f"_{name}", filesystem=folder.files)
+    if isinstance(folder.files, pyarrow.fs.LocalFileSystem):
+        with open(folder / f"_{name}", "rb") as mounted:
             os.fsync(mounted.fileno())
-    files.move(f"{path}/_{name}", f"{path}/{name}")
+    folder.files.move(folder / f"_{name}", folder / name)
+    if folder.exists(SEAL):
+        raise RuntimeError("this consumer has outlived its shift")

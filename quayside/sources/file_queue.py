@@ -2,33 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.lookup import broadcast_if_small, is_small
+from quayside.session import written
 from quayside.sinks.table import BatchId, Table
+from quayside.sources.logs import SOURCE, with_source
 
-RECEIPT_COLUMNS = ["source_file", "queue"]
+RECEIPT_KEY = [SOURCE, "queue"]
 
 
 class Receipts:
-    """The record of which messages have been taken off file-backed queues.
+    """The record of which messages of file-backed queues are stored, and which are taken off them.
 
-    A checkpoint tells one consumer where it was. A receipt tells all consumers, present and
-    future, that a queue's messages in a file are safely stored elsewhere. Like a broker's
-    cumulative acknowledgement it covers them all at once. The log's own files are never touched.
+    A checkpoint tells one consumer where it was. A receipt says that a queue's messages in a file
+    are safely stored elsewhere. An acknowledged one tells that to all consumers, present and
+    future, like a broker's cumulative acknowledgement. The log's own files are never touched.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, "source_file string, queue string")
+        self.table = Table(spark, path, f"{SOURCE} string, queue string, acknowledged boolean")
 
     def waiting(self, log: DataFrame) -> DataFrame:
-        """The messages of a log, straight from its files, that nobody has acknowledged."""
-        messages = log.withColumn("source_file", F.col("_metadata.file_path"))
-        if not self._table.parts:
-            return messages
-        unseen = messages.join(self._table.read(), RECEIPT_COLUMNS, "left_anti")
-        return unseen.select(*messages.columns)
+        """The messages of a log that nobody has acknowledged."""
+        return self.sieve()(with_source(log))
+
+    def sieve(self, only_acknowledged: bool = True) -> Callable[[DataFrame], DataFrame]:
+        """A function that drops from a batch the messages that have a receipt by now.
+
+        Many receipts are first narrowed to those of the batch, so that no body is shuffled.
+        """
+        if not self.table.parts:
+            return lambda batch: batch
+        all_receipts = self.table.read().where(F.col("acknowledged") | F.lit(not only_acknowledged))
+
+        def unreceipted(batch: DataFrame) -> DataFrame:
+            receipts = all_receipts
+            if not is_small(receipts):
+                own = batch.select(*RECEIPT_KEY).distinct()
+                receipts = written(receipts.join(own, RECEIPT_KEY, "semi"), "receipts")
+            return batch.join(broadcast_if_small(receipts), RECEIPT_KEY, "anti")[batch.columns]
+
+        return unreceipted
 
     def acknowledge(self, stored: DataFrame, batch_id: BatchId) -> None:
         """Take messages that came from `waiting`, and are now stored, off their queues."""
-        self._table.append(stored.select(*RECEIPT_COLUMNS).distinct(), batch_id)
+        self.table.append(receipts_for(stored, F.lit(True)), batch_id)
+
+
+def receipts_for(stored: DataFrame, acknowledged: Column) -> DataFrame:
+    return stored.select(*RECEIPT_KEY).distinct().withColumn("acknowledged", acknowledged)

@@ -1,4 +1,7 @@
-"""Message logs: Parquet files with one row per delivery, read as a table or as a stream."""
+"""Message logs: Parquet files with one row per delivery, read as a table or as a stream.
+
+The logs that this library lands are `Table`s. Any other Parquet file or folder is read as it is.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,18 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sinks.files import Folder
+from quayside.sinks.table import ORIGIN, Table
+from quayside.sources.appends import stream_appends
 
 MESSAGE_LOG = "seq bigint, queue string, received_at timestamp, body binary"
 DELIVERY_LOG = f"{MESSAGE_LOG}, channel_id bigint, delivery_tag bigint, redelivered boolean"
 
+# The column that names the file, or the append to a table, in which a message first landed.
+SOURCE = "source_file"
+
 MAX_BYTES_PER_BATCH = "spark.quayside.maxBytesPerBatch"
 BATCH_BYTES_PER_CORE = 128 << 20
 
@@ -31,23 +39,43 @@ def require_columns(schema: StructType, columns: str = MESSAGE_LOG) -> None:
         raise ValueError(f"not a message log: it lacks {', '.join(missing)}")
 
 
+def with_source(log: DataFrame) -> DataFrame:
+    """Add SOURCE to a log read straight from files. Others have it among their `columns`."""
+    return log if SOURCE in log.columns else log.withColumn(SOURCE, F.col("_metadata.file_path"))
+
+
 def read_log(spark: SparkSession, path: str, columns: str = MESSAGE_LOG) -> DataFrame:
-    """All messages in a Parquet file or under a folder."""
-    return spark.read.schema(columns).parquet(path, recursiveFileLookup=True)
+    """All messages of a log. `columns` may include SOURCE."""
+    names, stored = _declared(columns)
+    if (table := Table(spark, path, stored)).exists():
+        return table.read_parts(table.parts, True).withColumnRenamed(ORIGIN, SOURCE)[names]
+    messages = spark.read.schema(stored).parquet(path, recursiveFileLookup=True)
+    return with_source(messages) if SOURCE in names else messages
 
 
 def stream_log(spark: SparkSession, path: str, columns: str = MESSAGE_LOG) -> DataFrame:
-    """The messages in a file or under a folder, and those that land there later, as a stream.
+    """The messages of a log, and those that land in it later. `columns` may include SOURCE.
 
     Files without the declared columns are refused here, as Spark would read those as nulls.
     """
+    names, stored = _declared(columns)
+    if (table := Table(spark, path, stored)).exists():
+        require_columns(table.read_parts(table.parts[-1:]).schema, stored.toDDL())
+        appended = stream_appends(table, stored, batch_bytes(spark))
+        return appended.withColumnRenamed(ORIGIN, SOURCE)[names]
     try:
-        require_columns(spark.read.parquet(path, recursiveFileLookup=True).schema, columns)
+        require_columns(spark.read.parquet(path, recursiveFileLookup=True).schema, stored.toDDL())
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    if Folder(spark, path).is_file():
+    if table.folder.is_file():
         # A file stream takes a folder or a pattern, so name the file by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(stored).option("maxBytesPerTrigger", batch_bytes(spark))
+    messages = reader.parquet(path, recursiveFileLookup=True)
+    return with_source(messages) if SOURCE in names else messages
+
+
+def _declared(columns: str) -> tuple[list[str], StructType]:
+    schema = StructType.fromDDL(columns)
+    return schema.names, StructType([item for item in schema if item.name != SOURCE])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,7 @@ CONFIG_COLUMNS = {
 }
 
 AVRO_DECODERS = ("avro", "framed", "versioned")
-DECODERS = ("raw", "text", *AVRO_DECODERS, "custom")
+BUILT_IN_DECODERS = ("raw", "text", *AVRO_DECODERS)
 MAX_QUEUES = 100_000
 
 
@@ -72,10 +72,10 @@ class QueueSettings:
         }
         return [problem for problem, applies in checks.items() if applies]
 
-    def decoder_problems(self, registry: SchemaRegistry) -> list[str]:
-        """Why the queue's messages cannot be decoded with these settings; empty if they can."""
+    def decoder_problems(self, registry: SchemaRegistry, supplied: Collection[str]) -> list[str]:
+        """Why neither a built-in decoder nor one of the `supplied` names can decode the queue."""
         if self.decoder not in AVRO_DECODERS:
-            return [] if self.decoder in DECODERS else ["unknown decoder"]
+            return [] if self.decoder in (*BUILT_IN_DECODERS, *supplied) else ["unknown decoder"]
         if self.schema_name not in registry:
             return ["unknown schema"]
         named = registry[self.schema_name]
@@ -90,8 +90,8 @@ class QueueSettings:
         except SchemaError:
             return ["invalid schema"]
 
-    def problems(self, registry: SchemaRegistry) -> list[str]:
-        return self.receiver_problems() + self.decoder_problems(registry)
+    def problems(self, registry: SchemaRegistry, supplied: Collection[str] = ()) -> list[str]:
+        return self.receiver_problems() + self.decoder_problems(registry, supplied)
 
 
 def load_settings(

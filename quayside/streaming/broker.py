@@ -2,13 +2,14 @@
 
 A queue cannot be read twice, as Spark expects of a source. So receiving is a job of its own: every
 batch interval it runs one shift of consumers, one task each, which store and acknowledge blocks.
-Other jobs then stream the landed log, which can be replayed at will.
+Each shift is then appended to the log, which other jobs can stream, replay and compact.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
@@ -16,8 +17,11 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from quayside.sinks.files import Folder
+from quayside.sinks.files import count_numbered
+from quayside.sinks.table import CHANGE, BatchId, Part, Table
+from quayside.sources import amqp
 from quayside.sources.amqp import SHIFT_REPORT, Consumer, PikaSubscription, ShiftReport, Subscribe
 from quayside.sources.logs import DELIVERY_LOG, read_log, stream_log
 from quayside.sources.settings import QueueSettings
@@ -35,8 +39,8 @@ class BrokerReceiver:
 
     `n_consumers` is one number for all queues, or one for each, so that a busy queue can have
     more. A consumer occupies a core. A queue that is not to be acknowledged would deliver the same
-    messages to every shift, so it gets one consumer, in the first shift only. `subscribe` replaces
-    the AMQP client.
+    messages to every shift, so one consumer reads it to its end, however long that shift then
+    takes. `subscribe` replaces the AMQP client.
     """
 
     def __init__(
@@ -50,17 +54,19 @@ class BrokerReceiver:
     ):
         self._slots: list[QueueSettings] = []
         for queue in queues:
-            if problems := queue.receiver_problems():
+            if problems := amqp.broker_problems(queue):
                 raise ValueError(f"queue {queue.queue}: {', '.join(problems)}")
             n = n_consumers if isinstance(n_consumers, int) else n_consumers[queue.queue]
             self._slots += [queue] * (n if queue.acknowledge else 1)
         if not 1 <= len(self._slots) <= 1 << CONSUMER_BITS:
             raise ValueError(f"a receiver runs 1 to {1 << CONSUMER_BITS} consumers")
-        self._last_hosts: dict[str, str | None] = {}
+        self._last_reports: dict[str, ShiftReport] = {}
+        self._next_tries: dict[str, float] = {}
         self._spark = spark
         self._new_consumer = partial(Consumer, subscribe=subscribe, max_retries=max_retries)
-        self._folder = Folder(spark, path)
-        self._folder.make()
+        self.refused: set[str] = set()
+        self.log = Table(spark, path, DELIVERY_LOG)
+        self.log.create()
 
     def start(self, run: Run) -> StreamingQuery:
         """Run a shift every `run.batch_seconds` until the returned query is stopped."""
@@ -69,50 +75,91 @@ class BrokerReceiver:
 
     def drain(self) -> None:
         """Run shifts until every queue is empty. Raises if the remaining ones make no progress."""
-        unfinished = None
-        while reports := self.run_shift(math.inf, unfinished):
+        unfinished = {queue.queue for queue in self._slots}
+        while unfinished - self.refused:
+            reports = self.run_shift(math.inf, unfinished)
             unfinished = {report.queue for report in reports if not report.is_drained}
-            if unfinished and not any(report.n_acknowledged for report in reports):
+            if unfinished - self.refused and not any(report.n_acknowledged for report in reports):
                 raise ConnectionError(f"could not drain {', '.join(sorted(unfinished))}")
+        self._raise_if_refused()
 
     def stream(self) -> DataFrame:
-        """The landed messages as an unbounded stream, for any decoder."""
-        return stream_log(self._spark, self._folder.path, DELIVERY_LOG)
+        """The landed messages as an unbounded stream, for any decoder. Batches rise in seq."""
+        return stream_log(self._spark, self.log.path, DELIVERY_LOG)
 
     def read(self) -> DataFrame:
         """The messages landed so far."""
-        return read_log(self._spark, self._folder.path, DELIVERY_LOG)
+        return read_log(self._spark, self.log.path, DELIVERY_LOG)
 
     def run_shift(self, seconds: float, only: set[str] | None = None) -> list[ShiftReport]:
-        """Run each consumer for up to `seconds` and return one report of each.
+        """Run the consumers of all queues that are due, or of `only` these, and report on each.
 
-        A consumer that reaches no host reports its error and is tried again in the next shift, so
-        one broker's outage does not stop the other queues. A shift starts at the host that last
-        answered.
+        A queue that reaches no host sits out the shifts within its delay, so one broker's outage
+        does not stop the other queues. A queue whose credentials are refused is not tried again,
+        and that is raised once no other queue is left.
         """
-        slots = [queue for queue in self._slots if only is None or queue.queue in only]
-        if not slots:
-            return []
-        shift = self._folder.count_numbered("_shifts/{}".format)
-        self._folder.publish_text(f"_shifts/{shift}", "")
-        folder, new_consumer = self._folder.uri(f"shift-{shift}"), self._new_consumer
-        hosts = [self._last_hosts.get(queue.queue) for queue in slots]
+        now = time.monotonic()
+        due = {slot.queue for slot in self._slots if self._next_tries.get(slot.queue, now) <= now}
+        slots = [queue for queue in self._slots if queue.queue in (due if only is None else only)]
+        reports = self._consume(slots, seconds) if slots else []
+        for queue, report in sorted(zip(slots, reports), key=lambda x: -x[1].failures_in_a_row):
+            self._take_note(queue, report)
+        if not self._slots:
+            self._raise_if_refused()
+        return reports
+
+    def _consume(self, slots: list[QueueSettings], seconds: float) -> list[ShiftReport]:
+        shift = count_numbered(self.log.folder, "_shifts/{}".format)
+        if shift:
+            self._append_shift(shift - 1)
+        self.log.folder.publish_text(f"_shifts/{shift}", "")
+        folder, new_consumer = self.log.folder.uri(_shift_folder(shift)), self._new_consumer
+        before = [self._last_reports.get(queue.queue, ShiftReport(queue.queue)) for queue in slots]
 
         def consume(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for number in (number for batch in batches for number in batch["id"].tolist()):
                 seqs = _seqs(shift, number, TaskContext.get().attemptNumber())
-                consumer = new_consumer(slots[number], folder, seqs)
-                yield pd.DataFrame([consumer.run(seconds, hosts[number])])
+                consumer, last = new_consumer(slots[number], folder, seqs), before[number]
+                yield pd.DataFrame([consumer.run(seconds, last.host, last.failures_in_a_row)])
 
         tasks = self._spark.range(0, len(slots), numPartitions=len(slots))
-        reports = [ShiftReport(*row) for row in tasks.mapInPandas(consume, SHIFT_REPORT).collect()]
-        self._last_hosts |= {report.queue: report.host for report in reports}
-        failed = {report.queue: report.error for report in reports if report.error}
-        for queue, error in failed.items():
-            logger.warning("a consumer of %s gave up for this shift: %s", queue, error)
-        finished = {queue.queue for queue in slots if not queue.acknowledge} - set(failed)
-        self._slots = [queue for queue in self._slots if queue.queue not in finished]
-        return reports
+        try:
+            return [ShiftReport(*row) for row in tasks.mapInPandas(consume, SHIFT_REPORT).collect()]
+        finally:
+            self._append_shift(shift)
+
+    def _append_shift(self, shift: int) -> None:
+        """Add a shift's blocks to the log. The next shift makes up for it after a crash."""
+        files, name, batch_id = self.log.folder, _shift_folder(shift), BatchId("shifts", shift)
+        if self.log.has_applied(batch_id):
+            return
+        if not files.exists(f"{name}/{amqp.SEAL}"):
+            files.publish_text(f"{name}/{amqp.SEAL}", "")
+        if any(file.startswith("block-") for file in files.names(name)):
+            part = Part(name, files.n_bytes(name), StructType.fromDDL(DELIVERY_LOG).json())
+            self.log.commit([part], batch_id=batch_id)
+
+    def _take_note(self, queue: QueueSettings, report: ShiftReport) -> None:
+        delay = amqp.retry_delay(queue, report.failures_in_a_row) if report.error else 0
+        self._last_reports[queue.queue] = report
+        self._next_tries[queue.queue] = time.monotonic() + delay
+        if report.is_refused:
+            self.refused.add(queue.queue)
+            logger.error("queue %s is given up: %s", queue.queue, report.error)
+        elif report.error:
+            logger.warning("queue %s waits for %g s: %s", queue.queue, delay, report.error)
+        elif not queue.acknowledge and not report.is_drained:
+            raise RuntimeError(f"queue {queue.queue} is too long to read without acknowledging")
+        if report.is_refused or (report.is_drained and not queue.acknowledge):
+            self._slots = [other for other in self._slots if other.queue != queue.queue]
+
+    def _raise_if_refused(self) -> None:
+        if self.refused:
+            raise PermissionError(f"access was refused for {', '.join(sorted(self.refused))}")
+
+
+def _shift_folder(shift: int) -> str:
+    return f"{CHANGE}=shift-{shift}"
 
 
 def _seqs(shift: int, consumer: int, attempt: int) -> range:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from urllib.parse import quote
@@ -14,14 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators import decoding
-from quayside.operators.decoding import Decoder
-from quayside.session import small_table
-from quayside.sinks.table import BatchId, Table
-from quayside.sources.file_queue import Receipts
-from quayside.sources.logs import MESSAGE_LOG, read_log, stream_log
+from quayside.operators.decoding import Decoder, accepted, rejected
+from quayside.session import cached, small_table
+from quayside.sinks.files import Folder
+from quayside.sinks.table import BatchId, JointAppend, Table
+from quayside.sources.file_queue import Receipts, receipts_for
+from quayside.sources.logs import MESSAGE_LOG, SOURCE, read_log, stream_log
 from quayside.sources.registry import AVRO_SCHEMAS, SchemaRegistry
-from quayside.sources.settings import AVRO_DECODERS, QUEUE_CONFIGS, QueueSettings, load_settings
-from quayside.streaming.ingest import Destination
+from quayside.sources.settings import (
+    AVRO_DECODERS,
+    BUILT_IN_DECODERS,
+    QUEUE_CONFIGS,
+    QueueSettings,
+    load_settings,
+)
+from quayside.streaming.ingest import without_accepted_bodies
 from quayside.streaming.runner import Run
 
 logger = logging.getLogger(__name__)
@@ -34,7 +42,10 @@ class ConfiguredIngest:
 
     There is one table per record type under `records/`, one `quarantine` and the `receipts`.
     Messages of other queues are left waiting, and are picked up once their settings are put right.
-    `custom_decoder` serves the queues whose decoder is 'custom'.
+    `decoders` are the caller's own, which a queue chooses by name as it does a built-in one.
+
+    Every stored message gets a receipt, whether or not its queue is acknowledged, and a batch's
+    rows and receipts are committed jointly. So neither a crash nor new settings store one twice.
     """
 
     def __init__(
@@ -44,45 +55,48 @@ class ConfiguredIngest:
         settings: Sequence[QueueSettings],
         registry: SchemaRegistry,
         output: str,
-        custom_decoder: Decoder | None = None,
+        decoders: Mapping[str, Decoder] | None = None,
     ):
-        self._spark, self._logs, self._registry = spark, logs, registry
-        self._custom_decoder = custom_decoder
-        self.problems = {queue.queue: self._problems_of(queue) for queue in settings}
-        self._routes: dict[tuple[str, str], list[QueueSettings]] = {}
-        for queue in settings:
-            if not self.problems[queue.queue]:
-                self._routes.setdefault((record_type(queue), queue.decoder), []).append(queue)
-        self.records = {name: Table(spark, f"{output}/records/{name}") for name, _ in self._routes}
+        self._spark, self._logs, self._registry, self._output = spark, logs, registry, output
+        self._decoders = decoders or {}
+        if taken := set(self._decoders) & set(BUILT_IN_DECODERS):
+            raise ValueError(f"these decoders are built in: {', '.join(sorted(taken))}")
+        self.problems = {each.queue: each.problems(registry, self._decoders) for each in settings}
+        self._queues = [queue for queue in settings if not self.problems[queue.queue]]
         self.quarantine = Table(
             spark, f"{output}/quarantine", f"log_name string, {MESSAGE_LOG}, error string"
         )
         self._receipts = Receipts(spark, f"{output}/receipts")
+        self._tables = {"quarantine": self.quarantine, "receipts": self._receipts.table}
+        types = sorted(set(map(record_type, self._queues)))
+        self.records = {name: self._table(f"records/{name}") for name in types}
 
     def start(self, run: Run) -> list[StreamingQuery]:
-        """Start one query per decoder and record type, so that none holds up another.
-
-        Each filters on its queues at the scan, which skips the row groups of the others.
-        """
+        """Start one query per log, which reads each message once."""
         for queue, problems in self.problems.items():
             if problems:
                 logger.warning("queue %s is not ingested: %s", queue, ", ".join(problems))
-        streams = [
-            self._receipts.waiting(stream_log(self._spark, path)).withColumn("log_name", F.lit(log))
-            for log, path in self._logs.items()
-        ]
-        waiting, queries = reduce(DataFrame.unionByName, streams), []
-        for route, queues in self._routes.items():
-            names = sorted(queue.queue for queue in queues)
-            # A checkpoint passes over files for good, so other queues need a new one. The receipts
-            # keep that from delivering what is stored already.
-            inputs = hashlib.sha256(repr((list(self._logs), route, names)).encode()).hexdigest()
-            own_run = replace(run, checkpoint=f"{run.checkpoint}/{route[0]}-{inputs[:16]}")
-            messages = waiting.where(F.col("queue").isin(names))
-            queries.append(own_run.launch_batches(messages, partial(self._store, queues)))
+        for log in self._logs:
+            self._joint_append(log).complete()
+        names, queries = sorted(queue.queue for queue in self._queues), []
+        unstored = self._receipts.sieve(only_acknowledged=False)
+        # A checkpoint passes over files for good, so other queues need a new one. The receipts
+        # keep that from delivering what is stored already.
+        inputs = hashlib.sha256(repr(names).encode()).hexdigest()[:16]
+        for log, path in self._logs.items() if names else ():
+            own_run = replace(run, checkpoint=f"{run.checkpoint}/{quote(log, safe='')}-{inputs}")
+            stream = stream_log(self._spark, path, f"{MESSAGE_LOG}, {SOURCE} string")
+            messages = stream.where(F.col("queue").isin(names)).withColumn("log_name", F.lit(log))
+            queries.append(own_run.launch_batches(messages, partial(self._store, log, unstored)))
         run.finish(*queries)
         return queries
 
+    def outcomes(self) -> DataFrame:
+        """The log_name, seq, queue and error of every stored message."""
+        stored = [table.read() for table in self.records.values() if table.parts]
+        rows = [table.selectExpr(*DECODED[:3], "string(null) AS error") for table in stored]
+        return reduce(DataFrame.union, rows, self.quarantine.read().select(*DECODED[:3], "error"))
+
     def report(self) -> DataFrame:
         """Per log and queue in it: its `status`, its messages, and the rows stored of them."""
         origin = ["log_name", "queue"]
@@ -115,15 +129,38 @@ class ConfiguredIngest:
             )
         )
 
-    def _problems_of(self, queue: QueueSettings) -> list[str]:
-        unserved = queue.decoder == "custom" and self._custom_decoder is None
-        return queue.problems(self._registry) + (["no custom decoder given"] if unserved else [])
+    def _table(self, name: str) -> Table:
+        return self._tables.setdefault(name, Table(self._spark, f"{self._output}/{name}"))
+
+    def _joint_append(self, log: str) -> JointAppend:
+        notes = Folder(self._spark, f"{self._output}/commits/{quote(log, safe='')}")
+        return JointAppend(notes, self._table)
 
-    def _store(self, queues: list[QueueSettings], batch: DataFrame, batch_id: BatchId) -> None:
-        destination = Destination(self.records[record_type(queues[0])], self.quarantine)
-        destination.store(self._decode(queues, batch).select(*DECODED), batch_id)
-        if acknowledged := [queue.queue for queue in queues if queue.acknowledge]:
-            self._receipts.acknowledge(batch.where(F.col("queue").isin(acknowledged)), batch_id)
+    def _store(
+        self,
+        log: str,
+        unstored: Callable[[DataFrame], DataFrame],
+        batch: DataFrame,
+        batch_id: BatchId,
+    ) -> None:
+        if self._receipts.table.has_applied(batch_id):
+            return
+        with cached(batch):
+            messages = unstored(batch)
+            present = {row.queue for row in messages.select("queue").distinct().collect()}
+            routes, staged = defaultdict(list), defaultdict(list)
+            for queue in self._queues:
+                if queue.queue in present:
+                    routes[f"records/{record_type(queue)}", queue.decoder].append(queue)
+            for (name, _), queues in routes.items():
+                own = messages.where(F.col("queue").isin([queue.queue for queue in queues]))
+                with cached(without_accepted_bodies(self._decode(queues, own)[DECODED])) as rows:
+                    staged["quarantine"] += self.quarantine.stage(rejected(rows))
+                    staged[name] += self._table(name).stage(accepted(rows))
+            if staged:
+                receipts = receipts_for(messages, _per_queue(self._queues, "acknowledge"))
+                staged["receipts"] = self._receipts.table.stage(receipts)
+                self._joint_append(log).commit(staged, batch_id)
 
     def _decode(self, queues: list[QueueSettings], messages: DataFrame) -> DataFrame:
         decoder = queues[0].decoder
@@ -131,8 +168,8 @@ class ConfiguredIngest:
             return decoding.decode_raw(messages)
         if decoder == "text":
             return decoding.decode_text(messages, _per_queue(queues, "charset"))
-        if decoder == "custom":
-            return self._custom_decoder(messages)
+        if decoder in self._decoders:
+            return self._decoders[decoder](messages)
         schema = self._registry[queues[0].schema_name]
         if decoder == "versioned":
             writers = self._registry.writers(schema.subject)
@@ -148,12 +185,12 @@ def ingest_queues(
     schemas_path: str,
     output: str,
     run: Run,
-    custom_decoder: Decoder | None = None,
+    decoders: Mapping[str, Decoder] | None = None,
 ) -> ConfiguredIngest:
     """Load and validate the tables of settings and schemas, and start a ConfiguredIngest."""
     settings = load_settings(spark.read.schema(QUEUE_CONFIGS).parquet(settings_path))
     registry = SchemaRegistry.from_table(spark.read.schema(AVRO_SCHEMAS).parquet(schemas_path))
-    job = ConfiguredIngest(spark, logs, settings, registry, output, custom_decoder)
+    job = ConfiguredIngest(spark, logs, settings, registry, output, decoders)
     job.start(run)
     return job
 
@@ -161,7 +198,7 @@ def ingest_queues(
 def record_type(queue: QueueSettings) -> str:
     """The name of the table for a queue's records."""
     is_avro = queue.decoder in AVRO_DECODERS
-    return f"avro.{quote(queue.schema_name, safe='')}" if is_avro else queue.decoder
+    return quote(f"avro.{queue.schema_name}" if is_avro else queue.decoder, safe="")
 
 
 def _per_queue(queues: list[QueueSettings], setting: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from quayside.operators.evolution import read_records, require_upgradable
 from quayside.session import cached
 from quayside.sinks.table import BatchId, Table
 from quayside.sources.file_queue import Receipts
-from quayside.sources.logs import require_columns
+from quayside.sources.logs import require_columns, with_source
 from quayside.sources.settings import QueueSettings
 from quayside.streaming.runner import Run
 
@@ -36,7 +37,7 @@ class Destination:
 
         The quarantine is first: if a retry comes with a decoder that accepts more, nothing is lost.
         """
-        with cached(decoded.withColumn("body", F.expr("if(error IS NULL, null, body)"))) as rows:
+        with cached(without_accepted_bodies(decoded)) as rows:
             self.quarantine.append(rejected(rows), batch_id)
             self.records.append(accepted(rows), batch_id)
 
@@ -44,26 +45,49 @@ class Destination:
         """All stored records, as the latest reader schema sees them."""
         return read_records(self.records)
 
+    def read_all(self) -> DataFrame:
+        """Both tables together: a row per message, with its `record` or its `error`."""
+        return self.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
 
-def land(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Copy a stream byte for byte, exactly once, into a Parquet log that any decoder can replay."""
+
+def without_accepted_bodies(decoded: DataFrame) -> DataFrame:
+    """Only the quarantine needs bytes, so the others need not be cached."""
+    return decoded.withColumn("body", F.expr("if(error IS NULL, null, body)"))
+
+
+def land(messages: DataFrame, path: str, run: Run, rows_per_file: int = 0) -> StreamingQuery:
+    """Copy a stream byte for byte, exactly once, into a log that any decoder can replay."""
     require_columns(messages.schema)
-    return run.start(messages.writeStream.format("parquet").option("path", path))
+    log = Table(messages.sparkSession, path)
+    log.create()
+    return run.for_each_batch(messages, partial(log.append, rows_per_file=rows_per_file))
 
 
 def ingest(
-    messages: DataFrame, decoder: Decoder, destination: Destination, run: Run
+    messages: DataFrame,
+    decoder: Decoder,
+    destination: Destination,
+    run: Run,
+    batch_column: str | None = None,
 ) -> StreamingQuery:
     """Decode a stream once and store every message exactly once, as a record or in quarantine.
 
     A job may resume with a newer reader schema, provided that it can read the stored records.
+    A `batch_column` is added to hold the number of the batch that stored each row.
     """
     require_columns(messages.schema)
     decoded = decoder(messages)
     require_upgradable(destination.records, decoded)
-    destination.records.columns = accepted(decoded).schema
-    destination.quarantine.columns = rejected(decoded).schema
-    return run.for_each_batch(decoded, destination.store)
+
+    def numbered(rows: DataFrame, number: int) -> DataFrame:
+        return rows.withColumn(batch_column, F.lit(number).cast("long")) if batch_column else rows
+
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
+        destination.store(numbered(batch, batch_id.number), batch_id)
+
+    destination.records.columns = accepted(numbered(decoded, 0)).schema
+    destination.quarantine.columns = rejected(numbered(decoded, 0)).schema
+    return run.for_each_batch(decoded, store)
 
 
 def land_in_blocks(
@@ -77,6 +101,7 @@ def land_in_blocks(
 
     Every reading task cuts its own input, whatever the size of the files, so nothing is shuffled.
     A batch starts at least every `max_wait_seconds` and stores its unfinished blocks too.
+    `stream_log` offers the stored blocks as a stream, each whole and within one batch.
     """
     require_columns(messages.schema)
     if max_count < 1:
@@ -84,6 +109,7 @@ def land_in_blocks(
     # The low bits of this id number the rows of a task.
     block_no = f"monotonically_increasing_id() % {1 << ROW_NUMBER_BITS} div {max_count}"
     log.columns = messages.withColumn("block_id", F.lit("")).schema
+    log.create()
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
         block_id = F.concat_ws("/", F.lit(log.n_versions), F.spark_partition_id(), F.expr(block_no))
@@ -100,11 +126,12 @@ def consume(
 
     Without `acknowledge` the queues stay as they are, for debugging beside the real consumer.
     """
-    delivered.columns = log.schema
+    delivered.columns, unacknowledged = log.schema, receipts.sieve()
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
-        delivered.append(batch.select(*log.columns), batch_id)
+        waiting = unacknowledged(batch)
+        delivered.append(waiting.select(*log.columns), batch_id)
         if acknowledge:
-            receipts.acknowledge(batch, batch_id)
+            receipts.acknowledge(waiting, batch_id)
 
-    return run.for_each_batch(receipts.waiting(log), store)
+    return run.for_each_batch(with_source(log), store)

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.clock import DAY_US, SECOND_US
+from quayside.operators.lookup import look_up
 from quayside.operators.ordered import slice_rows
+from quayside.session import written
 from quayside.sources.logs import BATCH_BYTES_PER_CORE, batch_bytes
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-MAX_HOT_KEYS = 32
 
 # A watermark starts at 1970 and drops all before it, so both clocks are set forward alike.
 CLOCK_SHIFT_US = 2_000 * 366 * DAY_US
@@ -34,16 +31,18 @@ def join_settings(spark: SparkSession) -> dict[str, str | int]:
     }
 
 
-def hot_key_splits(rows: DataFrame, key: str) -> dict[Any, int]:
-    """From a table of past traffic, the keys too busy for one task and how many they need.
-
-    Keys beyond the MAX_HOT_KEYS busiest hold small shares, and are simply joined unsplit.
-    """
-    per_task = slice_rows(rows.sparkSession)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > per_task)
-    busiest = counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()
-    return {value: min(math.ceil(count / per_task), cores) for value, count in busiest}
+def hot_key_splits(left: DataFrame, right: DataFrame, key: str, max_gap_seconds: int) -> DataFrame:
+    """From tables of the two sides' traffic, every key and span of time too busy for one task,
+    with the number of shares that each side needs there."""
+    sides = [
+        _in_spans(rows.select(key, "seq", "received_at"), key, name, max_gap_seconds)
+        for name, rows in (("left", left), ("right", right))
+    ]
+    per_task = slice_rows(left.sparkSession)
+    shares = (f"int(ceil(count(`{name}`) / {per_task})) AS n_{name}" for name in ("left", "right"))
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    needs = both.groupBy("key", "span").agg(*map(F.expr, shares))
+    return written(needs.where("n_left > 1 OR n_right > 1"), "hot-keys")
 
 
 def join_within(
@@ -51,46 +50,48 @@ def join_within(
     right: DataFrame,
     key: str,
     max_gap_seconds: int,
-    lateness: str = "1 minute",
-    left_splits: Mapping[Any, int] | None = None,
-    right_splits: Mapping[Any, int] | None = None,
+    lateness: str,
+    splits: DataFrame | None = None,
 ) -> DataFrame:
     """The pairs, as structs `left` and `right`, with equal `key` and close `received_at`.
 
-    Both streams advance by `received_at`, out of order by no more than `lateness`. Spark forgets a
-    row once the watermark shows that it can no longer match. Rows meet only within a span of time,
-    and a key in the splits is spread further by seq, with the other side copied to each share. The
-    splits must stay the same for the life of a checkpoint.
+    Both streams advance by `received_at`. A row that is out of order by more than `lateness` may be
+    dropped, which `replay.n_dropped_as_late` reports. Spark forgets a row once the watermark shows
+    that it can no longer match. Rows meet only within a span of time, and those that are in the
+    `hot_key_splits` are spread further by seq, with the other side copied to each share. The splits
+    must stay the same for the life of a checkpoint.
     """
-    gap_us = max_gap_seconds * SECOND_US
-    span_us = max(2 * gap_us, 1)
-
-    def n_shares(splits: Mapping[Any, int] | None) -> Column:
-        listed = [F.when(F.col("key") == value, n) for value, n in (splits or {}).items()]
-        return F.coalesce(*listed, F.lit(1))
-
-    def side(rows: DataFrame, name: str, own: Column, other: Column, spans: str) -> DataFrame:
-        clock = f"unix_micros(received_at) + {CLOCK_SHIFT_US} AS clock"
-        return (
-            rows.where(F.isnotnull(key))
-            .selectExpr(f"{key} AS key", clock, "seq", f"struct(*) AS `{name}`")
-            .withColumn("at", F.timestamp_micros("clock"))
-            .withWatermark("at", lateness)
-            .withColumn("own_share", F.pmod(F.hash("seq"), own))
-            .withColumn("other_share", F.explode(F.sequence(F.lit(0), other - 1)))
-            .withColumn("span", F.expr(f"explode({spans})"))
-            .alias(name[0])
-        )
-
-    n_left, n_right = n_shares(left_splits), n_shares(right_splits)
-    own_span = f"array(clock div {span_us})"
-    spans_in_reach = f"sequence((clock - {gap_us}) div {span_us}, (clock + {gap_us}) div {span_us})"
+
+    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
+        rows = _in_spans(rows, key, name, max_gap_seconds).withWatermark("at", lateness)
+        if splits is None:
+            rows = rows.selectExpr("*", "1 AS n_left", "1 AS n_right")
+        else:
+            rows = look_up(rows, splits, "key", "span")
+        return rows.selectExpr(
+            *("key", "span", "at", f"`{name}`"),
+            f"pmod(hash(seq), greatest(n_{name}, 1)) AS own_share",
+            f"explode(sequence(0, greatest(n_{other}, 1) - 1)) AS other_share",
+        ).alias(name[0])
+
     gap = f"INTERVAL {max_gap_seconds} SECONDS"
     match = f"""l.key = r.key AND l.span = r.span
                 AND l.own_share = r.other_share AND l.other_share = r.own_share
                 AND r.at >= l.at - {gap} AND r.at <= l.at + {gap}"""
-    return (
-        side(left, "left", n_left, n_right, own_span)
-        .join(side(right, "right", n_right, n_left, spans_in_reach), F.expr(match))
-        .select("left", "right")
+    pairs = side(left, "left", "right").join(side(right, "right", "left"), F.expr(match))
+    return pairs.select("left", "right")
+
+
+def _in_spans(rows: DataFrame, key: str, name: str, max_gap_seconds: int) -> DataFrame:
+    """A left row in its own span of time; a right row in every span that it can reach."""
+    gap_us = max_gap_seconds * SECOND_US
+    reach, span = gap_us if name == "right" else 0, max(2 * gap_us, 1)
+    clock = f"unix_micros(received_at) + {CLOCK_SHIFT_US}"
+    first, last = (f"({clock} {sign} {reach}) div {span}" for sign in "-+")
+    return rows.where(F.isnotnull(key)).selectExpr(
+        f"{key} AS key",
+        "seq",
+        f"struct(*) AS `{name}`",
+        f"timestamp_micros({clock}) AS at",
+        f"explode(sequence({first}, {last})) AS span",
     )

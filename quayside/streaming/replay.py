@@ -1,24 +1,29 @@
 """Feed archived logs to a streaming job in instalments, as they once arrived.
 
 Stateful jobs need each batch to follow the one before it. A live log grows in that order, but the
-files of an archive may be in any. So an archive is first copied into ranges of the ordering
-column, without a shuffle, and each range then reaches the stream as one batch.
+files of an archive may be in any. So the columns that a job needs are first copied into ranges of
+the ordering column, and each range then reaches the stream as one batch.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside.session import new_folder, write_parquet
 from quayside.sinks.files import Folder
 from quayside.sources.logs import batch_bytes
+from quayside.streaming.runner import Run
 
 MIN_INSTALMENTS = 2
 
+# With more instalments than this, rows are gathered by instalment before they are written.
+MAX_FILES_PER_TASK = 8
+
 
 def even_cuts(log: DataFrame, order: Column, n_bytes: int, at_least: int = MIN_INSTALMENTS) -> list:
     """Values of `order` that cut a log of `n_bytes` into instalments of about one batch each."""
@@ -31,7 +36,8 @@ class Replay:
     """Copies `logs` to the shared folder, with a new instalment starting at each of the `cuts`.
 
     Iterating, which can be done once, releases one instalment of all logs at a time. Drain
-    `streams` after each. The copy is removed when the last has been dealt with.
+    `streams`, or the folders at `paths`, after each, or let `feed` do both. The copy is removed
+    when the last has been dealt with.
     """
 
     def __init__(self, logs: Sequence[DataFrame], order: Column, cuts: Sequence):
@@ -39,12 +45,15 @@ class Replay:
         self.n_instalments = len(cuts) + 1
         self.streams: list[DataFrame] = []
         self._copy = Folder(spark, new_folder(spark, "replay"))
+        self.paths = [self._copy / f"released/{number}" for number in range(len(logs))]
         for number, log in enumerate(logs):
             numbered = log.withColumn("instalment", _range_number(order, cuts, 0))
+            if self.n_instalments > MAX_FILES_PER_TASK:
+                numbered = numbered.hint("rebalance", "instalment")
             write_parquet(numbered, self._copy / f"waiting/{number}", "instalment")
             self._copy.make(f"released/{number}")
             reader = spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
-            self.streams.append(reader.parquet(self._copy / f"released/{number}"))
+            self.streams.append(reader.parquet(self.paths[number]))
 
     def __iter__(self) -> Iterator[int]:
         for instalment in range(self.n_instalments):
@@ -54,6 +63,28 @@ class Replay:
             yield instalment
         self._copy.remove("released")
 
+    def feed(self, start: Callable[[Run], StreamingQuery], checkpoint: str) -> None:
+        """Run a job over all instalments: it is stopped after the first, and resumed once."""
+        query = None
+        try:
+            for instalment in self:
+                if instalment < 2:
+                    query = start(Run(checkpoint, batch_seconds=0, drain=instalment == 0))
+                query.processAllAvailable()
+                if n_late := n_dropped_as_late(query):
+                    raise ValueError(f"{n_late} rows were dropped for being late")
+                if instalment == self.n_instalments - 1:
+                    query.stop()
+        finally:
+            if query is not None:
+                query.stop()
+
+
+def n_dropped_as_late(query: StreamingQuery) -> int:
+    """The rows that the query's recent batches have dropped for being behind a watermark."""
+    steps = (step for progress in query.recentProgress for step in progress.stateOperators)
+    return sum(step.numRowsDroppedByWatermark for step in steps)
+
 
 def _range_number(order: Column, cuts: Sequence, first: int) -> Column:
     """A binary search among the cuts, as an expression."""

@@ -4,11 +4,15 @@ Spark's per-key state functions pass all rows of a key through one task, and one
 third of the traffic. So each batch runs through the same skew-proof operators as a table, and what
 the next batch must know is kept in a table beside the checkpoint. Output is written before state:
 a batch that fails in between is computed again from the same state, and its output is not repeated.
+
+Batches must follow each other in order. One that reaches back behind an earlier one fails the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +25,7 @@ from quayside.operators.alerts import (
     alert_changes,
     telling_messages,
 )
-from quayside.operators.blocks import Limits, describe_blocks
+from quayside.operators.blocks import Limits, block_labels, block_pieces, describe_blocks
 from quayside.operators.decoding import Decoder
 from quayside.operators.ordered import best_per_key
 from quayside.session import cached
@@ -36,7 +40,10 @@ MANIFEST = """queue string, channel_id bigint, block_id bigint, first_seq bigint
 def keep_block_manifest(
     deliveries: DataFrame, limits: Limits, closed_blocks: Table, run: Run
 ) -> StreamingQuery:
-    """Form each receiver's blocks from a stream in seq order, appending each as it closes."""
+    """Form each receiver's blocks from a stream in seq order, appending each as it closes.
+
+    Deliveries need a `body`, or just its size as `n_bytes`.
+    """
     closed_blocks.columns = MANIFEST
     state = _open_blocks(closed_blocks, run)
 
@@ -64,8 +71,42 @@ def keep_block_manifest(
             closed_blocks.append(blocks.where("closed_by IS NOT NULL").drop("anchor"), batch_id)
             state.merge(blocks.where("closed_by IS NULL"), batch_id)
 
-    sized = deliveries.select(*RECEIVER, "seq", "received_at", body_size().alias("n_bytes"))
-    return run.for_each_batch(sized, _unless_applied(state, store))
+    size = "n_bytes" if "n_bytes" in deliveries.columns else body_size().alias("n_bytes")
+    sized = deliveries.select(*RECEIVER, "seq", "received_at", size)
+    return _run_in_order(sized, RECEIVER, F.col("seq"), state, store, run)
+
+
+def label_blocks(
+    deliveries: DataFrame, limits: Limits, channels: DataFrame, labelled: Table, run: Run
+) -> StreamingQuery:
+    """Append each delivery at once with its block_id, block_pos and closed_by, in seq order.
+
+    The age of a receiver's first block counts from its `opened_at` in `channels`, if it is there.
+    """
+    labels = {"block_id": "bigint", "block_pos": "bigint", "closed_by": "string"}
+    blanks = {name: F.lit(None).cast(kind) for name, kind in labels.items()}
+    labelled.columns = deliveries.withColumns(blanks).schema
+    starts = channels.selectExpr("channel_id", "unix_micros(opened_at) AS opened")
+    state = KeyedTable(
+        labelled.spark,
+        f"{run.checkpoint}/open_blocks",
+        lambda blocks: best_per_key(blocks, RECEIVER, "block_id", "held"),
+        "queue string, channel_id bigint, block_id bigint, held bigint, anchor bigint",
+    )
+
+    def resumed(receivers: DataFrame) -> DataFrame:
+        rules = limits(receivers).join(state.read(), RECEIVER, "left")
+        rules = rules.join(starts, "channel_id", "left")
+        return rules.withColumn("anchor", F.coalesce("anchor", "opened"))
+
+    def store(batch: DataFrame, batch_id: BatchId) -> None:
+        with cached(block_pieces(batch, resumed, RECEIVER, "seq")) as pieces:
+            rows = batch.join(block_labels(pieces, "seq").select("seq", *labels), "seq")
+            labelled.append(rows.select(*batch.columns, *labels), batch_id)
+            tails = pieces.where("is_full IS NULL").withColumn("held", F.expr("held + n_messages"))
+            state.merge(tails.select(*RECEIVER, "block_id", "held", "anchor"), batch_id)
+
+    return _run_in_order(deliveries, RECEIVER, F.col("seq"), state, store, run)
 
 
 def read_block_manifest(closed_blocks: Table, run: Run) -> DataFrame:
@@ -90,7 +131,7 @@ def keep_reject_alerts(
             alerts.append(changes, batch_id)
             state.replace(memory, batch_id)
 
-    return run.for_each_batch(messages, _unless_applied(state, store))
+    return _run_in_order(messages, ["queue"], F.col("seq"), state, store, run)
 
 
 def suppress_repeats(
@@ -126,7 +167,7 @@ def suppress_repeats(
             recent = periods.where(F.col("last_at") >= now - memory_us)
             state.replace(recent.select(key, "last_at"), batch_id)
 
-    return run.for_each_batch(timed, _unless_applied(state, store))
+    return _run_in_order(timed, [], F.struct("last_at", "event.seq"), state, store, run)
 
 
 def _open_blocks(closed_blocks: Table, run: Run) -> KeyedTable:
@@ -138,6 +179,31 @@ def _open_blocks(closed_blocks: Table, run: Run) -> KeyedTable:
     )
 
 
-def _unless_applied(state: Table, store: Store) -> Store:
-    """State is written last, so a batch that it already reflects has nothing left to do."""
-    return lambda batch, batch_id: None if state.has_applied(batch_id) else store(batch, batch_id)
+def _run_in_order(
+    stream: DataFrame, keys: Sequence[str], order: Column, state: Table, store: Store, run: Run
+) -> StreamingQuery:
+    """Call `store` for each batch that `state` does not reflect yet, if it follows the earlier."""
+
+    def extent(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min(order).alias("first"), F.max(order).alias("last"))
+
+    marks = KeyedTable(
+        state.spark,
+        f"{run.checkpoint}/high_water",
+        lambda rows: rows.groupBy(*keys).agg(F.max("last").alias("last")),
+        extent(stream).drop("first").schema,
+    )
+
+    def store_in_order(batch: DataFrame, batch_id: BatchId) -> None:
+        with cached(extent(batch)) as reach:
+            if not state.has_applied(batch_id):
+                both = reach.drop("last").unionByName(marks.read(), allowMissingColumns=True)
+                late = both.groupBy(*keys).agg(F.expr("min(first) <= max(last) AS is_late"))
+                if marks.parts and not late.where("is_late").isEmpty():
+                    raise ValueError("a batch is out of order: it reaches behind an earlier one")
+                store(batch, batch_id)
+            marks.merge(reach.drop("first"), batch_id)
+        for private in (state, marks):
+            private.clean_up()
+
+    return run.for_each_batch(stream, store_in_order)

@@ -34,6 +34,8 @@ def drain(tmp_path):
 
 @pytest.fixture(scope="session")
 def sample():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Truth(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,3 +1,4 @@
+import hmac
 from collections import Counter
 from decimal import Decimal
 
@@ -66,26 +67,27 @@ def test_custom_queue(spark, truth):
     assert_same_rows(ingest.ingest_custom_queue(spark, truth.folder), expected)
 
 
-def test_configured_queues(spark, truth):
-    def status(queue):
-        decoder, schema = truth.setting(queue, "decoder"), truth.setting(queue, "schema_name")
-        if decoder is None:
-            return "unconfigured"
-        # No draft can read all the other drafts.
-        has_schema = schema in truth.schemas() and (decoder, schema[:5]) != ("versioned", "draft")
-        checks = [
-            truth.setting(queue, "hostname"),
-            1 <= truth.setting(queue, "port") <= 65_535,
-            min(truth.limits(queue)) >= 1,
-            decoder in ("raw", "text", "custom")
-            or (decoder in ("avro", "framed", "versioned") and has_schema),
-        ]
-        return "ok" if all(checks) else "invalid"
+def status(truth, queue):
+    decoder, schema = truth.setting(queue, "decoder"), truth.setting(queue, "schema_name")
+    if decoder is None:
+        return "unconfigured"
+    # No draft can read all the other drafts.
+    has_schema = schema in truth.schemas() and (decoder, schema[:5]) != ("versioned", "draft")
+    checks = [
+        truth.setting(queue, "hostname"),
+        1 <= truth.setting(queue, "port") <= 65_535,
+        min(truth.limits(queue)) >= 1,
+        decoder in ("raw", "text", "custom")
+        or (decoder in ("avro", "framed", "versioned") and has_schema),
+    ]
+    return "ok" if all(checks) else "invalid"
+
 
+def test_configured_queues(spark, truth):
     expected = []
     for log in OWN_DECODERS:
         for queue, messages in grouped(truth[log], "queue"):
-            row = {"log_name": log, "queue": queue, "status": status(queue)}
+            row = {"log_name": log, "queue": queue, "status": status(truth, queue)}
             row |= {"n_messages": len(messages), "n_accepted": None, "n_rejected": None}
             if row["status"] == "ok":
                 decoder = truth.setting(queue, "decoder"), truth.setting(queue, "schema_name")
@@ -95,6 +97,84 @@ def test_configured_queues(spark, truth):
     assert_same_rows(ingest.ingest_configured_queues(spark, truth.folder), expected)
 
 
+def test_after_settings_fix(spark, truth):
+    expected, decoders = [], {}
+    for log in sorted(OWN_DECODERS):
+        for queue, messages in grouped(truth[log], "queue"):
+            was_valid = status(truth, queue) == "ok"
+            configured = truth.setting(queue, "decoder"), truth.setting(queue, "schema_name")
+            decoder = decoders.setdefault(queue, configured if was_valid else OWN_DECODERS[log])
+            expected += [
+                pick(truth.decode(m, *decoder), "seq queue error")
+                | {"log_name": log, "run_no": 1 if was_valid and m["received_at"] < MARCH_8 else 2}
+                for m in messages
+            ]
+    assert_same_rows(ingest.ingest_after_settings_fix(spark, truth.folder), expected)
+
+
+def test_named_decoders(spark, truth):
+    def outcome(message):
+        row = pick(None, "ticket_id subject level message n_lines") | pick(message, "seq queue")
+        if message["queue"].startswith("ticket."):
+            ticket = truth.decode(message, "custom")
+            row |= pick(ticket["record"], "ticket_id subject")
+            return row | {"decoder": "ticket", "error": ticket["error"]}
+        text = truth.decode(message, "text")["record"]
+        row["decoder"] = "note" if message["queue"] in ("text.desk", "text.print") else "entry"
+        if text is None:
+            return row | {"error": "null_body"}
+        if row["decoder"] == "note":
+            return row | {"error": None, "n_lines": text.count("\n") + 1}
+        if len(pieces := text.split("|", 3)) < 4:
+            return row | {"error": "malformed"}
+        return row | {"error": None, "level": pieces[0], "message": pieces[3]}
+
+    expected = [outcome(m) | {"log_name": log} for log in (TEXTS, TICKETS) for m in truth[log]]
+    assert_same_rows(ingest.ingest_named_decoders(spark, truth.folder), expected)
+
+
+def test_decoder_factory(spark, truth):
+    def token(ticket):
+        user_id = pick(ticket, "user_id")["user_id"]
+        digest = hmac.digest(ingest.TOKEN_KEY, str(user_id).encode(), "sha256")
+        return {"user_token": None if user_id is None else digest.hex()}
+
+    expected = [
+        pick(m, "seq queue error") | pick(m["record"], "ticket_id") | token(m["record"])
+        for m in truth.decoded(TICKETS)
+    ]
+    assert_same_rows(ingest.ingest_with_decoder_factory(spark, truth.folder), expected)
+
+
+def test_stored_blocks_feed_a_decoder(spark, truth):
+    rows = plain_rows(ingest.ingest_from_stored_blocks(spark, truth.folder))
+    blocks = Counter((row.pop("block_id"), row.pop("batch_no")) for row in rows)
+    assert len(blocks) == len({block_id for block_id, _ in blocks if block_id})
+    assert max(blocks.values()) <= 12_500 and len({batch_no for _, batch_no in blocks}) > 1
+    expected = [
+        pick(m, "seq queue error") | pick(m["record"], "event_id event_type value")
+        for m in truth.decoded(ACTIVITY)
+    ]
+    assert_same_rows(rows, expected)
+
+
+def test_avro_archive(spark, truth):
+    keys = {
+        ACTIVITY: ("event_id", "ts", None),
+        ORDERS: ("order_id", "changed_at", "lines"),
+        SENSORS: ("device_id", "taken_at", "samples"),
+    }
+    expected = [
+        pick(r, "log_name seq queue")
+        | {"received_day": r["received_at"] // DAY, "record_id": r[key], "record_at": r[at]}
+        | {"n_items": items and len(r[items]), "event_type": r.get("event_type")}
+        | {"total": Decimal(r["total"]).scaleb(-2) if log == ORDERS else None}
+        for log, (key, at, items) in keys.items()
+        for r in truth.records(log)
+    ]
+    assert_same_rows(ingest.archive_avro_files(spark, truth.folder), expected)
+
+
 def test_bounded_intake(spark, truth):
     rows = plain_rows(ingest.bounded_intake(spark, truth.folder))
     sizes = Counter(row.pop("block_id") for row in rows)

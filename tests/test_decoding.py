@@ -2,10 +2,13 @@
 
 import gzip
 import random
+import threading
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quayside import (
@@ -13,12 +16,14 @@ from quayside import (
     decode_raw,
     decode_text,
     decode_with,
+    decode_with_factory,
     parse_with,
     rejected,
     unframe,
 )
 from quayside.functions.documents import read_document
 from quayside.functions.text import CHARSETS, is_well_formed
+from quayside.session import overriding
 from tests.support.rows import messages_of, outcomes
 
 
@@ -105,9 +110,32 @@ def test_documents_may_be_huge_numbers_or_several_gzip_members():
             read_document(damaged)
 
 
-def test_a_document_too_large_to_hold_is_rejected(monkeypatch):
+def test_a_document_too_large_to_hold_fails_the_job(spark):
     body = gzip.compress(b"{" + b" " * 200_000 + b"}")
     assert read_document(body) == {}
-    monkeypatch.setattr("quayside.functions.documents.MAX_UNPACKED_BYTES", 100_000)
-    with pytest.raises(ValueError, match="too large"):
-        read_document(body)
+    limited = partial(read_document, max_bytes=100_000)
+    with pytest.raises(PySparkException, match="unpacks to more than max_bytes"):
+        decode_with(messages_of(spark, [body]), limited, "id bigint").collect()
+
+
+def test_documents_nest_to_any_depth():
+    opening, closing = '[{"k":' * 20_000, "}]" * 20_000
+    document = read_document(f'{{"a":[[]],"b":{opening}"]"{closing},"a":[{{}},[2]]}}'.encode())
+    assert document["a"] == [{}, [2]]
+    for rest in ("", f"1,{closing}}}", f"1{closing}}}]", f"1{closing}}},1"):
+        broken = f'{{"b":{opening}{rest}'
+        with pytest.raises(ValueError):
+            read_document(broken.encode())
+
+
+def test_a_factory_builds_one_decoder_per_task(spark):
+    def factory(step):
+        calls, lock = iter(range(0, 10**6, step)), threading.Lock()
+        return lambda body: next(calls) if lock else None
+
+    messages = messages_of(spark, [b"x"] * 50).coalesce(1)
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        counted = outcomes(decode_with_factory(messages, factory, "int", step=2))
+        assert counted == list(range(0, 100, 2))
+    with pytest.raises(PySparkException, match="must not be zero"):
+        decode_with_factory(messages, factory, "int", step=0).collect()

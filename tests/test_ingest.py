@@ -17,6 +17,7 @@ from quayside import (
     Run,
     SchemaError,
     Table,
+    compact_log,
     consume,
     decode_avro,
     decode_raw,
@@ -57,7 +58,7 @@ def test_landing_again_adds_only_what_is_new(spark, inbox, tmp_path, drain):
     assert [rows_read(land(stream, log, drain)) for _ in range(2)] == [3, 0]
     write_file(inbox / "1.parquet", message_rows([b"a"], first_seq=3))
     assert rows_read(land(stream, log, drain)) == 1
-    landed = sorted(spark.read.parquet(log).collect())
+    landed = sorted(read_log(spark, log).collect())
     assert [row.body for row in landed] == [b"a", None, b"", b"a"]
 
 
@@ -181,7 +182,7 @@ def test_a_queue_waits_until_its_settings_are_put_right(spark, tmp_path, drain,
     typo = QueueSettings("typo", decoder="txet", username="made-up-user", password="made-up-word")
     others = [
         QueueSettings("ok", decoder="text"),
-        QueueSettings("peek", acknowledge=False),
+        QueueSettings("peek", decoder="text", acknowledge=False),
         QueueSettings("unparsed", decoder="avro", schema_name="broken"),
     ]
 
@@ -199,3 +200,78 @@ def test_a_queue_waits_until_its_settings_are_put_right(spark, tmp_path, drain,
     assert seqs(receipts.waiting(spark.read.parquet(str(tmp_path / "inbox")))) == [4, 5]
     assert "unknown decoder" in caplog.text and "invalid schema" in caplog.text
     assert "made-up" not in caplog.text + repr(typo)
+
+
+@pytest.mark.parametrize("failing", ["quarantine", "text", "receipts"])
+def test_a_crash_and_new_settings_store_nothing_twice(spark, tmp_path, drain, monkeypatch, failing):
+    names = ["ok", "peek", "late"]
+    rows = [message_rows([b"m", None], 2 * n, queue) for n, queue in enumerate(names)]
+    write_file(tmp_path / "inbox" / "0.parquet", sum(rows, []))
+    logs, output, commit = {"log": str(tmp_path / "inbox")}, str(tmp_path / "out"), Table.commit
+
+    def job(queues, decoder):
+        settings = [QueueSettings(q, decoder=decoder, acknowledge=q != "peek") for q in queues]
+        return ConfiguredIngest(spark, logs, settings, SchemaRegistry([]), output)
+
+    def failing_commit(table, *args, **kwargs):
+        assert not table.path.endswith(failing), "table lost"
+        commit(table, *args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="table lost"):
+        patch.setattr(Table, "commit", failing_commit)
+        job(names[:2], "text").start(drain)
+    job(names, "raw").start(drain)
+    tables = ["records/text", "records/raw", "quarantine"]
+    stored = [seqs(Table(spark, f"{output}/{name}").read()) for name in tables]
+    assert stored == [[0, 2], [4], [1, 3, 5]]
+
+
+def test_each_message_is_read_once_whatever_its_decoder(spark, tmp_path, drain):
+    names = ["raw", "text", "own", "absent"]
+    rows = [message_rows([b"m", None], 2 * n, queue) for n, queue in enumerate(names)]
+    write_file(tmp_path / "inbox" / "0.parquet", sum(rows, []))
+    settings, logs = [QueueSettings(n, decoder=n) for n in names], {"log": str(tmp_path / "inbox")}
+    decoders = {"own": decode_raw}
+    job = ConfiguredIngest(spark, logs, settings, SchemaRegistry([]), str(tmp_path), decoders)
+    assert job.problems["absent"] == ["unknown decoder"]
+    assert [rows_read(query) for query in job.start(drain)] == [8]
+    stored = {name: seqs(table.read()) for name, table in job.records.items()}
+    assert stored == {"raw": [0], "text": [2], "own": [4]}
+
+
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_a_log_is_streamed_once_across_compactions(spark, inbox, tmp_path, drain, in_blocks):
+    log, arriving = Table(spark, str(tmp_path / "log")), stream_log(spark, str(inbox))
+
+    def consumed(name):
+        stored = Destination.at(spark, str(tmp_path / name))
+        run = Run(str(tmp_path / name / "progress"), drain=True)
+        ingest(stream_log(spark, log.path), decode_text, stored, run)
+        compact_log(stored.records)
+        return seqs(stored.read_all())
+
+    for n in range(1, 5):
+        write_file(inbox / f"{n}.parquet", message_rows([b"b"], first_seq=2 + n))
+        land_in_blocks(arriving, log, drain) if in_blocks else land(arriving, log.path, drain)
+        if n == 1:
+            assert consumed("follower") == [0, 1, 2, 3]
+        elif n < 4:
+            compact_log(log)
+            assert log.clean_up() == [] and len(log.read().inputFiles()) == 1
+    everything = list(range(7))
+    assert consumed("follower") == consumed("new") == seqs(read_log(spark, log.path)) == everything
+
+
+def test_receipts_outlast_the_compaction_of_their_log(spark, tmp_path, drain):
+    rows = message_rows([b"a"], 0, "a") + message_rows([b"b"], 1, "b")
+    write_file(tmp_path / "in" / "0.parquet", rows)
+    log = Table(spark, str(tmp_path / "log"))
+    land(stream_log(spark, str(tmp_path / "in")), log.path, Run(str(tmp_path / "at"), drain=True))
+    for queues in ("a", "ab"):
+        settings = [QueueSettings(name) for name in queues]
+        logs = {"log": log.path}
+        job = ConfiguredIngest(spark, logs, settings, SchemaRegistry([]), str(tmp_path))
+        job.start(drain)
+        compact_log(log)
+        log.clean_up()
+    assert seqs(job.outcomes()) == [0, 1]

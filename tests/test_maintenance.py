@@ -1,13 +1,13 @@
 """Backfill, quarantine replay and compaction can be repeated, and can fail, without harm."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import Destination, Table, decode_text, unframe
+from quayside import Destination, Table, decode_text, parse_with, unframe
 from quayside.operators import maintenance
 from quayside.session import small_table
 from quayside.sources.logs import MESSAGE_LOG
@@ -92,3 +92,36 @@ def test_readers_are_not_switched_to_damaged_files(spark, three_days, tmp_path,
     with pytest.raises(maintenance.VerificationError):
         maintenance.compact_log(Corrupting(spark, str(tmp_path)))
     assert_same_rows(Table(spark, str(tmp_path)).read(), three_days)
+
+
+def test_expiry_leaves_unstored_messages_and_later_days(spark, three_days, tmp_path):
+    log, stored = Table(spark, str(tmp_path / "log")), Destination.at(spark, str(tmp_path))
+    log.append(three_days)
+    stored.store(decode_text(three_days))
+    maintenance.compact_log(log)
+    before, cutoff = by_day(log), datetime(1970, 1, 1, 0, 0, 0, 40, UTC)
+    for _ in range(2):
+        maintenance.expire_log(log, stored.records, cutoff)
+    assert log.n_versions == 3 and by_day(log)["1970-01-02"] == before["1970-01-02"]
+    kept = three_days.where(F.isnull("body") | (F.col("received_at") >= cutoff))
+    assert_same_rows(log.read().drop("received_day"), kept)
+
+
+def test_an_interrupted_erasure_is_finished_and_leaves_no_trace(spark, tmp_path, monkeypatch):
+    log, stored = Table(spark, str(tmp_path / "log")), Destination.at(spark, str(tmp_path))
+    decoder = partial(parse_with, parser=lambda _: F.expr("struct(string(body) AS user_id)"))
+    log.append(messages_of(spark, [b"gone", b"stays", None, b"gone"]))
+    stored.store(decoder(log.read()))
+    people = small_table(spark, [("gone",), ("gone",), (None,)], "user_id string")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(stored.records, "commit", None)
+        maintenance.erase(log, stored.records, decoder, people)
+    assert maintenance.erase(log, stored.records, decoder, people) == maintenance.Erasure(1, [])
+    on_disk = [pq.read_table(file)["seq"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sorted(sum(on_disk, [])) == [1, 1, 2, 2]
+
+
+def test_plain_files_are_not_mistaken_for_a_compacted_table(spark, three_days, tmp_path):
+    three_days.write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(FileNotFoundError, match="not a table"):
+        maintenance.compact_log(Table(spark, str(tmp_path / "plain")))

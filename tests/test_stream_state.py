@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from quayside.session import overriding, small_table
 from quayside.sources.logs import DELIVERY_LOG
 from quayside.streaming import joins, stateful, totals
 from quayside.streaming.replay import Replay
+from quayside.streaming.sessions import Sessions
 from tests.support.brute_force import HOUR, MINUTE, alerts_of
 from tests.support.rows import assert_same_rows, message_rows, messages_of, plain_rows, write_file
 
@@ -94,8 +96,12 @@ def test_suppressed_events_suppress_and_old_ids_go(spark, tmp_path, drain, with_
 
 def test_a_join_split_on_both_sides_pairs_once_and_forgets(spark, tmp_path, drain):
     rows = [(seq, seq * 20 * MINUTE, 7 if seq % 4 else seq % 8) for seq in range(120)]
-    feed = replay([small_table(spark, rows, EVENTS)] * 2, [60])
-    pairs = joins.join_within(*feed.streams, "id", 3600, left_splits={7: 3}, right_splits={7: 2})
+    events = small_table(spark, rows, EVENTS)
+    with overriding(spark, {MAX_ROWS_PER_SLICE: 4}):
+        splits = joins.hot_key_splits(events, events, "id", 3600)
+    assert not splits.where("n_left > 1 AND n_right > 1").isEmpty()
+    feed = replay([events] * 2, [60])
+    pairs = joins.join_within(*feed.streams, "id", 3600, "1 minute", splits)
     for _ in feed:
         query = drain.start(pairs.writeStream.option("path", str(tmp_path / "pairs")))
     found = spark.read.parquet(str(tmp_path / "pairs")).select("left.seq", "right.seq").collect()
@@ -104,6 +110,83 @@ def test_a_join_split_on_both_sides_pairs_once_and_forgets(spark, tmp_path, drai
     assert query.lastProgress.stateOperators[0].numRowsTotal <= 32
 
 
+def test_every_hot_key_is_split(spark):
+    events = small_table(spark, [(seq, 0, seq % 40) for seq in range(400)], EVENTS)
+    with overriding(spark, {MAX_ROWS_PER_SLICE: 4}):
+        splits = joins.hot_key_splits(events, events.limit(0), "id", 3600)
+    assert sorted(splits.select("key", "n_left").collect()) == [(key, 3) for key in range(40)]
+
+
+def test_rows_dropped_by_a_watermark_are_reported(spark, tmp_path):
+    events = small_table(spark, [(seq, (9 - seq) * 9 * HOUR, 1) for seq in range(4)], EVENTS)
+    feed = replay([events] * 2, [1, 2, 3])
+    pairs = joins.join_within(*feed.streams, "id", 60, "1 minute")
+    writer = pairs.writeStream.option("path", str(tmp_path / "pairs"))
+    with pytest.raises(ValueError, match="dropped for being late"):
+        feed.feed(lambda run: run.start(writer), str(tmp_path / "progress"))
+
+
+def test_a_batch_out_of_order_fails_the_job(spark, tmp_path):
+    events = small_table(spark, [(0, 3 * HOUR, 1), (1, MINUTE, 1)], EVENTS)
+    feed, passed = replay([events], [1]), Table(spark, str(tmp_path / "passed"))
+    job = partial(stateful.suppress_repeats, feed.streams[0], "id", passed)
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        feed.feed(job, str(tmp_path / "progress"))
+    assert passed.read().count() == 1
+
+
+def test_many_instalments_need_one_restart_and_few_files(spark, tmp_path):
+    messages = messages_of(spark, [b""] * 120).repartition(8)
+    feed, runs, batches = replay([messages], range(10, 120, 10)), [], []
+
+    def job(run):
+        runs.append(run)
+        files = feed.streams[0].selectExpr("seq div 10", "_metadata.file_path")
+        return run.for_each_batch(files, lambda rows, _: batches.append(rows.distinct().collect()))
+
+    feed.feed(job, str(tmp_path / "progress"))
+    assert len(runs) == 2
+    assert [[row[0] for row in batch] for batch in batches] == [[n] for n in range(12)]
+
+
+def test_labels_count_age_from_the_receivers_start(spark, tmp_path, drain, with_crash):
+    rows = [(seq, "q", HOUR + seq, b"ab", 1, seq + 1, False) for seq in range(6)]
+    feed = replay([small_table(spark, rows, DELIVERY_LOG)], [2])
+    labelled, limits = Table(spark, str(tmp_path / "labelled")), fixed_limits([3], [9])
+    channels = small_table(spark, [(1, 0)], "channel_id bigint, opened_at timestamp")
+    job = partial(stateful.label_blocks, feed.streams[0], limits, channels, labelled)
+    for _ in feed:
+        with_crash(lambda: job(drain))
+    labels = zip([0, 1, 1, 1, 2, 2], [1, 1, 2, 3, 1, 2], ["age", None, None, "count", None, None])
+    found = sorted(tuple(row.values()) for row in plain_rows(labelled.read()))
+    assert found == [row + label for row, label in zip(rows, labels)]
+
+
+@pytest.mark.parametrize("failing", ["sessions", "events"])
+def test_a_late_event_joins_two_sessions(spark, tmp_path, drain, monkeypatch, failing):
+    arrivals = [(0, 1, 10), (1, 1, 30), (2, 1, 10), (3, 1, 20), (4, 1, 41), (5, 1, 0)]
+    events = small_table(spark, arrivals, "seq bigint, user_id bigint, ts timestamp")
+    feed = replay([events], [2, 5])
+    sessions = Sessions(spark, str(tmp_path), {"n": F.lit(True)}, gap_us=10)
+    commit, found = Table.commit, []
+
+    def failing_commit(table, *args, **kwargs):
+        assert not table.path.endswith(failing), "table lost"
+        commit(table, *args, **kwargs)
+
+    for _ in feed:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+            patch.setattr(Table, "commit", failing_commit)
+            sessions.keep(feed.streams[0].drop("seq"), drain)
+        sessions.keep(feed.streams[0].drop("seq"), drain)
+        found.append(sorted(tuple(row.values())[1:] for row in plain_rows(sessions.read())))
+    assert found == [
+        [(10, 10, 1), (30, 30, 1)],
+        [(10, 30, 3), (41, 41, 1)],
+        [(0, 30, 4), (41, 41, 1)],
+    ]
+
+
 def test_counters_stay_few_and_within_their_bound(spark, tmp_path, drain):
     dice = random.Random(5)
     ids = [1] * 300 + [dice.choice([2, *dice.sample(range(3, 900), 3)]) for _ in range(1_700)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside import Table
 from quayside.sinks import table as table_module
-from quayside.sinks.files import Folder
+from quayside.sinks.files import Folder, count_numbered
 from quayside.sinks.table import BatchId, Part
 from quayside.streaming.totals import latest_table, summed_table
 
@@ -23,8 +23,7 @@ def test_a_retried_batch_is_stored_once_even_by_a_new_process(spark, tmp_path):
     assert ids(Table(spark, str(tmp_path)).read()) == [0, 0, 1, 1]
 
 
-def test_readers_catch_up_from_any_version(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "FULL_LISTING_EVERY", 4)
+def test_readers_catch_up_from_any_version(spark, tmp_path):
     writer, occasional = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     for number in range(14):
         added = [Part(f"folder-{number}", number, f"schema {number // 5}")]
@@ -33,7 +32,7 @@ def test_readers_catch_up_from_any_version(spark, tmp_path, monkeypatch):
         assert fresh.parts == writer.parts and fresh.has_applied(BatchId("query 0", 0))
         if number % 6 == 0:
             assert occasional.parts == writer.parts
-    assert [part.n_bytes for part in writer.parts] == list(range(7, 14))
+    assert [part.n_bytes for part in writer.parts] == [13, 2, 4, 6, 8, 10, 12]
 
 
 def test_an_unwritten_table_is_empty_only_if_its_columns_are_known(spark, tmp_path):
@@ -58,31 +57,31 @@ def test_a_reader_stays_on_its_version(spark, tmp_path):
     assert (ids(before), ids(table.read())) == ([0, 1], [5])
 
 
-def test_only_its_own_superseded_parts_are_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "READER_GRACE_SECONDS", 0)
-    Table(spark, str(tmp_path)).append(spark.range(1))
+def test_only_a_clean_up_removes_folders_and_only_those_of_this_process(spark, tmp_path):
     table, folders = Table(spark, str(tmp_path)), []
+    table.append(spark.range(1))
+    table_module._made_here.remove(table.parts[0].folder)
     for n in (2, 3):
-        folders.append(table.parts[0].folder)
+        folders.append(tmp_path / table.parts[0].folder)
         table.replace(spark.range(n))
-    assert [(tmp_path / folder).exists() for folder in folders] == [True, False]
-    assert table.unused_folders() == [str(tmp_path / folders[0])]
+    assert sorted(table.unused_folders()) == sorted(map(str, folders))
+    assert table.clean_up() == [str(folders[0])]
+    assert [folder.exists() for folder in folders] == [True, False]
     assert ids(table.read()) == [0, 1, 2]
 
 
-def test_small_increments_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_PART_BYTES", 10_000)
+def test_small_increments_do_not_rewrite_a_large_table(spark, tmp_path):
     table = summed_table(spark, str(tmp_path), ["id"])
     table.merge(spark.range(50_000).withColumn("n", F.lit(1)))
     (large,) = table.parts
     for _ in range(3):
         table.merge(spark.range(2).withColumn("n", F.lit(1)))
-    assert table.parts[0] == large and len(table.parts) == 2
+    assert table.parts[0] == large
     assert dict(table.read().groupBy("n").count().collect()) == {4: 2, 1: 49_998}
 
 
-def test_large_increments_do_not_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_PART_BYTES", 0)
+def test_increments_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_INCREMENTS", 4)
     table = summed_table(spark, str(tmp_path), ["id"])
     for start in range(0, 120_000, 10_000):
         table.merge(spark.range(start, start + 10_001).withColumn("n", F.lit(1)))
@@ -117,7 +116,7 @@ def test_latest_wins_in_any_order_and_with_repeats(spark, tmp_path, seed):
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     for number in range(11):
-        assert folder.count_numbered(str) == number
+        assert count_numbered(folder, str) == number
         folder.publish_text(str(number), f"text {number}")
     with pytest.raises(FileExistsError):
         folder.publish_text("3", "other")
