@@ -11,7 +11,7 @@ from html.parser import HTMLParser
 PLAIN, ARTICLE, FURNITURE = 0, 1, 2
 
 # Classes of HTML elements.
-UNSEEN = set("script style title noscript template svg iframe object select textarea button".split())
+UNSEEN = set("script style title noscript template svg iframe select textarea button".split())
 FURNISHINGS = set("nav aside footer header form dialog menu".split())
 CONTAINERS = FURNISHINGS | set("body div section article main td".split())
 TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 pre blockquote address figure figcaption".split())
@@ -25,6 +25,7 @@ FURNITURE_NAME = re.compile(
     r"(?<![a-z])(ads?|advert[a-z]*|sponsor[a-z]*|promo|banner|cookies?|consent|notice|comments?"
     r"|replies|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|social|related"
     r"|newsletter|subscribe|popup|modal|pagination|contentinfo|complementary)(?![a-z])"
+    r"|(?<![\w-])(site-)?header(?![a-z])"
 )
 MODIFIER_NAME = re.compile(r"(?<![a-z])(has|with|no|category|tag)-\S+")
 
@@ -127,7 +128,10 @@ class _BlockParser(HTMLParser):
             container = Container(zlib.crc32(step.encode(), container.slot), len(self.blocks))
         if is_furniture:
             return _Element(tag, container, FURNITURE, is_seen, tag == "header" and zone == ARTICLE)
-        zone = ARTICLE if tag == "article" and zone == PLAIN else zone
+        if (tag == "main" or attrs.get("role") == "main") and zone == FURNITURE:
+            zone = PLAIN
+        elif tag == "article" and zone == PLAIN:
+            zone = ARTICLE
         return _Element(tag, container, zone, is_seen, parent.heads_article)
 
     def _close(self, tag: str) -> None:
