@@ -13,6 +13,7 @@ so no link is lost.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,20 @@ from quayside.llm.words import offsets, ranges
 from quayside.operators.lookup import look_up
 from quayside.operators.ordered import best_per_key
 
-# Takes rows with `node` and `payload`; returns a test of which pairs of row numbers are similar.
-Verifier = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+CROWDED_ROWS = 32
+
+
+@dataclass(frozen=True)
+class Verifier:
+    """How a task compares its rows, which have `node` and `payload`.
+
+    `test(rows)` returns a function that tells which pairs of row numbers are similar. If given,
+    `subkeys(rows)` returns arrays of which similar rows agree in at least one; only such rows are
+    then compared where buckets are crowded.
+    """
+
+    test: Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+    subkeys: Callable[[pa.RecordBatch], list[np.ndarray]] | None = None
 
 
 def link_buckets(members: DataFrame, verifier: Verifier, piece_rows: int) -> DataFrame:
@@ -102,32 +115,48 @@ def _links(tiles: DataFrame, verifier: Verifier) -> DataFrame:
 
 
 def _tile_bounds(rows: pa.RecordBatch) -> np.ndarray:
-    key, tile = rows["key"].to_numpy(), rows["tile"].to_numpy()
-    return np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (tile[1:] != tile[:-1]), True])
+    return _bounds(rows["key"].to_numpy(), rows["tile"].to_numpy())
+
+
+def _bounds(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.r_[True, (major[1:] != major[:-1]) | (minor[1:] != minor[:-1]), True])
 
 
 def _spanning_forest(rows: pa.RecordBatch, verifier: Verifier) -> pa.RecordBatch:
-    """Compare the first row of every tile with its later rows, then the second, and so on."""
-    similar = verifier(rows)
+    """Compare the first row of every group with its later rows, then the second, and so on."""
+    similar = verifier.test(rows)
     leads = rows["leads"].to_numpy(zero_copy_only=False)
     nodes, node_of = np.unique(rows["node"].to_numpy(), return_inverse=True)
     roots = np.arange(len(nodes))
-    bounds = _tile_bounds(rows)
-    leaders, ends = bounds[:-1], bounds[1:]
-    while (is_open := leads[leaders] & (leaders + 1 < ends)).any():
-        leaders, ends = leaders[is_open], ends[is_open]
-        n_later = ends - leaders - 1
-        left, right = np.repeat(leaders, n_later), ranges(leaders + 1, ends)
-        apart = roots[node_of[left]] != roots[node_of[right]]
-        left, right = left[apart], right[apart]
-        linked = similar(left, right)
-        roots = _united(roots, node_of[left[linked]], node_of[right[linked]])
-        unsettled = np.logical_or.reduceat(apart, offsets(n_later)[:-1])
-        leaders, ends = leaders[unsettled] + 1, ends[unsettled]
+    for order, bounds in _groupings(rows, verifier):
+        leaders, ends = bounds[:-1], bounds[1:]
+        while (is_open := leads[order[leaders]] & (leaders + 1 < ends)).any():
+            leaders, ends = leaders[is_open], ends[is_open]
+            n_later = ends - leaders - 1
+            left, right = np.repeat(order[leaders], n_later), order[ranges(leaders + 1, ends)]
+            apart = roots[node_of[left]] != roots[node_of[right]]
+            left, right = left[apart], right[apart]
+            linked = similar(left, right)
+            roots = _united(roots, node_of[left[linked]], node_of[right[linked]])
+            unsettled = np.logical_or.reduceat(apart, offsets(n_later)[:-1])
+            leaders, ends = leaders[unsettled] + 1, ends[unsettled]
     moved = nodes[roots] != nodes
     return pa.record_batch({"node": nodes[moved], "other": nodes[roots[moved]]})
 
 
+def _groupings(rows: pa.RecordBatch, verifier: Verifier) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Orders of the rows, each with the bounds of the groups to be compared within."""
+    bounds = _tile_bounds(rows)
+    sizes = np.diff(bounds)
+    if verifier.subkeys is None or sizes @ sizes < CROWDED_ROWS * len(rows):
+        yield np.arange(len(rows)), bounds
+        return
+    tiles = np.repeat(np.arange(len(sizes)), sizes)
+    for subkey in verifier.subkeys(rows):
+        order = np.lexsort((subkey, tiles))
+        yield order, _bounds(tiles, subkey[order])
+
+
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     while (roots[left] != roots[right]).any():
         pairs = np.stack([roots[left], roots[right]])

@@ -23,6 +23,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return written(rows, label)
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that are about to be multiplied, which Spark would size as they are now."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once even if it is used inside an array function."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -85,18 +85,19 @@ class BenchmarkIndex:
         bounds = np.searchsorted(texts, np.arange(len(chunk) + 1))
         firsts, ends = words.runs(is_hit)
         origins = words.first[words.text_of(firsts)]
+        in_text = {"first_word": firsts - origins, "end_word": ends - origins}
         return {
             "doc_id": chunk["doc_id"],
             "n_words": np.diff(words.first),
             "item_ids": lists(bounds, self._item_ids.take(items)),
-            "spans": words.spans(firsts, ends, first_word=firsts - origins, end_word=ends - origins),
+            "spans": words.spans(firsts, ends, **in_text),
         }
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, pass_bytes: int = 8 << 20
 ) -> DataFrame:
-    """Each row's doc_id, n_words, n_hit, and the `item_ids` and `spans` of the benchmark text in it.
+    """Each row's doc_id, n_words and n_hit, and the `item_ids` and `spans` of its benchmark text.
 
     `benchmark` has item_id and text. A window is `window_words` consecutive words of an item, or
     the whole of a shorter item; case and punctuation do not count. A word inside any occurrence of
@@ -135,7 +136,8 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
 
 def _shares(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
-    items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text != ''").distinct()
+    items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text != ''")
+    items = items.distinct()
     size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
     n_shares = 1
     while True:

@@ -41,7 +41,8 @@ def weighted_mix(docs: DataFrame) -> Mix:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, and whether the thresholds of its language and source keep it."""
     first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept"
-    return assess_quality(read_table(spark, data_dir, "documents")).select(*first.split(), "outliers")
+    verdicts = assess_quality(read_table(spark, data_dir, "documents"))
+    return verdicts.select(*first.split(), "outliers")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's spans of personal data, with counts and a checksum of the pattern matches."""
+    """Every document's spans of personal data, with counts and a checksum of pattern matches."""
     docs = read_table(spark, data_dir, "documents")
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     return find_pii(docs, train_tagger(invented_labels(docs))).selectExpr(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import edited, has_words, let, stored
+from quayside.llm.corpus import edited, has_words, let, spread, stored
 from quayside.llm.words import mixed
 from quayside.operators.lookup import look_up
 
@@ -84,7 +84,8 @@ def _segment_keys(max_edits: int) -> Column:
         length = f"(length - {shorter_by}L)"
         start, end = (f"{length} * {n} div {n_segments}" for n in (segment, segment + 1))
         edits_after = max_edits - segment
-        least, most = max(-segment, shorter_by - edits_after), min(segment, shorter_by + edits_after)
+        least = max(-segment, shorter_by - edits_after)
+        most = min(segment, shorter_by + edits_after)
         for shift in range(least, most + 1):
             text = f"substring(line, int({start} + {shift + 1}), int({end} - {start}))"
             keys.append(F.expr(f"xxhash64({length}, {segment}, {text})"))
@@ -125,9 +126,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
         if pending:
             yield _variant_rows(pending)
 
-    n_tasks = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = "key bigint, id bigint, n_deleted bigint, n_spare bigint"
-    variants = suspects.select("id", "line").repartition(n_tasks, "id").mapInArrow(expand, columns)
+    variants = spread(suspects.select("id", "line"), "id").mapInArrow(expand, columns)
     earliest = (f"min(IF(n_deleted <= {n}, id, NULL))" for n in range(max_edits + 1))
     shared = (
         variants.groupBy("key")

@@ -51,7 +51,7 @@ class Mix:
         )
 
     def stream(self, docs: DataFrame) -> DataFrame:
-        """The pieces with their text. In order of slot and slot_offset they are the mixed corpus."""
+        """The pieces with their text. In order of slot and slot_offset they are the mix."""
         fields = ["slot", "slot_offset", "epoch", "first_word", "n_words"]
         wanted = self.pieces.groupBy("document").agg(F.collect_list(F.struct(*fields)).alias("all"))
         texts = docs.select(_document(), "text")

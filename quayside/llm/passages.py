@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.buckets import link_buckets
+from quayside.llm.buckets import Verifier, link_buckets
 from quayside.llm.components import with_component
 from quayside.llm.corpus import NOT_SPACE, SPACE, edited, let, merged_runs, stored
 from quayside.llm.words import (
@@ -99,7 +99,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
     shingles = evidence.select(F.inline("paragraphs"))
     members = stored(look_up(colliding.drop("doc_id"), shingles, "node", how="inner"), "members")
-    components = link_buckets(members, partial(_jaccard_test, rule.similarity), rule.piece_rows)
+    verifier = Verifier(partial(_jaccard_test, rule.similarity))
+    components = link_buckets(members, verifier, rule.piece_rows)
     nodes = copied.select("node", "origin").union(colliding.select("node", "doc_id")).distinct()
     labelled = with_component(nodes, components)
     firsts = labelled.groupBy("component").agg(F.min("origin").alias("origin"))

@@ -21,7 +21,10 @@ CHUNK_BYTES = 8 << 20
 
 
 def train_tagger(
-    labelled: DataFrame, max_rows: int = 2000, max_chars: int = 4000, training: Training = Training()
+    labelled: DataFrame,
+    max_rows: int = 2000,
+    max_chars: int = 4000,
+    training: Training = Training(),
 ) -> Tagger:
     """Fit a tagger to rows of `text` and `spans` (start, end, kind), in code points.
 

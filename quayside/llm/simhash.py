@@ -17,9 +17,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.buckets import link_buckets
+from quayside.llm.buckets import Verifier, link_buckets
 from quayside.llm.components import with_component
-from quayside.llm.corpus import stored, without
+from quayside.llm.corpus import spread, stored, without
 from quayside.llm.words import Words, map_texts, ranges
 from quayside.operators.lookup import look_up
 
@@ -56,13 +56,14 @@ def group_fingerprints(
     distinct = stored(
         distinct.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct"
     )
-    members = distinct.select(
+    members = spread(distinct, "node").select(
         F.explode(wildcard_keys(F.col("node"), max_distance)).alias("key"),
         "node",
         "copies",
         F.col("node").alias("payload"),
     )
-    components = link_buckets(members, partial(_within, max_distance), piece_rows)
+    verifier = Verifier(partial(_within, max_distance), partial(_interleaved, max_distance + 1))
+    components = link_buckets(members, verifier, piece_rows)
 
     labelled = with_component(distinct, components)
     firsts = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
@@ -97,6 +98,12 @@ def _within(max_distance: int, rows: pa.RecordBatch):
     return lambda left, right: np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
 
 
+def _interleaved(n_parts: int, rows: pa.RecordBatch) -> list[np.ndarray]:
+    """The fingerprints' bits dealt into parts, of which fewer differences must leave one equal."""
+    bits = rows["payload"].to_numpy().view(np.uint64)
+    return [bits & sum(1 << bit for bit in range(part, 64, n_parts)) for part in range(n_parts)]
+
+
 def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
     data, word_starts = words.spaced()
     n_words = np.diff(words.first)
@@ -110,7 +117,8 @@ def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
     for at in range(0, len(firsts), SHINGLES_AT_ONCE):
         some = slice(at, at + SHINGLES_AT_ONCE)
         shingles = zip(starts[some].tolist(), ends[some].tolist())
-        hashes = np.array([xxhash.xxh64_intdigest(data[a:b], HASH_SEED) for a, b in shingles], "<u8")
+        digests = [xxhash.xxh64_intdigest(data[start:end], HASH_SEED) for start, end in shingles]
+        hashes = np.array(digests, "<u8")
         bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
         owners, bounds = np.unique(texts[some], return_index=True)
         # Four 16-bit counters are added at a time; none can overflow into its neighbour.

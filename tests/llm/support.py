@@ -16,7 +16,8 @@ CLASHING = "doc edit key node group size spans line place kept n_words lookup_ke
 
 def prose(seed, n_words):
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("aeioulmnrstéß", k=rng.randint(2, 8))) for _ in range(n_words))
+    sizes = (rng.randint(2, 8) for _ in range(n_words))
+    return " ".join("".join(rng.choices("aeioulmnrstéß", k=size)) for size in sizes)
 
 
 def documents(spark, texts):

@@ -65,7 +65,8 @@ def test_short_shared_and_odd_items(spark, as_if_large, pass_bytes):
     items = [(n % 37, text(rng.randint(4, 9))) for n in range(40)]
     items += [(50, None), (51, "?!"), (None, "İ x y"), items[0]]
     rows = odd_rows() + [(100 + n, text(n), "en", "web") for n in range(90)]
-    found = find_contamination(documents(spark, rows), small_table(spark, items, ITEMS), 6, pass_bytes)
+    benchmark = small_table(spark, items, ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark, 6, pass_bytes)
     assert_same_rows(found.drop("spans"), list(plain_findings([row[:2] for row in rows], items, 6)))
 
 

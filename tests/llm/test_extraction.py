@@ -87,7 +87,8 @@ def test_suffix_array_matches_brute_force():
 
 def test_broken_markup_never_raises():
     rng = random.Random(0)
-    pieces = "< > </ <! <![ <!-- --> <? & &# &#xD800; <p> </p> <div </div> <script> \" ' = x \0".split()
+    pieces = "< > </ <! <![ <!-- --> <? & &# &#xD800; <p> </p> <div </div> <script>".split()
+    pieces += "\"'=x\0"
     for _ in range(2000):
         blocks = page_blocks("".join(rng.choices([*pieces, " ", "\n"], k=20)))
         assert all(block.text.encode() and "\n" not in block.text for block in blocks)

@@ -50,7 +50,8 @@ def test_sample_base_is_exact_and_the_model_beats_it(spark, tables):
     found = rows_of(jobs.language_model_scores(spark, tables))
 
     gains = [row.pop("score") - row["base_score"] for row in found]
-    assert_same_rows(found, [row | totals | {"held_out": row["doc_id"] in held_out} for row in expected])
+    expected = [row | totals | {"held_out": row["doc_id"] in held_out} for row in expected]
+    assert_same_rows(found, expected)
     assert np.mean([gain > 0 for gain, row in zip(gains, found) if row["held_out"]]) > 0.9
 
 
@@ -59,9 +60,10 @@ def test_word_order_is_learnt_and_probabilities_sum_to_one(spark):
 
     def counting():
         start = rng.randrange(12)
-        return [f"w{(start + n) % 12}" if n % 25 else f"rare{rng.randrange(300)}." for n in range(300)]
+        return [f"w{(start + n) % 12}" if n % 25 else f"r{rng.randrange(300)}." for n in range(300)]
 
-    model = train_language_model(documents(spark, [" ".join(counting()) for _ in range(300)]), SMALL)
+    corpus = documents(spark, [" ".join(counting()) for _ in range(300)])
+    model = train_language_model(corpus, SMALL)
     unseen = counting()
     texts = [" ".join(unseen), " ".join(rng.sample(unseen, len(unseen)))]
     ordered, shuffled = map(by_id(model.score(documents(spark, texts))).get, (0, 1))
@@ -77,7 +79,8 @@ def test_word_order_is_learnt_and_probabilities_sum_to_one(spark):
     )
     shares = (np.array(list(counts.values())) + 0.5) / model.class_masses[classes]
     contexts = np.tile([3, 70, 71, 72], (len(classes), 1))
-    assert np.exp(model.network.log_probabilities(contexts, classes)) @ shares == pytest.approx(1, 1e-5)
+    probabilities = np.exp(model.network.log_probabilities(contexts, classes)) * shares
+    assert probabilities.sum() == pytest.approx(1, 1e-5)
 
 
 @pytest.mark.parametrize("n_trained", [0, 7])

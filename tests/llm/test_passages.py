@@ -72,7 +72,8 @@ def test_pasted_and_edited_passages_in_crowded_buckets(spark, as_if_large):
 
     def edited(n_edits):
         changed = set(rng.sample(range(120), n_edits))
-        return " ".join(prose(rng.random(), 1) if n in changed else w for n, w in enumerate(passage))
+        own = [prose(rng.random(), 1) if n in changed else word for n, word in enumerate(passage)]
+        return " ".join(own)
 
     texts = [f"{prose(n, 30)}\n{edited(n % 5)}\n{prose(-n, 9)}" for n in range(1, 60)]
     texts += [f" {prose(n, 90)} {' '.join(passage[:n])} {prose(-n, 90)}" for n in range(45, 55)]
@@ -82,9 +83,9 @@ def test_pasted_and_edited_passages_in_crowded_buckets(spark, as_if_large):
 
 
 def test_odd_rows_and_columns(spark):
-    copy = (7, f"é {prose('twice', 80)}", None, None)
+    copy = (7, f"é\n{prose('twice', 80)}", None, None)
     docs = with_clashing_columns(documents(spark, [*odd_rows(), copy]))
-    expected = with_clashing_columns(documents(spark, [*odd_rows(), (7, "é ", None, None)]))
+    expected = with_clashing_columns(documents(spark, [*odd_rows(), (7, "é\n", None, None)]))
     assert_same_rows(dedup_passages(docs), expected)
     assert repeated_passages(docs.where("coalesce(text, '') = ''")).count() == 0
     assert dedup_passages(docs.limit(0)).count() == 0

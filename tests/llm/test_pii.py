@@ -35,7 +35,7 @@ def plain_spans(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda *_: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda whole, _: max(map(int, whole.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda _, own: 14 <= len(own) <= 19 and passes_luhn(own)),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda _, own: 13 < len(own) < 20 and passes_luhn(own)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda _, own: 10 <= len(own) <= 15),
     }
     found = [
@@ -71,7 +71,8 @@ def test_patterns_match_their_plain_form():
     for _ in range(5000):
         text = "".join(rng.choices(pieces, k=12))
         assert pattern_spans(text) == plain_spans(text)
-    assert pattern_spans("7" * 10**6 + " @ " + "0" * 9000 + ".1.1.1") == [(10**6 + 3, 1009009, "ip")]
+    long_runs = "7" * 10**6 + " @ " + "0" * 9000 + ".1.1.1"
+    assert pattern_spans(long_runs) == [(10**6 + 3, len(long_runs), "ip")]
 
 
 def test_held_out_spans_are_found(spark, tables, tagger):

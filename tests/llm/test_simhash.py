@@ -38,7 +38,8 @@ def plain_components(prints, max_distance=4):
 
 
 def test_sample_matches_brute_force(spark, tables):
-    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in table_rows(tables, "documents")}
+    docs = table_rows(tables, "documents")
+    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
     found = by_id(jobs.simhash_components(spark, tables))
     assert found == {
         doc_id: {"doc_id": doc_id, "fingerprint": f"{prints[doc_id]:016x}", "component_id": least}
