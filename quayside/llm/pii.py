@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import edited, stored
-from quayside.llm.pii_patterns import HINT, pattern_spans
+from quayside.llm.pii_patterns import HINT, is_plausible, pattern_spans
 from quayside.llm.tagger import Span, Tagger, Training
 from quayside.llm.words import map_texts
 
@@ -46,7 +46,8 @@ def train_tagger(
 def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Each row's doc_id, its `pattern_spans`, and as `spans` those and the tagger's, by start.
 
-    Where the tagger and a pattern overlap, the pattern's span stands. Nothing is shuffled.
+    Where the tagger and a pattern overlap, the pattern's span stands. A tagged span that lacks the
+    essentials of its kind, such as a phone number without digits, is dropped. Nothing is shuffled.
     """
 
     def find(chunk: pa.RecordBatch) -> dict:
@@ -57,7 +58,7 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
         return {
             "doc_id": chunk["doc_id"],
             "pattern_spans": pa.array(matched, SPAN_LISTS),
-            "spans": pa.array(map(_combined, matched, tagger.find(encoded)), SPAN_LISTS),
+            "spans": pa.array(map(_combined, encoded, matched, tagger.find(encoded)), SPAN_LISTS),
         }
 
     columns = f"doc_id bigint, pattern_spans {SPANS}, spans {SPANS}"
@@ -86,7 +87,9 @@ def _masked(text: Column, spans: Column) -> Column:
     return F.aggregate(spans, progress(F.lit(""), F.lit(0)), mask, finish)
 
 
-def _combined(matched: list[Span], tagged: list[Span]) -> list[Span]:
+def _combined(encoded: bytes, matched: list[Span], tagged: list[Span]) -> list[Span]:
+    text = encoded.decode() if tagged else ""
+    tagged = [span for span in tagged if is_plausible(span[2], text[span[0] : span[1]])]
     starts = [start for start, *_ in matched]
     reach = [0, *accumulate((end for _, end, _ in matched), max)]
     added = [span for span in tagged if reach[bisect_left(starts, span[1])] <= span[0]]

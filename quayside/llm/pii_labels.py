@@ -72,7 +72,8 @@ FORMS = {
         *("20##-##-##", "##.##.20##", "##/##/19##", "##:##", "##:##:##", "19##-20##", "###-###"),
         *("$#,###.##", "##.## €", "#,###,###", "<A><A>-<A><A> #.#", "<W> #.#.", "<w>-<w>", "<w>#"),
         *("https://<w>.<tld>/<w>/####", "www.<w>.<tld>", "<w>.<w>", '<w> = "<w>"', "<w>_<w>()"),
-        *("<W> <W>", "(<w>)", "<w>: <w>", "<w>@", "<w><w><w><w>", "<w>'s", "<A><A><A><A>", "<sign>"),
+        *("<W> <W>", "(<w>)", "<w>: <w>", "<w>@", "<w><w><w><w>", "<w>'s", "<A><A><A><A>"),
+        *("<sign>", "<run>", "<letters>", "<A><letters> <letters>", "<letters><letters><letters>"),
     ),
 }
 FILLERS = {
@@ -83,6 +84,8 @@ FILLERS = {
     "x4": lambda rng: f"{rng.getrandbits(16):x}",
     "hex": lambda rng: format(rng.getrandbits(rng.choice([128, 160])), rng.choice("xxxX")),
     "token": lambda rng: "".join(rng.choices(string.ascii_letters + 2 * string.digits, k=28)),
+    "letters": lambda rng: "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 14))),
+    "run": lambda rng: rng.choice(string.ascii_letters) * rng.randint(5, 150),
     "sign": lambda rng: rng.choice(string.punctuation) * rng.randint(1, 4),
 }
 

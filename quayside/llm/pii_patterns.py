@@ -18,6 +18,20 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Every text that has a match has this too.
 HINT = r"@|[0-9][ ().-]*[0-9]"
 
+# The least that a value of each kind has, in whatever form it is written.
+ESSENTIALS = {
+    "email": r"\w\W*(@|\bat\b)\W*\w[^@]{0,99}(\.|\bdot\b)\W*\w",
+    "ip": r"[0-9]([.:]+[0-9a-fA-F]+){2}",
+    "card": r"([0-9]\D?){13}",
+    "phone": r"([0-9]\D{0,2}){9}",
+    "account": r"([0-9]\D?){9}",
+    "secret": r"^(?=.*[0-9])(?=.*[A-Za-z]).{16}",
+}
+
+
+def is_plausible(kind: str, value: str) -> bool:
+    return bool(re.search(ESSENTIALS.get(kind, ""), value))
+
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost, non-overlapping matches of each kind that pass its check, by start and kind."""

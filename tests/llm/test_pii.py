@@ -99,6 +99,11 @@ def test_masking_odd_rows_and_columns(spark, tagger):
     assert find_pii(docs.limit(0), tagger).count() == 0
 
 
+def test_unfamiliar_text_raises_no_alarm(spark, tagger):
+    code = "if __debug__: raise AssertionError(x[i] + 1)  # see [target_list], Que Que Que Que Que"
+    assert by_id(find_pii(documents(spark, [code]), tagger), "spans") == {0: []}
+
+
 def test_training_without_documents_or_labels(spark):
     assert invented_labels(documents(spark, [None]), 20).count() == 20
     unlabelled = small_table(spark, [(None, None), ("some text", None)], LABELLED)
