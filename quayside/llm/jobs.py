@@ -23,6 +23,35 @@ from quayside.sinks.files import Folder
 WEIGHT_CYCLE = (5, 2, 1)
 BYTES_PER_CORE = 4 << 20
 
+# What `benchmark_overlap` returns, in the plainest DuckDB SQL.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark
+), split AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), sizes AS (
+    SELECT DISTINCT least(len(words), 10) AS size FROM split WHERE doc_id IS NULL AND words != []
+), windows AS (
+    SELECT doc_id, item_id, size, size = least(len(words), 10) AS is_widest,
+        unnest(range(len(words) - size + 1)) AS start,
+        unnest([words[n + 1 : n + size] FOR n IN range(len(words) - size + 1)]) AS run
+    FROM split, sizes
+), hits AS (
+    SELECT own.doc_id, item.item_id, own.start + unnest(range(own.size)) AS place
+    FROM windows own JOIN windows item USING (run)
+    WHERE own.doc_id IS NOT NULL AND item.doc_id IS NULL AND item.is_widest
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+    count(DISTINCT hits.item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), '')) items_sha256,
+    count(place) > 0 AS contaminated
+FROM split LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet`. One too small to give each core a split is dealt out to them."""

@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -58,6 +59,13 @@ def table_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def by_sql(folder, query):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark", "conversations"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return database.sql(query).to_arrow_table()
+
+
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -10,9 +10,11 @@ from quayside.llm.decontamination import drop_contaminated, find_contamination,
 from quayside.session import small_table
 from tests.llm.support import (
     by_id,
+    by_sql,
     documents,
     lower,
     odd_rows,
+    rows_of,
     table_rows,
     with_clashing_columns,
 )
@@ -52,7 +54,9 @@ def test_sample_matches_brute_force(spark, tables):
         digest = sha256(",".join(ids).encode()).hexdigest()
         row |= {"n_items": len(ids), "items_sha256": digest, "contaminated": row["n_hit"] > 0}
     assert any(row["contaminated"] for row in expected)
-    assert_same_rows(jobs.benchmark_overlap(spark, tables), expected)
+    found = rows_of(jobs.benchmark_overlap(spark, tables))
+    assert_same_rows(found, expected)
+    assert_same_rows(found, by_sql(tables, jobs.BENCHMARK_OVERLAP_SQL))
 
 
 @pytest.mark.parametrize("pass_bytes", [1 << 20, 400])
