@@ -7,6 +7,8 @@ treated as `quayside.llm` and each operator describe.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.corpus import has_words, stored
@@ -15,6 +17,7 @@ from quayside.llm.jobs import read_table, weighted_mix
 from quayside.llm.lines import dedup_lines
 from quayside.llm.quality import filter_quality
 from quayside.llm.simhash import drop_near_duplicates
+from quayside.session import get_session, write_parquet
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the training stream")
+    arguments = parser.parse_args()
+    write_parquet(run(get_session(), arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
