@@ -17,6 +17,9 @@ Step = Callable[[memoryview, int], int]
 WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 LONG_OR_NEGATIVE = 0x81
 
+# Items that take no bytes are valid in any number, but each needs memory.
+MAX_EMPTY_ITEMS = 1 << 24
+
 
 def walk_each(
     data: memoryview, spans: Iterable[tuple[int, int]], walk: Callable[[memoryview, int, list], int]
@@ -120,6 +123,7 @@ def step_over_items(schema: AvroType, known: dict[AvroType, Step]) -> Callable[.
     pass_value = step_over(schema.parts[0], known)
     has_keys = schema.kind == "map"
     width = None if has_keys else WIDTHS.get(schema.parts[0].kind)
+    is_empty = not has_keys and _takes_no_bytes(schema.parts[0])
 
     def pass_items(body: memoryview, at: int, starts: list[int]) -> int:
         while True:
@@ -128,7 +132,9 @@ def step_over_items(schema: AvroType, known: dict[AvroType, Step]) -> Callable[.
                 return at
             if count < 0:
                 count, at = -count, _integer(body, at, 64)[1]
-            if count > len(body) - at:
+            if is_empty and len(starts) + count > MAX_EMPTY_ITEMS:
+                raise MemoryError(f"arrays hold more than {MAX_EMPTY_ITEMS} empty items")
+            if count > len(body) - at and not is_empty:
                 raise ValueError("more items than bytes")
             if width:
                 starts.extend(range(at, at + count * width, width))
@@ -139,3 +145,9 @@ def step_over_items(schema: AvroType, known: dict[AvroType, Step]) -> Callable[.
                 at = pass_value(body, _pass_bytes(body, at) if has_keys else at)
 
     return pass_items
+
+
+def _takes_no_bytes(schema: AvroType, enclosing: tuple[AvroType, ...] = ()) -> bool:
+    if schema.kind == "record" and schema not in enclosing:
+        return all(_takes_no_bytes(item.type, (*enclosing, schema)) for item in schema.fields)
+    return schema.kind == "null" or (schema.kind == "fixed" and not schema.size)

@@ -232,3 +232,8 @@ def test_recursion_below_the_root_keeps_its_bytes(spark):
     body = write(envelope, {"root": leaf, "note": "x"})
     ((node,),) = decode(spark, [body], envelope, as_tree=True)
     assert node["fields"] == {"root": write(SPAN, leaf), "note": "x"}
+
+
+def test_items_that_take_no_bytes_may_outnumber_the_bytes(spark):
+    schema = json.dumps({"type": "array", "items": {"type": "fixed", "name": "Nothing", "size": 0}})
+    assert outcomes(decode_avro(messages_of(spark, [b"\x12\0"]), schema)) == [[b""] * 9]
