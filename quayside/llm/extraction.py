@@ -24,14 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import or_empty, stored
-from quayside.llm.markup import ARTICLE, FURNITURE, page_blocks
+from quayside.llm.markup import ARTICLE, FURNITURE, Block, page_blocks
 from quayside.llm.words import Words, covered, map_texts, offsets
 from quayside.operators.lookup import look_up
 
 HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
+TITLE_WEIGHT = 3
+
 BLOCK = pa.struct(
     {
         "slot": pa.int64(),
+        "place": pa.int64(),
         "first": pa.int32(),
         "end": pa.int32(),
         "zone": pa.int32(),
@@ -39,8 +42,8 @@ BLOCK = pa.struct(
         "link_share": pa.float32(),
     }
 )
-PARSED = """page_id bigint, url string, packed_text binary, blocks array<struct<
-    slot: bigint, first: int, end: int, zone: int, is_headline: boolean, link_share: float>>"""
+PARSED = """page_id bigint, url string, packed_text binary, blocks array<struct<slot: bigint,
+    place: bigint, first: int, end: int, zone: int, is_headline: boolean, link_share: float>>"""
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,7 @@ def _parse(chunk: pa.RecordBatch) -> dict:
     """Only the text of a page is shuffled, and packed more tightly than Spark would pack it."""
     pages = [page_blocks(html) for html in chunk["text"].to_pylist()]
     texts = ["\n".join(block.text for block in page) for page in pages]
-    blocks = [[vars(block) | vars(block.container) for block in page] for page in pages]
+    blocks = [list(map(_described, page)) for page in pages]
     return {
         "page_id": chunk["page_id"],
         "url": chunk["url"],
@@ -122,6 +125,10 @@ def _parse(chunk: pa.RecordBatch) -> dict:
     }
 
 
+def _described(block: Block) -> dict:
+    return vars(block) | vars(block.container.holder()) | {"slot": block.container.slot}
+
+
 def _main_texts(shard: pa.Table, rule: BoilerplateRule) -> list[str]:
     copy_of = shard["packed_text"].combine_chunks().dictionary_encode().indices.to_numpy()
     distinct = shard.take(np.unique(copy_of, return_index=True)[1])
@@ -165,28 +172,38 @@ def _is_main_text(blocks: pd.DataFrame) -> pd.Series:
     def by(keys: list[str], values: pd.Series, how: str) -> pd.Series:
         return values.groupby([blocks[key] for key in keys]).transform(how)
 
-    def is_most_of_slot(count: str) -> pd.Series:
-        return by(["slot"], 2 * blocks[count] - blocks["n_words"], "sum") > 0
+    def is_most_of(key: str, n_words: pd.Series) -> pd.Series:
+        return by([key], 2 * n_words - blocks["n_words"], "sum") > 0
+
+    def is_best_on_page(values: pd.Series) -> pd.Series:
+        return values.eq(by(["page"], values, "max")) & (values > 0)
 
     is_declared = blocks["zone"] == ARTICLE
     is_eligible = (blocks["zone"] != FURNITURE) & (is_declared == by(["page"], is_declared, "any"))
-
-    # Each page votes for the slot of its container with the most unique prose. The votes of the
-    # whole host decide, so that one long comment does not displace a short article.
+    n_linked = blocks["n_words"] * blocks["link_share"]
     prose = (blocks["n_words"] - 0.99 * blocks["n_repeated"]) * (1 - blocks["link_share"])
-    held = by(["page", "slot", "first"], prose * is_eligible, "sum")
-    voters = blocks["page"].where(held.eq(by(["page"], held, "max")) & (held > 0))
-    support = (by(["slot"], voters, "nunique") + held / (1 + held.max())) * is_eligible
-    is_body = is_eligible & support.eq(by(["page"], support, "max")) & (held > 0)
+    is_repetitive = is_most_of("slot", blocks["n_repeated"])
+    is_title = blocks["is_headline"] & is_eligible & ~is_repetitive
+    is_fresh = is_title | (is_eligible & ~is_repetitive & (2 * prose > blocks["n_words"]))
+    is_lead = by(["page"], is_title[is_fresh].astype(int), "shift").reindex(blocks.index).eq(1)
+
+    # Each page votes for its container with the most unique prose, which counts more right after
+    # the title. The whole host's votes weigh in, so that no long comment displaces a short article.
+    holder = ["page", "place", "first"]
+    held = by(holder, prose * is_eligible, "sum") * TITLE_WEIGHT ** by(holder, is_lead, "any")
+    votes = by(["place"], blocks["page"].where(is_best_on_page(held)), "nunique")
+    is_body = is_eligible & is_best_on_page(by(["page", "place"], held, "max") * votes**2)
 
     start = by(["page"], blocks["first"].where(is_body), "min")
+    titles = blocks["at"].where(is_title & (blocks["at"] <= start))
+    start = by(["page"], titles, "max").fillna(start)
     end = by(["page"], blocks["end"].where(is_body), "max")
-    is_template = is_most_of_slot("n_repeated") & ~is_body
-    heads = blocks["is_headline"] & is_eligible & ~is_template & (blocks["at"] < start)
-    start = by(["page"], blocks["at"].where(heads), "max").fillna(start)
     is_article = is_eligible & (is_declared | ((blocks["at"] >= start) & (blocks["at"] < end)))
 
-    # Where most of the body is on most pages, those pages are copies of one article.
-    is_copied = is_body & is_most_of_slot("n_sitewide") & (2 * support >= support.max())
+    is_running_text = is_best_on_page(by(["page", "slot"], prose * is_body, "sum"))
+    is_menu = is_most_of("slot", n_linked) & ~is_title
+    is_template = (is_repetitive | is_menu) & ~is_running_text
+    # Where most of the usual body is on most pages, those pages are copies of one article.
+    is_copied = is_body & is_most_of("place", blocks["n_sitewide"]) & (2 * votes >= votes.max())
     is_sitewide = (blocks["n_sitewide"] >= 0.8 * blocks["n_words"]) & ~is_copied
     return is_article & ~is_template & ~is_sitewide

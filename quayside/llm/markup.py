@@ -35,11 +35,29 @@ class Container:
     """An element that groups blocks: those from `first` up to `end`, nested ones included.
 
     `slot` is a hash of its path from the root, which is the same on all pages of one template.
+    `place` also tells apart siblings that have no name, such as the cells of a layout table.
     """
 
-    slot: int
-    first: int
-    end: int = 2**31 - 1
+    slot: int = 0
+    place: int = 0
+    first: int = 0
+    end: int | None = None
+    parent: Container | None = None
+    n_unnamed: int = 0
+
+    def child(self, tag: str, name: str, first: int) -> Container:
+        is_numbered = tag in ("div", "td") and not name
+        self.n_unnamed += is_numbered
+        step = f"{tag} {name}".encode()
+        place = zlib.crc32(b"%s %d" % (step, is_numbered * self.n_unnamed), self.place)
+        return Container(zlib.crc32(step, self.slot), place, first, parent=self)
+
+    def holder(self) -> Container:
+        """The nearest container with several blocks. One with a single block is a paragraph."""
+        container = self
+        while container.parent and container.end - container.first < 2:
+            container = container.parent
+        return container
 
 
 @dataclass(frozen=True)
@@ -66,7 +84,6 @@ def page_blocks(html: str | None) -> list[Block]:
     # Some versions of the parser raise on a marked section, which HTML reads as a comment.
     parser.feed((html or "").replace("<![", "<! ["))
     parser.close()
-    parser.end_block()
     return parser.blocks
 
 
@@ -74,7 +91,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack = [_Element("", Container(0, 0))]
+        self._stack = [_Element("", Container())]
         self._open = Counter()
         self._pieces: list[str] = []
         self._n_linked = 0
@@ -100,6 +117,12 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._n_linked += len(data) if self._open["a"] else 0
 
+    def close(self) -> None:
+        super().close()
+        self.end_block()
+        for element in self._stack:
+            element.container.end = len(self.blocks)
+
     def end_block(self) -> None:
         raw = "".join(self._pieces)
         if text := " ".join(raw.split()):
@@ -123,9 +146,9 @@ class _BlockParser(HTMLParser):
             return _Element(tag, container, zone, is_seen, parent.heads_article)
 
         if tag in CONTAINERS or attrs.get("class"):
-            name = re.sub(r"\d+", "", attrs.get("id") or "") + f" {tag} {attrs.get('class')}"
-            step = tag if tag in ("body", "article") else name
-            container = Container(zlib.crc32(step.encode(), container.slot), len(self.blocks))
+            name = re.sub(r"\d+", "", attrs.get("id") or "") + (attrs.get("class") or "")
+            name = "" if tag in ("body", "article") else name
+            container = container.child(tag, name, len(self.blocks))
         if is_furniture:
             return _Element(tag, container, FURNITURE, is_seen, tag == "header" and zone == ARTICLE)
         if (tag == "main" or attrs.get("role") == "main") and zone == FURNITURE:

@@ -47,6 +47,39 @@ def test_boilerplate_without_any_telling_markup(spark, as_if_large, shard_pages)
     assert by_id(found, "text", "page_id") == expected
 
 
+LAYOUTS = {
+    "table": "<table><tr><td>{menu}<td>{title}{text}<td>{side}<tr><td>{remarks}</table>{legal}",
+    "bare": "<div>{menu}</div>{notice}<div>{title}{text}</div><div>{remarks}</div>{legal}",
+    "divs": "<div id=a>{menu}</div><div id=b>{title}{divs}<div>{legal}</div></div>{remarks}",
+    "parts": "{menu}<div>{title}<section>{first}</section><section>{rest}</section></div>{legal}",
+    "form": "<form>{menu}<main>{title}{text}<ul class=x>{side}</ul></main>{remarks}</form>",
+}
+
+
+def test_hosts_with_different_layouts(spark):
+    def listed(tag, texts):
+        return "".join(f"<{tag}>{text}</{tag}>" for text in texts)
+
+    rows, expected = [], {}
+    for n, host in enumerate(list(LAYOUTS) * 8):
+        title, *text = (prose(f"{n} {part}", 40 if part else 5) for part in range(5))
+        page = LAYOUTS[host].format(
+            menu=listed("li", (f"<a>{prose(item, 2)}</a>" for item in "abcde")),
+            notice=listed("div", [prose("notice", 20)] * (n % 3 == 0)),
+            title=f"<h1>{title}</h1>",
+            text=listed("p", text),
+            divs=listed("div", text),
+            first=listed("p", text[:2]),
+            rest=listed("p", text[2:]),
+            side=listed("li", (f"<a>{prose(f'{n}{item}', 7)}</a>" for item in "abc")),
+            remarks=listed("p", (prose(f"{n} remark {k}", 30) for k in range(n % 7))),
+            legal=f"<p>{prose('legal', 30)}</p>",
+        )
+        rows.append((n, f"https://{host}.example/{n}", page))
+        expected[n] = "\n".join([title, *text])
+    assert by_id(extract_text(small_table(spark, rows, PAGES)), "text", "page_id") == expected
+
+
 def test_single_pages_copies_and_odd_rows(spark):
     declared = """<html><head><title>t</title><style>p{}</style><script>x = "</p>"</script>
         <body class="has-sidebar"><header>Site</header><nav><a>Home</a></nav>
