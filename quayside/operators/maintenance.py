@@ -145,8 +145,9 @@ def _delete(
         alike = [part for part in parts if part.schema == schema]
         rows = table.read_parts(alike).withColumn("file", F.input_file_name())
         hits = rows.join(unwanted, key(rows) == unwanted[0], "semi")
-        folders = hits.select(F.regexp_extract("file", f"({CHANGE}=.*)/", 1)).distinct().collect()
-        if touched := [part for part in alike if (part.folder,) in folders]:
+        folders = hits.select(F.regexp_extract("file", f"({CHANGE}=.*)/", 1)).distinct()
+        names = {name for (name,) in collect_small(folders, len(alike), "folders")}
+        if touched := [part for part in alike if part.folder in names]:
             rows = table.read_parts(touched, with_origin=True)
             kept = rows.join(unwanted, key(rows) == unwanted[0], "anti")
             new += table.stage(kept, partition_by="received_day" if touched[0].partition else None)

@@ -53,7 +53,9 @@ class Sessions:
 
     def _add(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Events are remembered last, so a batch that fails before that finds them new again."""
-        with cached(batch.subtract(self._seen.read())) as new:
+        # Narrowing the history first lets Spark broadcast a small batch, not shuffle all of it.
+        known = self._seen.read().join(batch, ["user_id", "ts"], "semi")[batch.columns]
+        with cached(batch), cached(batch.subtract(known)) as new:
             if not self._table.has_applied(batch_id):
                 self._table.merge(self._changes(new), batch_id)
             self._seen.append(new, batch_id)
