@@ -20,7 +20,7 @@ PAGES = "page_id bigint, url string, html string"
 def test_sample_pages_give_exactly_their_articles(spark, tables):
     expected = []
     for page in table_rows(tables, "pages"):
-        article = re.search("<article>(.*)</article>", page.pop("html"), re.DOTALL)[1]
+        article = "".join(re.findall("<article>(.*)</article>", page.pop("html") or "", re.DOTALL))
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         expected.append(page | {"text": text, "n_chars": len(text)})

@@ -40,16 +40,16 @@ def plain_dedup(texts, max_edits=1, min_chars=20):
         return found
 
     for doc_id, text in sorted(texts.items()):
-        kept = [line for line in text.split("\n") if not (words(line) and is_repeat(line))]
-        result[doc_id] = "\n".join(kept)
+        kept = [line for line in (text or "").split("\n") if not (words(line) and is_repeat(line))]
+        result[doc_id] = text and "\n".join(kept)
     return result
 
 
 def test_sample_matches_brute_force(spark, tables):
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(tables, "documents")}
     expected = [
-        {"doc_id": doc_id, "text": text, "n_removed_chars": len(texts[doc_id]) - len(text)}
-        for doc_id, text in plain_dedup(texts).items()
+        {"doc_id": n, "text": text, "n_removed_chars": len(texts[n] or "") - len(text or "")}
+        for n, text in plain_dedup(texts).items()
     ]
     assert_same_rows(jobs.deduplicated_lines(spark, tables), expected)
 

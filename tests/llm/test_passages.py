@@ -51,7 +51,7 @@ def plain_dedup(texts):
                 marked[at : at + 50] = [True] * 50
         seen.update(stretches)
         text = texts[doc_id]
-        located = zip(marked, re.finditer(r"[^\x20\x09-\x0D]+", text))
+        located = zip(marked, re.finditer(r"[^\x20\x09-\x0D]+", text or ""))
         runs = [list(run) for is_marked, run in groupby(located, lambda pair: pair[0]) if is_marked]
         for run in reversed(runs):
             if len(run) >= 50:

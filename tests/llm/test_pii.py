@@ -55,7 +55,7 @@ def tagger(spark, tables):
 def test_sample_keeps_pattern_spans_and_leaves_clean_texts_alone(spark, tables):
     found = by_id(jobs.personal_data(spark, tables))
     for doc in table_rows(tables, "documents"):
-        text, row = doc["text"], found.pop(doc["doc_id"])
+        text, row = doc["text"] or "", found.pop(doc["doc_id"])
         base = [f"{kind}:{start}:{end}" for start, end, kind in plain_spans(text)]
         assert row["base_sha256"] == sha256(",".join(base).encode()).hexdigest()
         for kind in ("email", "ip", "card", "phone"):
