@@ -6,8 +6,9 @@ each of which stays only in its earliest document.
 
 A passage pasted into the middle of a longer paragraph leaves the two paragraphs dissimilar. For
 those, every stretch of the minimum length gets a band of its own: the least hash of its long
-shingles. Equal stretches always collide, and neighbouring stretches mostly share their band, so
-few keys are shuffled. Only stretches that collide are then compared in full.
+shingles. Equal stretches always collide. Neighbouring stretches mostly share their band, and go
+through the join together as one section. Inside a copied passage whole sections are equal; only at
+its edges, where colliding sections differ, are stretches compared one by one.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ from quayside.operators.lookup import look_up
 
 BASE = 0x9E3779B97F4A7C15
 
-SIGNATURES = """doc_id bigint, stretch_bands array<bigint>,
+SIGNATURES = """doc_id bigint,
+    sections array<struct<key: bigint, node: bigint, first_word: int, end_word: int>>,
     paragraphs array<struct<node: bigint, first_word: int, end_word: int, bands: array<bigint>>>"""
 EVIDENCE = """doc_id bigint, stretches array<struct<key: bigint, first_word: int>>,
     paragraphs array<struct<node: bigint, payload: array<bigint>>>"""
@@ -86,15 +88,15 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     originals = look_up(paragraphs, copied, "node").where("origin IS NULL OR origin = doc_id")
     bands = originals.select("doc_id", "node", "copies", F.explode("bands").alias("key"))
     colliding = _colliding(bands).fillna({"copies": 1})
-    stretches = _colliding(signed.select("doc_id", F.explode("stretch_bands").alias("key")))
+    sections, disputed = _settled_sections(signed.select("doc_id", F.inline("sections")))
 
     wanted = (
         colliding.select("doc_id", "node")
-        .unionByName(stretches, allowMissingColumns=True)
+        .unionByName(disputed, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_set("node").alias("nodes"), F.collect_set("key").alias("keys"))
     )
-    suspects = look_up(texts, stored(wanted, "wanted"), "doc_id", how="inner")
+    suspects = texts.join(stored(wanted, "wanted"), "doc_id")
     evidence = stored(map_texts(suspects, partial(_evidence, rule), EVIDENCE), "evidence")
 
     shingles = evidence.select(F.inline("paragraphs"))
@@ -107,11 +109,11 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     origins = look_up(labelled.drop("origin"), firsts, "component").drop("component")
     repeats = look_up(paragraphs, stored(origins, "origins"), "node", how="inner")
 
-    runs = repeats.where("doc_id > origin").select(
-        "doc_id", F.struct("first_word", "end_word", "origin").alias("run")
-    )
     merged = (
-        runs.unionByName(_repeated_stretches(evidence, rule.min_words))
+        repeats.unionByName(sections, allowMissingColumns=True)
+        .where("doc_id > origin")
+        .select("doc_id", F.struct("first_word", "end_word", "origin").alias("run"))
+        .unionByName(_repeated_stretches(evidence, rule.min_words))
         .groupBy("doc_id")
         .agg(merged_runs(F.collect_list("run")).alias("runs"))
     )
@@ -128,7 +130,17 @@ def dedup_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
 def _colliding(keyed: DataFrame) -> DataFrame:
     shared = stored(keyed.groupBy("key").count().where("count > 1").select("key"), "shared-bands")
-    return stored(look_up(keyed, shared, "key", how="inner").distinct(), "collisions")
+    return stored(keyed.join(shared, "key"), "collisions")
+
+
+def _settled_sections(sections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Colliding sections with the `origin` of their words, and the (doc_id, key) of the originals
+    that collide with a different section."""
+    sections = _colliding(sections)
+    forms = stored(sections.groupBy("key", "node").agg(F.min("doc_id").alias("origin")), "sections")
+    varied = forms.groupBy("key").count().where("count > 1")
+    disputed = look_up(forms, varied, "key", how="inner").selectExpr("origin AS doc_id", "key")
+    return sections.join(forms, ["key", "node"]), disputed
 
 
 def _repeated_stretches(evidence: DataFrame, min_words: int) -> DataFrame:
@@ -179,7 +191,7 @@ class _Hashed:
         self._inverses = np.cumprod(np.full(len(hashes), pow(BASE, -1, 1 << 64), np.uint64))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
 
-    def grams(self, starts: np.ndarray, size: int) -> np.ndarray:
+    def grams(self, starts: np.ndarray, size: int | np.ndarray) -> np.ndarray:
         return mixed((self._sums[starts + size] - self._sums[starts]) * self._inverses[starts])
 
     def shingles(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,11 +234,19 @@ def _signatures(rule: PassageRule, chunk: pa.RecordBatch) -> dict:
         bands=lists(offsets(has_shingles * n_bands), bands.ravel().view(np.int64)),
     )
     starts, least = hashed.stretch_bands()
-    is_new = np.ones(len(starts), bool)
-    is_new[1:] = (np.diff(least) != 0) | (np.diff(hashed.words.text_of(starts)) != 0)
+    is_cut = np.ones(len(starts) + 1, bool)
+    is_cut[1:-1] = (np.diff(least) != 0) | (np.diff(hashed.words.text_of(starts)) != 0)
+    firsts = starts[is_cut[:-1]]
+    sizes = starts[is_cut[1:]] + rule.min_words - firsts
+    sections = records(
+        key=least[is_cut[:-1]],
+        node=hashed.grams(firsts, sizes).view(np.int64),
+        first_word=hashed.in_text(firsts),
+        end_word=hashed.in_text(firsts) + sizes,
+    )
     return {
         "doc_id": chunk["doc_id"],
-        "stretch_bands": hashed.words.per_text(starts[is_new], least[is_new]),
+        "sections": hashed.words.per_text(firsts, sections),
         "paragraphs": hashed.words.per_text(hashed.firsts, paragraphs),
     }
 
@@ -239,7 +259,9 @@ def _evidence(rule: PassageRule, chunk: pa.RecordBatch) -> dict:
     shingles, bounds = hashed.shingles(chosen)
     paragraphs = records(node=hashed.nodes[chosen], payload=lists(bounds, shingles.view(np.int64)))
     starts, least = hashed.stretch_bands()
-    starts = starts[np.isin(least, chunk["keys"].flatten())]
+    asking = np.repeat(np.arange(len(chunk)), chunk["keys"].value_lengths())
+    asked = chunk["keys"].flatten().to_numpy() ^ asking
+    starts = starts[np.isin(least ^ hashed.words.text_of(starts), asked)]
     keys = hashed.grams(starts, rule.min_words).view(np.int64)
     stretches = records(key=keys, first_word=hashed.in_text(starts))
     return {
