@@ -16,7 +16,7 @@ from quayside.functions.clock import received_day, start_of
 from quayside.operators.decoding import Decoder, accepted, rejected
 from quayside.operators.lookup import broadcast_if_small
 from quayside.session import cached, collect_small, written
-from quayside.sinks.table import CHANGE, Part, Table
+from quayside.sinks.table import CHANGE, ORIGIN, Part, Table
 
 TARGET_FILE_BYTES = 256 << 20
 MIN_TASK_BYTES = 1 << 20
@@ -64,8 +64,8 @@ def replay_quarantine(records: Table, quarantine: Table, decoder: Decoder) -> No
     loses nothing, and the next one completes it.
     """
     old = quarantine.parts
-    with cached(decoder(quarantine.read_parts(old).drop("error"))) as decoded:
-        recovered = accepted(decoded)
+    with cached(decoder(quarantine.read_parts(old, True).drop("error"))) as decoded:
+        recovered = accepted(decoded).drop(ORIGIN)
         # Narrowing the stored seqs first lets Spark broadcast a small recovery, not shuffle them.
         stored = records.read().select("seq").join(recovered, "seq", "left_semi")
         records.append(recovered.join(stored, "seq", "left_anti").select(*recovered.columns))
