@@ -19,6 +19,7 @@ from quayside.session import small_table
 
 LABELLED = "text string, spans array<struct<start: int, end: int, kind: string>>"
 EXCERPT_CHARS = 400
+SPARE_DRAWS = 2
 PLAIN_TEXT = "The Minutes of the meeting are in the usual place, and anyone may read them."
 
 # In a form, "#" is a digit and <...> one of the FILLERS. Square brackets enclose what is labelled.
@@ -95,7 +96,10 @@ def invented_labels(docs: DataFrame, n_rows: int = 2000, seed: int = 0) -> DataF
     draw = F.xxhash64(F.lit(seed), "doc_id")
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int")
     excerpt = F.substring("text", start + 1, F.lit(EXCERPT_CHARS))
-    drawn = docs.where("text != ''").select(draw.alias("draw"), excerpt.alias("excerpt"))
+    # Without this cut, every partition would send its own best `n_rows`.
+    is_near_top = draw < 2.0**64 * (SPARE_DRAWS * n_rows / max(docs.count(), 1) - 0.5)
+    candidates = docs.where(is_near_top & (F.col("text") != ""))
+    drawn = candidates.select(draw.alias("draw"), excerpt.alias("excerpt"))
     excerpts = [row.excerpt for row in drawn.orderBy("draw", "excerpt").limit(n_rows).collect()]
     rng = random.Random(seed)
     rows = [_example(rng.choice(excerpts or [PLAIN_TEXT]), rng) for _ in range(n_rows)]
