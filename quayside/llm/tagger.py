@@ -7,6 +7,7 @@ begins only from outside, and continues only its own kind; the other moves are I
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ PADDING = ord("\n")
 
 WINDOW, MARGIN = 512, 40
 WINDOWS_AT_ONCE = 1040
+CACHE_LINE = 64
 IMPOSSIBLE = -10_000
 
 
@@ -99,27 +101,32 @@ def emissions(weights: Weights, codes: np.ndarray, trace: list | None = None) ->
     (length, n_windows), (n_tags, size) = codes.shape, weights["tags"].shape[1:]
     dtype, embedding = weights["gates"].dtype, weights["characters"]
     codes = np.ascontiguousarray(codes, np.intp)
-    scores = np.empty((length, n_tags, n_windows), dtype)
-    scores[:] = weights["bias"][:, None]
+    scores = _aligned((length, n_tags, n_windows), dtype)
     for direction, positions in enumerate([range(length), reversed(range(length))]):
-        matrix, to_tags = weights["gates"][direction], weights["tags"][direction]
-        inputs = np.zeros((matrix.shape[1], n_windows), dtype)
-        gates = np.empty((4 * size, n_windows), dtype)
-        cell, squashed = np.zeros((2, size, n_windows), dtype)
-        state, character, inputs[-1] = inputs[:size], inputs[size:-1], 1
+        # The logistic function is (1 + tanh) / 2. Here the valves and the state are kept doubled,
+        # and the weights that read the state are halved instead.
+        matrix, to_tags = weights["gates"][direction].copy(), weights["tags"][direction] / 2
+        matrix[:, :size] /= 2
+        sizes = matrix.shape[1], 4 * size, size, size, n_tags
+        inputs, gates, cell, squashed, own = (_aligned((n, n_windows), dtype) for n in sizes)
+        inputs[:-1], inputs[-1], cell[:] = 0, 1, 0
+        state, character = inputs[:size], inputs[size:-1]
         valves, (admit, keep, show, update) = gates[: 3 * size], np.split(gates, 4)
+        bias = np.tile(weights["bias"][:, None], n_windows)
         for at in positions:
             embedding.take(codes[at], axis=1, out=character, mode="clip")
             np.tanh(np.matmul(matrix, inputs, out=gates), out=gates)
             valves += 1
-            valves *= 0.5
-            before = None if trace is None else (inputs.copy(), cell.copy())
+            if trace is not None:
+                before = np.concatenate([state / 2, inputs[size:]]), cell.copy()
             cell *= keep
             cell += np.multiply(admit, update, out=squashed)
+            cell *= 0.5
             np.multiply(show, np.tanh(cell, out=squashed), out=state)
-            scores[at] += to_tags @ state
-            if before:
-                trace.append((*before, gates.copy(), squashed.copy()))
+            np.matmul(to_tags, state, out=own)
+            np.add(own, scores[at] if direction else bias, out=scores[at])
+            if trace is not None:
+                trace.append((*before, np.concatenate([valves / 2, update]), squashed.copy()))
     return scores
 
 
@@ -178,6 +185,13 @@ def loss_and_gradients(
     return loss, gradients
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, where vector instructions run faster."""
+    spare = np.empty(math.prod(shape) + CACHE_LINE, dtype)
+    start = -spare.ctypes.data % CACHE_LINE // spare.itemsize
+    return spare[start : start + math.prod(shape)].reshape(shape)
+
+
 def _best_gain(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """By how much each window's best tags beat having no span. Tries only the possible moves."""
     moves = moves - moves[0, 0]
