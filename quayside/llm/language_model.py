@@ -155,11 +155,10 @@ def train_language_model(docs: DataFrame, design: Design = Design()) -> Language
     counted = map_texts(texts.select("text"), _count, "token string, count bigint", CHUNK_BYTES)
     counts = stored(counted.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
     tokens = counts.withColumn("ending", _ending(F.col("token")))
-    totals = tokens.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-
-    commonest = tokens.where(F.octet_length("token") <= MAX_LISTED_BYTES).orderBy(
-        F.col("token") != END, F.desc("count"), "token"
-    )
+    totals, floor = _census(tokens, design.n_listed)
+    is_candidate = (F.col("count") >= floor) & (F.octet_length("token") <= MAX_LISTED_BYTES)
+    is_end = F.col("token") == END
+    commonest = tokens.where(is_candidate | is_end).orderBy(~is_end, F.desc("count"), "token")
     listed = commonest.limit(design.n_listed).toArrow()
     if not totals:
         listed = pa.table({"token": [END], "count": [0], "ending": [0]})
@@ -189,6 +188,20 @@ def _ending(token: Column) -> Column:
     return F.lit(ENDINGS.tolist())[F.least(F.ascii(F.right(token, F.lit(1))), F.lit(255))]
 
 
+def _census(tokens: DataFrame, n_listed: int) -> tuple[list[tuple[int, int, int]], int]:
+    """Each ending with its tokens and distinct tokens, and a count that `n_listed` tokens reach.
+
+    Rarer tokens then need not be gathered in order to find the commonest.
+    """
+    octaves = tokens.groupBy("ending", F.floor(F.log2("count"))).agg(
+        F.sum("count").alias("n"), F.count("*").alias("n_distinct"), F.min("count").alias("least")
+    )
+    falling = octaves.toArrow().sort_by([("least", "descending")])
+    reached = falling["least"].to_numpy()[np.cumsum(falling["n_distinct"]) >= n_listed]
+    totals = falling.group_by("ending").aggregate([("n", "sum"), ("n_distinct", "sum")])
+    return [tuple(row.values()) for row in totals.to_pylist()], int(reached.max(initial=0))
+
+
 def _class_masses(vocabulary: Vocabulary, endings: np.ndarray, totals: list) -> np.ndarray:
     """The add-half counts of each class. Each ending has one entry for all unknown words."""
     own = vocabulary.counts + 0.5
