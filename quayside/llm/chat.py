@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.corpus import let, or_empty
+from quayside.llm.corpus import let, or_empty, stored
+from quayside.operators.lookup import look_up
 
 OPEN, ROLE_END, MORE, CLOSE = "<turn role=", ">\n", "<more>", "</turn>\n"
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
@@ -30,7 +31,7 @@ SPANS = "array<struct<start: int, end: int>>"
 def format_chats(
     turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024
 ) -> DataFrame:
-    """Rows of conv_id, turn, role and text as rows of conv_id, part, text and loss_spans.
+    """Rows of conv_id, turn, role and text as rows of conv_id, part, n_parts, text and loss_spans.
 
     loss_spans holds a (start, end) in code points for each text of the `loss_roles`. A part covers
     `turns_per_part` turn numbers, so that an endless conversation is never gathered in one task;
@@ -41,18 +42,23 @@ def format_chats(
     role or text is empty. Rows without a conv_id form one conversation.
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    parts = (
-        turns.select("conv_id", F.expr(f"turn div {turns_per_part} AS part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
+    part = F.expr(f"turn div {turns_per_part} AS part")
+    placed = turns.select(F.struct("conv_id").alias("chat"), part, turn.alias("turn"))
+    counts = placed.groupBy("chat").agg(F.count_distinct(F.struct("part")).alias("n_parts"))
+    parts = placed.groupBy("chat", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    parts = look_up(parts, stored(counts.where("n_parts > 1"), "long-chats"), "chat")
 
     def formatted(messages: Column) -> Column:
         text = F.array_join(F.transform(messages, _render), "")
         spans = _loss_spans(messages, loss_roles)
         return F.array(F.struct(text.alias("text"), spans.alias("loss_spans")))
 
-    return parts.select("conv_id", "part", F.inline(let(_messages(F.col("turns")), formatted)))
+    return parts.select(
+        "chat.conv_id",
+        "part",
+        F.expr("coalesce(n_parts, 1) AS n_parts"),
+        F.inline(let(_messages(F.col("turns")), formatted)),
+    )
 
 
 def parse_turns(text: Column) -> Column:
@@ -84,27 +90,37 @@ def digest_chats(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back into counts and checksums, to compare with their source.
 
     turns_sha256 covers role, line feed, text and line feed of every turn; loss_sha256 covers the
-    text under the loss mask. A checksum needs its whole conversation in one row.
+    text under the loss mask. A checksum needs all parts in one row, so the texts of a conversation
+    that has several are shuffled again.
     """
-    turns = parse_turns(F.col("text"))
-    plain = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+
+    def checksum_if(condition: str, text: Column) -> Column:
+        return F.when(F.expr(condition), F.sha2(text, 256)).otherwise(text)
+
+    plain = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     part = F.struct(
         F.isnull("part").alias("is_last"),
         "part",
-        plain.alias("turns"),
-        loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+        checksum_if("n_parts = 1", F.array_join(plain, "")).alias("turns"),
+        checksum_if("n_parts = 1", F.col("loss")).alias("loss"),
     )
-    whole = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    whole = (
+        formatted.withColumn("turns", parse_turns(F.col("text")))
+        .withColumn("loss", loss_text(F.col("text"), F.col("loss_spans")))
+        .groupBy("conv_id", "n_parts")
+        .agg(
+            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+        )
     )
-    all_turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
     return whole.select(
         "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        "n_turns",
+        checksum_if("n_parts > 1", F.array_join("parts.turns", "")).alias("turns_sha256"),
+        "loss_chars",
+        checksum_if("n_parts > 1", F.array_join("parts.loss", "")).alias("loss_sha256"),
         "formatted_chars",
     )
 
