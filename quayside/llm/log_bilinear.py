@@ -7,6 +7,7 @@ the base rates, which also serve as the noise distribution.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ N_NOISE = 16
 DAMPING = 64
 MAX_STEP, MAX_WEIGHT = 0.2, 4.0
 SCORED_AT_ONCE = 512
+MAX_EXPONENT = 80
 
 
 @dataclass(frozen=True)
@@ -36,16 +38,19 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, normalised over all possible targets."""
-        vectors, rates = self._parts()[1], self.base_rates.astype(np.float32)
-        result = np.log(self.base_rates[targets])
+        # Scores are in bits here, since powers of two are the cheapest.
+        vectors = np.ascontiguousarray(self._parts()[1].T) / math.log(2)
+        rates, bits = self.base_rates.astype(np.float32), np.log2(self.base_rates[targets])
+        longest = np.linalg.norm(vectors, axis=0).max()
         for at in range(0, len(targets), SCORED_AT_ONCE):
             some = slice(at, at + SCORED_AT_ONCE)
-            scores = self._predict(contexts[some])[1] @ vectors.T
-            if max(scores.max(), -scores.min()) > 50:
+            predicted = self._predict(contexts[some])[1]
+            scores = predicted @ vectors
+            if longest * np.vecdot(predicted, predicted).max() ** 0.5 > MAX_EXPONENT:
                 scores -= scores.max(axis=1, keepdims=True)
-            result[some] += scores[np.arange(len(scores)), targets[some]]
-            result[some] -= np.log(np.exp(scores, out=scores) @ rates)
-        return result
+            bits[some] += scores[np.arange(len(scores)), targets[some]]
+            bits[some] -= np.log2(np.exp2(scores, out=scores) @ rates)
+        return bits * math.log(2)
 
     def learn(
         self, contexts: np.ndarray, targets: np.ndarray, rate: float, rng: np.random.Generator
@@ -102,4 +107,9 @@ def _stepped(weights: np.ndarray, step: np.ndarray) -> np.ndarray:
 
 
 def _sums(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
-    return np.stack([np.bincount(rows, column, n_rows) for column in values.T], axis=1)
+    """The sum of the values for each row. A complex number carries two of them at a time."""
+    pairs = values.view(np.complex64)
+    sums = np.zeros((pairs.shape[1], n_rows), np.complex64)
+    for total, column in zip(sums, pairs.T):
+        np.add.at(total, rows, column)
+    return np.ascontiguousarray(sums.T).view(np.float32)
