@@ -1,12 +1,9 @@
-"""The main text of web pages, told from their boilerplate by a suffix array for each host.
+"""The main text of web pages, told from their boilerplate by a suffix array over each host.
 
-The pages of a host become one stream of tokens: block starts and words, each marked with its place
-in the template. Sorting the suffixes of that stream shows on how many pages each long substring is.
-
-- A place in the template whose text is mostly covered by repeats holds boilerplate, even on a page
-  where it happens to say something new.
-- The article is where the host's unique runs are. It keeps a passage that some other pages quote
-  too, and loses only blocks that are on nearly all pages.
+Pages become streams of tokens: block starts and words, each marked with its host and its place in
+the template. Sorting the suffixes of these streams shows on how many pages of the whole host each
+long substring is (`suffixes`). Blocks are then judged by how much of them such repeats cover
+(`layout`).
 
 What a page declares about itself (<nav>, <article>, class="comments") is believed. That covers
 hosts with too few pages to compare, and reader comments, which never repeat.
@@ -14,53 +11,67 @@ hosts with too few pages to compare, and reader comments, which never repeat.
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import or_empty, stored
+from quayside.llm.layout import boilerplate_blocks
 from quayside.llm.markup import ARTICLE, FURNITURE, Block, page_blocks
-from quayside.llm.words import Words, covered, map_texts, offsets
+from quayside.llm.suffixes import (
+    Runs,
+    back_references,
+    distinct_runs,
+    map_bundles,
+    pages_sharing,
+    shared_runs,
+)
+from quayside.llm.words import Words, covered, lists, map_texts, mixed, offsets
 from quayside.operators.lookup import look_up
 
 HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
-TITLE_WEIGHT = 3
 
-BLOCK = pa.struct(
+MARKUP = pa.struct(
     {
         "slot": pa.int64(),
         "place": pa.int64(),
         "first": pa.int32(),
         "end": pa.int32(),
-        "zone": pa.int32(),
+        "is_declared": pa.bool_(),
+        "is_furniture": pa.bool_(),
         "is_headline": pa.bool_(),
         "link_share": pa.float32(),
     }
 )
-PARSED = """page_id bigint, url string, packed_text binary, blocks array<struct<slot: bigint,
-    place: bigint, first: int, end: int, zone: int, is_headline: boolean, link_share: float>>"""
+BUNDLES = """
+    pages array<struct<page_id: bigint, url: string, host: bigint, page: bigint, n_blocks: int>>,
+    n_tokens bigint, blocks binary, texts binary, back binary"""
+BLOCKS = """host bigint, page bigint, at int, slot bigint, place bigint, first int, end int,
+    is_declared boolean, is_headline boolean, link_share float,
+    n_words bigint, n_repeated bigint, n_sitewide bigint"""
 
 
 @dataclass(frozen=True)
 class BoilerplateRule:
-    """A repeat is a run of `min_tokens` on `min_pages` distinct pages, or on both of just two.
-    Inside the article it takes one page more, and `sitewide_share` of all pages.
+    """A repeat is a run of `min_tokens` on `min_pages` distinct pages of a host, or on both of just
+    two. Inside the article it takes one page more, and `sitewide_share` of all the host's pages.
 
-    A host is dealt at random into shards of about `shard_pages` pages or `shard_bytes` of HTML,
-    whichever is less. Each shard has its own suffix array; a template is as common in a shard as
-    on the whole host.
+    The other settings bound memory and disk and do not affect the result: `bundle_bytes` of HTML
+    are sorted together, and `part_runs` and `n_passes` are those of `shared_runs`.
     """
 
     min_tokens: int = 8
     min_pages: int = 3
     sitewide_share: float = 0.8
-    shard_pages: int = 256
-    shard_bytes: int = 16 << 20
+    bundle_bytes: int = 1 << 20
+    part_runs: int = 1 << 19
+    n_passes: int = 3
 
 
 def extract_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule()) -> DataFrame:
@@ -69,141 +80,149 @@ def extract_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule()) ->
     The text is empty if the html is null or has no article. Pages without a url form one host.
     Copies of a page count as one page, and each gets the text.
     """
-    host = F.regexp_extract(F.lower(or_empty("url")), HOST, 1).alias("host")
-    n_shards = F.greatest(
-        F.ceil(F.count("*") / rule.shard_pages),
-        F.ceil(F.sum(F.octet_length("html")) / rule.shard_bytes),
+    host = F.xxhash64(F.regexp_extract(F.lower(or_empty("url")), HOST, 1)).alias("host")
+    sources = pages.select("page_id", "url", host, F.col("html").alias("text"))
+    bundles = map_texts(sources, partial(_bundle, rule), BUNDLES, rule.bundle_bytes)
+    bundles = stored(bundles.withColumn("bundle", F.monotonically_increasing_id()), "bundles")
+    members = bundles.select("bundle", F.posexplode("pages").alias("row", "member"))
+    members = members.where("member.n_blocks > 0").select("bundle", "row", "member.*")
+    counted = look_up(bundles, stored(_originals(members), "originals"), "bundle", how="inner")
+
+    shared = shared_runs(
+        counted.drop("pages"),
+        partial(_runs, rule),
+        bundles.agg(F.sum("n_tokens")).first()[0] or 0,
+        rule.part_runs,
+        rule.n_passes,
     )
-    large = pages.groupBy(host).agg(n_shards.alias("n_shards")).where("n_shards > 1")
-    parsed = map_texts(pages.selectExpr("page_id", "url", "html AS text"), _parse, PARSED)
-    dealt = look_up(parsed.select("*", host), stored(large, "large-hosts"), "host").withColumn(
-        "shard", F.expr("pmod(xxhash64(page_id, url), coalesce(n_shards, 1))")
+    marked = counted.drop("pages", "texts").join(shared.hint("merge"), "bundle", "left")
+    blocks = stored(map_bundles(marked, partial(_coverage, rule), BLOCKS), "blocks")
+
+    cuts = boilerplate_blocks(blocks).groupBy("page").agg(F.collect_list("at").alias("ats"))
+    cuts = look_up(members, stored(cuts, "boilerplate"), "page", how="inner").groupBy("bundle")
+    cuts = stored(cuts.agg(F.collect_list(F.struct("row", "ats")).alias("cuts")), "cuts")
+    columns = "page_id bigint, url string, text string"
+    return map_bundles(look_up(bundles.drop("back"), cuts, "bundle"), _main_texts, columns)
+
+
+def _originals(members: DataFrame) -> DataFrame:
+    """Per bundle, the rows that stand for all copies of their page, with the size of their host."""
+    firsts = members.groupBy("host", "page").agg(F.min(F.struct("bundle", "row")).alias("first"))
+    firsts = stored(firsts.select("host", "first.*"), "distinct-pages")
+    sizes = firsts.groupBy("host").agg(F.count("*").alias("host_pages"))
+    originals = F.collect_list(F.struct("row", "host_pages")).alias("originals")
+    return look_up(firsts, sizes, "host").groupBy("bundle").agg(originals)
+
+
+def _bundle(rule: BoilerplateRule, chunk: pa.RecordBatch) -> dict:
+    """One row for a chunk of pages, with their blocks and what their suffix array shows."""
+    texts, markup, digests, sizes = [], [], [], []
+    for host, html in zip(chunk["host"].to_pylist(), chunk["text"].to_pylist()):
+        found = page_blocks(html)
+        own_texts, own_markup = [block.text for block in found], list(map(_markup, found))
+        digests.append(xxhash.xxh3_64_intdigest("\n".join([f"{host}{own_markup}", *own_texts])))
+        sizes.append(len(found))
+        texts += own_texts
+        markup += own_markup
+    digests = np.array(digests, np.uint64).view(np.int64)
+    pages = chunk.drop_columns("text").append_column("page", pa.array(digests))
+    pages = pages.append_column("n_blocks", pa.array(sizes))
+
+    rows, texts = np.repeat(np.arange(len(chunk)), sizes), pa.array(texts, pa.large_string())
+    blocks = pa.record_batch(
+        {
+            "row": rows,
+            "host": chunk["host"].take(rows),
+            "page": digests[rows],
+            "at": np.arange(len(rows)) - offsets(sizes)[rows],
+            "n_words": pc.add(pc.count_substring(texts, " "), 1),
+            **dict(zip(MARKUP.names, pa.array(markup, MARKUP).flatten())),
+        }
     )
+    back = back_references(_tokens(blocks, texts), _per_token(blocks, rows), rule.min_tokens)
+    return {
+        "pages": lists([0, len(pages)], pages.to_struct_array()),
+        "n_tokens": [len(back)],
+        "blocks": [_packed(blocks)],
+        "texts": [_packed(pa.record_batch({"text": texts}))],
+        "back": [_packed(pa.record_batch({"back": back}))],
+    }
 
-    def extract(shard: pa.Table) -> pa.Table:
-        texts = pa.array(_main_texts(shard, rule), pa.string())
-        return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts})
 
-    columns = "page_id bigint, url string, text string"
-    return dealt.groupBy("host", "shard").applyInArrow(extract, columns)
+def _markup(block: Block) -> tuple:
+    holder = block.container.holder()
+    kinds = (block.zone == ARTICLE, block.zone == FURNITURE, block.is_headline)
+    return block.container.slot, holder.place, holder.first, holder.end, *kinds, block.link_share
 
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in order of their first `depth` tokens, then of position, and their ranks.
+def _tokens(blocks: pa.RecordBatch, texts: pa.Array) -> np.ndarray:
+    starts = offsets(blocks["n_words"].to_numpy())[:-1]
+    marks = mixed(blocks["host"].to_numpy() + blocks["slot"].to_numpy())
+    return np.insert(Words(texts).hashes(), starts, 0) ^ _per_token(blocks, marks)
 
-    Suffixes have equal rank if their common prefix is at least that long. Built by prefix doubling.
-    """
-    ranks, length = np.unique(tokens, return_inverse=True)[1], 1
-    while step := min(length, depth - length):
-        keys = ranks * (len(tokens) + 1)
-        keys[:-step] += ranks[step:] + 1
-        ranks, length = np.unique(keys, return_inverse=True)[1], length + step
-    return np.argsort(ranks * len(tokens) + np.arange(len(tokens))), ranks
-
-
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the number of pages that hold the `length` tokens from there on."""
-    order, ranks = suffix_array(tokens, length)
-    last = np.minimum(order + length - 1, len(tokens))
-    order = order[np.append(pages, -1)[last] == pages[order]]
-    is_new = (np.diff(ranks[order], prepend=-1) != 0) | (np.diff(pages[order], prepend=-1) != 0)
-    counts = np.zeros(len(tokens), np.int64)
-    counts[order] = np.bincount(ranks[order], is_new)[ranks[order]]
-    return counts
-
-
-def _parse(chunk: pa.RecordBatch) -> dict:
-    """Only the text of a page is shuffled, and packed more tightly than Spark would pack it."""
-    pages = [page_blocks(html) for html in chunk["text"].to_pylist()]
-    texts = ["\n".join(block.text for block in page) for page in pages]
-    blocks = [list(map(_described, page)) for page in pages]
+
+def _per_token(blocks: pa.RecordBatch, values: np.ndarray) -> np.ndarray:
+    return np.repeat(values, blocks["n_words"].to_numpy() + 1)
+
+
+def _host_pages(bundle: dict, blocks: pa.RecordBatch) -> np.ndarray:
+    """For each block the size of its host, or 0 if another copy stands for its page."""
+    rows = blocks["row"].to_numpy()
+    sizes = np.zeros(rows[-1] + 1, np.int64)
+    for original in bundle["originals"]:
+        sizes[original["row"]] = original["host_pages"]
+    return sizes[rows]
+
+
+def _runs(rule: BoilerplateRule, bundle: dict) -> Runs:
+    blocks, texts, back = (_unpacked(bundle[name]) for name in ("blocks", "texts", "back"))
+    pages = _per_token(blocks, np.where(_host_pages(bundle, blocks), blocks["row"], -1))
+    return distinct_runs(_tokens(blocks, texts[0]), pages, back[0].to_numpy(), rule.min_tokens)
+
+
+def _coverage(rule: BoilerplateRule, bundle: dict) -> dict:
+    """The blocks to be judged, with their words in any repeat and in a repeat on most pages."""
+    blocks = _unpacked(bundle["blocks"])
+    n_sharing = pages_sharing(_unpacked(bundle["back"])[0].to_numpy(), bundle["shared"])
+    bounds, host_pages = offsets(blocks["n_words"].to_numpy() + 1), _host_pages(bundle, blocks)
+
+    def words_covered(min_pages: np.ndarray) -> np.ndarray:
+        starts = np.flatnonzero(n_sharing >= _per_token(blocks, min_pages))
+        n_before = offsets(covered(len(n_sharing), starts, starts + rule.min_tokens))
+        return n_before[bounds[1:]] - n_before[bounds[:-1] + 1]
+
+    most = np.maximum(rule.min_pages + 1, rule.sitewide_share * host_pages)
+    is_open = (host_pages > 0) & ~np.array(blocks["is_furniture"])
     return {
-        "page_id": chunk["page_id"],
-        "url": chunk["url"],
-        "packed_text": [zlib.compress(text.encode(), 1) for text in texts],
-        "blocks": pa.array(blocks, pa.list_(BLOCK)),
+        **dict(zip(blocks.column_names, blocks.filter(is_open).columns)),
+        "n_repeated": words_covered(np.clip(host_pages, 2, rule.min_pages))[is_open],
+        "n_sitewide": words_covered(most)[is_open],
     }
 
 
-def _described(block: Block) -> dict:
-    return vars(block) | vars(block.container.holder()) | {"slot": block.container.slot}
-
-
-def _main_texts(shard: pa.Table, rule: BoilerplateRule) -> list[str]:
-    copy_of = shard["packed_text"].combine_chunks().dictionary_encode().indices.to_numpy()
-    distinct = shard.take(np.unique(copy_of, return_index=True)[1])
-    texts = [zlib.decompress(packed).decode() for packed in distinct["packed_text"].to_pylist()]
-    nested = distinct["blocks"].combine_chunks()
-    blocks = pa.Table.from_struct_array(nested.flatten()).to_pandas()
-    if blocks.empty:
-        return [""] * len(shard)
-    blocks["page"] = np.repeat(np.arange(len(texts)), nested.value_lengths())
-    blocks["at"] = blocks.groupby("page").cumcount()
-    _add_coverage(blocks, Words(pa.array(texts)), rule)
-
-    kept = [[] for _ in texts]
-    lines = [text.split("\n") for text in texts]
-    for page, at in blocks.loc[_is_main_text(blocks), ["page", "at"]].to_numpy().tolist():
-        kept[page].append(lines[page][at])
-    return ["\n".join(kept[page]) for page in copy_of]
-
-
-def _add_coverage(blocks: pd.DataFrame, words: Words, rule: BoilerplateRule) -> None:
-    """Count each block's words: all, those in any repeat, and those in a repeat on most pages."""
-    bounds = words.line_bounds()
-    numbers = words.values().dictionary_encode().indices.to_numpy().astype(np.int64)
-    slots = blocks["slot"].to_numpy()
-    tokens = np.insert(numbers << 32 | np.repeat(slots, np.diff(bounds)), bounds[:-1], -1 - slots)
-    pages = np.repeat(blocks["page"].to_numpy(), np.diff(bounds) + 1)
-    n_sharing = pages_sharing(tokens, pages, rule.min_tokens)
-
-    def words_covered(min_pages: float) -> np.ndarray:
-        starts = np.flatnonzero(n_sharing >= min_pages)
-        is_covered = covered(len(tokens), starts, starts + rule.min_tokens)[tokens >= 0]
-        return np.diff(offsets(is_covered)[bounds])
-
-    n_pages = blocks["page"].nunique()
-    blocks["n_words"] = np.diff(bounds)
-    blocks["n_repeated"] = words_covered(np.clip(n_pages, 2, rule.min_pages))
-    blocks["n_sitewide"] = words_covered(max(rule.min_pages + 1, rule.sitewide_share * n_pages))
-
-
-def _is_main_text(blocks: pd.DataFrame) -> pd.Series:
-    def by(keys: list[str], values: pd.Series, how: str) -> pd.Series:
-        return values.groupby([blocks[key] for key in keys]).transform(how)
-
-    def is_most_of(key: str, n_words: pd.Series) -> pd.Series:
-        return by([key], 2 * n_words - blocks["n_words"], "sum") > 0
-
-    def is_best_on_page(values: pd.Series) -> pd.Series:
-        return values.eq(by(["page"], values, "max")) & (values > 0)
-
-    is_declared = blocks["zone"] == ARTICLE
-    is_eligible = (blocks["zone"] != FURNITURE) & (is_declared == by(["page"], is_declared, "any"))
-    n_linked = blocks["n_words"] * blocks["link_share"]
-    prose = (blocks["n_words"] - 0.99 * blocks["n_repeated"]) * (1 - blocks["link_share"])
-    is_repetitive = is_most_of("slot", blocks["n_repeated"])
-    is_title = blocks["is_headline"] & is_eligible & ~is_repetitive
-    is_fresh = is_title | (is_eligible & ~is_repetitive & (2 * prose > blocks["n_words"]))
-    is_lead = by(["page"], is_title[is_fresh].astype(int), "shift").reindex(blocks.index).eq(1)
-
-    # Each page votes for its container with the most unique prose, which counts more right after
-    # the title. The whole host's votes weigh in, so that no long comment displaces a short article.
-    holder = ["page", "place", "first"]
-    held = by(holder, prose * is_eligible, "sum") * TITLE_WEIGHT ** by(holder, is_lead, "any")
-    votes = by(["place"], blocks["page"].where(is_best_on_page(held)), "nunique")
-    is_body = is_eligible & is_best_on_page(by(["page", "place"], held, "max") * votes**2)
-
-    start = by(["page"], blocks["first"].where(is_body), "min")
-    titles = blocks["at"].where(is_title & (blocks["at"] <= start))
-    start = by(["page"], titles, "max").fillna(start)
-    end = by(["page"], blocks["end"].where(is_body), "max")
-    is_article = is_eligible & (is_declared | ((blocks["at"] >= start) & (blocks["at"] < end)))
-
-    is_running_text = is_best_on_page(by(["page", "slot"], prose * is_body, "sum"))
-    is_menu = is_most_of("slot", n_linked) & ~is_title
-    is_template = (is_repetitive | is_menu) & ~is_running_text
-    # Where most of the usual body is on most pages, those pages are copies of one article.
-    is_copied = is_body & is_most_of("place", blocks["n_sitewide"]) & (2 * votes >= votes.max())
-    is_sitewide = (blocks["n_sitewide"] >= 0.8 * blocks["n_words"]) & ~is_copied
-    return is_article & ~is_template & ~is_sitewide
+def _main_texts(bundle: dict) -> dict:
+    blocks, pages = _unpacked(bundle["blocks"]), bundle["pages"]
+    bounds = offsets([page["n_blocks"] for page in pages])
+    is_kept = ~np.array(blocks["is_furniture"], bool)
+    for cut in bundle["cuts"] or []:
+        is_kept[bounds[cut["row"]] + cut["ats"]] = False
+    texts = _unpacked(bundle["texts"])[0].filter(is_kept).cast(pa.string())
+    return {
+        "page_id": pa.array([page["page_id"] for page in pages], pa.int64()),
+        "url": pa.array([page["url"] for page in pages], pa.string()),
+        "text": pc.binary_join(lists(offsets(is_kept)[bounds], texts), "\n"),
+    }
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    """Rows as one value, packed more tightly than Spark would store or shuffle them."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed, options=options).read_next_batch()

@@ -4,11 +4,10 @@ import html
 import random
 import re
 
-import numpy as np
 import pytest
 
 from quayside.llm import jobs
-from quayside.llm.extraction import BoilerplateRule, extract_text, pages_sharing, suffix_array
+from quayside.llm.extraction import BoilerplateRule, extract_text
 from quayside.llm.markup import page_blocks
 from quayside.session import small_table
 from tests.llm.support import by_id, prose, rows_of, table_rows, with_clashing_columns
@@ -16,6 +15,9 @@ from tests.support.rows import assert_same_rows
 
 PAGES = "page_id bigint, url string, html string"
 
+# Every page is a bundle of its own, so all repeats are found by merging.
+SCATTERED = BoilerplateRule(bundle_bytes=1, part_runs=500, n_passes=2)
+
 
 def test_sample_pages_give_exactly_their_articles(spark, tables):
     expected = []
@@ -27,8 +29,8 @@ def test_sample_pages_give_exactly_their_articles(spark, tables):
     assert_same_rows(jobs.page_texts(spark, tables), expected)
 
 
-@pytest.mark.parametrize("shard_pages", [256, 16])
-def test_boilerplate_without_any_telling_markup(spark, as_if_large, shard_pages):
+@pytest.mark.parametrize("rule", [BoilerplateRule(), SCATTERED])
+def test_boilerplate_without_any_telling_markup(spark, as_if_large, rule):
     rows, expected = [], {}
     for n in range(66):
         host = "big" if n < 60 else "small" if n < 64 else "pair"
@@ -43,10 +45,20 @@ def test_boilerplate_without_any_telling_markup(spark, as_if_large, shard_pages)
         rows.append((n, f"https://{host}.example/{n}", page))
         # Two pages are too few to tell a plea on every page from a quotation.
         expected[n] = "\n".join(blocks + [prose("plea pair", 14)] * (host == "pair"))
-    found = extract_text(small_table(spark, rows, PAGES), BoilerplateRule(shard_pages=shard_pages))
+    found = extract_text(small_table(spark, rows, PAGES), rule)
     assert by_id(found, "text", "page_id") == expected
 
 
+def test_a_template_on_three_pages_of_a_large_host_is_found(spark):
+    def page(n):
+        terms = f"<div class=t><p>{prose('terms', 99)}<p>{prose('more terms', 99)}</div>"
+        return f"<div class=a><p>{prose(n, 20)}<p>{prose(n + 0.5, 20)}</div>{terms * (n % 400 == 0)}"
+
+    pages = small_table(spark, [(n, "http://big.example/", page(n)) for n in range(1200)], PAGES)
+    found = by_id(extract_text(pages, BoilerplateRule(bundle_bytes=9000)), "text", "page_id")
+    assert found == {n: f"{prose(n, 20)}\n{prose(n + 0.5, 20)}" for n in range(1200)}
+
+
 LAYOUTS = {
     "table": "<table><tr><td>{menu}<td>{title}{text}<td>{side}<tr><td>{remarks}</table>{legal}",
     "bare": "<div>{menu}</div>{notice}<div>{title}{text}</div><div>{remarks}</div>{legal}",
@@ -107,17 +119,6 @@ def test_single_pages_copies_and_odd_rows(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
-def test_suffix_array_matches_brute_force():
-    rng = random.Random(0)
-    tokens, pages = rng.choices(range(-1, 2), k=400), sorted(rng.choices(range(9), k=400))
-    order, _ = suffix_array(np.array(tokens), 400)
-    assert order.tolist() == sorted(range(400), key=lambda at: tokens[at:])
-
-    runs = {at: tokens[at : at + 5] for at in range(396) if pages[at] == pages[at + 4]}
-    expected = [len({pages[b] for b in runs if runs[b] == runs.get(a)}) for a in range(400)]
-    assert pages_sharing(np.array(tokens), np.array(pages), 5).tolist() == expected
-
-
 def test_broken_markup_never_raises():
     rng = random.Random(0)
     pieces = "< > </ <! <![ <!-- --> <? & &# &#xD800; <p> </p> <div </div> <script>".split()
