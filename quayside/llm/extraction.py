@@ -32,7 +32,7 @@ from quayside.llm.suffixes import (
     pages_sharing,
     shared_runs,
 )
-from quayside.llm.words import Words, covered, lists, map_texts, mixed, offsets
+from quayside.llm.words import covered, lists, map_texts, mixed, offsets, spaced_hashes
 from quayside.operators.lookup import look_up
 
 HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
@@ -120,7 +120,8 @@ def _bundle(rule: BoilerplateRule, chunk: pa.RecordBatch) -> dict:
     for host, html in zip(chunk["host"].to_pylist(), chunk["text"].to_pylist()):
         found = page_blocks(html)
         own_texts, own_markup = [block.text for block in found], list(map(_markup, found))
-        digests.append(xxhash.xxh3_64_intdigest("\n".join([f"{host}{own_markup}", *own_texts])))
+        content = "\n".join([f"{host} {hash(tuple(own_markup))}", *own_texts])
+        digests.append(xxhash.xxh3_64_intdigest(content))
         sizes.append(len(found))
         texts += own_texts
         markup += own_markup
@@ -128,6 +129,7 @@ def _bundle(rule: BoilerplateRule, chunk: pa.RecordBatch) -> dict:
     pages = chunk.drop_columns("text").append_column("page", pa.array(digests))
     pages = pages.append_column("n_blocks", pa.array(sizes))
 
+    n_words = np.array([text.count(" ") + 1 for text in texts], np.int32)
     rows, texts = np.repeat(np.arange(len(chunk)), sizes), pa.array(texts, pa.large_string())
     blocks = pa.record_batch(
         {
@@ -135,7 +137,7 @@ def _bundle(rule: BoilerplateRule, chunk: pa.RecordBatch) -> dict:
             "host": chunk["host"].take(rows),
             "page": digests[rows],
             "at": np.arange(len(rows)) - offsets(sizes)[rows],
-            "n_words": pc.add(pc.count_substring(texts, " "), 1),
+            "n_words": n_words,
             **dict(zip(MARKUP.names, pa.array(markup, MARKUP).flatten())),
         }
     )
@@ -156,9 +158,10 @@ def _markup(block: Block) -> tuple:
 
 
 def _tokens(blocks: pa.RecordBatch, texts: pa.Array) -> np.ndarray:
-    starts = offsets(blocks["n_words"].to_numpy())[:-1]
+    """The hashes of each block's words, after that of an empty word which marks its start."""
+    spaced = b"".join(b" %s " % text for text in texts.cast(pa.large_binary()).to_numpy(False))
     marks = mixed(blocks["host"].to_numpy() + blocks["slot"].to_numpy())
-    return np.insert(Words(texts).hashes(), starts, 0) ^ _per_token(blocks, marks)
+    return spaced_hashes(spaced.lower()) ^ _per_token(blocks, marks)
 
 
 def _per_token(blocks: pa.RecordBatch, values: np.ndarray) -> np.ndarray:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 PLAIN, ARTICLE, FURNITURE = 0, 1, 2
 
@@ -29,8 +29,20 @@ FURNITURE_NAME = re.compile(
 )
 MODIFIER_NAME = re.compile(r"(?<![a-z])(has|with|no|category|tag)-\S+")
 
+# A tag (closing slash, name, attributes), a comment or a declaration. One that is left open runs to
+# the end of the page, so that broken markup too is scanned only once.
+MARKUP = re.compile(
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
+    re.DOTALL,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*))?""")
+DIGITS = re.compile(r"\d+")
+TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
+RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in ("script", "style")}
+
 
-@dataclass
+@dataclass(slots=True)
 class Container:
     """An element that groups blocks: those from `first` up to `end`, nested ones included.
 
@@ -60,7 +72,7 @@ class Container:
         return container
 
 
-@dataclass(frozen=True)
+@dataclass(slots=True)
 class Block:
     text: str
     container: Container
@@ -69,7 +81,7 @@ class Block:
     link_share: float
 
 
-@dataclass(frozen=True)
+@dataclass(slots=True)
 class _Element:
     tag: str
     container: Container
@@ -80,23 +92,34 @@ class _Element:
 
 def page_blocks(html: str | None) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
-    parser = _BlockParser()
-    # Some versions of the parser raise on a marked section, which HTML reads as a comment.
-    parser.feed((html or "").replace("<![", "<! ["))
-    parser.close()
-    return parser.blocks
-
-
-class _BlockParser(HTMLParser):
+    html, at, page = html or "", 0, _BlockBuilder()
+    while markup := MARKUP.search(html, at):
+        if markup.start() > at:
+            page.add_text(html[at : markup.start()])
+        at, (is_closing, tag, attributes) = markup.end(), markup.groups()
+        if not tag:
+            continue
+        tag = tag.lower()
+        if not is_closing:
+            page.start_tag(tag, attributes)
+        if is_closing or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+            page.end_tag(tag)
+        elif tag in RAW_TEXT_END:
+            end = RAW_TEXT_END[tag].search(html, at)
+            at = end.start() if end else len(html)
+    page.add_text(html[at:])
+    return page.finished()
+
+
+class _BlockBuilder:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._stack = [_Element("", Container())]
-        self._open = Counter()
+        self._open = defaultdict(int)
         self._pieces: list[str] = []
         self._n_linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self.end_block()
             if tag != "br":
@@ -104,26 +127,30 @@ class _BlockParser(HTMLParser):
             if tag in ENDED_BY_SIBLING and self._stack[-1].tag == tag:
                 self._close(tag)
         if tag not in VOID:
-            self._stack.append(self._element(tag, dict(attrs)))
+            found = ATTRIBUTE.findall(attributes) if TELLING_ATTRIBUTE.search(attributes) else ()
+            attrs = {name.lower(): value.strip("'\"") for name, value in found}
+            self._stack.append(self._element(tag, attrs))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, source: str) -> None:
         if self._stack[-1].is_seen:
-            self._pieces.append(data)
-            self._n_linked += len(data) if self._open["a"] else 0
+            self._pieces.append(unescape(source))
+            self._n_linked += len(self._pieces[-1]) if self._open["a"] else 0
 
-    def close(self) -> None:
-        super().close()
+    def finished(self) -> list[Block]:
         self.end_block()
         for element in self._stack:
             element.container.end = len(self.blocks)
+        return self.blocks
 
     def end_block(self) -> None:
+        if not self._pieces:
+            return
         raw = "".join(self._pieces)
         if text := " ".join(raw.split()):
             element, is_headline = self._stack[-1], self._open["h1"] > 0
@@ -146,7 +173,7 @@ class _BlockParser(HTMLParser):
             return _Element(tag, container, zone, is_seen, parent.heads_article)
 
         if tag in CONTAINERS or attrs.get("class"):
-            name = re.sub(r"\d+", "", attrs.get("id") or "") + (attrs.get("class") or "")
+            name = DIGITS.sub("", attrs.get("id", "")) + attrs.get("class", "")
             name = "" if tag in ("body", "article") else name
             container = container.child(tag, name, len(self.blocks))
         if is_furniture:
@@ -159,8 +186,8 @@ class _BlockParser(HTMLParser):
 
     def _close(self, tag: str) -> None:
         """End the innermost open element of this name, and all that were left open inside it."""
-        n_outer = self._open[tag] - 1
-        while self._open[tag] > max(n_outer, 0):
+        n_open = self._open[tag]
+        while n_open and self._open[tag] == n_open:
             if self._stack[-1].tag in BLOCKS:
                 self.end_block()
             element = self._stack.pop()

@@ -119,6 +119,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def spaced_hashes(spaced: bytes) -> np.ndarray:
+    """The hashes of words that are each followed by one space, read eight bytes at a time."""
+    ends = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")) + 1
+    sizes = np.diff(ends, prepend=0)
+    eights = np.ndarray(len(spaced), "<i8", spaced + bytes(8), strides=1)
+
+    def read(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return mixed((eights[at] << 8 * np.maximum(8 - n_left, 0)) + n_left * 0x2545F4914F6CDD1D)
+
+    hashes, long = read(ends - sizes, sizes), np.flatnonzero(sizes > 9)
+    n_more = (sizes[long] - 2) // 8
+    owners = np.repeat(long, n_more)
+    n_left = sizes[owners] - 8 * ranges(np.ones_like(n_more), n_more + 1)
+    np.add.at(hashes, owners, read(ends[owners] - n_left, n_left))
+    return hashes
+
+
 def lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

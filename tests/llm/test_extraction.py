@@ -9,6 +9,7 @@ import pytest
 from quayside.llm import jobs
 from quayside.llm.extraction import BoilerplateRule, extract_text
 from quayside.llm.markup import page_blocks
+from quayside.llm.words import spaced_hashes
 from quayside.session import small_table
 from tests.llm.support import by_id, prose, rows_of, table_rows, with_clashing_columns
 from tests.support.rows import assert_same_rows
@@ -52,7 +53,8 @@ def test_boilerplate_without_any_telling_markup(spark, as_if_large, rule):
 def test_a_template_on_three_pages_of_a_large_host_is_found(spark):
     def page(n):
         terms = f"<div class=t><p>{prose('terms', 99)}<p>{prose('more terms', 99)}</div>"
-        return f"<div class=a><p>{prose(n, 20)}<p>{prose(n + 0.5, 20)}</div>{terms * (n % 400 == 0)}"
+        article = f"<div class=a><p>{prose(n, 20)}<p>{prose(n + 0.5, 20)}</div>"
+        return article + terms * (n % 400 == 0)
 
     pages = small_table(spark, [(n, "http://big.example/", page(n)) for n in range(1200)], PAGES)
     found = by_id(extract_text(pages, BoilerplateRule(bundle_bytes=9000)), "text", "page_id")
@@ -126,3 +128,26 @@ def test_broken_markup_never_raises():
     for _ in range(2000):
         blocks = page_blocks("".join(rng.choices([*pieces, " ", "\n"], k=20)))
         assert all(block.text.encode() and "\n" not in block.text for block in blocks)
+
+
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ('<P title="a > b" data-x=\'<p>\'>one<BR/>two', ["one", "two"]),
+        ("1 < 2 and 3 <4 &lt;b&gt;", ["1 < 2 and 3 <4 <b>"]),
+        ("a<!-- <p>x --><!-->b<?php y ?>c<!-- open", ["abc"]),
+        ("<script>if (a<b) '<!--'</SCRIPT >shown<style>open", ["shown"]),
+        ('<svg width="1"/>after <a href=/x/ class=ad>Buy</a><a href="cut', ["after"]),
+        ("text" + "<a x='" * 200_000, ["text"]),
+    ],
+    ids=["quotes", "comparisons", "comments", "raw text", "self-closing", "endless tag"],
+)
+def test_unusual_markup(page, texts):
+    assert [block.text for block in page_blocks(page)] == texts
+
+
+def test_words_hash_alike_only_if_they_are_equal():
+    rng = random.Random(0)
+    words = [bytes(rng.choices(b"ab\0", [9, 1, 1], k=rng.randint(0, 35))) for _ in range(20_000)]
+    hashes = spaced_hashes(b"".join(word + b" " for word in words)).tolist()
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
