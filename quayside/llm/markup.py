@@ -111,6 +111,13 @@ def page_blocks(html: str | None) -> list[Block]:
     return page.finished()
 
 
+def _decoded(source: str) -> str:
+    """Eight digits already name no character, and Python refuses to read several thousand."""
+    if "&#" in source:
+        source = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", source)
+    return unescape(source)
+
+
 class _BlockBuilder:
     def __init__(self):
         self.blocks: list[Block] = []
@@ -139,7 +146,7 @@ class _BlockBuilder:
 
     def add_text(self, source: str) -> None:
         if self._stack[-1].is_seen:
-            self._pieces.append(unescape(source))
+            self._pieces.append(_decoded(source))
             self._n_linked += len(self._pieces[-1]) if self._open["a"] else 0
 
     def finished(self) -> list[Block]:

@@ -146,6 +146,11 @@ def test_unusual_markup(page, texts):
     assert [block.text for block in page_blocks(page)] == texts
 
 
+def test_character_references_of_any_length():
+    [block] = page_blocks(f"&#{'9' * 5000};&#{'0' * 5000}233;&#x{'f' * 5000};&#128512;")
+    assert block.text == "\ufffdé\ufffd😀"
+
+
 def test_words_hash_alike_only_if_they_are_equal():
     rng = random.Random(0)
     words = [bytes(rng.choices(b"ab\0", [9, 1, 1], k=rng.randint(0, 35))) for _ in range(20_000)]
