@@ -62,8 +62,8 @@ class BoilerplateRule:
     """A repeat is a run of `min_tokens` on `min_pages` distinct pages of a host, or on both of just
     two. Inside the article it takes one page more, and `sitewide_share` of all the host's pages.
 
-    The other settings bound memory and disk and do not affect the result: `bundle_bytes` of HTML
-    are sorted together, and `part_runs` and `n_passes` are those of `shared_runs`.
+    The other settings bound a task's memory and do not affect the result: `bundle_bytes` of HTML
+    are sorted together, and `part_runs` runs are merged together.
     """
 
     min_tokens: int = 8
@@ -71,7 +71,6 @@ class BoilerplateRule:
     sitewide_share: float = 0.8
     bundle_bytes: int = 1 << 20
     part_runs: int = 1 << 19
-    n_passes: int = 3
 
 
 def extract_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule()) -> DataFrame:
@@ -88,13 +87,7 @@ def extract_text(pages: DataFrame, rule: BoilerplateRule = BoilerplateRule()) ->
     members = members.where("member.n_blocks > 0").select("bundle", "row", "member.*")
     counted = look_up(bundles, stored(_originals(members), "originals"), "bundle", how="inner")
 
-    shared = shared_runs(
-        counted.drop("pages"),
-        partial(_runs, rule),
-        bundles.agg(F.sum("n_tokens")).first()[0] or 0,
-        rule.part_runs,
-        rule.n_passes,
-    )
+    shared = shared_runs(counted.drop("pages"), partial(_runs, rule), rule.part_runs)
     marked = counted.drop("pages", "texts").join(shared.hint("merge"), "bundle", "left")
     blocks = stored(map_bundles(marked, partial(_coverage, rule), BLOCKS), "blocks")
 

@@ -29,6 +29,11 @@ BASE = 0x9E3779B97F4A7C15
 POSITION_BITS = 20
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
+# Shuffled bytes of a listed run and, roughly, of the row that holds a bundle's runs for one part.
+RUN_BYTES, ROW_BYTES = 8, 24
+# A little less than a word takes as packed text, so that a pass at most doubles the disk in use.
+PASS_BYTES_PER_TOKEN = 2.5
+
 LISTED = "part bigint, bundle bigint, origin bigint, runs binary, counts binary"
 SHARED = "bundle bigint, positions array<int>, totals array<bigint>"
 
@@ -83,20 +88,14 @@ def distinct_runs(tokens: np.ndarray, pages: np.ndarray, back: np.ndarray, lengt
     return Runs(positions, hashes[positions], n_pages[positions])
 
 
-def shared_runs(
-    bundles: DataFrame,
-    runs_of: Callable[[dict], Runs],
-    n_tokens: int,
-    part_runs: int,
-    n_passes: int,
-) -> DataFrame:
+def shared_runs(bundles: DataFrame, runs_of: Callable[[dict], Runs], part_runs: int) -> DataFrame:
     """Per `bundle`, as `shared`, lists of (positions, totals) of its runs on two pages or more.
 
-    A task merges about `part_runs` runs at a time. The parts are worked off in `n_passes`, and only
-    those of one pass are on disk together. Runs are compared by hash; with a million in a part,
-    one in 17 million is counted a page too high.
+    `bundles` has bundle and n_tokens. A task merges about `part_runs` runs at a time. Runs are
+    compared by hash; with a million in a part, one in 17 million is taken for another.
     """
-    n_parts = n_passes * max(1, math.ceil(n_tokens / part_runs / n_passes))
+    n_bundles, n_tokens = bundles.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    n_parts, n_passes = parts_and_passes(n_bundles, n_tokens, part_runs)
     passes = []
     for first in range(0, n_parts, n_parts // n_passes):
         wanted = range(first, first + n_parts // n_passes)
@@ -106,6 +105,19 @@ def shared_runs(
     return found.agg(F.collect_list(F.struct("positions", "totals")).alias("shared"))
 
 
+def parts_and_passes(n_bundles: int, n_tokens: int, part_runs: int) -> tuple[int, int]:
+    """Into how many parts the lists are cut, and in how many passes these are merged.
+
+    The lists are several times as large as the packed text, and the more so the finer they are
+    cut. Only those of one pass are on disk together.
+    """
+    n_tokens = max(n_tokens, 1)
+    n_parts = math.ceil(n_tokens / part_runs)
+    bytes_per_token = RUN_BYTES + ROW_BYTES * min(n_bundles * n_parts / n_tokens, 1)
+    n_passes = min(math.ceil(bytes_per_token / PASS_BYTES_PER_TOKEN), n_parts)
+    return n_passes * math.ceil(n_parts / n_passes), n_passes
+
+
 def pages_sharing(back: np.ndarray, shared: list[dict] | None) -> np.ndarray:
     """For each position of a bundle, on how many pages of all bundles its run is."""
     totals = np.ones(len(back), np.int64)

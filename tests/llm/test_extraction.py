@@ -17,7 +17,7 @@ from tests.support.rows import assert_same_rows
 PAGES = "page_id bigint, url string, html string"
 
 # Every page is a bundle of its own, so all repeats are found by merging.
-SCATTERED = BoilerplateRule(bundle_bytes=1, part_runs=500, n_passes=2)
+SCATTERED = BoilerplateRule(bundle_bytes=1, part_runs=500)
 
 
 def test_sample_pages_give_exactly_their_articles(spark, tables):

@@ -9,10 +9,12 @@ from quayside.llm.suffixes import (
     back_references,
     distinct_runs,
     pages_sharing,
+    parts_and_passes,
     shared_runs,
     suffix_array,
 )
 from quayside.llm.words import mixed
+from quayside.session import small_table
 from tests.llm.support import by_id
 
 
@@ -20,8 +22,8 @@ def counts_by_merging(spark, bundles, length, part_runs):
     """The pages that share each position's run, for bundles of (tokens, pages)."""
     backs = [back_references(tokens, pages, length) for tokens, pages in bundles]
     runs = [distinct_runs(mixed(t), p, back, length) for (t, p), back in zip(bundles, backs)]
-    rows, n_tokens = spark.range(len(bundles)).toDF("bundle"), sum(map(len, backs))
-    found = shared_runs(rows, lambda row: runs[row["bundle"]], n_tokens, part_runs, n_passes=2)
+    rows = small_table(spark, enumerate(map(len, backs)), "bundle bigint, n_tokens bigint")
+    found = shared_runs(rows, lambda row: runs[row["bundle"]], part_runs)
     shared = by_id(found, "shared", "bundle")
     return np.concatenate([pages_sharing(back, shared.get(n)) for n, back in enumerate(backs)])
 
@@ -52,3 +54,10 @@ def test_a_run_far_inside_a_very_long_page(spark):
     bundles = [(tokens, np.zeros(len(tokens), int)) for tokens in (long, long[-50:-46])]
     found = counts_by_merging(spark, bundles, 4, part_runs=1 << 19)
     assert np.flatnonzero(found > 1).tolist() == [len(long) - 50, len(long)]
+
+
+@pytest.mark.parametrize("n_tokens", [0, 10**3, 10**7, 10**10, 10**13])
+def test_parts_stay_small_and_passes_few_at_any_size(n_tokens):
+    n_parts, n_passes = parts_and_passes(n_tokens // 10**5, n_tokens, part_runs=1 << 19)
+    assert n_tokens / n_parts <= 1 << 19
+    assert n_parts % n_passes == 0 and n_passes <= 13
