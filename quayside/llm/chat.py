@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.corpus import let, or_empty, stored
@@ -33,32 +33,30 @@ def format_chats(
 ) -> DataFrame:
     """Rows of conv_id, turn, role and text as rows of conv_id, part, n_parts, text and loss_spans.
 
-    loss_spans holds a (start, end) in code points for each text of the `loss_roles`. A part covers
-    `turns_per_part` turn numbers, so that an endless conversation is never gathered in one task;
-    its parts in order are its whole text.
+    loss_spans holds a (start, end) in code points for each text of the `loss_roles`. A part has at
+    most `turns_per_part` turns, so that an endless conversation is never gathered in one task. Each
+    part can be parsed alone, and the parts in order, from 0, are the whole text.
 
     Every row is a turn, repeated rows included. Turns with the same number are ordered by role and
-    text, and those without a number come last, in a part of their own whose number is null. A null
-    role or text is empty. Rows without a conv_id form one conversation.
+    text, and those without a number come last. A null role or text is empty. Rows without a conv_id
+    form one conversation.
     """
-    turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    part = F.expr(f"turn div {turns_per_part} AS part")
-    placed = turns.select(F.struct("conv_id").alias("chat"), part, turn.alias("turn"))
-    counts = placed.groupBy("chat").agg(F.count_distinct(F.struct("part")).alias("n_parts"))
-    parts = placed.groupBy("chat", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    parts = look_up(parts, stored(counts.where("n_parts > 1"), "long-chats"), "chat")
+    said = (or_empty(name).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.isnull("turn").alias("is_last"), "turn", *said)
+    rows = turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
+    parts = (
+        _in_parts(rows, turns_per_part)
+        .groupBy("chat", "part", "n_parts")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    )
 
     def formatted(messages: Column) -> Column:
         text = F.array_join(F.transform(messages, _render), "")
         spans = _loss_spans(messages, loss_roles)
         return F.array(F.struct(text.alias("text"), spans.alias("loss_spans")))
 
-    return parts.select(
-        "chat.conv_id",
-        "part",
-        F.expr("coalesce(n_parts, 1) AS n_parts"),
-        F.inline(let(_messages(F.col("turns")), formatted)),
-    )
+    texts = F.inline(let(_messages(F.col("turns")), formatted))
+    return parts.select("chat.conv_id", "part", "n_parts", texts)
 
 
 def parse_turns(text: Column) -> Column:
@@ -125,6 +123,33 @@ def digest_chats(formatted: DataFrame) -> DataFrame:
     )
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add `part` and `n_parts` to rows of chat and turn.
+
+    The turns of long chats are ranked by a sort over many tasks, so ties cannot crowd one part.
+    """
+    sizes = rows.groupBy("chat").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    long = stored(sizes.where("n_parts > 1"), "long-chats")
+    as_one_part = ("chat", "turn", "0L AS part", "1L AS n_parts")
+    if long.isEmpty():
+        return rows.selectExpr(*as_one_part)
+
+    rows = look_up(rows, long, "chat")
+    ordered = rows.where("n_parts IS NOT NULL").orderBy("chat", "turn")
+    places = {"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    ordered = stored(ordered.withColumns(places), "long-chat-turns")
+    before = F.sum("n").over(Window.partitionBy("chat").orderBy("task")) - F.col("n")
+    shifts = (
+        ordered.groupBy("chat", "task")
+        .agg(F.count("*").alias("n"), F.min("id").alias("first"))
+        .select("chat", "task", (before - F.col("first")).alias("shift"))
+    )
+    ranked = look_up(ordered, shifts, "chat", "task").selectExpr(
+        "chat", "turn", f"(id + shift) div {turns_per_part} AS part", "n_parts"
+    )
+    return rows.where("n_parts IS NULL").selectExpr(*as_one_part).union(ranked)
+
+
 def _messages(turns: Column) -> Column:
     def add(messages: Column, turn: Column) -> Column:
         role, text = escape(turn["role"]), escape(turn["text"])

@@ -1,8 +1,10 @@
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
+
 from quayside.llm.chat import digest_chats, format_chats
-from quayside.session import small_table
+from quayside.session import overriding, small_table
 from tests.llm.support import rows_of, table_rows, with_clashing_columns
 from tests.support.rows import assert_same_rows, physical_plan
 
@@ -56,3 +58,18 @@ def test_odd_and_hostile_turns_round_trip(spark):
     assert formatted.where("conv_id = 5").count() == 8
     assert_same_rows(digest_chats(formatted).drop("formatted_chars"), list(plain_digests(rows)))
     assert digest_chats(format_chats(turns.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("step", [None, 0, 10**6], ids=["unnumbered", "tied", "sparse"])
+def test_parts_are_full_however_turns_are_numbered(spark, as_if_large, step):
+    # Turns made up for the test: two long conversations and a short one.
+    sizes = {1: 95, None: 40, 2: 3}
+    rows = [(c, step and n * step, "user", f"{n // 3:02}") for c in sizes for n in range(sizes[c])]
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(format_chats(small_table(spark, rows[::-1], TURNS), turns_per_part=10))
+    expected = {}
+    for conv_id, size in sizes.items():
+        for first in range(0, size, 10):
+            texts = "<more>".join(f"{n // 3:02}" for n in range(first, min(first + 10, size)))
+            expected[conv_id, first // 10] = f"<turn role=user>\n{texts}</turn>\n"
+    assert {(row["conv_id"], row["part"]): row["text"] for row in found} == expected
