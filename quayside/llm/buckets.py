@@ -59,7 +59,7 @@ def link_buckets(members: DataFrame, verifier: Verifier, piece_rows: int) -> Dat
     pieces = _tiled(cut, F.coalesce(F.pmod("draw", "n_pieces"), F.lit(0)))
     known = connected_components(_links(pieces.unionByName(_tiled(pivots, F.col("at"))), verifier))
 
-    further = _links(_grid(with_component(crowded, known), piece_rows), verifier)
+    further = _links(_grid(with_component(crowded, known), piece_rows), verifier, "component")
     if further.isEmpty():
         return known
     return connected_components(further.union(known))
@@ -79,7 +79,6 @@ def _grid(crowded: DataFrame, piece_rows: int) -> DataFrame:
         .where("n_rows > 0")
     )
     rows = look_up(crowded, stored(unsettled, "unsettled"), "key", how="inner")
-    rows = rows.withColumn("node", F.col("component"))
     outside = rows.where("component != main").withColumn("at", _each("n_pieces"))
     everyone = rows.withColumn("at", _each("n_rows"))
     return _tiled(outside, F.expr("pmod(draw, n_rows) * n_pieces + at")).unionByName(
@@ -94,10 +93,13 @@ def _each(count: str) -> Column:
 def _tiled(members: DataFrame, tile: Column, leads: bool = True) -> DataFrame:
     """Members of tiles. A row that leads is compared with all later rows of its tile."""
     placed = [tile.cast("long").alias("tile"), F.lit(leads).alias("leads")]
-    return members.select("key", *placed, "copies", "node", "payload")
+    ids = [name for name in ("node", "component") if name in members.columns]
+    return members.select("key", *placed, "copies", *ids, "payload")
 
 
-def _links(tiles: DataFrame, verifier: Verifier) -> DataFrame:
+def _links(tiles: DataFrame, verifier: Verifier, between: str = "node") -> DataFrame:
+    """Links between the ids in column `between`. Every row is compared by its own payload."""
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
@@ -105,9 +107,9 @@ def _links(tiles: DataFrame, verifier: Verifier) -> DataFrame:
             last = _tile_bounds(rows)[-2]
             unfinished = [rows.slice(last)]
             if last:
-                yield _spanning_forest(rows.slice(0, last), verifier)
+                yield _spanning_forest(rows.slice(0, last), verifier, between)
         for rows in unfinished:
-            yield _spanning_forest(rows, verifier)
+            yield _spanning_forest(rows, verifier, between)
 
     order = ["key", "tile", F.desc("leads"), F.desc("copies")]
     gathered = tiles.repartition("key", "tile").sortWithinPartitions(*order).drop("copies")
@@ -122,11 +124,11 @@ def _bounds(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, (major[1:] != major[:-1]) | (minor[1:] != minor[:-1]), True])
 
 
-def _spanning_forest(rows: pa.RecordBatch, verifier: Verifier) -> pa.RecordBatch:
+def _spanning_forest(rows: pa.RecordBatch, verifier: Verifier, between: str) -> pa.RecordBatch:
     """Compare the first row of every group with its later rows, then the second, and so on."""
     similar = verifier.test(rows)
     leads = rows["leads"].to_numpy(zero_copy_only=False)
-    nodes, node_of = np.unique(rows["node"].to_numpy(), return_inverse=True)
+    nodes, node_of = np.unique(rows[between].to_numpy(), return_inverse=True)
     roots = np.arange(len(nodes))
     for order, bounds in _groupings(rows, verifier):
         leaders, ends = bounds[:-1], bounds[1:]

@@ -82,6 +82,16 @@ def test_pasted_and_edited_passages_in_crowded_buckets(spark, as_if_large):
     assert [found[n] == texts[n] for n in range(59, 69)] == [True] * 5 + [False] * 5
 
 
+def test_paragraphs_similar_to_just_one_member_of_a_crowded_group(spark):
+    # Made up for the test: near copies, each with a longer form that is similar to it alone
+    # (Jaccard 101/126, and 100/127 with the other copies).
+    group = [f"{prose('shared', 104)} ending{n}" for n in range(24)]
+    texts = group + [f"{member} {prose(n, 25)}" for n, member in enumerate(group)]
+    found = by_id(dedup_passages(documents(spark, texts), PassageRule(piece_rows=4)), "text")
+    assert found == plain_dedup(dict(enumerate(texts)))
+    assert [doc_id for doc_id, text in found.items() if text] == [0]
+
+
 def test_odd_rows_and_columns(spark):
     copy = (7, f"é\n{prose('twice', 80)}", None, None)
     docs = with_clashing_columns(documents(spark, [*odd_rows(), copy]))
