Sieve and read stored messages once in ingest_after_settings_fix

Symptom: A resumed ingest cached messages it had already stored and dropped them again for every action on the batch; the result then read the first run's rows twice.
Evidence: For 1,860,358 messages it read 9,494,436 rows in 139 stages. The second run's activity cache held 348 MB and was joined with the receipts three times.
Fix: Drop receipted messages before caching the batch (unless the receipts are too many to broadcast), and read only the files that each run added. Repeated and null seqs give the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 655 s, shuffle 0.35 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 36.07 -> 21.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 3249 -> 2638 s, shuffle 2.08 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 212.04 -> 126.56 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 823 -> 756 s, shuffle 0.35 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 36.07 -> 21.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -147,10 +147,14 @@ def ingest_after_settings_fix(
     jobs, stored = [before, configured(list(settings.values()))], []
     for instalment in replay:
         jobs[instalment].start(work.drain())
-        stored.append(jobs[instalment].outcomes())
-    early = stored[0].selectExpr("log_name", "seq", "1 AS run_no")
-    both = stored[1].join(early, ["log_name", "seq"], "left")
-    return both.selectExpr("log_name", "seq", "queue", "coalesce(run_no, 2) AS run_no", "error")
+        added = jobs[instalment].outcomes(since_start=True)
+        stored.append(added.withColumn("is_early", F.lit(instalment == 0)))
+
+    # A message is listed under run 1 as often as that run stored its seq, or else under run 2.
+    n_early = "count(if(is_early, seq, null)) OVER (PARTITION BY log_name, seq) AS n_early"
+    run_no = "explode(if(n_early > 0, array_repeat(1, int(n_early)), array(2))) AS run_no"
+    both = reduce(DataFrame.union, stored).selectExpr("*", n_early)
+    return both.selectExpr("log_name", "seq", "queue", run_no, "error")
 
 
 def ingest_named_decoders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import broadcast_if_small, is_small
-from quayside.session import written
+from quayside.session import cached, written
 from quayside.sinks.table import BatchId, Table
 from quayside.sources.logs import SOURCE, with_source
 
 RECEIPT_KEY = [SOURCE, "queue"]
 
+CachingSieve = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
 
 class Receipts:
     """The record of which messages of file-backed queues are stored, and which are taken off them.
@@ -48,6 +51,23 @@ class Receipts:
 
         return unreceipted
 
+    def caching_sieve(self, only_acknowledged: bool = True) -> CachingSieve:
+        """Like `sieve`, as a block in which several actions share one reading of the batch.
+
+        Only the messages that pass are cached, unless there are many receipts: narrowing those
+        takes a pass of its own, so the batch is then cached whole.
+        """
+        sieve = self.sieve(only_acknowledged)
+        if not self.table.parts or is_small(self.table.read()):
+            return lambda batch: cached(sieve(batch))
+
+        @contextmanager
+        def cached_whole(batch: DataFrame) -> Iterator[DataFrame]:
+            with cached(batch):
+                yield sieve(batch)
+
+        return cached_whole
+
     def acknowledge(self, stored: DataFrame, batch_id: BatchId) -> None:
         """Take messages that came from `waiting`, and are now stored, off their queues."""
         self.table.append(receipts_for(stored, F.lit(True)), batch_id)

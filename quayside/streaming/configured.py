@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from urllib.parse import quote
@@ -18,8 +18,8 @@ from quayside.operators import decoding
 from quayside.operators.decoding import Decoder, accepted, rejected
 from quayside.session import cached, small_table
 from quayside.sinks.files import Folder
-from quayside.sinks.table import BatchId, JointAppend, Table
-from quayside.sources.file_queue import Receipts, receipts_for
+from quayside.sinks.table import BatchId, JointAppend, Part, Table
+from quayside.sources.file_queue import CachingSieve, Receipts, receipts_for
 from quayside.sources.logs import MESSAGE_LOG, SOURCE, read_log, stream_log
 from quayside.sources.registry import AVRO_SCHEMAS, SchemaRegistry
 from quayside.sources.settings import (
@@ -70,6 +70,7 @@ class ConfiguredIngest:
         self._tables = {"quarantine": self.quarantine, "receipts": self._receipts.table}
         types = sorted(set(map(record_type, self._queues)))
         self.records = {name: self._table(f"records/{name}") for name in types}
+        self._parts_at_start: set[Part] = set()
 
     def start(self, run: Run) -> list[StreamingQuery]:
         """Start one query per log, which reads each message once."""
@@ -78,8 +79,9 @@ class ConfiguredIngest:
                 logger.warning("queue %s is not ingested: %s", queue, ", ".join(problems))
         for log in self._logs:
             self._joint_append(log).complete()
+        self._parts_at_start = {part for table in self._tables.values() for part in table.parts}
         names, queries = sorted(queue.queue for queue in self._queues), []
-        unstored = self._receipts.sieve(only_acknowledged=False)
+        unstored = self._receipts.caching_sieve(only_acknowledged=False)
         # A checkpoint passes over files for good, so other queues need a new one. The receipts
         # keep that from delivering what is stored already.
         inputs = hashlib.sha256(repr(names).encode()).hexdigest()[:16]
@@ -91,11 +93,21 @@ class ConfiguredIngest:
         run.finish(*queries)
         return queries
 
-    def outcomes(self) -> DataFrame:
-        """The log_name, seq, queue and error of every stored message."""
-        stored = [table.read() for table in self.records.values() if table.parts]
+    def outcomes(self, since_start: bool = False) -> DataFrame:
+        """The log_name, seq, queue and error of every stored message.
+
+        With `since_start`, the files that the tables held at the last `start` are not read.
+        """
+        earlier = self._parts_at_start if since_start else set()
+
+        def read(table: Table) -> DataFrame:
+            if earlier.isdisjoint(table.parts):
+                return table.read()
+            return table.read_parts([part for part in table.parts if part not in earlier])
+
+        stored = [read(table) for table in self.records.values() if set(table.parts) - earlier]
         rows = [table.selectExpr(*DECODED[:3], "string(null) AS error") for table in stored]
-        return reduce(DataFrame.union, rows, self.quarantine.read().select(*DECODED[:3], "error"))
+        return reduce(DataFrame.union, rows, read(self.quarantine).select(*DECODED[:3], "error"))
 
     def report(self) -> DataFrame:
         """Per log and queue in it: its `status`, its messages, and the rows stored of them."""
@@ -136,17 +148,10 @@ class ConfiguredIngest:
         notes = Folder(self._spark, f"{self._output}/commits/{quote(log, safe='')}")
         return JointAppend(notes, self._table)
 
-    def _store(
-        self,
-        log: str,
-        unstored: Callable[[DataFrame], DataFrame],
-        batch: DataFrame,
-        batch_id: BatchId,
-    ) -> None:
+    def _store(self, log: str, unstored: CachingSieve, batch: DataFrame, batch_id: BatchId) -> None:
         if self._receipts.table.has_applied(batch_id):
             return
-        with cached(batch):
-            messages = unstored(batch)
+        with unstored(batch) as messages:
             present = {row.queue for row in messages.select("queue").distinct().collect()}
             routes, staged = defaultdict(list), defaultdict(list)
             for queue in self._queues:

@@ -3,6 +3,7 @@ from collections import Counter
 from decimal import Decimal
 
 from quayside.plans import ingest
+from quayside.plans.catalog import COLUMNS
 from tests.support.brute_force import (
     ACTIVITY,
     DAY,
@@ -14,7 +15,7 @@ from tests.support.brute_force import (
     grouped,
     pick,
 )
-from tests.support.rows import assert_same_rows, plain_rows
+from tests.support.rows import assert_same_rows, physical_plan, plain_rows, write_file
 
 MARCH_8 = 19_790 * DAY
 
@@ -112,6 +113,31 @@ def test_after_settings_fix(spark, truth):
     assert_same_rows(ingest.ingest_after_settings_fix(spark, truth.folder), expected)
 
 
+def test_runs_are_told_apart_in_one_pass_despite_odd_rows(spark, tmp_path):
+    early, late = MARCH_8 - 1, MARCH_8
+    tables = {
+        "queue_configs": [{"queue": "ok", "hostname": "localhost", "port": 1, "decoder": "text"}],
+        TEXTS: [
+            *[(1, "ok", early, b"twice")] * 2,
+            *[(2, "ok", at, None) for at in (early, late)],
+            *[(3, "fixed", early, b"")] * 2,
+            (None, "ok", early, b"no seq"),
+            (4, "ok", None, b"no time"),
+        ],
+    }
+    for name, columns in COLUMNS.items():
+        write_file(tmp_path / f"{name}.parquet", tables.get(name, []), columns)
+    result = ingest.ingest_after_settings_fix(spark, str(tmp_path))
+    assert Counter(row[1:] for row in result.collect()) == {
+        (1, "ok", 1, None): 4,
+        (2, "ok", 1, "null_body"): 2,
+        (3, "fixed", 2, None): 2,
+        (None, "ok", 2, None): 1,
+        (4, "ok", 2, None): 1,
+    }
+    assert "Join" not in physical_plan(result)
+
+
 def test_named_decoders(spark, truth):
     def outcome(message):
         row = pick(None, "ticket_id subject level message n_lines") | pick(message, "seq queue")

@@ -29,6 +29,8 @@ from quayside import (
     read_log,
     stream_log,
 )
+from quayside.operators.lookup import MAX_BROADCAST_BYTES
+from quayside.session import overriding
 from quayside.sources.registry import RegisteredSchema, SchemaRegistry
 from tests.support.rows import message_rows, messages_of, outcomes, write_file
 from tests.support.slow_avro import array, logical, record, write
@@ -239,6 +241,31 @@ def test_each_message_is_read_once_whatever_its_decoder(spark, tmp_path, drain):
     assert stored == {"raw": [0], "text": [2], "own": [4]}
 
 
+@pytest.mark.parametrize("many_receipts", [False, True])
+def test_a_backlog_is_read_and_sieved_once(spark, tmp_path, drain, many_receipts):
+    rows = message_rows([b"m", None], 0, "early") + message_rows([b"", None], 2, "late")
+    write_file(tmp_path / "inbox" / "0.parquet", rows)
+    logs, n_inputs = {"log": str(tmp_path / "inbox")}, []
+
+    def decode(messages):
+        n_inputs.append(messages._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return decode_raw(messages)
+
+    def job(*queues):
+        settings, registry = [QueueSettings(q, decoder="own") for q in queues], SchemaRegistry([])
+        return ConfiguredIngest(spark, logs, settings, registry, str(tmp_path), {"own": decode})
+
+    job("early").start(drain)
+    resumed = job("early", "late")
+    with overriding(spark, {MAX_BROADCAST_BYTES: -1} if many_receipts else {}):
+        assert [rows_read(query) for query in resumed.start(drain)] == [4]
+    assert n_inputs == [1, 2 if many_receipts else 1]
+    assert seqs(resumed.outcomes()) == [0, 1, 2, 3]
+    assert seqs(resumed.outcomes(since_start=True)) == [2, 3]
+    resumed.start(drain)
+    assert seqs(resumed.outcomes(since_start=True)) == []
+
+
 @pytest.mark.parametrize("in_blocks", [False, True])
 def test_a_log_is_streamed_once_across_compactions(spark, inbox, tmp_path, drain, in_blocks):
     log, arriving = Table(spark, str(tmp_path / "log")), stream_log(spark, str(inbox))
