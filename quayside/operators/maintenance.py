@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.clock import received_day, start_of
 from quayside.operators.decoding import Decoder, accepted, rejected
-from quayside.operators.lookup import broadcast_if_small
+from quayside.operators.lookup import broadcast_if_small, is_small
 from quayside.session import cached, collect_small, written
 from quayside.sinks.table import CHANGE, ORIGIN, Part, Table
 
@@ -22,6 +22,9 @@ TARGET_FILE_BYTES = 256 << 20
 MIN_TASK_BYTES = 1 << 20
 MAX_DAYS = 100_000
 
+# The column that names the file in which a row lies now.
+FILE = "quayside_file"
+
 
 class VerificationError(RuntimeError):
     """Rewritten files do not hold the same rows as the files that they were to replace."""
@@ -127,26 +130,39 @@ def erase(
     itself, so an interrupted erasure is finished by running it again.
     """
     ids = written(people.select(field).where(F.isnotnull(field)).distinct(), "people")
-    named = decoder(log.read()).select("seq", "error", f"record.{field}")
-    wanted = broadcast_if_small(ids.withColumn("is_wanted", F.lit(True)))
-    matches = named.join(wanted, field, "left")
-    found = written(matches.where("is_wanted OR error IS NOT NULL")["seq", "error"], "erased")
-    _delete(log, log.parts, found.where("error IS NULL").select("seq"), lambda rows: rows["seq"])
+    wanted = ids.withColumn("is_wanted", F.lit(True))
+    # Noting where a message lies saves searching for it again, but is not worth a wider shuffle.
+    messages = log.read().withColumn(FILE, F.input_file_name() if is_small(wanted) else F.lit(""))
+    named = decoder(messages).select("seq", "error", FILE, f"record.{field}")
+    joined = named.join(broadcast_if_small(wanted), field, "left")
+    matches = joined.where("(is_wanted AND seq IS NOT NULL) OR error IS NOT NULL")
+    # Messages that do not decode are only counted, under a null folder.
+    folder = F.when(F.isnull("error"), _folder_of(FILE)).alias("folder")
+    found = written(matches.select("seq", folder), "erased")
+    n_found = dict(collect_small(found.groupBy("folder").count(), len(log.parts) + 1, "folders"))
+    n_unchecked, seqs = n_found.pop(None, 0), found.where("folder IS NOT NULL").select("seq")
+    _delete(log, log.parts, seqs, lambda rows: rows["seq"], known=n_found.keys())
     _delete(records, records.parts, ids, lambda rows: rows["record"][field])
-    return Erasure(found.where("error IS NOT NULL").count(), log.clean_up() + records.clean_up())
+    return Erasure(n_unchecked, log.clean_up() + records.clean_up())
 
 
 def _delete(
-    table: Table, parts: Sequence[Part], unwanted: DataFrame, key: Callable[[DataFrame], Column]
+    table: Table,
+    parts: Sequence[Part],
+    unwanted: DataFrame,
+    key: Callable[[DataFrame], Column],
+    known: Collection[str] = (),
 ) -> None:
-    """In one switch, rewrite those of the parts that hold a key of the one-column `unwanted`."""
+    """In one switch, rewrite those of the parts that hold a key of the one-column `unwanted`.
+
+    Folders that are `known` to hold one are not searched first.
+    """
     unwanted, old, new = broadcast_if_small(unwanted), [], []
     for schema in {part.schema for part in parts}:
         alike = [part for part in parts if part.schema == schema]
-        rows = table.read_parts(alike).withColumn("file", F.input_file_name())
-        hits = rows.join(unwanted, key(rows) == unwanted[0], "semi")
-        folders = hits.select(F.regexp_extract("file", f"({CHANGE}=.*)/", 1)).distinct()
-        names = {name for (name,) in collect_small(folders, len(alike), "folders")}
+        names = set(known)
+        if others := [part for part in alike if part.folder not in names]:
+            names |= _folders_holding(table, others, unwanted, key)
         if touched := [part for part in alike if part.folder in names]:
             rows = table.read_parts(touched, with_origin=True)
             kept = rows.join(unwanted, key(rows) == unwanted[0], "anti")
@@ -156,6 +172,22 @@ def _delete(
         table.commit(new, old)
 
 
+def _folders_holding(
+    table: Table, parts: Sequence[Part], unwanted: DataFrame, key: Callable[[DataFrame], Column]
+) -> set[str]:
+    rows = table.read_parts(parts)
+    # A nested key chosen any later than the file name would make Spark read its whole record.
+    keys = rows.select(key(rows).alias("key"), F.input_file_name().alias(FILE))
+    hits = keys.join(unwanted, keys["key"] == unwanted[0], "semi").select(_folder_of(FILE))
+    # For a single part, the first hit is the whole answer.
+    folders = hits.distinct() if len(parts) > 1 else hits.limit(1)
+    return {name for (name,) in collect_small(folders, len(parts), "folders")}
+
+
+def _folder_of(file: str) -> Column:
+    return F.regexp_extract(file, f"({CHANGE}=.*)/", 1)
+
+
 def _same_rows_per_day(one: DataFrame, other: DataFrame) -> bool:
     # Spark hashes no maps, and hashes a null like an absent value.
     values = [F.to_json(name) if "<" in kind else F.col(name) for name, kind in one.dtypes]

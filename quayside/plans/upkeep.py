@@ -158,12 +158,13 @@ def erase_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, work = Catalog(spark, data_dir), Workspace(spark, "erasure")
     reports = tables["ticket_messages"].where("queue = 'ticket.abuse'")
     users = records(tables.decoder("ticket_messages")(reports)).select("user_id")
+    people = written(users, "users")
 
     def erased(name: str) -> DataFrame:
         log, stored = _landed(tables, work, name), Destination.at(spark, work / name)
         stored.store(tables.decoder(name)(log.read()))
         decoder = tables.decoder(name, fields=["user_id"])
-        erasure = maintenance.erase(log, stored.records, decoder, users)
+        erasure = maintenance.erase(log, stored.records, decoder, people)
         logger.info("%s keeps %d messages that could not be checked", name, erasure.n_unchecked)
         left = stored.read().groupBy("queue").agg(F.count("*").alias("n_records"))
         return _tally(["queue"], tables[name], log.read()).join(left, "queue", "left")

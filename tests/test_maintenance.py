@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from quayside import Destination, Table, decode_text, parse_with, unframe
 from quayside.operators import maintenance
-from quayside.session import small_table
+from quayside.operators.lookup import MAX_BROADCAST_BYTES
+from quayside.session import collect_small, overriding, small_table
 from quayside.sources.logs import MESSAGE_LOG
 from tests.support.brute_force import DAY
-from tests.support.rows import assert_same_rows, messages_of
+from tests.support.rows import assert_same_rows, messages_of, physical_plan
 
 
 @pytest.fixture
@@ -121,6 +122,56 @@ def test_an_interrupted_erasure_is_finished_and_leaves_no_trace(spark, tmp_path,
     assert sorted(sum(on_disk, [])) == [1, 1, 2, 2]
 
 
+def decode_user(messages):
+    return parse_with(messages, lambda _: F.expr("struct(string(body) AS user_id, body AS rest)"))
+
+
+def test_erasure_searches_no_more_than_it_must(spark, tmp_path, monkeypatch):
+    log, stored = Table(spark, str(tmp_path / "log")), Destination.at(spark, str(tmp_path))
+    messages, plans = messages_of(spark, [b"gone", b"stays", None, b"gone"]), []
+    for half in ("seq < 2", "seq >= 2"):
+        log.append(messages.where(half))
+    stored.store(decode_user(log.read()))
+
+    def noting_plan(rows, *limits):
+        plans.append(physical_plan(rows))
+        return collect_small(rows, *limits)
+
+    monkeypatch.setattr(maintenance, "collect_small", noting_plan)
+    people = small_table(spark, [("gone",)], "user_id string")
+    maintenance.erase(log, stored.records, decode_user, people)
+    (search,) = [plan for plan in plans if "LeftSemi" in plan]
+    assert "ReadSchema: struct<record:struct<user_id:string>>" in search
+    assert "Exchange hashpartitioning" not in search
+
+
+@pytest.mark.parametrize("many_people", [False, True])
+@pytest.mark.parametrize("compacted", [False, True])
+def test_erasure_of_odd_rows_leaves_other_parts_alone(spark, tmp_path, compacted, many_people):
+    log, stored = Table(spark, str(tmp_path / "log")), Destination.at(spark, str(tmp_path))
+    days = [
+        [(1, b"gone"), (1, b"gone"), (2, None), (2, None), (3, b"")],
+        [(1, b"same seq"), (4, b"stays")],
+        [(5, b"stays"), (6, None)],
+        [(None, b"gone"), (None, None)],
+    ]
+    for day, rows in enumerate(days):
+        messages = small_table(spark, [(n, "q", day * DAY, body) for n, body in rows], MESSAGE_LOG)
+        log.append(messages)
+        stored.store(decode_user(messages))
+    if compacted:
+        maintenance.compact_log(log)
+    before, people = log.parts, small_table(spark, [("gone",), (None,)] * 2, "user_id string")
+    with overriding(spark, {MAX_BROADCAST_BYTES: -1} if many_people else {}):
+        erase = partial(maintenance.erase, log, stored.records, decode_user, people)
+        assert erase() == maintenance.Erasure(4, [])
+        after = log.parts + stored.records.parts
+        assert erase() == maintenance.Erasure(4, []) and log.parts + stored.records.parts == after
+    assert [part in after for part in before] == [False, False, True, True]
+    assert_same_rows(log.read()[["seq"]], [{"seq": n} for n in (2, 2, 3, 4, 5, 6, None, None)])
+    assert_same_rows(stored.read()[["seq"]], [{"seq": n} for n in (1, 3, 4, 5)])
+
+
 def test_plain_files_are_not_mistaken_for_a_compacted_table(spark, three_days, tmp_path):
     three_days.write.parquet(str(tmp_path / "plain"))
     with pytest.raises(FileNotFoundError, match="not a table"):
