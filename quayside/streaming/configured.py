@@ -10,7 +10,7 @@ from dataclasses import replace
 from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -152,7 +152,7 @@ class ConfiguredIngest:
         if self._receipts.table.has_applied(batch_id):
             return
         with unstored(batch) as messages:
-            present = {row.queue for row in messages.select("queue").distinct().collect()}
+            receipts, present = self._stage_receipts(messages)
             routes, staged = defaultdict(list), defaultdict(list)
             for queue in self._queues:
                 if queue.queue in present:
@@ -162,10 +162,18 @@ class ConfiguredIngest:
                 with cached(without_accepted_bodies(self._decode(queues, own)[DECODED])) as rows:
                     staged["quarantine"] += self.quarantine.stage(rejected(rows))
                     staged[name] += self._table(name).stage(accepted(rows))
-            if staged:
-                receipts = receipts_for(messages, _per_queue(self._queues, "acknowledge"))
-                staged["receipts"] = self._receipts.table.stage(receipts)
-                self._joint_append(log).commit(staged, batch_id)
+            staged["receipts"] = receipts
+            self._joint_append(log).commit(staged, batch_id)
+
+    def _stage_receipts(self, messages: DataFrame) -> tuple[list[Part], set[str]]:
+        """Write a batch's receipts, and learn from the same pass which queues it holds.
+
+        They acknowledge nothing until they are committed, which is after the messages.
+        """
+        receipts = receipts_for(messages, _per_queue(self._queues, "acknowledge"))
+        seen, queues = Observation(), F.collect_set("queue").alias("queues")
+        parts = self._receipts.table.stage(receipts.observe(seen, queues))
+        return parts, set(seen.get["queues"])
 
     def _decode(self, queues: list[QueueSettings], messages: DataFrame) -> DataFrame:
         decoder = queues[0].decoder

@@ -241,6 +241,50 @@ def test_each_message_is_read_once_whatever_its_decoder(spark, tmp_path, drain):
     assert stored == {"raw": [0], "text": [2], "own": [4]}
 
 
+def test_a_batch_is_grouped_once_for_its_routes_and_receipts(spark, inbox, tmp_path, drain):
+    logs = {"log": str(inbox)}
+    job = ConfiguredIngest(spark, logs, [QueueSettings("q")], SchemaRegistry([]), str(tmp_path))
+    (query,) = job.start(drain)
+    steps = ["cache", "group", "write receipts", "write quarantine", "write records"]
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= len(steps)
+
+
+def test_batches_of_repeated_or_only_waiting_messages_add_up(spark, tmp_path, drain):
+    files = [
+        message_rows([b"m"], 0, "waiting") + message_rows([b"m"], 1, None),
+        [],
+        message_rows([b"", None], 2) * 2 + [(None, "q", None, b"m")],
+    ]
+    logs, output = {"log": str(tmp_path / "inbox")}, str(tmp_path / "out")
+    job = ConfiguredIngest(spark, logs, [QueueSettings("q")], SchemaRegistry([]), output)
+    for number, rows in enumerate(files):
+        write_file(tmp_path / "inbox" / f"{number}.parquet", rows)
+        job.start(drain)
+    assert {row.queue: tuple(row[2:]) for row in job.report().collect()} == {
+        "q": ("ok", 5, 3, 2),
+        **dict.fromkeys(["waiting", None], ("unconfigured", 1, None, None)),
+    }
+    receipts = Receipts(spark, f"{output}/receipts")
+    assert seqs(receipts.waiting(spark.read.parquet(logs["log"]))) == [0, 1]
+    assert receipts.table.read().count() == 1 and receipts.table.unused_folders() == []
+
+
+def test_a_batch_that_fails_to_decode_is_not_acknowledged(spark, inbox, tmp_path, drain):
+    def run_with(decoder):
+        settings, logs = [QueueSettings("q", decoder="own")], {"log": str(inbox)}
+        registry, decoders = SchemaRegistry([]), {"own": decoder}
+        job = ConfiguredIngest(spark, logs, settings, registry, str(tmp_path), decoders)
+        job.start(drain)
+        return seqs(job.outcomes())
+
+    receipts, log = Receipts(spark, str(tmp_path / "receipts")), spark.read.parquet(str(inbox))
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        run_with(lambda _: 1 / 0)
+    assert seqs(receipts.waiting(log)) == [0, 1, 2]
+    assert run_with(decode_raw) == [0, 1, 2]
+    assert seqs(receipts.waiting(log)) == []
+
+
 @pytest.mark.parametrize("many_receipts", [False, True])
 def test_a_backlog_is_read_and_sieved_once(spark, tmp_path, drain, many_receipts):
     rows = message_rows([b"m", None], 0, "early") + message_rows([b"", None], 2, "late")
